@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from citeloom.functions.columns import ColumnOrName, as_column
-from citeloom.functions.missing import empty_as_null
 
 SEPARATOR = ":"
 
@@ -25,11 +24,6 @@ def ancestor(path: ColumnOrName, level: Column | int) -> Column:
     return F.call_function("substring_index", as_column(path), F.lit(SEPARATOR), F.lit(level))
 
 
-def child(path: ColumnOrName, branch: ColumnOrName) -> Column:
-    """The path of a numbered branch of a cluster. The root has the empty path."""
-    return F.concat_ws(SEPARATOR, empty_as_null(path), as_column(branch).cast("string"))
-
-
 def shared_levels(left: ColumnOrName, right: ColumnOrName) -> Column:
     """How many leading components two paths have in common."""
     equal = F.zip_with(

@@ -40,7 +40,7 @@ def nested_subclusters(spark: SparkSession, folder: str) -> DataFrame:
     vertices = number_ids(members)
     network = Network(vertices, store(numbered_arcs(distinct_links(corpus.citations()), vertices)))
     tops = members.join(vertices, "uid").withColumnRenamed("vertex_no", "node")
-    return network.named(hierarchy.nested_clusters(network, tops)).select("uid", "cl_top", "cl")
+    return tops.join(hierarchy.nested_clusters(network, tops), "node").select("uid", "cl_top", "cl")
 
 
 def prune_until_stable(spark: SparkSession, folder: str) -> DataFrame:
