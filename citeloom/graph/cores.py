@@ -1,69 +1,116 @@
-"""Core numbers by falling upper bounds (Montresor, De Pellegrini and Miorandi, 2013).
+"""Core numbers, by lowering an upper bound for each node until it is exact.
 
-A node can be in the k-core only if k of its neighbours can. Each node keeps ``support``, an array
-whose k-th entry counts the neighbours that may still be in the k-core, cut off where that falls
-below k; its length is the node's own bound. A node whose bound falls tells its neighbours, so a
-pass shuffles only the links around what changed.
+A node can be in the k-core only if k of its neighbours can (Montresor, De Pellegrini and
+Miorandi, 2013). The first passes apply that rule to all nodes. Once few bounds still fall, all
+levels k are peeled side by side instead: only the nodes that drop out of a level tell their
+neighbours, and levels that lose no more nodes take no further part.
+
+Every node also has a tie to itself, by which it hears its own state without a second join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.functions.columns import stacked
 from citeloom.graph.network import Network, both_ways
 from citeloom.plans.joins import KeyedRows
-from citeloom.plans.scratch import snapshot
+from citeloom.plans.scratch import Snapshot, snapshot
 
-_UPDATED_SUPPORT = """
-    if(changes IS NULL, support, filter(
-        transform(support, (n, i) ->
-            aggregate(changes, n, (total, change) -> total + if(change.bound > i, change.n, 0))),
-        (n, i) -> n > i))
-"""
+_STEPS_PER_PASS = 8
 
 
-def _highest_possible_core(degrees: DataFrame) -> int:
-    """The greatest h such that h nodes have h neighbours each, which limits the arrays.
+def _support(ties: KeyedRows, bounds: DataFrame) -> DataFrame:
+    """How many neighbours of ``src`` have a bound of at least k, for k up to its own bound.
 
-    Only the histogram is collected: m links give fewer than ``2 * sqrt(m)`` distinct degrees.
+    A row holds for ``next_level < k <= level``. The window runs over the distinct bounds around
+    a node, of which m links allow fewer than ``2 * sqrt(m)``.
     """
-    highest = n_nodes = 0
-    for degree, count in sorted(degrees.groupBy("n_neighbours").count().collect(), reverse=True):
-        n_nodes += count
-        highest = max(highest, min(degree, n_nodes))
-    return highest
+    downward = Window.partitionBy("src").orderBy(F.desc("level"))
+    return (
+        ties.join(bounds)
+        .selectExpr("dst AS src", "bound AS level", "src = dst AS is_own")
+        .groupBy("src", "level")
+        .agg(F.count_if(~F.col("is_own")).alias("n"), F.bool_or("is_own").alias("is_own"))
+        .select(
+            "src",
+            "level",
+            F.lead("level", default=0).over(downward).alias("next_level"),
+            F.sum("n").over(downward).alias("support"),
+            F.bool_or("is_own").over(downward).alias("is_within_bound"),
+        )
+        .where("is_within_bound")
+    )
 
 
-def core_numbers(network: Network) -> DataFrame:
-    """``(node, n_neighbours, core_number)``, ignoring the direction of arcs."""
-    ties = snapshot(both_ways(network.arcs).distinct())
-    degrees = ties.rows.groupBy("src").agg(F.count("*").alias("n_neighbours"))
-    highest = F.lit(_highest_possible_core(degrees))
-    support = F.array_repeat("n_neighbours", F.least("n_neighbours", highest).cast("int"))
-    has_fallen = F.size("support") < F.col("told_bound")
-    move = stacked(
-        {"bound": "told_bound", "n": F.lit(-1)}, {"bound": "new_bound", "n": F.lit(1)}
-    )
+def _rough_bounds(ties: KeyedRows, degrees: DataFrame) -> DataFrame:
+    """``(src, degree, bound)``, lowered until telling only the changes is the cheaper way."""
+
+    def lowered(bounds: DataFrame) -> Snapshot:
+        nodes = _support(ties, bounds).groupBy("src")
+        return snapshot(
+            nodes.agg(
+                F.max("support").alias("degree"),
+                F.max("level").alias("old_bound"),
+                F.max(F.least("level", "support")).alias("bound"),
+            ),
+            is_busy=F.expr("sum(double(degree) * (old_bound - bound)) > sum(degree)"),
+        )
+
+    state = lowered(degrees)
+    while state.figures["is_busy"]:
+        previous, state = state, lowered(state.rows)
+        previous.discard()
+    return state.rows
+
+
+def _peeling_state(rows: DataFrame) -> Snapshot:
+    """Store ``(src, level, spare, is_told)``, noting the levels that still have news to tell.
 
-    state = snapshot(
-        degrees.withColumns({"told_bound": highest, "support": support}),
-        fallen=F.count_if(has_fallen),
+    ``spare`` is how many neighbours a node can lose before it drops out of the level.
+    """
+    has_news = F.expr("if(spare < 0 AND NOT is_told, level, NULL)")
+    return snapshot(rows, lowest=F.min(has_news), highest=F.max(has_news))
+
+
+def _peel(ties: KeyedRows, standing: DataFrame) -> DataFrame:
+    """Take several steps, in each of which all that have dropped out so far tell their ties."""
+    start = current = standing.selectExpr("src", "level", "spare", "0L AS lost", "is_told")
+    for _ in range(_STEPS_PER_PASS):
+        dropped = current.where("lost > spare").select("src", "level")
+        losses = ties.join(dropped).selectExpr("dst", "level", "NULL", "1L", "src = dst")
+        current = (
+            start.union(losses)
+            .groupBy("src", "level")
+            .agg(F.max("spare"), F.sum("lost"), F.bool_or("is_told"))
+            .toDF(*start.columns)
+        )
+    current = current.where("spare IS NOT NULL")
+    return current.selectExpr("src", "level", "spare - lost AS spare", "is_told")
+
+
+def _dropouts(ties: KeyedRows, bounds: DataFrame) -> DataFrame:
+    """``(src, level)`` for the levels within a node's bound whose core does not hold it."""
+    state = _peeling_state(
+        _support(ties, bounds)
+        .selectExpr("src", "support", "explode(sequence(next_level + 1, level)) AS level")
+        .selectExpr("src", "level", "support - level AS spare", "false AS is_told")
+        .where("level > 1")
     )
+    while state.figures["lowest"]:
+        is_live = F.col("level").between(state.figures["lowest"], state.figures["highest"])
+        peeled = _peel(ties, state.rows.where(is_live & ~F.col("is_told")))
+        previous, state = state, _peeling_state(peeled.union(state.rows.where("is_told")))
+        previous.discard()
+    return state.rows.where("is_told").select("src", "level")
+
+
+def core_numbers(network: Network) -> DataFrame:
+    """``(node, n_neighbours, core_number)``, ignoring the direction of arcs."""
+    ties = snapshot(both_ways(network.arcs).distinct().union(network.nodes.select("node", "node")))
+    degrees = ties.rows.groupBy("src").agg((F.count("*") - 1).alias("bound"))
     with KeyedRows(ties.rows, "src") as keyed_ties:
-        while state.figures["fallen"]:
-            fallen = state.rows.where(has_fallen)
-            changes = (
-                keyed_ties.join(fallen.selectExpr("src", "told_bound", "size(support) new_bound"))
-                .select("dst", move)
-                .groupBy("dst", "bound")
-                .agg(F.sum("n").alias("n"))
-                .groupBy(F.col("dst").alias("src"))
-                .agg(F.collect_list(F.struct("bound", "n")).alias("changes"))
-            )
-            updated = state.rows.join(changes, "src", "left").selectExpr(
-                "src", "n_neighbours", "size(support) told_bound", f"{_UPDATED_SUPPORT} support"
-            )
-            previous, state = state, snapshot(updated, fallen=F.count_if(has_fallen))
-            previous.discard()
+        bounds = _rough_bounds(keyed_ties, degrees)
+        dropouts = _dropouts(keyed_ties, bounds).groupBy("src").agg(F.min("level").alias("level"))
     ties.discard()
-    return state.rows.selectExpr("src AS node", "n_neighbours", "told_bound AS core_number")
+    return bounds.join(dropouts, "src", "left").selectExpr(
+        "src AS node", "degree AS n_neighbours", "int(coalesce(level - 1, bound)) AS core_number"
+    )

@@ -17,7 +17,7 @@ from citeloom.plans.joins import KeyedRows, lookup
 from citeloom.plans.scratch import Snapshot, snapshot, store
 
 _HASHES = ("hash_1", "hash_2", "hash_3", "hash_4")
-_STEPS_PER_PASS = 5
+_STEPS_PER_PASS = 6
 _WORTHWHILE_TRIM = 0.75
 
 
@@ -34,24 +34,29 @@ def _trim(arcs: Snapshot) -> Snapshot:
     return arcs
 
 
+def _lowered(state: DataFrame, arcs: KeyedRows) -> DataFrame:
+    """Carry the hashes that are new several steps along the arcs."""
+    news = heard = state.where("is_new").drop("is_new")
+    for _ in range(_STEPS_PER_PASS):
+        told = arcs.join(heard).select("dst", *_HASHES)
+        heard = news.union(told).groupBy("src").min(*_HASHES).toDF(*news.columns)
+    heard = heard.toDF("src", *[f"heard_{name}" for name in _HASHES])
+    lower = [F.least(name, f"heard_{name}") for name in _HASHES]
+    return state.join(heard, "src", "left").select(
+        "src",
+        *[value.alias(name) for name, value in zip(_HASHES, lower)],
+        (F.array(*lower) != F.array(*_HASHES)).alias("is_new"),
+    )
+
+
 def _spread_minima(start: DataFrame, arcs: DataFrame) -> Snapshot:
     """Lower the hashes of each ``src`` in ``start`` to the least among all that reach it."""
     state = snapshot(start.withColumn("is_new", F.lit(True)), news=F.count("*"))
-    while state.figures["news"]:
-        news = heard = state.rows.where("is_new").drop("is_new")
-        with KeyedRows(arcs, "src") as keyed_arcs:
-            for _ in range(_STEPS_PER_PASS):
-                told = keyed_arcs.join(heard).select("dst", *_HASHES)
-                heard = news.union(told).groupBy("src").min(*_HASHES).toDF(*news.columns)
-            lower = [F.least(name, f"heard_{name}") for name in _HASHES]
-            heard = heard.toDF("src", *[f"heard_{name}" for name in _HASHES])
-            lowered = state.rows.join(heard, "src", "left").select(
-                "src",
-                *[value.alias(name) for name, value in zip(_HASHES, lower)],
-                (F.array(*lower) != F.array(*_HASHES)).alias("is_new"),
-            )
+    with KeyedRows(arcs, "src") as keyed_arcs:
+        while state.figures["news"]:
+            lowered = _lowered(state.rows, keyed_arcs)
             previous, state = state, snapshot(lowered, news=F.count_if("is_new"))
-        previous.discard()
+            previous.discard()
     return state
 
 

@@ -14,10 +14,9 @@ from citeloom.plans.scratch import reusable
 ENDS = ("uid", "cited_uid")
 
 
-def resolved_pairs(citations: DataFrame) -> DataFrame:
-    """The distinct pairs whose cited work is known. The citing id is not tested."""
-    pairs = citations.select(empty_as_null("uid").alias("uid"), "cited_uid")
-    return pairs.where(is_present("cited_uid")).distinct()
+def resolved_rows(citations: DataFrame) -> DataFrame:
+    """The citation rows whose cited work is known. The citing id is not tested."""
+    return citations.select(*ENDS).where(is_present("cited_uid"))
 
 
 def complete_rows(citations: DataFrame, *, self_links: bool = True) -> DataFrame:
@@ -74,14 +73,41 @@ def kept_ids(links: DataFrame) -> DataFrame:
     return degrees(links).where(survives_prune()).select("uid")
 
 
-def prune(links: DataFrame) -> DataFrame:
-    """Drop the citations of works that cite nothing and are cited only once.
+def with_prune_flag(citations: DataFrame, citing_ids: DataFrame) -> DataFrame:
+    """The distinct pairs of the rows, with ``is_pruned`` on those that the prune removes.
+
+    ``citing_ids`` holds the distinct ``uid`` of the works that cite something. A removed pair is
+    the only one of its target, so the count per target yields the whole pair. Joining that back
+    on both ids reuses the shuffle of the deduplication, in which no key is hot.
+    """
+    pairs = citations.select(*ENDS).fillna("").distinct()
+    # The minimum of a text makes Spark sort, which a leading hash makes a sort of numbers.
+    sole_citations = (
+        pairs.groupBy(F.xxhash64("cited_uid"), "cited_uid")
+        .agg(F.min("uid").alias("uid"), F.count("*").alias("n_citers"))
+        .where(F.col("n_citers") == 1)
+    )
+    removed = sole_citations.join(citing_ids.selectExpr("uid AS cited_uid"), "cited_uid", "anti")
+    return pairs.join(removed, list(ENDS), "left").select(
+        *[empty_as_null(end).alias(end) for end in ENDS],
+        F.col("n_citers").isNotNull().alias("is_pruned"),
+    )
+
+
+def prune(citations: DataFrame) -> DataFrame:
+    """The distinct pairs, less the citations of works that cite nothing and are cited only once.
 
     Most of these are placeholders for works that were never identified; they can be half of all
-    nodes and add nothing to a clustering. This is one pass over distinct links: degrees are not
-    counted again after the removals.
+    nodes and add nothing to a clustering. This is one pass: degrees are not counted again after
+    the removals. A null citing id counts as one citer.
     """
-    return lookup(links, kept_ids(links).toDF("cited_uid"), "cited_uid").select(*links.columns)
+    flagged = with_prune_flag(citations, citations.select("uid").distinct())
+    return flagged.where(~F.col("is_pruned")).select(*ENDS)
+
+
+def pruned_links(citations: DataFrame) -> DataFrame:
+    """The links of the pruned network, from raw citation rows."""
+    return prune(complete_rows(citations))
 
 
 def with_ends(links: DataFrame, works: DataFrame, how: str = "inner") -> DataFrame:

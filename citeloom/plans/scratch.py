@@ -43,14 +43,20 @@ def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     return NewFolder(spark, _application_folders[key].path, label)
 
 
-def write_measured(rows: DataFrame, path: str, **aggregates: Column) -> dict[str, Any]:
-    """Write Parquet, and return the row count (``rows``) and aggregates taken in the same pass.
+def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """Have the row count (``rows``) and the aggregates taken when the rows are computed.
 
-    They are observed in the writing stage, where Spark counts a retried task only once.
+    Observe after the last shuffle only: there Spark counts a retried task once.
     """
     observation = Observation()
     named = [value.alias(name) for name, value in {"rows": F.count("*"), **aggregates}.items()]
-    rows.observe(observation, *named).write.parquet(path)
+    return rows.observe(observation, *named), observation
+
+
+def write_measured(rows: DataFrame, path: str, **aggregates: Column) -> dict[str, Any]:
+    """Write Parquet, and return the row count (``rows``) and aggregates taken in the same pass."""
+    rows, observation = observed(rows, **aggregates)
+    rows.write.parquet(path)
     return observation.get
 
 

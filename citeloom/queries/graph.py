@@ -8,13 +8,13 @@ from citeloom.graph.cycles import cycle_groups
 from citeloom.graph.flow import citation_flow
 from citeloom.graph.network import Network, number_ids, numbered_arcs
 from citeloom.operators.clusters import top_clusters
-from citeloom.operators.links import distinct_links, prune
+from citeloom.operators.links import distinct_links, pruned_links
 from citeloom.plans.scratch import store
 from citeloom.sources.corpus import Corpus
 
 
 def _pruned_network(spark: SparkSession, folder: str) -> Network:
-    return Network.from_links(prune(distinct_links(Corpus(spark, folder).citations())))
+    return Network.from_links(pruned_links(Corpus(spark, folder).citations()))
 
 
 def _network_without_self_links(spark: SparkSession, folder: str) -> Network:

@@ -109,7 +109,7 @@ def approx_citation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_journal_reach(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of how many different papers cite each journal."""
     corpus = Corpus(spark, folder)
-    return estimates.journal_reach(corpus.citations(), paper_facts(corpus.records()))
+    return estimates.journal_reach(_links(corpus), paper_facts(corpus.records()))
 
 
 def review_reference_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.operators.clusters import node_facts
-from citeloom.operators.links import distinct_links
+from citeloom.operators.links import distinct_links, pruned_links
 from citeloom.operators.papers import paper_facts
 from citeloom.queries.definitions import TERMS
 from citeloom.reports import estimates, network
@@ -52,7 +52,7 @@ def nodes_without_record(spark: SparkSession, folder: str) -> DataFrame:
     """The works that stay in the pruned network but have no paper record."""
     corpus = Corpus(spark, folder)
     papers, nodes = paper_facts(corpus.records()), node_facts(corpus.cluster_rows())
-    return network.nodes_without_record(distinct_links(corpus.citations()), papers, nodes)
+    return network.nodes_without_record(pruned_links(corpus.citations()), papers, nodes)
 
 
 NODES_WITHOUT_RECORD_SQL = f"""{TERMS}

@@ -81,12 +81,11 @@ def dominant_targets(citations: DataFrame, min_share: float = 0.0004) -> DataFra
     )
 
 
-def journal_reach(citations: DataFrame, papers: DataFrame) -> DataFrame:
-    """How many different works cite each journal. Raw rows will do: sketches ignore repeats."""
+def journal_reach(links: DataFrame, papers: DataFrame) -> DataFrame:
+    """How many different works cite each journal, from one sketch per journal."""
     papers = reusable(paper_journals(papers))
-    rows = complete_rows(citations, self_links=False)
     reach = (
-        lookup(rows, papers.toDF("cited_uid", "journal"), "cited_uid")
+        lookup(links, papers.toDF("cited_uid", "journal"), "cited_uid")
         .groupBy("journal")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("uid", _LOG_BUCKETS)).alias("est_citers"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.functions.columns import stacked, sum_or_zero
-from citeloom.operators.links import degrees, kept_ids, prune, survives_prune, with_ends
+from citeloom.operators.links import degrees, kept_ids, survives_prune, with_ends
 from citeloom.operators.overlap import overlapping_sets
 from citeloom.plans.joins import lookup
 from citeloom.plans.scratch import reusable
@@ -62,8 +62,8 @@ def pruned_away_nodes(links: DataFrame, papers: DataFrame) -> DataFrame:
 
 
 def nodes_without_record(links: DataFrame, papers: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The works of the pruned network that have no paper record, with their degrees there."""
-    unrecorded = degrees(prune(links)).join(papers, "uid", "left_anti")
+    """The linked works that have no paper record, with their degrees."""
+    unrecorded = degrees(links).join(papers, "uid", "left_anti")
     return _with_flag(unrecorded, nodes, "in_cluster_file")
 
 

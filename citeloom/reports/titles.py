@@ -19,12 +19,18 @@ def unknown_tokens(papers: DataFrame, word_vectors: DataFrame) -> DataFrame:
     Tokens are counted before the join, so a frequent one is a single row in it.
     """
     vocabulary = word_vectors.select("token")
-    is_first_in_title = F.array_position("tokens", F.col("token")) == F.col("token_no") + 1
+    # Each title lists all its tokens and then its distinct ones, so one count gives both figures.
+    listed = F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("place", "token")
+    is_occurrence = F.col("place") < F.col("n_tokens")
     return (
         papers.select(tokens("title").alias("tokens"))
-        .select("tokens", F.posexplode("tokens").alias("token_no", "token"))
+        .withColumn("n_tokens", F.size("tokens"))
+        .select("n_tokens", listed)
         .groupBy("token")
-        .agg(F.count("*").alias("n_occurrences"), F.count_if(is_first_in_title).alias("n_papers"))
+        .agg(
+            F.count_if(is_occurrence).alias("n_occurrences"),
+            F.count_if(~is_occurrence).alias("n_papers"),
+        )
         .join(vocabulary, "token", "left_anti")
         .join(vocabulary.toDF("known"), F.lower("token") == F.col("known"), "left")
         .withColumn("known_in_lower_case", F.col("known").isNotNull())

@@ -52,14 +52,17 @@ def components(links: Links) -> dict[str, tuple[str, int]]:
 
 
 def cycle_groups(links: Links) -> dict[str, tuple[str, int]]:
-    cites, cited_by, found = defaultdict(set), defaultdict(set), {}
+    cites, found = defaultdict(set), {}
     for uid, cited in links:
         cites[uid].add(cited)
-        cited_by[cited].add(uid)
-    for node in cites.keys() & cited_by.keys():
-        group = reachable(node, cites) & reachable(node, cited_by)
-        if len(group) > 1:
-            found[node] = (min(group), len(group))
+    for node in cites.keys() & {cited for _, cited in links}:
+        if node not in found:
+            cited_by = defaultdict(set)
+            for uid in reachable(node, cites):
+                for cited in cites[uid]:
+                    cited_by[cited].add(uid)
+            if len(group := reachable(node, cited_by)) > 1:
+                found |= dict.fromkeys(group, (min(group), len(group)))
     return found
 
 
@@ -78,7 +81,7 @@ def pagerank(links: list | Links, jumps: dict[str, float] | None = None) -> dict
     """A link that is listed several times weighs as much more."""
     jumps = jumps or {node: 1.0 for link in links for node in link}
     place = {node: number for number, node in enumerate(jumps)}
-    src, dst = np.array([(place[uid], place[cited]) for uid, cited in links]).T
+    src, dst = np.array([(place[uid], place[cited]) for uid, cited in links], int).reshape(-1, 2).T
     jump = np.array(list(jumps.values())) / sum(jumps.values())
     flow, out_degree = jump, np.bincount(src)
     for _ in range(300):
