@@ -68,7 +68,7 @@ def nearest_vectors(
         wanted, copies = (probes, 1) if layer else (k + 1, k + 1)
         in_layer = hash_fraction("vec") <= max(cell_size**-layer, lowest_draw)
         homes = beam.where((F.col("place") == 1) & in_layer).select("cell", "uid", "vec")
-        filed = store(top_per_group(homes, "vec", ["uid"], copies).drop("place"))
+        filed = store(top_per_group(homes, F.xxhash64("vec"), ["uid"], copies).drop("place"))
         matches = _best_matches(beam.select("cell", "uid", "vec"), filed, wanted, tile_size)
         if layer:
             pivots = top_per_group(matches, "uid", by_cosine, probes)

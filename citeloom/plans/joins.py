@@ -108,17 +108,21 @@ def lookup(
     return salting.join(salting.spread(rows), table, how)
 
 
-def without(new: DataFrame, known: DataFrame, on: Keys) -> DataFrame:
-    """The rows of a delivery, distinct in ``on``, that a far larger stored table does not have.
+def narrowed(stored: DataFrame, delivery: DataFrame, on: Keys) -> DataFrame:
+    """A large stored table, cut to the keys of a delivery if these can be broadcast.
 
-    An anti join cannot broadcast its left side. So for a small delivery the stored table is
-    first scanned for its keys, instead of being shuffled whole.
+    An outer or anti join cannot broadcast the side that it keeps, so without this it would
+    shuffle the whole stored table for every small delivery.
     """
+    if is_small(delivery) and not is_small(stored):
+        return stored.join(F.broadcast(delivery), _names(on), "left_semi")
+    return stored
+
+
+def without(new: DataFrame, known: DataFrame, on: Keys) -> DataFrame:
+    """The rows of a delivery, distinct in ``on``, that a stored table does not have."""
     keys = _names(on)
-    known = known.select(*keys)
-    if is_small(new) and not is_small(known):
-        known = known.join(F.broadcast(new), keys, "left_semi")
-    return new.join(known, keys, "left_anti")
+    return new.join(narrowed(known.select(*keys), new, keys), keys, "left_anti")
 
 
 def with_group_figures(rows: DataFrame, by: Keys, **aggregates: Column) -> DataFrame:

@@ -11,15 +11,15 @@ from citeloom.plans.scratch import store
 
 
 def top_per_group(
-    rows: DataFrame, group: str, order: Sequence[ColumnOrName], k: int, name: str = "place"
+    rows: DataFrame, group: ColumnOrName, order: Sequence[ColumnOrName], k: int
 ) -> DataFrame:
-    """The first ``k`` rows of each group, with their place from 1.
+    """The first ``k`` rows of each group, with their ``place`` from 1.
 
     For ``k`` up to 1000 Spark cuts every group to ``k`` rows per task before the shuffle
     (``WindowGroupLimit``), so a large group is never gathered.
     """
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn(name, place).where(F.col(name) <= k)
+    return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
 def number_rows(

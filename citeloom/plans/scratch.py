@@ -4,6 +4,7 @@ A table written there outlives any executor, cuts the lineage of iterative jobs,
 optimizer its true size. Each application has a folder of its own, removed when it ends.
 """
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from citeloom.plans.sizing import is_small
 from citeloom.sources.files import NewFolder
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], NewFolder] = {}
@@ -83,6 +86,7 @@ def snapshot(rows: DataFrame, **aggregates: Column) -> Snapshot:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     figures = write_measured(rows, folder.path, **aggregates)
+    logger.debug("stored %s: %s", rows.columns, figures)
     return Snapshot(spark.read.schema(rows.schema).parquet(folder.path), figures, folder)
 
 

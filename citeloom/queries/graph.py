@@ -6,10 +6,12 @@ from citeloom.graph import cores, hierarchy, peeling
 from citeloom.graph.components import connected_components
 from citeloom.graph.cycles import cycle_groups
 from citeloom.graph.flow import citation_flow
+from citeloom.graph.map_equation import code_length
 from citeloom.graph.network import Network, number_ids, numbered_arcs
-from citeloom.operators.clusters import top_clusters
+from citeloom.operators.clusters import node_paths, top_clusters
 from citeloom.operators.links import distinct_links, pruned_links
 from citeloom.plans.scratch import store
+from citeloom.reports.clusters import agreement
 from citeloom.sources.corpus import Corpus
 
 
@@ -43,6 +45,24 @@ def nested_subclusters(spark: SparkSession, folder: str) -> DataFrame:
     return tops.join(hierarchy.nested_clusters(network, tops), "node").select("uid", "cl_top", "cl")
 
 
+def clustering_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely the flat clusters found here match the delivered top clusters."""
+    network = _pruned_network(spark, folder)
+    found = network.named(hierarchy.flat_clusters(network)).select("uid", "label")
+    scores = agreement(found, top_clusters(Corpus(spark, folder).cluster_rows()))
+    return scores.withColumnsRenamed(
+        {"n_first_clusters": "n_found_clusters", "n_second_clusters": "n_delivered_clusters"}
+    )
+
+
+def hierarchy_code_length(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered hierarchy scored by the multi-level map equation for directed flow."""
+    network = _pruned_network(spark, folder)
+    delivered = node_paths(Corpus(spark, folder).cluster_rows())
+    paths = network.vertices.join(delivered, "uid").selectExpr("vertex_no AS node", "cl")
+    return code_length(network, citation_flow(network), paths)
+
+
 def prune_until_stable(spark: SparkSession, folder: str) -> DataFrame:
     """Each link with the pass of a repeated prune that removes it, if any does."""
     return peeling.prune_until_stable(distinct_links(Corpus(spark, folder).citations()))

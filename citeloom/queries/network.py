@@ -70,11 +70,14 @@ def network_profile(spark: SparkSession, folder: str) -> DataFrame:
     return network.network_profile(distinct_links(corpus.citations()), papers, nodes)
 
 
-NETWORK_PROFILE_SQL = f"""{TERMS},
+_STAGE_LINKS = f"""{TERMS},
 clustered AS (SELECT uid FROM papers JOIN nodes USING (uid) WHERE has_cl),
 full_links AS (FROM links),
-clustered_links AS (FROM pruned_links WHERE uid IN (FROM clustered) AND cited_uid IN (FROM clustered))
-""" + " UNION ALL ".join(
+clustered_links AS (
+    FROM pruned_links WHERE uid IN (FROM clustered) AND cited_uid IN (FROM clustered))
+"""
+
+NETWORK_PROFILE_SQL = _STAGE_LINKS + " UNION ALL ".join(
     f"""
     SELECT '{stage}' AS stage, count(*) AS n_links,
            (SELECT count(DISTINCT id)
@@ -88,6 +91,23 @@ clustered_links AS (FROM pruned_links WHERE uid IN (FROM clustered) AND cited_ui
 )
 
 
+def link_losses_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """How many links of each citing year the cleaning removes, to show which years it biases."""
+    corpus = Corpus(spark, folder)
+    papers, nodes = paper_facts(corpus.records()), node_facts(corpus.cluster_rows())
+    return network.losses_by_year(distinct_links(corpus.citations()), papers, nodes)
+
+
+LINK_LOSSES_BY_YEAR_SQL = f"""{_STAGE_LINKS}
+SELECT pub_year AS citing_year, count(*) AS n_links, count(*) - count(p.uid) AS n_pruned,
+       count(p.uid) - count(c.uid) AS n_unclustered, count(c.uid) AS n_kept,
+       n_kept / n_links AS kept_share
+FROM links LEFT JOIN pruned_links p USING (uid, cited_uid)
+LEFT JOIN clustered_links c USING (uid, cited_uid) LEFT JOIN papers USING (uid)
+GROUP BY pub_year
+"""
+
+
 def co_cited_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of works that at least three papers cite together."""
     citations = Corpus(spark, folder).citations()

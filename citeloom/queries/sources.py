@@ -4,7 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.operators.papers import merged_metadata
+from citeloom.operators.links import distinct_links
+from citeloom.operators.papers import merged_metadata, paper_facts
 from citeloom.queries.definitions import TERMS, date_sql
 from citeloom.reports import quality
 from citeloom.sources import deliveries, pajek
@@ -206,6 +207,20 @@ WHERE doi NOT IN ('', 'null') WINDOW same AS (PARTITION BY doi) QUALIFY n_papers
 """
 
 
+def id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids that differ only in case or outer spaces, and so count as different works."""
+    corpus = Corpus(spark, folder)
+    return quality.id_variants(distinct_links(corpus.citations()), paper_facts(corpus.records()))
+
+
+ID_VARIANTS_SQL = f"""{TERMS}
+SELECT upper(trim(uid, ' ')) AS canonical_uid, uid, coalesce(in_degree + out_degree, 0) AS n_links,
+       papers.uid IS NOT NULL AS has_record,
+       count(*) OVER (PARTITION BY canonical_uid) AS n_spellings
+FROM degrees FULL JOIN papers USING (uid) QUALIFY n_spellings > 1
+"""
+
+
 def compare_citation_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far the two sources agree on what each paper cites."""
     corpus = Corpus(spark, folder)

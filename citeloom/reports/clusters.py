@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.cluster_paths import ancestor, levels
 from citeloom.functions.columns import commonest, sum_or_zero
+from citeloom.functions.numeric import plogp
 from citeloom.functions.text import terms
 from citeloom.operators.clusters import LARGE_CLUSTER_SIZE, cluster_sizes
 from citeloom.plans.joins import lookup, with_group_figures
@@ -140,3 +141,27 @@ def title_terms(members: DataFrame, papers: DataFrame, k: int = 5) -> DataFrame:
     )
     best = top_per_group(scored, "cl_top", [F.desc("score"), "term"], k)
     return best.select("cl_top", "place", "term", "n_papers", "score")
+
+
+def agreement(first: DataFrame, second: DataFrame) -> DataFrame:
+    """How alike two clusterings ``(uid, label)`` are on the nodes that both have.
+
+    Normalised mutual information and the adjusted Rand index are 1 for the same grouping and
+    near 0 for unrelated ones; they are null where both groupings are trivial.
+    """
+    cells = first.toDF("uid", "a").join(second.toDF("uid", "b"), "uid").groupBy("a", "b").count()
+    # One cube gives the sizes of the cells, of the clusters of either side, and of the whole.
+    sizes = cells.cube("a", "b").agg(F.sum("count").alias("n"), F.grouping_id().alias("kind"))
+    kinds = [F.when(F.col("kind") == kind, F.col("n")) for kind in range(4)]
+    cell_terms, a_terms, b_terms, all_terms = (F.sum(plogp(n)) for n in kinds)
+    cell_pairs, a_pairs, b_pairs, all_pairs = (F.sum(n / 2 * (n - 1)) for n in kinds)
+    mutual_information = cell_terms + all_terms - a_terms - b_terms
+    mean_entropy = all_terms - (a_terms + b_terms) / 2
+    by_chance = F.try_divide(a_pairs * b_pairs, all_pairs)
+    return sizes.agg(
+        sum_or_zero(kinds[3]).alias("n_nodes"),
+        F.count(kinds[1]).alias("n_first_clusters"),
+        F.count(kinds[2]).alias("n_second_clusters"),
+        F.try_divide(mutual_information, mean_entropy).alias("mutual_information"),
+        F.try_divide(cell_pairs - by_chance, (a_pairs + b_pairs) / 2 - by_chance).alias("rand_index"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.functions.columns import stacked, sum_or_zero
-from citeloom.operators.links import degrees, kept_ids, survives_prune, with_ends
+from citeloom.operators.links import ENDS, degrees, kept_ids, survives_prune, with_ends
 from citeloom.operators.overlap import overlapping_sets
 from citeloom.plans.joins import lookup
 from citeloom.plans.scratch import reusable
@@ -81,11 +81,8 @@ def _stage_figures(stage: str) -> dict[str, Column]:
     }
 
 
-def network_profile(links: DataFrame, papers: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The size of the network in full, pruned, and pruned between clustered papers.
-
-    Each link is marked with the last stage that has it, so one aggregation serves all three.
-    """
+def _with_last_stage(links: DataFrame, papers: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add ``last_stage``: the place in ``_STAGES`` of the last network that has the link."""
     links = reusable(links)
     clustered = papers.join(nodes.where("has_cl"), "uid")
     marked = with_ends(links, _with_flag(kept_ids(links), clustered, "is_clustered"), "left")
@@ -94,10 +91,17 @@ def network_profile(links: DataFrame, papers: DataFrame, nodes: DataFrame) -> Da
         .when(F.col("cited_is_clustered").isNotNull(), 1)
         .otherwise(0)
     )
-    ends = marked.select(
-        stacked({"work": "uid", "cites": F.lit(True)}, {"work": "cited_uid", "cites": F.lit(False)}),
-        (F.col("uid") == F.col("cited_uid")).alias("is_self"),
-        last_stage.alias("last_stage"),
+    return marked.select(*ENDS, last_stage.alias("last_stage"))
+
+
+def network_profile(links: DataFrame, papers: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The size of the network in full, pruned, and pruned between clustered papers.
+
+    Each link is marked with the last stage that has it, so one aggregation serves all three.
+    """
+    sides = [{"work": end, "cites": F.lit(end == "uid")} for end in ENDS]
+    ends = _with_last_stage(links, papers, nodes).select(
+        stacked(*sides), (F.col("uid") == F.col("cited_uid")).alias("is_self"), "last_stage"
     )
     kinds = {"in": ~F.col("cites"), "out": F.col("cites"), "self": F.expr("cites AND is_self")}
     counts = [
@@ -108,6 +112,23 @@ def network_profile(links: DataFrame, papers: DataFrame, nodes: DataFrame) -> Da
     return ends.groupBy("work").agg(*counts).select(stacked(*map(_stage_figures, _STAGES)))
 
 
+def losses_by_year(links: DataFrame, papers: DataFrame, nodes: DataFrame) -> DataFrame:
+    """How many links of each citing year the prune and the filter to clustered papers remove."""
+    fates = ("n_pruned", "n_unclustered", "n_kept")
+    return (
+        _with_last_stage(links, papers, nodes)
+        .groupBy("uid", "last_stage")
+        .count()
+        .join(papers, "uid", "left")
+        .groupBy(F.col("pub_year").alias("citing_year"))
+        .agg(
+            F.sum("count").alias("n_links"),
+            *[sum_or_zero("count", F.col("last_stage") == n).alias(f) for n, f in enumerate(fates)],
+        )
+        .withColumn("kept_share", F.col("n_kept") / F.col("n_links"))
+    )
+
+
 def co_cited_pairs(links: DataFrame, min_shared: int = 3) -> DataFrame:
     """The pairs of works with ``min_shared`` citers in common; ``strength`` is their cosine."""
     citers = links.selectExpr("cited_uid AS owner", "uid AS element")

@@ -11,7 +11,7 @@ from citeloom.functions.cluster_paths import ancestor, is_well_formed
 from citeloom.functions.columns import stacked, sum_or_zero
 from citeloom.functions.missing import NULL_TEXT, empty_as_null, is_present
 from citeloom.functions.parsing import parse_date
-from citeloom.operators.links import ENDS, complete_rows
+from citeloom.operators.links import ENDS, complete_rows, degrees
 from citeloom.operators.papers import identified
 from citeloom.plans.joins import with_group_figures
 from citeloom.sources.schemas import PAPER_FIELDS
@@ -117,6 +117,18 @@ def shared_dois(records: DataFrame) -> DataFrame:
     return counted.where(F.col("n_papers") > 1)
 
 
+def id_variants(links: DataFrame, papers: DataFrame) -> DataFrame:
+    """The ids that equal another one but for case and outer spaces, with the links they carry."""
+    linked = degrees(links).selectExpr("uid", "in_degree + out_degree AS n_links")
+    ids = (
+        linked.join(papers.select("uid", F.lit(True).alias("has_record")), "uid", "full")
+        .fillna({"n_links": 0, "has_record": False})
+        .withColumn("canonical_uid", F.upper(F.trim("uid")))
+    )
+    counted = with_group_figures(ids, "canonical_uid", n_spellings=F.count("*"))
+    return counted.where(F.col("n_spellings") > 1)
+
+
 def compare_reference_lists(citations_a: DataFrame, citations_b: DataFrame) -> DataFrame:
     """How far two sources agree on what a paper cites, for the papers that both cover."""
     rows = _by_source({"a": complete_rows(citations_a), "b": complete_rows(citations_b)}, ENDS)

@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 from citeloom.sources.files import list_names, published
 
 ENTRY = "entry"
+ENTRIES_PER_FULL_TABLE = 32
+
+
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [name for name in rows.columns if name not in (*keys, ENTRY)]
+    newest = F.max_by(F.struct(*values), ENTRY).alias("newest")
+    return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
 @dataclass(frozen=True)
@@ -48,6 +55,16 @@ class History:
         with self.draft(entry) as draft:
             rows.write.parquet(draft)
 
+    def upsert(self, changes: DataFrame, keys: Sequence[str], entry: int) -> None:
+        """Write rows that replace those with the same keys; read them with ``current_rows``.
+
+        Now and then an entry holds the whole table, so that readers skip all entries before it.
+        """
+        if entry % ENTRIES_PER_FULL_TABLE == 0 and self.entries():
+            changes = changes.withColumn(ENTRY, F.lit(entry))
+            changes = _newest(changes.unionByName(self._since_last_full_table()), keys)
+        self.add(changes, entry)
+
     def last_version(self) -> DataFrame:
         """The rows of the last entry."""
         if not (entries := self.entries()):
@@ -64,8 +81,9 @@ class History:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def current_rows(self, keys: Sequence[str]) -> DataFrame:
-        """For each key, its row in the last entry that has one."""
-        rows = self.spark.read.parquet(self.path)
-        values = [name for name in rows.columns if name not in (*keys, ENTRY)]
-        newest = F.max_by(F.struct(*values), ENTRY).alias("newest")
-        return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+        """For each key, the row that ``upsert`` wrote last."""
+        return _newest(self._since_last_full_table(), keys)
+
+    def _since_last_full_table(self) -> DataFrame:
+        full = max((e for e in self.entries() if e % ENTRIES_PER_FULL_TABLE == 0), default=0)
+        return self.spark.read.parquet(self.path).where(F.col(ENTRY) >= full)

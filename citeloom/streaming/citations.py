@@ -21,7 +21,7 @@ def _first_sightings(feed: Feed) -> DataFrame:
 def append_new_links(feed: Feed, known: DataFrame, output: History) -> StreamingQuery:
     """Append the links that are neither in ``known`` nor seen before; read with ``all_rows``."""
     known = store(distinct_links(known))
-    return feed.start(
+    return feed.append(
         _first_sightings(feed),
         output,
         lambda links, number: output.add(without(links, known, ENDS), number),
@@ -34,7 +34,7 @@ def count_citers(feed: Feed, output: History) -> StreamingQuery:
     Read the table with ``current_rows(["cited_uid"])``.
     """
     counts = _first_sightings(feed).groupBy("cited_uid").agg(F.count("*").alias("n_citers"))
-    return feed.start(counts, output, mode="update")
+    return feed.upsert(counts, output, ["cited_uid"])
 
 
 def grow_pruned_network(feed: Feed, network: GrowingNetwork) -> StreamingQuery:
@@ -42,13 +42,13 @@ def grow_pruned_network(feed: Feed, network: GrowingNetwork) -> StreamingQuery:
 
     The network must be fed by this stream alone.
     """
-    return feed.start(_first_sightings(feed), network.history, network.add_new_links)
+    return feed.append(_first_sightings(feed), network.history, network.add_new_links)
 
 
 def append_clustered_links(feed: Feed, members: DataFrame, output: History) -> StreamingQuery:
     """Append the links between ``members (uid, cl_top)``, with the cluster of each end."""
     members = store(members.select("uid", "cl_top"))
-    return feed.start(
+    return feed.append(
         _first_sightings(feed),
         output,
         lambda links, number: output.add(with_ends(links, members), number),

@@ -4,7 +4,8 @@ No stream has a watermark, because a repeat or a late record counts however late
 therefore grows with the data, and is kept in RocksDB rather than on the heap.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,31 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BatchWriter = Callable[[DataFrame, int], None]
+
+
+@contextmanager
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for one stream, which copies the session's when it starts."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 @dataclass(frozen=True)
 class Feed:
     """A folder into which Parquet files arrive, and the checkpoint of the stream that reads it.
 
     Without an ``interval`` such as ``"5 minutes"``, the stream works off what is there and stops.
+    ``state_partitions``, by default the session's shuffle partitions, is fixed at the first start.
     """
 
     spark: SparkSession
@@ -34,42 +54,39 @@ class Feed:
     checkpoint: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, schema: str) -> DataFrame:
         """The arriving rows."""
         reader = self.spark.readStream.schema(schema)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
-    def start(
-        self,
-        rows: DataFrame,
-        output: History,
-        write: Callable[[DataFrame, int], None] | None = None,
-        mode: str = "append",
-    ) -> StreamingQuery:
-        """Write each batch of ``rows`` as the entry of ``output`` with the batch's number.
+    def append(self, rows: DataFrame, output: History, write: BatchWriter) -> StreamingQuery:
+        """Start a stream in which ``write`` turns each batch of new rows into an output entry."""
+        return self._start(rows, "append", output, lambda batch, no: write(store(batch), no))
+
+    def upsert(self, rows: DataFrame, output: History, keys: Sequence[str]) -> StreamingQuery:
+        """Start a stream that upserts the rows of an aggregation that each batch has changed."""
+        return self._start(rows, "update", output, lambda batch, no: output.upsert(batch, keys, no))
 
-        ``write`` can add that entry in its own way. A batch that Spark replays after a stop finds
-        its entry and only rebuilds the stream's state, so no row is written twice.
-        """
+    def _settings(self) -> dict[str, str]:
+        settings = {name: self.spark.conf.get(name, ours) for name, ours in _STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
 
+    def _start(
+        self, rows: DataFrame, mode: str, output: History, write: BatchWriter
+    ) -> StreamingQuery:
         def write_once(batch: DataFrame, number: int) -> None:
+            if exists(self.spark, output.folder(number)):
+                # Spark replays this batch after a stop. It runs only to rebuild the state.
+                batch.write.format("noop").mode("append").save()
+                return
             with temporary_tables():
-                if exists(self.spark, output.folder(number)):
-                    batch.write.format("noop").mode("append").save()
-                elif write:
-                    write(store(batch), number)
-                else:
-                    output.add(batch, number)
+                write(batch, number)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(write_once).trigger(**trigger)
-        unset = [name for name in _STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                self.spark.conf.set(name, _STATE_SETTINGS[name])
+        with _while_starting(self.spark, self._settings()):
             return writer.start(checkpointLocation=self.checkpoint)
-        finally:
-            # The stream has taken its own copy of the settings.
-            for name in unset:
-                self.spark.conf.unset(name)

@@ -23,7 +23,7 @@ def keep_newest_records(feed: Feed, members: DataFrame, output: History) -> Stre
     """
     newest = newest_records(feed.read(RECORD_SCHEMA))
     tagged = newest.join(store(members.select("uid", "cl_top")), "uid", "left")
-    return feed.start(tagged, output, mode="update")
+    return feed.upsert(tagged, output, ["uid"])
 
 
 def watch_weekly_loads(feed: Feed, output: History) -> StreamingQuery:
@@ -39,7 +39,7 @@ def watch_weekly_loads(feed: Feed, output: History) -> StreamingQuery:
         .groupBy(F.trunc(F.date_from_unix_date(utc_day), "week").alias("week_start"))
         .agg(F.count("*").alias("n_records"), *gaps, F.max("loaded_at").alias("last_loaded_at"))
     )
-    return feed.start(weeks, output, mode="update")
+    return feed.upsert(weeks, output, ["week_start"])
 
 
 def append_title_vectors(feed: Feed, model: WordModel, output: History) -> StreamingQuery:
@@ -51,4 +51,4 @@ def append_title_vectors(feed: Feed, model: WordModel, output: History) -> Strea
         vectors = model.embed(batch, "title", keys=["uid", "title"])
         output.add(vectors.select("uid", "title", "vec"), number)
 
-    return feed.start(titles, output, write)
+    return feed.append(titles, output, write)

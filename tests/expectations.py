@@ -195,13 +195,17 @@ def cluster_network_two_step(rows: Rows, folder: str) -> float:
     return _modularity_of_top_clusters({uid: top for _, uid, _, top, _ in rows}, folder)
 
 
+def _delivered_paths(links: Rows, folder: str) -> dict[str, tuple]:
+    given = dict(_select(folder, "SELECT uid, parts FROM paths"))
+    return {uid: tuple(given.get(uid, [uid])) for link in links for uid in link}
+
+
 def map_equation_hierarchy(rows: Rows, folder: str) -> tuple[float, ...]:
     _check_cluster_file(rows, folder)
     assert brute_force.is_proper_tree([row[2] for row in rows])
     links = _select(folder, "FROM pruned_links")
     found = {uid: tuple(path.split(":")) for _, uid, path, _, _ in rows}
-    given = dict(_select(folder, "SELECT uid, parts FROM paths"))
-    delivered = {uid: tuple(given.get(uid, [uid])) for uid in found}
+    delivered = _delivered_paths(links, folder)
     bits = [brute_force.code_length(links, p) for p in (found, delivered, dict.fromkeys(found, ()))]
     assert bits[0] < min(bits[1:]), bits
     return tuple(bits)
@@ -302,3 +306,20 @@ def learn_word_vectors(rows: Rows, folder: str) -> tuple[float, float]:
     by_chance = sum((n / len(subjects)) ** 2 for n in Counter(subjects).values())
     assert agreement >= 2 * by_chance, (agreement, by_chance)
     return agreement, by_chance
+
+
+def hierarchy_code_length(rows: Rows, folder: str) -> None:
+    links = _select(folder, "FROM pruned_links")
+    paths = _delivered_paths(links, folder)
+    flat, nested = (brute_force.code_length(links, p) for p in (dict.fromkeys(paths, ()), paths))
+    assert rows == [approx((flat, nested, 1 - nested / flat), abs=1e-3)]
+
+
+def clustering_agreement(rows: Rows, folder: str) -> tuple[float, float]:
+    sql = """
+        SELECT count(*), count(DISTINCT cl_top) FROM members
+        WHERE uid IN (SELECT unnest([uid, cited_uid]) FROM pruned_links)"""
+    [(n_nodes, _, n_delivered, mutual_information, rand_index)] = rows
+    assert [(n_nodes, n_delivered)] == _select(folder, sql)
+    assert 0.3 < mutual_information <= 1 and 0 < rand_index <= 1
+    return mutual_information, rand_index
