@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.columns import stacked
 from citeloom.operators.links import linked_ids, with_ends
-from citeloom.plans.joins import lookup, with_group_figures
+from citeloom.plans.joins import lookup_all, with_group_figures
 from citeloom.plans.ranking import number_rows
 from citeloom.plans.scratch import snapshot, store
 
@@ -68,11 +68,8 @@ def both_ways(arcs: DataFrame) -> DataFrame:
 
 def with_labels(arcs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``src_label`` and ``dst_label`` from ``(node, label)``; drop arcs that lack one."""
-    labelled = arcs
-    for end in ("src", "dst"):
-        table = labels.select("node", "label").toDF(end, f"{end}_label")
-        labelled = lookup(labelled, table, end, skew_of=arcs)
-    return labelled
+    labels = labels.select("node", "label")
+    return lookup_all(arcs, [(labels.toDF(end, f"{end}_label"), end) for end in ("src", "dst")])
 
 
 def inner_arcs(arcs: DataFrame, labels: DataFrame) -> DataFrame:

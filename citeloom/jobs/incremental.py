@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.graph.network import number_ids, numbered_arcs
-from citeloom.operators.links import ENDS, distinct_links, linked_ids
-from citeloom.plans.joins import lookup, without
+from citeloom.operators.links import ENDS, degrees, distinct_links, linked_ids, survives_prune
+from citeloom.plans.joins import lookup, narrowed, without
 from citeloom.plans.scratch import store, temporary_tables
 from citeloom.sources.history import History
 from citeloom.sources.schemas import CITATION_SCHEMA
@@ -59,33 +59,30 @@ class GrowingNetwork:
     def _kept_ids(self) -> DataFrame:
         return self.history.part("kept_ids", "cited_uid string")
 
+    @temporary_tables()
     def merge(self, citations: DataFrame) -> None:
         """Merge the raw rows of a dump. Links that are already known change nothing."""
         known = self.links().select(*ENDS).union(self._held())
-        with temporary_tables():
-            self.add_new_links(without(distinct_links(citations), known, ENDS))
+        new = store(without(distinct_links(citations), known, ENDS))
+        self.add_new_links(new, self.history.next_entry())
 
     @temporary_tables()
-    def add_new_links(self, links: DataFrame, merge_no: int | None = None) -> None:
-        """Merge distinct links of which none has been merged before."""
-        merge_no = self.history.next_entry() if merge_no is None else merge_no
-        links, kept_before = store(links.select(*ENDS)), self._kept_ids()
-        touched = linked_ids(links).toDF("cited_uid")
-        undecided = store(without(touched, kept_before, "cited_uid"))
-        waiting = self._held().join(undecided, "cited_uid", "left_semi").select(*ENDS)
-        in_play = links.withColumn("had_waited", F.lit(False)).union(
-            waiting.withColumn("had_waited", F.lit(True))
-        )
-        cited_once = in_play.groupBy("cited_uid").count().where(F.col("count") == 1)
-        unkept = store(
-            undecided.join(cited_once, "cited_uid", "left_semi").join(
-                links.select(F.col("uid").alias("cited_uid")).distinct(), "cited_uid", "left_anti"
-            )
+    def add_new_links(self, links: DataFrame, merge_no: int) -> None:
+        """Merge a stored table of distinct links, none of which has been merged before."""
+        # The works that the new links touch and that are not kept yet, with any link that waits.
+        touched = degrees(links).withColumnRenamed("uid", "cited_uid")
+        undecided = without(touched, self._kept_ids(), "cited_uid")
+        waiting = narrowed(self._held(), touched, "cited_uid")
+        works = store(
+            undecided.join(waiting, "cited_uid", "left")
+            .withColumn("in_degree", F.col("in_degree") + F.col("uid").isNotNull().cast("int"))
+            .select(*ENDS, survives_prune().alias("is_kept"))
         )
-        released = lookup(in_play, unkept, "cited_uid", "left_anti", skew_of=links)
+        kept, unkept = works.where("is_kept"), works.where("NOT is_kept").select("cited_uid")
+        restored = kept.dropna().selectExpr(*ENDS, "true AS had_waited")
+        passed = lookup(links, unkept, "cited_uid", "left_anti").selectExpr(*ENDS, "false")
+        released = restored.union(passed).withColumn("merge_no", F.lit(merge_no).cast("bigint"))
         with self.history.draft(merge_no) as draft:
-            released.withColumn("merge_no", F.lit(merge_no).cast("bigint")).write.parquet(
-                f"{draft}/links"
-            )
+            released.write.parquet(f"{draft}/links")
             lookup(links, unkept, "cited_uid", "left_semi").write.parquet(f"{draft}/held")
-            undecided.join(unkept, "cited_uid", "left_anti").write.parquet(f"{draft}/kept_ids")
+            kept.select("cited_uid").write.parquet(f"{draft}/kept_ids")

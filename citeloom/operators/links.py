@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.columns import stacked
 from citeloom.functions.missing import empty_as_null, is_present
-from citeloom.plans.joins import lookup
+from citeloom.plans.joins import lookup_all
 from citeloom.plans.scratch import reusable
 
 ENDS = ("uid", "cited_uid")
@@ -118,11 +118,12 @@ def with_ends(links: DataFrame, works: DataFrame, how: str = "inner") -> DataFra
     """
     works = reusable(works)
     values = [name for name in works.columns if name != "uid"]
-    joined = links
-    for key, side in zip(ENDS, ("citing", "cited")):
-        end = works.select("uid", *values).toDF(key, *[f"{side}_{name}" for name in values])
-        joined = lookup(joined, end, key, how, skew_of=links)
-    return joined.select(*links.columns, *[c for c in joined.columns if c not in links.columns])
+    added = {
+        "uid": [f"citing_{name}" for name in values],
+        "cited_uid": [f"cited_{name}" for name in values],
+    }
+    tables = [(works.select("uid", *values).toDF(end, *added[end]), end) for end in ENDS]
+    return lookup_all(links, tables, how).select(*links.columns, *added["uid"], *added["cited_uid"])
 
 
 def links_between(links: DataFrame, works: DataFrame, *, fan_out: bool = False) -> DataFrame:

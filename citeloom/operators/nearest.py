@@ -2,7 +2,7 @@
 
 A hash picks nested layers of pivots, each ``cell_size`` times sparser than the one below. A
 vector descends through the layers, keeping its ``probes`` nearest pivots, and is compared only
-with the vectors filed under those. The work is O(n log n), nothing is broadcast or collected,
+with the vectors filed under those. The work is nearly linear, nothing is broadcast or collected,
 and each comparison is one matrix product over a tile of bounded size.
 """
 
@@ -18,6 +18,7 @@ from citeloom.plans.ranking import top_per_group
 from citeloom.plans.scratch import snapshot, store
 
 _MATCH_SCHEMA = "uid string, similar_uid string, cosine double"
+_MIN_PROBES = 5
 
 
 def _best_matches(probes: DataFrame, filed: DataFrame, k: int, tile_size: int) -> DataFrame:
@@ -48,8 +49,18 @@ def _best_matches(probes: DataFrame, filed: DataFrame, k: int, tile_size: int) -
     return left.cogroup(right).applyInArrow(compare, _MATCH_SCHEMA)
 
 
+def _default_probes(n_vectors: int) -> int:
+    """Ten times the titles need about half as many probes again for the same recall."""
+    return max(_MIN_PROBES, math.ceil(0.8 * n_vectors ** (1 / 6)))
+
+
 def nearest_vectors(
-    vectors: DataFrame, k: int, *, cell_size: int = 200, probes: int = 6, tile_size: int = 4000
+    vectors: DataFrame,
+    k: int,
+    *,
+    probes: int | None = None,
+    cell_size: int = 200,
+    tile_size: int = 4000,
 ) -> DataFrame:
     """``uid, place, similar_uid, cosine``: up to ``k`` neighbours for each ``(uid, vec)``.
 
@@ -57,7 +68,7 @@ def nearest_vectors(
     that are returned are exact either way.
     """
     stored = snapshot(vectors.select("uid", F.col("vec").cast("array<float>")))
-    vectors = stored.rows
+    vectors, probes = stored.rows, probes or _default_probes(stored.count)
     top_layer = max(1, math.ceil(math.log(max(stored.count, 1) / tile_size, cell_size)))
     by_cosine = [F.desc("cosine"), "similar_uid"]
     lowest_draw = vectors.agg(F.min(hash_fraction("vec"))).first()[0] or 0.0

@@ -9,7 +9,7 @@ rarer elements propose pairs, and the tails are checked afterwards for the propo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.plans.joins import TILE_KEYS, lookup, tiled
+from citeloom.plans.joins import TILE_KEYS, lookup, lookup_all, tiled
 from citeloom.plans.ranking import top_per_group
 from citeloom.plans.scratch import reusable, store
 
@@ -68,7 +68,7 @@ def overlapping_sets(members: DataFrame, min_shared: int, tile_size: int = 2000)
             .select("owner", "other", "tail", "n_shared")
         )
 
-    pairs = sized = reusable(
+    pairs = reusable(
         pairs.select(
             F.least("owner", "other").alias("owner_1"),
             F.greatest("owner", "other").alias("owner_2"),
@@ -76,7 +76,5 @@ def overlapping_sets(members: DataFrame, min_shared: int, tile_size: int = 2000)
         )
     )
     sizes = members.groupBy("owner").count()
-    for side in (1, 2):
-        key = f"owner_{side}"
-        sized = lookup(sized, sizes.toDF(key, f"size_{side}"), key, skew_of=pairs)
-    return sized.select("owner_1", "owner_2", "n_shared", "size_1", "size_2")
+    tables = [(sizes.toDF(f"owner_{side}", f"size_{side}"), f"owner_{side}") for side in (1, 2)]
+    return lookup_all(pairs, tables).select("owner_1", "owner_2", "n_shared", "size_1", "size_2")

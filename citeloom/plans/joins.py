@@ -5,6 +5,7 @@ largest cluster. Adaptive execution splits a skewed partition only if both sides
 come straight from a shuffle, which an aggregated side does not, so hot keys are salted here.
 """
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -44,27 +45,30 @@ class Salting:
     ways: int
 
     @classmethod
-    def measure(cls, rows: DataFrame, on: Keys) -> Self:
-        """Find the keys that would fill more than half of a shuffle partition on their own.
+    def measure(cls, rows: DataFrame, *joins: Keys) -> list[Self]:
+        """For each join key, find the values that would fill over half of a shuffle partition.
 
-        Shares are estimated from the rows with a low hash, a filter that Catalyst pushes below
-        ``distinct`` to the scan. The estimate decides where rows are joined, never whether.
+        Shares are estimated in one pass from the rows with a low hash, a filter that Catalyst
+        pushes below ``distinct`` to the scan. They decide where rows are joined, never whether.
         """
-        keys = _names(on)
+        hashes = F.array(*[F.xxhash64(*_names(on)) for on in joins])
         counts = (
             rows.where(hash_fraction(*rows.columns) < _PROBE_SHARE)
-            .select(F.xxhash64(*keys).alias("key"))
-            .rollup("key")
+            .select(F.posexplode(hashes).alias("join_no", "key"))
+            .groupingSets([["join_no", "key"], []], "join_no", "key")
             .agg(F.count("*").alias("hits"))
             .where(F.col("hits") >= _MIN_PROBE_HITS)
             .orderBy(F.desc("hits"))
             .take(_MAX_HOT_KEYS + 1)
         )
-        hits = dict(counts)
-        total = hits.pop(None, 0)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ways = {key: math.ceil(2 * partitions * n / total) for key, n in hits.items()}
-        return cls(keys, [key for key, n in ways.items() if n > 1], max(ways.values(), default=1))
+        n_probes = max((row.hits for row in counts), default=0) / len(joins)
+        limit = n_probes / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / 2
+        saltings = []
+        for join_no, on in enumerate(joins):
+            hot = {key: hits for number, key, hits in counts if number == join_no and hits > limit}
+            ways = math.ceil(max(hot.values()) / limit) if hot else 1
+            saltings.append(cls(_names(on), list(hot), ways))
+        return saltings
 
     @property
     def join_keys(self) -> list[str]:
@@ -88,24 +92,29 @@ class Salting:
         return spread_rows.join(table, self.join_keys, how).drop(_SALT)
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Keys,
-    how: str = "inner",
-    *,
-    skew_of: DataFrame | None = None,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join rows whose key may be skewed to a table that has few rows per key.
 
     The table is broadcast if it passes the size check; otherwise both sides are shuffled with
     the hot keys salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-    ``skew_of`` names a frame with the same hot keys as ``rows`` that is cheaper to measure.
     """
-    if is_small(table):
-        return rows.join(F.broadcast(table), _names(on), how)
-    salting = Salting.measure(rows if skew_of is None else skew_of, on)
-    return salting.join(salting.spread(rows), table, how)
+    return lookup_all(rows, [(table, on)], how)
+
+
+def lookup_all(
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, Keys]], how: str = "inner"
+) -> DataFrame:
+    """``lookup`` in several tables, each by its own key of ``rows``, with one pass for the skew."""
+    is_large = [not is_small(table) for table, _ in tables]
+    shuffled_on = [on for _, on in itertools.compress(tables, is_large)]
+    saltings = iter(Salting.measure(rows, *shuffled_on) if shuffled_on else ())
+    for (table, on), is_shuffled in zip(tables, is_large):
+        if is_shuffled:
+            salting = next(saltings)
+            rows = salting.join(salting.spread(rows), table, how)
+        else:
+            rows = rows.join(F.broadcast(table), _names(on), how)
+    return rows
 
 
 def narrowed(stored: DataFrame, delivery: DataFrame, on: Keys) -> DataFrame:
@@ -141,7 +150,7 @@ class KeyedRows:
 
     def __init__(self, rows: DataFrame, on: Keys) -> None:
         self._keys = _names(on)
-        self._salting = None if is_small(rows) else Salting.measure(rows, on)
+        self._salting = None if is_small(rows) else Salting.measure(rows, on)[0]
         if self._salting:
             keys = self._salting.join_keys
             rows = self._salting.spread(rows).repartition(*keys).sortWithinPartitions(*keys)

@@ -1,4 +1,6 @@
 """Named queries: functions of ``(spark, folder)`` over a corpus folder (see ``Corpus``).
 
+A *link* is a distinct pair of citing and cited id with neither missing, and a *paper* is an id
+with at least one record. Repeated rows change no result unless a query counts raw rows.
 Where SQL can state a query's result, the constant ``NAME_SQL`` beside it does.
 """

@@ -11,7 +11,10 @@ from citeloom.sources.corpus import Corpus
 
 
 def cluster_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How many papers have cluster information, overall and by year of publication."""
+    """How many papers have cluster information, overall and by year of publication.
+
+    One row per ``period``: a year, ``unknown`` or ``all``. Any ``cl`` that is not empty counts.
+    """
     corpus = Corpus(spark, folder)
     return clusters.coverage(paper_facts(corpus.records()), node_facts(corpus.cluster_rows()))
 
@@ -26,7 +29,11 @@ GROUP BY period
 
 
 def cluster_depth_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbers of top and bottom clusters and the depth of the hierarchy."""
+    """The numbers of top and bottom clusters and the depth of the hierarchy.
+
+    One row, over the nodes with a well-formed path. A node is itself the last level, so the least
+    depth is 2.
+    """
     return clusters.depth_profile(node_paths(Corpus(spark, folder).cluster_rows()))
 
 
@@ -39,7 +46,11 @@ FROM paths
 
 
 def large_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """The top clusters with at least 100 nodes."""
+    """The top clusters with at least 100 nodes.
+
+    These are the ones that the second clustering step splits. Each comes with its size and its
+    share of all clustered nodes.
+    """
     return clusters.large_clusters(top_clusters(Corpus(spark, folder).cluster_rows()))
 
 
@@ -50,7 +61,10 @@ FROM members GROUP BY cl_top HAVING n_nodes >= 100
 
 
 def cluster_tree_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Node counts and flow for every cluster at every level of the hierarchy."""
+    """Node counts and flow for every cluster at every level of the hierarchy.
+
+    One row per path and per leading part of a path, with its level, parent and number of children.
+    """
     return clusters.tree_rollup(node_paths(Corpus(spark, folder).cluster_rows()))
 
 
@@ -64,7 +78,11 @@ FROM (SELECT parts, flow, generate_subscripts(parts, 1) AS k FROM paths) GROUP B
 
 
 def top_papers_per_cluster(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten papers with the highest flow in each top cluster."""
+    """The ten papers with the highest flow in each top cluster.
+
+    Each comes with its place and title; ties go to the smaller id. Nodes without a record or a
+    finite flow take no part.
+    """
     corpus = Corpus(spark, folder)
     return clusters.top_papers(paper_facts(corpus.records()), node_facts(corpus.cluster_rows()))
 
@@ -78,7 +96,10 @@ QUALIFY place <= 10
 
 
 def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each top cluster's size, span of years and leading journal."""
+    """Each top cluster's size, span of years and leading journal.
+
+    One row per cluster. Years and journals come from those of its nodes that have a record.
+    """
     corpus = Corpus(spark, folder)
     return clusters.summary(top_clusters(corpus.cluster_rows()), paper_facts(corpus.records()))
 
@@ -94,7 +115,11 @@ GROUP BY cl_top
 
 
 def cluster_subject_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Which subjects each top cluster consists of, and how much of each subject it holds."""
+    """Which subjects each top cluster consists of, and how much of each subject it holds.
+
+    One row per cluster and subject. A paper with k subjects weighs 1/k in each; the two shares
+    relate that weight to the cluster's and to the subject's total.
+    """
     corpus = Corpus(spark, folder)
     members = top_clusters(corpus.cluster_rows())
     return clusters.subject_mix(members, paper_subjects(corpus.records()))
@@ -109,7 +134,11 @@ FROM (SELECT cl_top, subject, count(*) AS n_papers, sum(fraction) AS weight
 
 
 def cluster_title_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """The five title words most typical of each top cluster."""
+    """The five title words most typical of each top cluster.
+
+    Words are lower-cased and need two papers in the cluster. The ``score`` favours words that are
+    both common there and rare elsewhere, so no stop list is needed.
+    """
     corpus = Corpus(spark, folder)
     return clusters.title_terms(top_clusters(corpus.cluster_rows()), paper_facts(corpus.records()))
 
@@ -129,7 +158,11 @@ FROM scored WHERE n_papers >= 2 QUALIFY place <= 5
 
 
 def cluster_citation_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The citation network contracted to a weighted network of top clusters."""
+    """The citation network contracted to a weighted network of top clusters.
+
+    One row per citing and cited cluster, with the links between them and their share of the citing
+    cluster's links. Links with an unclustered end do not count.
+    """
     corpus = Corpus(spark, folder)
     links = distinct_links(corpus.citations())
     return cluster_links.citation_matrix(links, top_clusters(corpus.cluster_rows()))
@@ -151,7 +184,11 @@ ends AS (
 
 
 def cluster_cohesion(spark: SparkSession, folder: str) -> DataFrame:
-    """How well each top cluster keeps its citations to itself."""
+    """How well each top cluster keeps its citations to itself.
+
+    One row per linked cluster. ``conductance`` is its crossing links relative to the link ends on
+    the smaller side of its boundary; 0 means that it is cut off from the rest.
+    """
     corpus = Corpus(spark, folder)
     links = distinct_links(corpus.citations(), self_links=False)
     return cluster_links.cohesion(links, top_clusters(corpus.cluster_rows()))
@@ -167,7 +204,11 @@ FROM ends GROUP BY cl_top
 
 
 def cluster_code_length(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivered top clusters scored by the map equation and by modularity."""
+    """The delivered top clusters scored by the map equation and by modularity.
+
+    One row, with links taken as undirected. Good clusters make ``two_level_bits`` fall well below
+    ``one_level_bits``.
+    """
     corpus = Corpus(spark, folder)
     links = distinct_links(corpus.citations(), self_links=False)
     return cluster_links.code_length(links, top_clusters(corpus.cluster_rows()))
@@ -190,7 +231,11 @@ FROM modules
 
 
 def citation_cluster_distance(spark: SparkSession, folder: str) -> DataFrame:
-    """How far apart in the cluster hierarchy the two ends of each citation lie."""
+    """How far apart in the cluster hierarchy the two ends of each citation lie.
+
+    One row per link between nodes with a path: the levels that both share, and the steps up and
+    down the tree from one bottom cluster to the other.
+    """
     corpus = Corpus(spark, folder)
     links = distinct_links(corpus.citations())
     return cluster_links.tree_distances(links, node_paths(corpus.cluster_rows()))
@@ -206,7 +251,11 @@ FROM links l JOIN paths s ON s.uid = l.uid JOIN paths t ON t.uid = l.cited_uid
 
 
 def assign_unclustered_papers(spark: SparkSession, folder: str) -> DataFrame:
-    """For papers that the clustering missed, the top cluster of most of their neighbours."""
+    """For papers that the clustering missed, the top cluster of most of their neighbours.
+
+    One row per such paper, with its clustered neighbours and the winner's votes. Ties go to the
+    smaller cluster, and new assignments do not vote.
+    """
     corpus = Corpus(spark, folder)
     papers, members = paper_facts(corpus.records()), top_clusters(corpus.cluster_rows())
     return cluster_links.assign_unclustered(neighbours(corpus.citations()), papers, members)

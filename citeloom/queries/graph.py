@@ -24,19 +24,31 @@ def _network_without_self_links(spark: SparkSession, folder: str) -> Network:
 
 
 def node_flow(spark: SparkSession, folder: str) -> DataFrame:
-    """The share of time that a random reader spends on each node of the pruned network."""
+    """The share of time that a random reader spends on each node of the pruned network.
+
+    This is PageRank with damping 0.85. The flows sum to 1, and each is within 1% of its exact
+    value.
+    """
     network = _pruned_network(spark, folder)
     return network.named(citation_flow(network)).select("uid", "flow")
 
 
 def flat_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Non-overlapping communities of the pruned network: the first clustering step."""
+    """Non-overlapping communities of the pruned network: the first clustering step.
+
+    One row per node, with the smallest id and the size of its cluster. The clusters are chosen for
+    high modularity, ignoring direction, and do not depend on the order of the rows.
+    """
     network = _pruned_network(spark, folder)
     return network.named_groups(hierarchy.flat_clusters(network), "cluster")
 
 
 def nested_subclusters(spark: SparkSession, folder: str) -> DataFrame:
-    """The large delivered top clusters split into nested ones: the second clustering step."""
+    """The large delivered top clusters split into nested ones: the second clustering step.
+
+    One row per node of the cluster file, with a new path ``cl``. A cluster of 100 nodes or more is
+    split by its inner links, if these form communities, and so are its parts.
+    """
     corpus = Corpus(spark, folder)
     members = store(top_clusters(corpus.cluster_rows()))
     vertices = number_ids(members)
@@ -46,7 +58,11 @@ def nested_subclusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clustering_agreement(spark: SparkSession, folder: str) -> DataFrame:
-    """How closely the flat clusters found here match the delivered top clusters."""
+    """How closely the flat clusters found here match the delivered top clusters.
+
+    One row: the nodes in both clusterings, the clusters of each among them, the normalised mutual
+    information and the adjusted Rand index.
+    """
     network = _pruned_network(spark, folder)
     found = network.named(hierarchy.flat_clusters(network)).select("uid", "label")
     scores = agreement(found, top_clusters(Corpus(spark, folder).cluster_rows()))
@@ -56,7 +72,11 @@ def clustering_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hierarchy_code_length(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivered hierarchy scored by the multi-level map equation for directed flow."""
+    """The delivered hierarchy scored by the multi-level map equation for directed flow.
+
+    One row: the bits per step of a reader in the pruned network without clusters and with the
+    hierarchy, and the share saved. This is the measure that ``map_equation_hierarchy`` minimises.
+    """
     network = _pruned_network(spark, folder)
     delivered = node_paths(Corpus(spark, folder).cluster_rows())
     paths = network.vertices.join(delivered, "uid").selectExpr("vertex_no AS node", "cl")
@@ -64,23 +84,38 @@ def hierarchy_code_length(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prune_until_stable(spark: SparkSession, folder: str) -> DataFrame:
-    """Each link with the pass of a repeated prune that removes it, if any does."""
+    """Each link with the pass of a repeated prune that removes it, if any does.
+
+    Removing a link can leave its citer with nothing cited, and so expose it to the next pass.
+    ``removed_in`` is 1 for the ordinary prune and null for the links that stay for good.
+    """
     return peeling.prune_until_stable(distinct_links(Corpus(spark, folder).citations()))
 
 
 def network_components(spark: SparkSession, folder: str) -> DataFrame:
-    """The connected parts of the pruned network, to tell the main body from islands."""
+    """The connected parts of the pruned network, to tell the main body from islands.
+
+    One row per node, with the smallest id and the size of its part. Direction is ignored.
+    """
     network = _pruned_network(spark, folder)
     return network.named_groups(connected_components(network), "component")
 
 
 def citation_cycles(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups of papers that cite each other in a circle."""
+    """The groups of papers that cite each other in a circle.
+
+    Citations should point back in time, so such groups hint at wrong ids. One row per member of a
+    strongly connected component of two or more, with its smallest id and its size.
+    """
     network = _network_without_self_links(spark, folder)
     return network.named_groups(cycle_groups(network), "group")
 
 
 def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """How deep in the dense core of the network each work lies."""
+    """How deep in the dense core of the network each work lies.
+
+    ``core_number`` is the greatest k such that the work is in a set whose members all have k
+    neighbours in it. Cutting at some k is a stronger alternative to the prune.
+    """
     network = _network_without_self_links(spark, folder)
     return network.named(cores.core_numbers(network)).select("uid", "n_neighbours", "core_number")

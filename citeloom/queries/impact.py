@@ -16,7 +16,10 @@ def _links(corpus: Corpus) -> DataFrame:
 
 
 def most_cited_per_year(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten most cited papers of each year of publication."""
+    """The ten most cited papers of each year of publication.
+
+    Each comes with its place, count and title; ties go to the smaller id.
+    """
     corpus = Corpus(spark, folder)
     return impact.most_cited_per_year(_links(corpus), paper_facts(corpus.records()))
 
@@ -30,7 +33,11 @@ FROM papers JOIN citation_counts USING (uid) WHERE pub_year IS NOT NULL QUALIFY
 
 
 def citation_age_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Citations by citing year and age of the cited paper."""
+    """Citations by citing year and age of the cited paper.
+
+    One row per year and age, with the share of the year's links that are no older. A negative age
+    points to the future, and so to a wrong date.
+    """
     corpus = Corpus(spark, folder)
     return impact.citation_ages(_links(corpus), paper_facts(corpus.records()))
 
@@ -45,7 +52,11 @@ FROM (SELECT s.pub_year AS citing_year, s.pub_year - t.pub_year AS age_years, co
 
 
 def normalized_citation_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each paper's citations compared with those of papers of the same subject and year."""
+    """Each paper's citations compared with those of papers of the same subject and year.
+
+    One row per dated paper and subject: its count relative to the mean of these peers, and the
+    share of them that is cited less.
+    """
     corpus = Corpus(spark, folder)
     records = corpus.records()
     return impact.normalized_scores(_links(corpus), paper_facts(records), paper_subjects(records))
@@ -62,7 +73,11 @@ WINDOW peers AS (PARTITION BY subject, pub_year)
 
 
 def journal_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Each journal's two-year citation impact for every year, with its self-citations."""
+    """Each journal's two-year citation impact for every year, with its self-citations.
+
+    For a year, ``impact`` is that year's citations of the journal's papers of the two years before,
+    per paper. ``n_self_citations`` come from the same journal.
+    """
     corpus = Corpus(spark, folder)
     return impact.journal_impact(_links(corpus), paper_facts(corpus.records()))
 
@@ -81,13 +96,21 @@ WHERE impact_year <= (SELECT max(pub_year) FROM papers) GROUP BY w.journal, impa
 
 
 def journal_flow(spark: SparkSession, folder: str) -> DataFrame:
-    """Journals ranked by the flow of citations between them."""
+    """Journals ranked by the flow of citations between them.
+
+    One row per journal. The flow is a PageRank over the links between different journals, in which
+    a jump goes to a journal in proportion to its papers.
+    """
     corpus = Corpus(spark, folder)
     return impact.journal_flow(_links(corpus), paper_facts(corpus.records()))
 
 
 def subject_citation_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """How citations flow between subjects."""
+    """How citations flow between subjects.
+
+    One row per citing and cited subject. ``n_links`` counts a link for each of its pairs of
+    subjects, while ``weight`` divides it among them.
+    """
     corpus = Corpus(spark, folder)
     return impact.subject_citations(_links(corpus), paper_subjects(corpus.records()))
 
@@ -101,19 +124,30 @@ GROUP BY ALL
 
 
 def approx_citation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimates of the citation counts at the median, top tenth and top hundredth of each year."""
+    """Estimates of the citation counts at the median, top tenth and top hundredth of each year.
+
+    One row per year, null for undated papers. Uncited papers count, and each estimate is within
+    0.01% of the papers of its true rank.
+    """
     corpus = Corpus(spark, folder)
     return estimates.citation_quantiles(_links(corpus), paper_facts(corpus.records()))
 
 
 def approx_journal_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """An estimate of how many different papers cite each journal."""
+    """An estimate of how many different papers cite each journal.
+
+    One row per journal, with its exact number of papers. The estimate is off by about 1%.
+    """
     corpus = Corpus(spark, folder)
     return estimates.journal_reach(_links(corpus), paper_facts(corpus.records()))
 
 
 def review_reference_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each review's bibliography the corpus covers, and in which clusters."""
+    """How much of each review's bibliography the corpus covers, and in which clusters.
+
+    One row per review: the works that it cites, those with a record and with a cluster, and the
+    cluster that holds most of them.
+    """
     corpus = Corpus(spark, folder)
     papers, members = paper_facts(corpus.records()), top_clusters(corpus.cluster_rows())
     return reviews.bibliography_profile(_links(corpus), papers, members)
@@ -135,7 +169,11 @@ FROM cited GROUP BY uid
 
 
 def review_candidate_papers(spark: SparkSession, folder: str) -> DataFrame:
-    """The twenty papers that a review does not cite but that are most tied to those it does."""
+    """The twenty papers that a review does not cite but that are most tied to those it does.
+
+    ``n_seeds`` counts the works of the bibliography that a candidate cites or is cited by, and has
+    to be at least 2. Ties go to the smaller id. The result is exact, hubs included.
+    """
     corpus = Corpus(spark, folder)
     return reviews.candidate_papers(_links(corpus), paper_facts(corpus.records()))
 

@@ -11,7 +11,10 @@ from citeloom.sources.corpus import SOURCES, Corpus
 
 
 def node_degrees(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each work is cited and cites, and whether the prune keeps citations of it."""
+    """How often each work is cited and cites, and whether the prune keeps citations of it.
+
+    One row per linked id. A self-link counts on both sides.
+    """
     return network.node_degrees(distinct_links(Corpus(spark, folder).citations()))
 
 
@@ -19,7 +22,11 @@ NODE_DEGREES_SQL = f"{TERMS} SELECT *, out_degree > 0 OR in_degree > 1 AS is_kep
 
 
 def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """The distributions of in- and out-degree, which show what a threshold would remove."""
+    """The distributions of in- and out-degree, which show what a threshold would remove.
+
+    One row per direction and degree, 0 included, with the nodes that have exactly and at least that
+    degree. Nothing is pruned.
+    """
     return network.degree_distribution(distinct_links(Corpus(spark, folder).citations()))
 
 
@@ -34,7 +41,11 @@ GROUP BY direction, degree
 
 
 def pruned_away_nodes(spark: SparkSession, folder: str) -> DataFrame:
-    """The works that the prune removes, why, and whether they were real papers."""
+    """The works that the prune removes, why, and whether they were real papers.
+
+    The ``reason`` is ``cited_once``, with the one citer in ``cited_by``, or ``lost_all_links`` for
+    an uncited work that cited only such works.
+    """
     corpus = Corpus(spark, folder)
     links = distinct_links(corpus.citations())
     return network.pruned_away_nodes(links, paper_facts(corpus.records()))
@@ -49,7 +60,10 @@ WHERE d.uid NOT IN (SELECT unnest([uid, cited_uid]) FROM pruned_links)
 
 
 def nodes_without_record(spark: SparkSession, folder: str) -> DataFrame:
-    """The works that stay in the pruned network but have no paper record."""
+    """The works that stay in the pruned network but have no paper record.
+
+    One row per id, with its degrees in that network and whether the cluster file lists it.
+    """
     corpus = Corpus(spark, folder)
     papers, nodes = paper_facts(corpus.records()), node_facts(corpus.cluster_rows())
     return network.nodes_without_record(pruned_links(corpus.citations()), papers, nodes)
@@ -64,7 +78,10 @@ ANTI JOIN papers USING (uid) GROUP BY uid
 
 
 def network_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The size of the network in full, after the prune, and between clustered papers."""
+    """The size of the network in full, after the prune, and between clustered papers.
+
+    One row per ``stage``, with its links, nodes, self-links and greatest degrees.
+    """
     corpus = Corpus(spark, folder)
     papers, nodes = paper_facts(corpus.records()), node_facts(corpus.cluster_rows())
     return network.network_profile(distinct_links(corpus.citations()), papers, nodes)
@@ -92,7 +109,11 @@ NETWORK_PROFILE_SQL = _STAGE_LINKS + " UNION ALL ".join(
 
 
 def link_losses_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """How many links of each citing year the cleaning removes, to show which years it biases."""
+    """How many links of each citing year the cleaning removes, to show which years it biases.
+
+    One row per year, null for citers without one. Each link is counted as pruned, as dropped for an
+    unclustered end, or as kept.
+    """
     corpus = Corpus(spark, folder)
     papers, nodes = paper_facts(corpus.records()), node_facts(corpus.cluster_rows())
     return network.losses_by_year(distinct_links(corpus.citations()), papers, nodes)
@@ -109,7 +130,11 @@ GROUP BY pub_year
 
 
 def co_cited_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs of works that at least three papers cite together."""
+    """The pairs of works that at least three papers cite together.
+
+    One row per pair, the smaller id first. ``strength`` is the number of common citers relative to
+    the geometric mean of both works' citers. The result is exact, hubs included.
+    """
     citations = Corpus(spark, folder).citations()
     return network.co_cited_pairs(distinct_links(citations, self_links=False))
 
@@ -124,7 +149,11 @@ GROUP BY uid_1, uid_2, a.n, b.n HAVING n_shared >= 3
 
 
 def coupled_paper_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs of papers that cite at least three of the same works."""
+    """The pairs of papers that cite at least three of the same works.
+
+    One row per pair, the smaller id first. ``overlap`` is the share of the common works among all
+    that either paper cites. The result is exact, hubs included.
+    """
     citations = Corpus(spark, folder).citations()
     return network.coupled_pairs(distinct_links(citations, self_links=False))
 
@@ -139,11 +168,18 @@ GROUP BY uid_1, uid_2, a.n, b.n HAVING n_shared >= 3
 
 
 def approx_network_size(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimates of the distinct links and nodes of each source and of both, to size a run."""
+    """Estimates of the distinct links and nodes of each source and of both, to size a run.
+
+    One row for ``a``, ``b`` and ``all``. The row count is exact; the rest is off by about 1%.
+    """
     corpus = Corpus(spark, folder)
     return estimates.network_size({source: corpus.citations(source) for source in SOURCES})
 
 
 def approx_most_cited(spark: SparkSession, folder: str) -> DataFrame:
-    """The hubs and placeholder values that dominate the cited column of the raw rows."""
+    """The hubs and placeholder values that dominate the cited column of the raw rows.
+
+    One row per value with about 0.04% of the rows or more, ``NULL`` and empty text included.
+    ``est_rows`` is off by less than 0.01% of all rows.
+    """
     return estimates.dominant_targets(Corpus(spark, folder).citations())

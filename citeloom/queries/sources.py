@@ -46,7 +46,12 @@ def _delivered_rows_sql(kind: str, columns: tuple[str, ...], is_usable: str = "t
 
 
 def read_citation_dumps(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the delivered citation files, with malformed lines flagged."""
+    """The rows of the delivered citation files, with malformed lines flagged.
+
+    One row per data line, with its ``file_name`` and ``line_no``. The two ids are found by header
+    name. ``is_malformed`` marks a wrong number of fields or a repeated header. A file that lacks
+    either column gives no rows and is logged.
+    """
     lines = Corpus(spark, folder).delivered_lines("citations")
     return _accepted_rows(deliveries.parse_citation_files(lines))
 
@@ -55,7 +60,11 @@ READ_CITATION_DUMPS_SQL = _delivered_rows_sql("citations", CITATION_HEADER)
 
 
 def read_paper_dumps(spark: SparkSession, folder: str) -> DataFrame:
-    """The kept columns of the delivered paper files, with malformed lines flagged."""
+    """The kept columns of the delivered paper files, with malformed lines flagged.
+
+    As ``read_citation_dumps``, for the id and the six kept fields. Quotes are ordinary characters,
+    and a ``pub_date`` that is no real date is null.
+    """
     lines = Corpus(spark, folder).delivered_lines("papers")
     return _accepted_rows(deliveries.parse_paper_files(lines))
 
@@ -67,7 +76,11 @@ FROM ({_delivered_rows_sql("papers", PAPER_HEADER)})
 
 
 def read_cluster_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed rows of the delivered cluster files; unreadable numbers are null."""
+    """The typed rows of the delivered cluster files; unreadable numbers are null.
+
+    One row per data line. Fields are taken by position, so a file is used only if its header is
+    exactly the expected one; the others are logged.
+    """
     lines = Corpus(spark, folder).delivered_lines("clusters")
     return _accepted_rows(deliveries.parse_cluster_files(lines))
 
@@ -102,7 +115,10 @@ arcs AS (
 
 
 def read_pajek_networks(spark: SparkSession, folder: str) -> DataFrame:
-    """The arcs of the delivered network files as pairs of paper ids."""
+    """The arcs of the delivered network files as pairs of paper ids.
+
+    One row per arc line, repeats included. An end that its file does not define is null.
+    """
     return pajek.parse_network_files(Corpus(spark, folder).delivered_lines("network"))
 
 
@@ -110,7 +126,11 @@ READ_PAJEK_NETWORKS_SQL = f"{_NETWORK_LINES} SELECT * FROM arcs"
 
 
 def check_pajek_networks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each delivered network file is complete and its vertices unique."""
+    """Whether each delivered network file is complete and its vertices unique.
+
+    One row per file, with its declared and actual vertices, its arcs, and the arcs and lines that
+    cannot be used. ``is_valid`` sums these up, so that no time is spent clustering a cut-off file.
+    """
     return pajek.check_network_files(Corpus(spark, folder).delivered_lines("network"))
 
 
@@ -135,13 +155,20 @@ FROM counts
 
 
 def list_source_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields and types of both sources' paper tables."""
+    """The fields and types of both sources' paper tables.
+
+    One row per source and column, with its place and whether the other source has it too.
+    """
     corpus = Corpus(spark, folder)
     return quality.source_fields({source: corpus.table(f"papers_{source}") for source in SOURCES})
 
 
 def paper_field_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    """How complete each kept paper field is in each source."""
+    """How complete each kept paper field is in each source.
+
+    One row per source and field. Records are counted as null or empty, as the text ``NULL``, or as
+    filled; ``n_bad_dates`` counts the filled dates that cannot be read.
+    """
     corpus = Corpus(spark, folder)
     return quality.field_completeness({source: corpus.records(source) for source in SOURCES})
 
@@ -162,7 +189,11 @@ PAPER_FIELD_COMPLETENESS_SQL = " UNION ALL ".join(
 
 
 def paper_record_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields in which the records of one paper disagree."""
+    """The fields in which the records of one paper disagree.
+
+    This is what keeping one record per paper loses. One row per paper and field with several raw
+    values; ``within_source`` tells whether a source contradicts itself.
+    """
     corpus = Corpus(spark, folder)
     return quality.record_conflicts({source: corpus.records(source) for source in SOURCES})
 
@@ -177,7 +208,10 @@ WHERE v NOT IN ('', 'NULL') GROUP BY uid, field_name HAVING n_values > 1
 
 
 def papers_with_metadata(spark: SparkSession, folder: str) -> DataFrame:
-    """The papers that have any metadata, each with every field that any of its records has."""
+    """The papers that have any metadata, each with every field that any of its records has.
+
+    Where records disagree, the earliest date and the smallest text are taken.
+    """
     return merged_metadata(Corpus(spark, folder).records())
 
 
@@ -196,7 +230,12 @@ WHERE coalesce(title, pub_date::TEXT, doi, title_source, subject_extended, subje
 
 
 def shared_dois(spark: SparkSession, folder: str) -> DataFrame:
-    """Different paper ids that carry the same DOI."""
+    """Different paper ids that carry the same DOI.
+
+    These are likely duplicates that deduplication by id cannot see. One row per DOI and paper, with
+    the number of papers that claim the DOI and the first of them. DOIs compare trimmed and in lower
+    case.
+    """
     return quality.shared_dois(Corpus(spark, folder).records())
 
 
@@ -208,7 +247,11 @@ WHERE doi NOT IN ('', 'null') WINDOW same AS (PARTITION BY doi) QUALIFY n_papers
 
 
 def id_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids that differ only in case or outer spaces, and so count as different works."""
+    """Ids that differ only in case or outer spaces, and so count as different works.
+
+    One row per spelling, with the links that it carries and whether it has a paper record;
+    spellings of one id share the ``canonical_uid``.
+    """
     corpus = Corpus(spark, folder)
     return quality.id_variants(distinct_links(corpus.citations()), paper_facts(corpus.records()))
 
@@ -222,7 +265,11 @@ FROM degrees FULL JOIN papers USING (uid) QUALIFY n_spellings > 1
 
 
 def compare_citation_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How far the two sources agree on what each paper cites."""
+    """How far the two sources agree on what each paper cites.
+
+    One row per paper that cites something in both: the works listed by both or by one source only,
+    and ``overlap``, the share listed by both.
+    """
     corpus = Corpus(spark, folder)
     return quality.compare_reference_lists(corpus.citations("a"), corpus.citations("b"))
 
@@ -236,7 +283,11 @@ GROUP BY uid HAVING count(a.uid) > 0 AND count(b.uid) > 0
 
 
 def audit_cluster_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The nodes of the cluster file that are listed twice or have a broken value."""
+    """The nodes of the cluster file that are listed twice or have a broken value.
+
+    One row per such name, with its number of rows and flags for conflicting placements, a malformed
+    path, a top cluster that does not fit the path, and a flow outside 0..1.
+    """
     return quality.audit_cluster_rows(Corpus(spark, folder).cluster_rows())
 
 

@@ -19,7 +19,10 @@ vectors AS (
 
 
 def unknown_title_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """The title tokens that the word vectors lack, which pull title vectors toward zero."""
+    """The title tokens that the word vectors lack, which pull title vectors toward zero.
+
+    One row per token, with its occurrences and papers, and whether folding its case would find it.
+    """
     corpus = Corpus(spark, folder)
     return titles.unknown_tokens(paper_facts(corpus.records()), corpus.word_vectors())
 
@@ -33,7 +36,11 @@ ANTI JOIN word_vectors USING (token) GROUP BY token
 
 
 def citation_title_similarity(spark: SparkSession, folder: str) -> DataFrame:
-    """Each citation weighted by how similar the titles of its two papers are."""
+    """Each citation weighted by how similar the titles of its two papers are.
+
+    One row per link between two different papers with title vectors other than zero, with the
+    ``cosine`` of these.
+    """
     corpus = Corpus(spark, folder)
     vectors = title_vectors(corpus.records(), WordModel(corpus.word_vectors()))
     return titles.citation_similarity(distinct_links(corpus.citations(), self_links=False), vectors)
@@ -46,7 +53,11 @@ FROM proper_links l JOIN vectors s ON s.uid = l.uid JOIN vectors t ON t.uid = l.
 
 
 def cluster_title_centroids(spark: SparkSession, folder: str) -> DataFrame:
-    """Each top cluster's mean title vector, and how closely its titles follow it."""
+    """Each top cluster's mean title vector, and how closely its titles follow it.
+
+    One row per cluster with title vectors other than zero. ``coherence`` is their mean cosine to
+    the ``centroid``.
+    """
     corpus = Corpus(spark, folder)
     model = WordModel(corpus.word_vectors())
     members, vectors = top_clusters(corpus.cluster_rows()), title_vectors(corpus.records(), model)
@@ -69,7 +80,10 @@ FROM placed JOIN centroids USING (cl_top) GROUP BY cl_top, centroid
 
 
 def similar_titles(spark: SparkSession, folder: str) -> DataFrame:
-    """For every paper, approximately the five papers with the most similar title vectors."""
+    """For every paper, approximately the five papers with the most similar title vectors.
+
+    Each comes with its place and its exact ``cosine``. Some true neighbours can be missed.
+    """
     corpus = Corpus(spark, folder)
     vectors = title_vectors(corpus.records(), WordModel(corpus.word_vectors()))
     return nearest_vectors(vectors.select("uid", direction().alias("vec")), k=5)

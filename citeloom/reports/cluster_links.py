@@ -11,7 +11,7 @@ from citeloom.functions.cluster_paths import levels, shared_levels
 from citeloom.functions.columns import commonest, stacked, sum_or_zero
 from citeloom.functions.numeric import plogp
 from citeloom.operators.links import ENDS, with_ends
-from citeloom.plans.joins import lookup, with_group_figures
+from citeloom.plans.joins import lookup_all, with_group_figures
 from citeloom.plans.scratch import reusable
 
 
@@ -111,7 +111,7 @@ def assign_unclustered(neighbours: DataFrame, papers: DataFrame, members: DataFr
     unclustered = reusable(papers.select("uid").join(members, "uid", "left_anti"))
     voters = members.withColumnRenamed("uid", "neighbour")
     votes = (
-        lookup(lookup(neighbours, unclustered, "uid"), voters, "neighbour", skew_of=neighbours)
+        lookup_all(neighbours, [(unclustered, "uid"), (voters, "neighbour")])
         .groupBy("uid", "cl_top")
         .count()
         .groupBy("uid")

@@ -12,7 +12,7 @@ from citeloom.functions.columns import commonest, sum_or_zero
 from citeloom.functions.numeric import plogp
 from citeloom.functions.text import terms
 from citeloom.operators.clusters import LARGE_CLUSTER_SIZE, cluster_sizes
-from citeloom.plans.joins import lookup, with_group_figures
+from citeloom.plans.joins import lookup_all, with_group_figures
 from citeloom.plans.ranking import top_per_group
 from citeloom.plans.scratch import reusable
 
@@ -107,16 +107,17 @@ def summary(members: DataFrame, papers: DataFrame) -> DataFrame:
 
 def subject_mix(members: DataFrame, subjects: DataFrame) -> DataFrame:
     """The weight of each subject in each top cluster; a paper is shared among its subjects."""
-    mix = shares = reusable(
+    mix = reusable(
         members.join(subjects, "uid")
         .select("cl_top", F.size("subjects").alias("k"), F.explode("subjects").alias("subject"))
         .groupBy("cl_top", "subject")
         .agg(F.count("*").alias("n_papers"), F.sum(1 / F.col("k")).alias("weight"))
     )
-    for key in ("cl_top", "subject"):
-        totals = mix.groupBy(key).agg(F.sum("weight").alias(f"{key}_weight"))
-        shares = lookup(shares, totals, key, skew_of=mix)
-    return shares.selectExpr(
+    totals = [
+        (mix.groupBy(key).agg(F.sum("weight").alias(f"{key}_weight")), key)
+        for key in ("cl_top", "subject")
+    ]
+    return lookup_all(mix, totals).selectExpr(
         *mix.columns,
         "weight / cl_top_weight AS cluster_share",
         "weight / subject_weight AS subject_share",

@@ -74,6 +74,8 @@ def dominant_targets(citations: DataFrame, min_share: float = 0.0004) -> DataFra
         _in_merge_groups(citations.where(F.col("cited_uid").isNotNull()))
         .groupBy("merge_group")
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(cited_uid, {slots}) sketch"))
+        # Without a group, a task with no input would fail on its empty sketch.
+        .groupBy(F.lit("all"))
         .agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {slots}) sketch"))
         .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {most_frequent}))")
         .where(F.col("count") >= min_share * F.col("n"))

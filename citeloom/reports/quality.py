@@ -13,7 +13,8 @@ from citeloom.functions.missing import NULL_TEXT, empty_as_null, is_present
 from citeloom.functions.parsing import parse_date
 from citeloom.operators.links import ENDS, complete_rows, degrees
 from citeloom.operators.papers import identified
-from citeloom.plans.joins import with_group_figures
+from citeloom.plans.joins import lookup, with_group_figures
+from citeloom.plans.scratch import reusable
 from citeloom.sources.schemas import PAPER_FIELDS
 
 _FIELD_LISTING = pa.schema(
@@ -86,8 +87,11 @@ def field_completeness(records: Mapping[str, DataFrame]) -> DataFrame:
 
 def record_conflicts(records: Mapping[str, DataFrame]) -> DataFrame:
     """The fields in which records of one paper disagree, and whether a single source does."""
+    rows = identified(_by_source(records, ("uid", *PAPER_FIELDS)))
+    # Most papers have a single record, and are left out before the fields become rows.
+    repeated = reusable(rows.groupBy("uid").count().where(F.col("count") > 1).select("uid"))
     return (
-        identified(_by_source(records, ("uid", *PAPER_FIELDS)))
+        lookup(rows.distinct(), repeated, "uid", "left_semi")
         .unpivot(["uid", "source_db"], PAPER_FIELDS, "field_name", "value")
         .where(is_present("value"))
         .groupBy("uid", "field_name", "value")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.plans.joins import lookup
+from citeloom.plans.joins import lookup_all
 from citeloom.plans.scratch import reusable
 from citeloom.sources.lines import without_carriage_returns
 
@@ -84,11 +84,11 @@ def _arcs(lines: DataFrame) -> DataFrame:
 
 
 def _with_names(arcs: DataFrame, names: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    named = arcs
-    for number, name in (("src_no", "uid"), ("dst_no", "cited_uid")):
-        end = names.withColumnsRenamed({"vertex_no": number, "name": name})
-        named = lookup(named, end, [*within, number], "left", skew_of=arcs)
-    return named
+    tables = [
+        (names.withColumnsRenamed({"vertex_no": number, "name": name}), [*within, number])
+        for number, name in (("src_no", "uid"), ("dst_no", "cited_uid"))
+    ]
+    return lookup_all(arcs, tables, "left")
 
 
 def read_vertices(spark: SparkSession, path: str) -> DataFrame:

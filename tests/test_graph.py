@@ -11,7 +11,7 @@ from citeloom.graph.communities import Search
 from citeloom.graph.components import connected_components
 from citeloom.graph.cores import core_numbers
 from citeloom.graph.cycles import cycle_groups
-from citeloom.graph.flow import citation_flow, group_flow
+from citeloom.graph.flow import citation_flow, pagerank
 from citeloom.graph.hierarchy import flat_clusters, nested_clusters
 from citeloom.graph.network import Network
 from citeloom.graph.objectives import Modularity
@@ -71,12 +71,11 @@ def test_flow_is_within_its_tolerance_at_every_node(shapes):
     assert sum(flow.values()) == approx(1)
 
 
-@pytest.mark.parametrize("max_dense", [10, 0])
-def test_flow_between_groups_is_exact_either_way(spark, max_dense):
+def test_weighted_flow_to_full_precision(spark):
     jumps = {"a": 1, "b": 2, "c": 3, "unlinked": 4}
     links = pairs("a>b a>b a>c b>a")
     arcs = citations(spark, links).groupBy("uid", "cited_uid").count().toDF("src", "dst", "weight")
-    flow = group_flow(frame(spark, "node string, jump int", jumps.items()), arcs, max_dense)
+    flow = pagerank(frame(spark, "node string, jump int", jumps.items()), arcs, tolerance=1e-9)
     assert dict(flow.collect()) == approx(brute_force.pagerank(links, jumps), rel=1e-8)
 
 

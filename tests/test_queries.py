@@ -25,3 +25,16 @@ def test_full_size_plan_matches_sql_on_odd_rows(spark, odd_corpus, name):
 def test_query_meets_expectations_on_odd_rows(spark, odd_corpus, name):
     rows = tuples(QUERIES[name](spark, odd_corpus).toArrow())
     getattr(expectations, name)(rows, odd_corpus)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["network_profile", "cluster_depth_profile", "cluster_code_length", "paper_field_completeness"],
+)
+def test_report_keeps_its_rows_on_an_empty_corpus(spark, empty_corpus, name):
+    assert_matches_sql(QUERIES[name](spark, empty_corpus), empty_corpus, statement(name))
+
+
+@pytest.mark.parametrize("name", ["approx_most_cited", "cluster_network_two_step", "similar_titles"])
+def test_query_finds_nothing_in_an_empty_corpus(spark, empty_corpus, name):
+    assert not QUERIES[name](spark, empty_corpus).collect()
