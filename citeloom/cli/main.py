@@ -18,8 +18,6 @@ from citeloom.queries.catalog import QUERIES
 from citeloom.session import build_session
 from citeloom.sources.tsv import Dialect
 
-_SHOWN_ROWS = 50
-
 # Options that several commands take. One that is left out gets the default of the function.
 _OPTIONS = {
     "--inputs": {"nargs": "+", "required": True, "help": "files, folders or globs"},
@@ -156,6 +154,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of the whole command line."""
     parser = argparse.ArgumentParser(prog="citeloom", description=citeloom.__doc__)
     parser.add_argument("--debug", action="store_true", help="log every intermediate table")
+    parser.add_argument("--show", type=int, default=50, help="the most rows to print of a report")
     group = _Commands(parser)
     _add_source_commands(group)
     _add_table_commands(group)
@@ -170,11 +169,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("citeloom").setLevel(logging.DEBUG if options.pop("debug") else logging.INFO)
-    function = options.pop("function")
+    function, n_shown = options.pop("function"), options.pop("show")
     match function(build_session(), **options):
         case StreamingQuery() as stream:
             stream.awaitTermination()
         case DataFrame() as report:
-            report.show(_SHOWN_ROWS, truncate=False)
+            report.show(n_shown, truncate=False)
         case dict() as counts:
             print(json.dumps(counts))

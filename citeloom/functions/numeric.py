@@ -34,6 +34,15 @@ def divided(vector: ColumnOrName, divisor: str) -> Column:
     return F.transform(vector, lambda x: x / F.col(divisor))
 
 
+def unit(vector: ColumnOrName) -> Column:
+    """The vector scaled to length 1; a zero vector stays as it is."""
+
+    def scaled(squares: Column) -> Column:
+        return F.transform(vector, lambda x: x / F.when(squares > 0, F.sqrt(squares)).otherwise(1))
+
+    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x, scaled)
+
+
 def vector_mean(vector: str, dimensions: int) -> Column:
     """Aggregate: the element-wise mean of a vector column, null vectors counting as zeros.
 
@@ -44,7 +53,7 @@ def vector_mean(vector: str, dimensions: int) -> Column:
     return F.expr(f"array({means})")
 
 
-def vector_sum(vector: str, dimensions: int, weight: str = "1") -> Column:
-    """Aggregate: the element-wise sum of a vector column, weighted by an SQL expression."""
-    sums = ", ".join(f"sum(`{vector}`[{i}] * {weight})" for i in range(dimensions))
+def vector_sum(vector: str, dimensions: int) -> Column:
+    """Aggregate: the element-wise sum of a vector column."""
+    sums = ", ".join(f"sum(`{vector}`[{i}])" for i in range(dimensions))
     return F.expr(f"array({sums})")

@@ -1,44 +1,63 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+
+In each pass a node takes the least hash within a few steps of itself as its new number, and nodes
+with the same number merge. That shrinks any component by a constant factor, so the passes grow
+with the logarithm of its size, not with its diameter. ``xxhash64`` is one-to-one on 64-bit
+numbers, so unconnected nodes never share one.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.graph.network import Network, both_ways, with_labels
-from citeloom.plans.joins import lookup
+from citeloom.plans.joins import KeyedRows, lookup
 from citeloom.plans.scratch import snapshot, store
 
+_STEPS_PER_PASS = 4
 
-def connected_components(network: Network) -> DataFrame:
-    """``(node, label)``, with equal labels for nodes joined by arcs in either direction.
 
-    In each pass a node takes the least hash among itself and its neighbours as its new number,
-    and nodes with the same number merge. That shrinks any component by a constant factor, so the
-    passes grow with the logarithm of its size, not with its diameter. ``xxhash64`` is one-to-one
-    on 64-bit numbers, so unconnected nodes never share one.
-    """
-    arcs = snapshot(network.arcs.where(F.col("src") != F.col("dst")))
-    merges = []
-    while arcs.count:
-        least = F.min(F.least(F.xxhash64("src"), F.xxhash64("dst"))).alias("label")
-        merges.append(store(both_ways(arcs.rows).groupBy(F.col("src").alias("node")).agg(least)))
-        ends = ("src_label", "dst_label")
-        merged = (
-            with_labels(arcs.rows, merges[-1])
-            .select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
-            .where(F.col("src") != F.col("dst"))
-        )
-        previous, arcs = arcs, snapshot(merged.distinct())
-        previous.discard()
+def _least_hashes(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
+    """``(node, label)``. A tie to itself lets a node keep the least hash that it has heard."""
+    labels = nodes.select(F.col("node").alias("src"), F.xxhash64("node").alias("label"))
+    with KeyedRows(both_ways(arcs).union(nodes.select("node", "node")), "src") as ties:
+        for _ in range(_STEPS_PER_PASS):
+            labels = ties.join(labels).groupBy("dst").min("label").toDF("src", "label")
+        return store(labels.toDF("node", "label"))
+
+
+def _contracted(arcs: DataFrame, labels: DataFrame) -> DataFrame:
+    ends = ("src_label", "dst_label")
+    return (
+        with_labels(arcs, labels)
+        .select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
+        .where(F.col("src") != F.col("dst"))
+        .distinct()
+    )
+
 
-    # A component is labelled by its last number and the pass that gave it. Going back from the
-    # last pass, each join is only as large as the network was at that point.
-    unmerged = network.nodes.withColumn("label", F.col("node"))
+def _final_labels(merges: list[DataFrame]) -> DataFrame:
+    """Label a component by its last number and the pass that gave it.
+
+    Going back from the last pass, each join is only as large as the network was at that point.
+    """
     labels = None
-    for pass_no, merge in reversed(list(enumerate([unmerged, *merges]))):
+    for pass_no, merge in reversed(list(enumerate(merges))):
         own = F.struct(F.lit(pass_no).alias("pass_no"), F.col("label").alias("number"))
         if labels is None:
             labels = merge.select("node", own.alias("label"))
         else:
             later = lookup(merge, labels.toDF("label", "final"), "label", "left")
             labels = later.select("node", F.coalesce("final", own).alias("label"))
-    return store(labels)
+    return labels
+
+
+def connected_components(network: Network) -> DataFrame:
+    """``(node, label)``, with equal labels for nodes joined by arcs in either direction."""
+    merges = [_least_hashes(network.nodes, network.arcs)]
+    arcs = snapshot(_contracted(network.arcs, merges[-1]))
+    while arcs.count:
+        nodes = arcs.rows.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        merges.append(_least_hashes(nodes, arcs.rows))
+        previous, arcs = arcs, snapshot(_contracted(arcs.rows, merges[-1]))
+        previous.discard()
+    return store(_final_labels(merges))

@@ -47,7 +47,7 @@ def export_subnetworks(
     ``OUTPUT/arcs/cl_top=N`` its links with the numbers of their ends.
     """
     members = reusable(members)
-    large = cluster_sizes(members).where(F.col("n_nodes") >= min_size)
+    large = reusable(cluster_sizes(members).where(F.col("n_nodes") >= min_size))
     members = store(lookup(members, large, "cl_top", "left_semi"))
     numbered = store(number_within_groups(members, "cl_top", ["uid"], "vertex_no"))
     arcs = store(

@@ -1,8 +1,9 @@
-"""Word vectors learned from the corpus itself, by latent semantic analysis.
+"""Word vectors learned from the corpus itself, by correspondence analysis.
 
-Tokens used in the same papers get similar vectors: the leading singular vectors of the matrix of
-tokens by papers, found by subspace iteration (Halko, Martinsson and Tropp, 2011). The matrix and
-both sets of vectors stay tables; only a square matrix of the vectors' width is ever collected.
+A paper's vector is the mean of the vectors of its tokens, and a token's the mean of those of its
+papers (reciprocal averaging; Hill, 1973). Repeated from a random start, with the axes kept
+uncorrelated, this finds the directions in which the vocabularies of papers differ most, so tokens
+that are used in the same papers end up close together.
 """
 
 from collections.abc import Iterator
@@ -12,43 +13,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.functions.numeric import divided, norm, vector_sum
+from citeloom.functions.numeric import unit, vector_mean, vector_sum
 from citeloom.functions.text import tokens
-from citeloom.plans.joins import hash_fraction, lookup, with_group_figures
+from citeloom.operators.embedding import WordModel
+from citeloom.plans.joins import hash_fraction
 from citeloom.plans.scratch import snapshot, store, temporary_tables
 
+# Axes beyond those that are wanted make the wanted ones settle sooner.
 _SPARE_DIMENSIONS = 10
 
 
-def _cells(papers: DataFrame, min_papers: int) -> DataFrame:
-    """The matrix as ``(token, uid, weight)``, scaled so that no common token or long text rules."""
-    used = F.explode(F.array_distinct(tokens(F.concat_ws(" ", "title", "abstract"))))
-    cells = store(papers.select("uid", used.alias("token")))
-    cells = with_group_figures(cells, "token", n_papers=F.count("*"))
-    cells = with_group_figures(cells.where(F.col("n_papers") >= min_papers), "uid", n=F.count("*"))
-    return cells.selectExpr("token", "uid", "1 / sqrt(double(n_papers) * n) AS weight")
+def _uses(texts: DataFrame, *keep: str) -> DataFrame:
+    return texts.select(F.explode(F.split("text", " ")).alias("token"), *keep)
 
 
-def _multiply(cells: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
-    """From vectors of tokens to vectors of papers, or the other way."""
-    given, wanted = ("token", "uid") if "token" in vectors.columns else ("uid", "token")
-    product = vector_sum("vec", width, "weight").cast("array<float>").alias("vec")
-    return store(lookup(cells, vectors, given).groupBy(wanted).agg(product))
+def _averaged(texts: DataFrame, model: WordModel, min_papers: int) -> DataFrame:
+    """``(token, n_papers, vec)``: the mean vector of the texts that use each token."""
+    return (
+        _uses(model.embed(texts, "text", keep=["text"]), "vec")
+        .groupBy("token")
+        .agg(
+            F.count("*").alias("n_papers"),
+            vector_mean("vec", model.dimensions).cast("array<float>").alias("vec"),
+        )
+        .where(F.col("n_papers") >= min_papers)
+    )
 
 
-def _orthonormal(vectors: DataFrame, width: int) -> DataFrame:
-    """Recombine the columns of ``vec`` into orthonormal ones, the strongest first."""
+def _second_moments(vectors: DataFrame, width: int) -> np.ndarray:
+    """The square matrix of products between the axes, each token weighing as its papers."""
 
-    def partial_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((width, width))
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moments = np.zeros((width, width))
         for batch in batches:
             block = batch["vec"].flatten().to_numpy().reshape(-1, width).astype(np.float64)
-            gram += block.T @ block
-        yield pa.record_batch({"row": np.arange(width), "vec": list(gram)})
+            moments += block.T * batch["n_papers"].to_numpy() @ block
+        yield pa.record_batch({"axis": np.arange(width), "vec": list(moments)})
+
+    parts = vectors.drop("token").mapInArrow(partial_sums, "axis bigint, vec array<double>")
+    rows = parts.groupBy("axis").agg(vector_sum("vec", width)).collect()
+    return np.array([row for _, row in sorted(rows)])
 
-    parts = vectors.select("vec").mapInArrow(partial_grams, "row bigint, vec array<double>")
-    gram = [row for _, row in sorted(parts.groupBy("row").agg(vector_sum("vec", width)).collect())]
-    axes, strengths, _ = np.linalg.svd(gram)
+
+def _decorrelated(vectors: DataFrame, width: int) -> DataFrame:
+    """Recombine the axes of ``vec`` into uncorrelated ones of equal spread, the strongest first."""
+    axes, strengths, _ = np.linalg.svd(_second_moments(vectors, width))
     is_real = strengths > 1e-10 * strengths[0]
     basis = axes * is_real / np.sqrt(np.where(is_real, strengths, 1))
 
@@ -58,7 +67,7 @@ def _orthonormal(vectors: DataFrame, width: int) -> DataFrame:
         offsets = np.arange(len(column) + 1, dtype=np.int32) * width
         return pa.ListArray.from_arrays(offsets, block.ravel())
 
-    return vectors.withColumn("vec", recombined("vec"))
+    return vectors.select("token", recombined("vec").alias("vec"))
 
 
 def learn_word_vectors(
@@ -69,17 +78,18 @@ def learn_word_vectors(
     ``papers`` is from ``paper_facts``. The result can be used as the table of a ``WordModel``.
     """
     width = dimensions + _SPARE_DIMENSIONS
-    cells = store(_cells(papers, min_papers))
-    noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: hash_fraction("token", i) - 0.5)
-    vectors = snapshot(cells.select("token").distinct().withColumn("vec", noise))
+    # A text lists each of its tokens once, so that no repeated word rules it.
+    text = F.array_join(F.array_distinct(tokens(F.concat_ws(" ", "title", "abstract"))), " ")
+    texts = store(papers.select("uid", text.alias("text"))).where(F.col("text") != "")
+    vocabulary = _uses(texts).groupBy("token").count().where(F.col("count") >= min_papers)
+    axes = F.sequence(F.lit(1), F.lit(width))
+    noise = F.transform(axes, lambda axis: (hash_fraction("token", axis) - 0.5).cast("float"))
+    vectors = snapshot(vocabulary.select("token", noise.alias("vec")))
+    if not vectors.count:
+        return vectors.rows
     for _ in range(iterations):
         with temporary_tables():
-            amplified = _multiply(cells, _multiply(cells, vectors.rows, width), width)
-            previous, vectors = vectors, snapshot(_orthonormal(amplified, width))
+            averaged = store(_averaged(texts, WordModel(vectors.rows), min_papers))
+            previous, vectors = vectors, snapshot(_decorrelated(averaged, width))
         previous.discard()
-    # The strongest direction tells only how common a token is.
-    return (
-        vectors.rows.withColumn("vec", F.slice("vec", 2, dimensions))
-        .withColumn("length", F.greatest(norm("vec"), F.lit(1e-30)))
-        .select("token", divided("vec", "length").cast("array<float>").alias("vec"))
-    )
+    return vectors.rows.withColumn("vec", unit(F.slice("vec", 1, dimensions)).cast("array<float>"))

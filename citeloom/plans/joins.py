@@ -138,7 +138,7 @@ def with_group_figures(rows: DataFrame, by: Keys, **aggregates: Column) -> DataF
     """Add aggregates of each row's group, without a window that puts the group in one task."""
     rows = reusable(rows)
     named = [value.alias(name) for name, value in aggregates.items()]
-    return lookup(rows, rows.groupBy(*_names(by)).agg(*named), by)
+    return lookup(rows, reusable(rows.groupBy(*_names(by)).agg(*named)), by)
 
 
 class KeyedRows:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.columns import ColumnOrName
 from citeloom.plans.joins import lookup
-from citeloom.plans.scratch import store
+from citeloom.plans.scratch import reusable, store
 
 
 def top_per_group(
@@ -49,7 +49,7 @@ def number_within_groups(
 ) -> DataFrame:
     """Number the rows of each group densely from 1; a large group spans many tasks."""
     numbered = number_rows(rows, [group, *order], name)
-    firsts = numbered.groupBy(group).agg(F.min(name).alias("_first"))
+    firsts = reusable(numbered.groupBy(group).agg(F.min(name).alias("_first")))
     return lookup(numbered, firsts, group).select(
         *rows.columns, (F.col(name) - F.col("_first") + 1).alias(name)
     )

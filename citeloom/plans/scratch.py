@@ -102,7 +102,10 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """Store rows that are read more than once, unless computing them again is cheaper."""
+    """Store rows that are read more than once, unless computing them again is cheaper.
+
+    It also lets a small summary of a large table pass the size check for a broadcast.
+    """
     return rows if is_small(rows) else store(rows)
 
 

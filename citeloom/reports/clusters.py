@@ -114,7 +114,7 @@ def subject_mix(members: DataFrame, subjects: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_papers"), F.sum(1 / F.col("k")).alias("weight"))
     )
     totals = [
-        (mix.groupBy(key).agg(F.sum("weight").alias(f"{key}_weight")), key)
+        (reusable(mix.groupBy(key).agg(F.sum("weight").alias(f"{key}_weight"))), key)
         for key in ("cl_top", "subject")
     ]
     return lookup_all(mix, totals).selectExpr(

@@ -7,7 +7,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.graph.flow import pagerank
+from citeloom.graph.flow import group_flow
 from citeloom.operators.links import citation_counts, with_ends
 from citeloom.plans.joins import lookup
 from citeloom.plans.ranking import top_per_group
@@ -63,7 +63,7 @@ def normalized_scores(links: DataFrame, papers: DataFrame, subjects: DataFrame)
         F.try_divide("n_citations", mean).alias("citation_ratio"),
         (n_below / n_peers).alias("share_below"),
     )
-    return lookup(scored, figures, keys).select("uid", *figures.columns)
+    return lookup(scored, reusable(figures), keys).select("uid", *figures.columns)
 
 
 def journal_impact(links: DataFrame, papers: DataFrame, window_years: int = 2) -> DataFrame:
@@ -96,7 +96,7 @@ def journal_impact(links: DataFrame, papers: DataFrame, window_years: int = 2) -
 def journal_flow(links: DataFrame, papers: DataFrame) -> DataFrame:
     """Each journal's PageRank over the citations between journals; jumps go by its papers."""
     papers = store(paper_journals(papers))
-    journals = store(papers.groupBy("journal").agg(F.count("*").alias("n_papers")))
+    journals = papers.groupBy("journal").agg(F.count("*").alias("n_papers"))
     arcs = store(
         with_ends(links, papers)
         .where(F.col("citing_journal") != F.col("cited_journal"))
@@ -105,7 +105,7 @@ def journal_flow(links: DataFrame, papers: DataFrame) -> DataFrame:
         .toDF("src", "dst", "weight")
     )
     incoming = arcs.groupBy(F.col("dst").alias("journal")).agg(F.sum("weight").alias("n_citations"))
-    flows = pagerank(journals.toDF("node", "jump"), arcs, tolerance=1e-9).toDF("journal", "flow")
+    flows = group_flow(journals.toDF("node", "jump"), arcs).toDF("journal", "flow")
     return journals.join(incoming, "journal", "left").fillna(0).join(flows, "journal")
 
 

@@ -17,7 +17,7 @@ from citeloom.plans.scratch import reusable
 def bibliography_profile(links: DataFrame, papers: DataFrame, members: DataFrame) -> DataFrame:
     """How much of each review's bibliography has a record, and how it spreads over clusters."""
     papers = reusable(papers.select("uid", "is_review"))
-    reviews = papers.where("is_review").select("uid")
+    reviews = reusable(papers.where("is_review").select("uid"))
     works = papers.select("uid", F.lit(True).alias("has_record")).join(members, "uid", "full")
     cited = reusable(lookup(links, reviews, "uid"))
     in_cluster = F.when(F.col("cl_top").isNotNull(), F.col("n"))
@@ -42,7 +42,7 @@ def bibliography_profile(links: DataFrame, papers: DataFrame, members: DataFrame
 def candidate_papers(links: DataFrame, papers: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` papers that a review misses but that cite or are cited by most works it cites."""
     links, papers = reusable(links), reusable(papers.select("uid", "is_review"))
-    seeds = lookup(links, papers.where("is_review"), "uid").select("uid", "cited_uid")
+    seeds = lookup(links, reusable(papers.where("is_review")), "uid").select("uid", "cited_uid")
     ties = lookup(neighbours(links), papers, "uid").select("neighbour", "uid")
     closest = closest_to_seeds(seeds.toDF("owner", "seed"), ties.toDF("seed", "candidate"), k)
     return closest.toDF("review_uid", "place", "candidate_uid", "n_seeds")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeloom.plans.joins import lookup
-from citeloom.plans.scratch import store
+from citeloom.plans.scratch import reusable, store
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -27,7 +27,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.count("*").alias("size"), F.max("place").alias("last_place")
     )
     last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.withColumn("shift", last_line_no - F.col("last_place"))
+    shifts = reusable(blocks.withColumn("shift", last_line_no - F.col("last_place")))
     return lookup(lines, shifts, ["file_name", "block"]).select(
         "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )

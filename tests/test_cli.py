@@ -44,7 +44,7 @@ FEED = "--folder f --checkpoint c -o o --interval 1s --files-per-batch 1 --state
 )
 def test_the_options_of_a_command_fit_its_function(line):
     options = vars(build_parser().parse_args(line.split()))
-    del options["debug"]
+    del options["debug"], options["show"]
     inspect.signature(options.pop("function")).bind("spark", **options)
 
 
