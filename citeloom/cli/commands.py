@@ -1,7 +1,8 @@
-"""Commands for the jobs that take DataFrames or other objects: each opens its paths and calls one."""
+"""Commands that open their paths or databases first, for the jobs that do not take paths."""
 
 import os
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from citeloom.jobs.incremental import GrowingNetwork, VertexRegistry
 from citeloom.operators.clusters import top_clusters
 from citeloom.queries.catalog import QUERIES
 from citeloom.reports.quality import source_fields
-from citeloom.sources.database import Database
+from citeloom.sources.database import Database, Split
 from citeloom.sources.schemas import RECORD_SCHEMA
 from citeloom.sources.tsv import Dialect, read_citation_rows, read_cluster_rows
 
@@ -29,11 +30,15 @@ def extract(
     kind: str,
     url: str,
     output: str,
+    *,
     user: str | None = None,
-    **reading: str | int,
+    table: str | None = None,
+    split_by: str | None = None,
+    **ranges: Any,
 ) -> None:
     """Extract the citation or the paper table of a database into a TSV dump."""
-    EXTRACTS[kind](spark, _database(url, user), output, **reading)
+    split = Split(split_by, **ranges) if split_by else None
+    EXTRACTS[kind](spark, _database(url, user), output, table=table or kind, split=split)
 
 
 def list_fields(

@@ -71,8 +71,9 @@ def _add_source_commands(group: _Commands) -> None:
     parser = group.add("extract", commands.extract, "--url", "--user", "--output")
     parser.add_argument("kind", choices=commands.EXTRACTS)
     parser.add_argument("--table", help="the table's name, if it is not that of its kind")
-    parser.add_argument("--split-by", help="an indexed integer column, to read ranges in parallel")
-    parser.add_argument("--connections", type=int, help="the number of such ranges")
+    parser.add_argument("--split-by", help="an indexed column, to read ranges of it in parallel")
+    parser.add_argument("--parts", type=int, help="the number of ranges of an integer column")
+    parser.add_argument("--at", nargs="+", help="the values at which to cut a text column")
 
     parser = group.add("list-fields", commands.list_fields, "--url", "--user")
     parser.add_argument("--tables", nargs="+", required=True)

@@ -1,4 +1,4 @@
-"""A value can be missing in three ways: SQL null, empty text, or the text a dump writes for null."""
+"""A value can be missing in three ways: as SQL null, as empty text, or as the text ``NULL``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -8,24 +8,26 @@ owner of that hash, and its group is complete. Each pass leaves a small remainde
 
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.columns import stacked
 from citeloom.graph.network import Network, inner_arcs
-from citeloom.plans.joins import KeyedRows, lookup
-from citeloom.plans.scratch import Snapshot, snapshot, store
+from citeloom.plans.joins import KeyedRows, lookup, lookup_all
+from citeloom.plans.scratch import Snapshot, snapshot, store, temporary_tables
 
 _HASHES = ("hash_1", "hash_2", "hash_3", "hash_4")
-_STEPS_PER_PASS = 6
-_WORTHWHILE_TRIM = 0.75
+_STEPS_AT_ONCE = 6
+# Jumps cost extra joins, so they start only once paths have proved to be this long.
+_LONG_PATH = 24
+_WORTHWHILE_TRIM = 0.9
 
 
 def _trim(arcs: Snapshot) -> Snapshot:
     """Drop nodes that lack incoming or outgoing arcs, for as long as that removes many."""
+    ends = stacked({"node": "src", "cites": F.lit(True)}, {"node": "dst", "cites": F.lit(False)})
+    is_passage = F.bool_or("cites") & ~F.bool_and("cites")
     while arcs.count:
-        ends = stacked({"node": "src", "cites": F.lit(True)}, {"node": "dst", "cites": F.lit(False)})
-        is_passage = F.bool_or("cites") & ~F.bool_and("cites")
         passages = arcs.rows.select(ends).groupBy("node").agg(is_passage.alias("label"))
         previous, arcs = arcs, snapshot(inner_arcs(arcs.rows, passages.where("label")))
         previous.discard()
@@ -34,29 +36,54 @@ def _trim(arcs: Snapshot) -> Snapshot:
     return arcs
 
 
-def _lowered(state: DataFrame, arcs: KeyedRows) -> DataFrame:
+def _own_hash(name: str, pass_no: int) -> Column:
+    return F.xxhash64(F.lit(f"{name}/{pass_no}"), F.abs("src")).alias(name)
+
+
+def _lowered(rows: DataFrame, was_new: Column) -> DataFrame:
+    """Lower each hash to its ``heard_NAME``, and mark the nodes that have something new to tell."""
+    lower = [F.least(name, f"heard_{name}") for name in _HASHES]
+    return rows.select(
+        "src",
+        *[value.alias(name) for name, value in zip(_HASHES, lower)],
+        (was_new | (F.array(*lower) != F.array(*_HASHES))).alias("is_new"),
+    )
+
+
+def _step(state: DataFrame, arcs: KeyedRows) -> DataFrame:
     """Carry the hashes that are new several steps along the arcs."""
     news = heard = state.where("is_new").drop("is_new")
-    for _ in range(_STEPS_PER_PASS):
+    for _ in range(_STEPS_AT_ONCE):
         told = arcs.join(heard).select("dst", *_HASHES)
         heard = news.union(told).groupBy("src").min(*_HASHES).toDF(*news.columns)
     heard = heard.toDF("src", *[f"heard_{name}" for name in _HASHES])
-    lower = [F.least(name, f"heard_{name}") for name in _HASHES]
-    return state.join(heard, "src", "left").select(
-        "src",
-        *[value.alias(name) for name, value in zip(_HASHES, lower)],
-        (F.array(*lower) != F.array(*_HASHES)).alias("is_new"),
-    )
+    return _lowered(state.join(heard, "src", "left"), was_new=F.lit(False))
+
+
+def _jump(state: DataFrame, pass_no: int) -> DataFrame:
+    """Take over what the owner of each hash has heard, which crosses a chain in log n jumps."""
+    state = state.withColumn("is_forward", F.col("src") > 0)
+    owners = []
+    for name in _HASHES:
+        table = state.select("is_forward", _own_hash(name, pass_no), name)
+        owners.append((table.toDF("is_forward", name, f"heard_{name}"), ["is_forward", name]))
+    return _lowered(lookup_all(state, owners), was_new=F.col("is_new"))
 
 
-def _spread_minima(start: DataFrame, arcs: DataFrame) -> Snapshot:
-    """Lower the hashes of each ``src`` in ``start`` to the least among all that reach it."""
-    state = snapshot(start.withColumn("is_new", F.lit(True)), news=F.count("*"))
+def _spread_minima(arcs: DataFrame, pass_no: int) -> Snapshot:
+    """For each node ``src``, the least hashes among all that reach it."""
+    nodes = arcs.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    own = [_own_hash(name, pass_no) for name in _HASHES]
+    state = snapshot(nodes.select("src", *own, F.lit(True).alias("is_new")), news=F.count("*"))
+    distance = 0
     with KeyedRows(arcs, "src") as keyed_arcs:
         while state.figures["news"]:
-            lowered = _lowered(state.rows, keyed_arcs)
-            previous, state = state, snapshot(lowered, news=F.count_if("is_new"))
+            with temporary_tables():
+                rows = store(_jump(state.rows, pass_no)) if distance >= _LONG_PATH else state.rows
+                rows = _step(rows, keyed_arcs)
+                previous, state = state, snapshot(rows, news=F.count_if("is_new"))
             previous.discard()
+            distance += _STEPS_AT_ONCE
     return state
 
 
@@ -66,9 +93,7 @@ def _signatures(arcs: DataFrame, pass_no: int) -> DataFrame:
     mirrored = arcs.select(
         stacked({"src": "src", "dst": "dst"}, {"src": -F.col("dst"), "dst": -F.col("src")})
     )
-    nodes = mirrored.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
-    own = [F.xxhash64(F.lit(f"{name}/{pass_no}"), F.abs("src")).alias(name) for name in _HASHES]
-    minima = _spread_minima(nodes.select("src", *own), mirrored)
+    minima = _spread_minima(mirrored, pass_no)
     above, below = (
         minima.rows.where(side).select(F.abs("src").alias("node"), F.array(*_HASHES).alias(name))
         for name, side in (("above", F.col("src") > 0), ("below", F.col("src") < 0))

@@ -75,20 +75,22 @@ class Salting:
         """The key columns, with the salt if any key is hot."""
         return [*self.keys, _SALT] if self.hot_hashes else self.keys
 
-    def _ways(self) -> Column:
-        is_hot = F.xxhash64(*self.keys).isin(self.hot_hashes)
-        return F.when(is_hot, self.ways).otherwise(1).cast("bigint")
-
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one of the salts, by a hash of the whole row."""
         if not self.hot_hashes:
             return rows
-        return rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), self._ways()))
+        is_hot = F.xxhash64(*self.keys).isin(self.hot_hashes)
+        salt = F.pmod(F.hash(*rows.columns), F.lit(self.ways))
+        return rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
 
     def join(self, spread_rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows from ``spread`` to a table, whose hot keys are repeated for every salt."""
         if self.hot_hashes:
-            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._ways() - 1)))
+            # Equal numbers of different types have different hashes.
+            types = dict(spread_rows.dtypes)
+            keys = [F.col(key).try_cast(types[key]) for key in self.keys]
+            last_salt = F.when(F.xxhash64(*keys).isin(self.hot_hashes), self.ways - 1).otherwise(0)
+            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
         return spread_rows.join(table, self.join_keys, how).drop(_SALT)
 
 

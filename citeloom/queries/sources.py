@@ -144,7 +144,8 @@ counts AS (
            count(DISTINCT first_no) FILTER (is_vertex) AS n_numbers,
            count(*) FILTER (is_arc) AS n_arcs,
            count(*) FILTER (is_arc AND (uid IS NULL OR cited_uid IS NULL)) AS n_unresolved,
-           count(*) FILTER (NOT (is_vertex OR is_arc OR line = '' OR line LIKE '*%')) AS n_bad_lines,
+           count(*) FILTER (NOT (is_vertex OR is_arc OR line = '' OR line LIKE '*%'))
+               AS n_bad_lines,
            bool_or(line LIKE '*Arcs%') AS has_arcs
     FROM lines LEFT JOIN arcs USING (file_name, line_no) GROUP BY file_name)
 SELECT * EXCLUDE (has_arcs),

@@ -158,11 +158,11 @@ def agreement(first: DataFrame, second: DataFrame) -> DataFrame:
     cell_pairs, a_pairs, b_pairs, all_pairs = (F.sum(n / 2 * (n - 1)) for n in kinds)
     mutual_information = cell_terms + all_terms - a_terms - b_terms
     mean_entropy = all_terms - (a_terms + b_terms) / 2
-    by_chance = F.try_divide(a_pairs * b_pairs, all_pairs)
+    by_chance, at_best = F.try_divide(a_pairs * b_pairs, all_pairs), (a_pairs + b_pairs) / 2
     return sizes.agg(
         sum_or_zero(kinds[3]).alias("n_nodes"),
         F.count(kinds[1]).alias("n_first_clusters"),
         F.count(kinds[2]).alias("n_second_clusters"),
         F.try_divide(mutual_information, mean_entropy).alias("mutual_information"),
-        F.try_divide(cell_pairs - by_chance, (a_pairs + b_pairs) / 2 - by_chance).alias("rand_index"),
+        F.try_divide(cell_pairs - by_chance, at_best - by_chance).alias("rand_index"),
     )

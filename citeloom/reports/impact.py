@@ -72,7 +72,7 @@ def journal_impact(links: DataFrame, papers: DataFrame, window_years: int = 2) -
     year = F.col("year")
     windows = (
         papers.where(F.col("journal").isNotNull())
-        .select("journal", F.explode(F.sequence(year + 1, year + window_years)).alias("impact_year"))
+        .withColumn("impact_year", F.explode(F.sequence(year + 1, year + window_years)))
         .groupBy("journal", "impact_year")
         .agg(F.count("*").alias("n_papers"))
         .where(F.col("impact_year") <= papers.select(F.max(year)).scalar())

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citeloom.jobs.incremental import GrowingNetwork
-from citeloom.operators.links import ENDS, distinct_links, with_ends
-from citeloom.plans.joins import without
+from citeloom.operators.links import ENDS, distinct_links, linked_ids, with_ends
+from citeloom.plans.joins import narrowed, without
 from citeloom.plans.scratch import store
 from citeloom.sources.history import History
 from citeloom.sources.schemas import CITATION_SCHEMA
@@ -48,8 +48,8 @@ def grow_pruned_network(feed: Feed, network: GrowingNetwork) -> StreamingQuery:
 def append_clustered_links(feed: Feed, members: DataFrame, output: History) -> StreamingQuery:
     """Append the links between ``members (uid, cl_top)``, with the cluster of each end."""
     members = store(members.select("uid", "cl_top"))
-    return feed.append(
-        _first_sightings(feed),
-        output,
-        lambda links, number: output.add(with_ends(links, members), number),
-    )
+
+    def write(links: DataFrame, number: int) -> None:
+        output.add(with_ends(links, narrowed(members, linked_ids(links), "uid")), number)
+
+    return feed.append(_first_sightings(feed), output, write)

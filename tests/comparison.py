@@ -41,7 +41,7 @@ def _kind(kind: pa.DataType) -> str:
 
 
 def assert_matches_sql(result: DataFrame | pa.Table, folder: str | Path, sql: str) -> None:
-    """Columns, types and rows agree; cosines and vectors to six places, as they come from floats."""
+    """Columns, types and rows agree; cosines and vectors, which come from floats, to 1e-6."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(folder, sql)
     actual_columns, expected_columns = (

@@ -118,7 +118,8 @@ DELIVERED_FILES = {
     },
     "network": {
         "valid": ["*Vertices 2\r", '1 "a "b""\r', '2 ""\r', "*Arcs 2\r", "1 2\r", "01 2\r", ""],
-        "flawed": ["*Vertices 3", '1 "a"', '1 "b"', '3 "a"', "*Arcs", "1 2", "3 1", "1  3", "1 3 1"],
+        "flawed": ["*Vertices 3", '1 "a"', '1 "b"', '3 "a"', "*Arcs", "1 2", "3 1"],
+        "unreadable": ["*Vertices 1", '1 "a"', "*Arcs", "1  1", "1 1 1"],
         "cut off": ["*Vertices 2", '1 "a"', '2 "b'],
     },
 }

@@ -15,7 +15,7 @@ FEED = "--folder f --checkpoint c -o o --interval 1s --files-per-batch 1 --state
 @pytest.mark.parametrize(
     "line",
     [
-        "extract papers --url u --user r -o o --table t --split-by id --connections 2",
+        "extract papers --url u --user r -o o --table t --split-by id --parts 2",
         "list-fields --url u --tables a b",
         "load-delivery clusters -i a b -o o",
         "import-pajek -i a -o o",

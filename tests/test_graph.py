@@ -85,6 +85,14 @@ def test_cycle_groups(shapes):
     assert groups(shapes, cycle_groups(shapes)) == brute_force.cycle_groups(SHAPES)
 
 
+def test_a_long_cycle_is_found_in_few_passes(spark, caplog):
+    links = ring("long", 2000)
+    network = Network.from_links(citations(spark, links))
+    with caplog.at_level("DEBUG", "citeloom.plans.scratch"):
+        assert groups(network, cycle_groups(network)) == brute_force.cycle_groups(links)
+    assert 0 < len(caplog.records) < 50
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_core_numbers(shapes):
     found = dict(shapes.named(core_numbers(shapes)).select("uid", "core_number").collect())

@@ -35,7 +35,7 @@ def test_the_prune_is_one_pass_and_tests_only_the_cited_side(spark, tmp_path):
     counts = build_citations(spark, [first, second], f"{tmp_path}/edges")
     kept = [*pairs("a>b a>twice d>twice self>self NULL>null"), (None, "null")]
     assert bag(spark.read.parquet(f"{tmp_path}/edges")) == bag(kept)
-    assert counts == {"rows_read": 13, "distinct_pairs": 11, "resolved_pairs": 9, "edges_written": 6}
+    assert counts == dict(rows_read=13, distinct_pairs=11, resolved_pairs=9, edges_written=6)
     with pytest.raises(FileExistsError):
         build_citations(spark, [first], f"{tmp_path}/edges")
 

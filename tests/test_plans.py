@@ -4,6 +4,7 @@ import os
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from citeloom.operators.links import pruned_links
@@ -41,7 +42,7 @@ def largest_partition(rows):
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_the_plain_join(spark, skewed, how):
-    table = frame(spark, "key bigint, value string", [(0, "a"), (0, "b"), (1, "c"), (None, "d")])
+    table = frame(spark, "key int, value string", [(0, "a"), (0, "b"), (1, "c"), (None, "d")])
     assert bag(lookup(skewed, table, "key", how)) == bag(skewed.join(table, "key", how))
 
 
@@ -79,6 +80,18 @@ def test_numbers_are_dense_and_ordered_across_tasks(skewed):
     assert in_groups.where("number = if(key = 0, id / 3 + 1, 1)").count() == N_ROWS
 
 
+def test_retried_tasks_change_no_count_and_no_number(spark):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    flaky = spark.range(N_ROWS, numPartitions=2).mapInArrow(fail_once, "id bigint")
+    assert snapshot(flaky).count == N_ROWS
+    numbered = number_rows(flaky, ["id"], "number", start=0)
+    assert bag(numbered) == bag((n, n) for n in range(N_ROWS))
+
+
 def test_groups_are_cut_to_their_top_before_the_shuffle(skewed):
     plan = final_plan(top_per_group(skewed, "key", ["id"], 3))
     assert plan.rindex("WindowGroupLimit") > plan.index("Exchange")

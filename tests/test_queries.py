@@ -35,6 +35,8 @@ def test_report_keeps_its_rows_on_an_empty_corpus(spark, empty_corpus, name):
     assert_matches_sql(QUERIES[name](spark, empty_corpus), empty_corpus, statement(name))
 
 
-@pytest.mark.parametrize("name", ["approx_most_cited", "cluster_network_two_step", "similar_titles"])
+@pytest.mark.parametrize(
+    "name", ["approx_most_cited", "cluster_network_two_step", "similar_titles"]
+)
 def test_query_finds_nothing_in_an_empty_corpus(spark, empty_corpus, name):
     assert not QUERIES[name](spark, empty_corpus).collect()

@@ -1,13 +1,14 @@
 """Dumps, delivered files, databases and tables with a history. All broken text is made up."""
 
 import uuid
+from contextlib import closing
 
 import pytest
 
 from citeloom.jobs.deliveries import check_pajek, import_pajek, load_delivery
 from citeloom.jobs.extract import extract_citations, extract_papers
 from citeloom.queries import sources as queries
-from citeloom.sources.database import Database
+from citeloom.sources.database import Database, Split
 from citeloom.sources.files import published
 from citeloom.sources.history import ENTRIES_PER_FULL_TABLE, History
 from citeloom.sources.lines import read_lines
@@ -103,21 +104,32 @@ def test_networks_on_disk_read_like_their_lines(spark, odd_corpus, tmp_path):
         assert bag(result.drop("file_name")) == bag(query(spark, odd_corpus).drop("file_name"))
 
 
-def test_extracts_hold_every_row_however_they_are_split(spark, tmp_path):
+@pytest.fixture(scope="module")
+def database(spark):
+    """An embedded database that only this process sees."""
     database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-    rows = [(1, "a", "b"), (1, "a", "b"), (50, None, ""), (None, ' "q\\', "中"), (-9, "c", None)]
-    table = frame(spark, "ID int, UID string, CITED_UID string", rows)
-    table.coalesce(1).write.jdbc(database.url, "citations")
-    expected = [("a", "b"), ("a", "b"), ("NULL", None), (' "q\\', "中"), ("c", "NULL")]
-
-    extract_citations(spark, database, f"{tmp_path}/split", split_by="ID", connections=3)
-    assert len(list(tmp_path.glob("split/part-*"))) > 1
-    assert bag(read_citation_rows(spark, [f"{tmp_path}/split"])) == bag(expected)
-
-    extract_papers(spark, database, f"{tmp_path}/whole", table="citations")
-    whole = read_dump(spark, f"{tmp_path}/whole")
-    assert whole.columns == ["id", "uid", "cited_uid"]
-    assert bag(whole.drop("id")) == bag(expected)
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
+        statement = connection.createStatement()
+        statement.execute("CREATE TABLE citations (id INT, UID VARCHAR(9), cited_UID VARCHAR(9))")
+        statement.execute(
+            "INSERT INTO citations VALUES (1, 'a', 'b'), (1, 'a', 'b'), (50, NULL, ''),"
+            " (NULL, ' \"q\\', '中'), (-9, 'c', NULL)"
+        )
+    return database
+
+
+@pytest.mark.parametrize("split", [Split("id", parts=3), Split("UID", at=["c", "a", "o'"])])
+def test_an_extract_holds_every_row_however_it_is_split(spark, database, tmp_path, split):
+    extract_citations(spark, database, f"{tmp_path}/dump", split=split)
+    rows = [("a", "b"), ("a", "b"), ("NULL", None), (' "q\\', "中"), ("c", "NULL")]
+    assert bag(read_citation_rows(spark, [f"{tmp_path}/dump"])) == bag(rows)
+    assert len(list(tmp_path.glob("dump/part-*"))) > 1
+
+
+def test_a_paper_extract_has_all_columns_in_order(spark, database, tmp_path):
+    extract_papers(spark, database, f"{tmp_path}/dump", table="citations")
+    dump = read_dump(spark, f"{tmp_path}/dump")
+    assert (dump.columns, dump.count()) == (["id", "uid", "cited_uid"], 5)
 
 
 def test_a_password_reaches_the_connection_but_no_log():
