@@ -5,24 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citeloom.jobs.incremental import GrowingNetwork
-from citeloom.operators.links import ENDS, distinct_links, linked_ids, with_ends
+from citeloom.operators.links import ENDS, complete_rows, distinct_links, linked_ids, with_ends
 from citeloom.plans.joins import narrowed, without
 from citeloom.plans.scratch import store
 from citeloom.sources.history import History
 from citeloom.sources.schemas import CITATION_SCHEMA
-from citeloom.streaming.feed import Feed
+from citeloom.streaming.feed import Feed, first_sightings
 
 
-def _first_sightings(feed: Feed) -> DataFrame:
+def _new_links(feed: Feed) -> DataFrame:
     """Each link once. State is keyed by both ends, so a much-cited work crowds no partition."""
-    return distinct_links(feed.read(CITATION_SCHEMA))
+    return first_sightings(complete_rows(feed.read(CITATION_SCHEMA)))
 
 
 def append_new_links(feed: Feed, known: DataFrame, output: History) -> StreamingQuery:
     """Append the links that are neither in ``known`` nor seen before; read with ``all_rows``."""
     known = store(distinct_links(known))
     return feed.append(
-        _first_sightings(feed),
+        _new_links(feed),
         output,
         lambda links, number: output.add(without(links, known, ENDS), number),
     )
@@ -33,7 +33,7 @@ def count_citers(feed: Feed, output: History) -> StreamingQuery:
 
     Read the table with ``current_rows(["cited_uid"])``.
     """
-    counts = _first_sightings(feed).groupBy("cited_uid").agg(F.count("*").alias("n_citers"))
+    counts = _new_links(feed).groupBy("cited_uid").agg(F.count("*").alias("n_citers"))
     return feed.upsert(counts, output, ["cited_uid"])
 
 
@@ -42,7 +42,7 @@ def grow_pruned_network(feed: Feed, network: GrowingNetwork) -> StreamingQuery:
 
     The network must be fed by this stream alone.
     """
-    return feed.append(_first_sightings(feed), network.history, network.add_new_links)
+    return feed.append(_new_links(feed), network.history, network.add_new_links)
 
 
 def append_clustered_links(feed: Feed, members: DataFrame, output: History) -> StreamingQuery:
@@ -52,4 +52,4 @@ def append_clustered_links(feed: Feed, members: DataFrame, output: History) -> S
     def write(links: DataFrame, number: int) -> None:
         output.add(with_ends(links, narrowed(members, linked_ids(links), "uid")), number)
 
-    return feed.append(_first_sightings(feed), output, write)
+    return feed.append(_new_links(feed), output, write)

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +26,21 @@ _STATE_SETTINGS = {
 BatchWriter = Callable[[DataFrame, int], None]
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once.
+
+    A stream's ``distinct`` shuffles every row, which would bring all copies of one to the same
+    task. So each task first drops the repeats among the rows that it reads together.
+    """
+
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(without_repeats, rows.schema).distinct()
+
+
 @contextmanager
 def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for one stream, which copies the session's when it starts."""

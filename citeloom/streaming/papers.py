@@ -10,7 +10,7 @@ from citeloom.operators.papers import identified, newest_records
 from citeloom.plans.scratch import store
 from citeloom.sources.history import History
 from citeloom.sources.schemas import RECORD_SCHEMA
-from citeloom.streaming.feed import Feed
+from citeloom.streaming.feed import Feed, first_sightings
 
 _SECONDS_PER_DAY = 86_400
 
@@ -45,7 +45,7 @@ def watch_weekly_loads(feed: Feed, output: History) -> StreamingQuery:
 def append_title_vectors(feed: Feed, model: WordModel, output: History) -> StreamingQuery:
     """Append ``(uid, title, vec)`` for each title that a paper has not had before."""
     records = identified(feed.read(RECORD_SCHEMA))
-    titles = records.where(is_present("title")).select("uid", "title").distinct()
+    titles = first_sightings(records.where(is_present("title")).select("uid", "title"))
 
     def write(batch: DataFrame, number: int) -> None:
         vectors = model.embed(batch, "title", keys=["uid", "title"])
