@@ -1 +1,11 @@
-"""Iterative algorithms over the citation network."""
+"""Iterative algorithms over the citation network.
+
+They share these terms:
+
+- a *node* is a work under its vertex number, and an *arc* ``(src, dst)`` a link between two;
+- a *tie* is an arc without direction, stored once each way;
+- a *step* moves values one arc further, and a *pass* is the steps between two stored states;
+- a *module* is a community while it is being searched for, named by its ``label``;
+- a *scope* is one network that is being divided into modules: the whole, or a single cluster;
+- *figures* are the numbers that describe a node or module, such as its mass or flow.
+"""

@@ -19,7 +19,7 @@ def bibliography_profile(links: DataFrame, papers: DataFrame, members: DataFrame
     papers = reusable(papers.select("uid", "is_review"))
     reviews = reusable(papers.where("is_review").select("uid"))
     works = papers.select("uid", F.lit(True).alias("has_record")).join(members, "uid", "full")
-    cited = reusable(lookup(links, reviews, "uid"))
+    cited = reusable(lookup(links, reviews, "uid", "left_semi"))
     in_cluster = F.when(F.col("cl_top").isNotNull(), F.col("n"))
     profiles = (
         lookup(cited, works.withColumnRenamed("uid", "cited_uid"), "cited_uid", "left")
