@@ -6,9 +6,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citeloom.jobs import export, papers
+from citeloom.jobs import export
 from citeloom.jobs.extract import extract_citations, extract_papers
-from citeloom.jobs.incremental import GrowingNetwork, VertexRegistry
+from citeloom.jobs.incremental import GrowingNetwork, PaperTable, VertexRegistry
 from citeloom.operators.clusters import top_clusters
 from citeloom.queries.catalog import QUERIES
 from citeloom.reports.quality import source_fields
@@ -73,8 +73,9 @@ def number_vertices(
 
 def upsert_papers(spark: SparkSession, inputs: Sequence[str], output: str) -> DataFrame:
     """Merge Parquet files of paper records into a stored paper table; the newest record wins."""
-    records = spark.read.schema(RECORD_SCHEMA).parquet(*inputs)
-    return papers.upsert_papers(records, output).groupBy("outcome").count()
+    table = PaperTable(spark, output)
+    table.merge(spark.read.schema(RECORD_SCHEMA).parquet(*inputs))
+    return table.papers().groupBy("outcome").count()
 
 
 def run_query(

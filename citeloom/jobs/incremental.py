@@ -1,14 +1,15 @@
-"""Stored networks that grow by one dump at a time, without rewriting what is there."""
+"""Stored tables that grow by one dump at a time, without rewriting what is there."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.graph.network import number_ids, numbered_arcs
 from citeloom.operators.links import ENDS, degrees, distinct_links, linked_ids, survives_prune
+from citeloom.operators.papers import newest_records
 from citeloom.plans.joins import lookup, narrowed, without
-from citeloom.plans.scratch import store, temporary_tables
+from citeloom.plans.scratch import reusable, store, temporary_tables
 from citeloom.sources.history import History
-from citeloom.sources.schemas import CITATION_SCHEMA
+from citeloom.sources.schemas import CITATION_SCHEMA, PAPER_FIELDS
 
 
 class VertexRegistry:
@@ -86,3 +87,47 @@ class GrowingNetwork:
             released.write.parquet(f"{draft}/links")
             lookup(links, unkept, "cited_uid", "left_semi").write.parquet(f"{draft}/held")
             kept.select("cited_uid").write.parquet(f"{draft}/kept_ids")
+
+
+class PaperTable:
+    """A table of each paper's newest record. A merge writes only the papers that it touches."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._history = History(spark, path)
+
+    def papers(self) -> DataFrame:
+        """The current records, with the ``outcome`` of the last merge for each.
+
+        That is ``inserted``, ``updated``, ``unchanged`` if the merge brought the same fields
+        again, or ``kept`` if it brought nothing or only an older record.
+        """
+        is_touched = F.col("merge_no") == self._history.next_entry() - 1
+        outcome = F.when(is_touched, F.col("outcome")).otherwise("kept")
+        return self._history.current_rows(["uid"]).withColumn("outcome", outcome).drop("merge_no")
+
+    @temporary_tables()
+    def merge(self, records: DataFrame) -> None:
+        """Merge raw records. A paper's newest replaces the stored one, unless that came later."""
+        merge_no = self._history.next_entry()
+        incoming = newest_records(records)
+        if merge_no == 0:
+            changes = incoming.withColumn("outcome", F.lit("inserted"))
+        else:
+            changes = self._changes(reusable(incoming))
+        self._history.upsert(changes.withColumn("merge_no", F.lit(merge_no)), ["uid"], merge_no)
+
+    def _changes(self, incoming: DataFrame) -> DataFrame:
+        fields = F.struct(*PAPER_FIELDS)
+        stored = narrowed(self.papers(), incoming, "uid").select(
+            "uid", fields.alias("old_fields"), F.col("loaded_at").alias("old_loaded_at")
+        )
+        outcome = (
+            F.when(F.col("old_fields").isNull(), "inserted")
+            .when(F.col("old_fields") == fields, "unchanged")
+            .otherwise("updated")
+        )
+        return (
+            incoming.join(stored, "uid", "left")
+            .where("old_loaded_at IS NULL OR loaded_at >= old_loaded_at")
+            .select(*incoming.columns, outcome.alias("outcome"))
+        )

@@ -41,8 +41,8 @@ def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     shared_folder = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared_folder)
     if key not in _application_folders:
-        _application_folders[key] = NewFolder(spark, shared_folder, "citeloom")
-        _application_folders[key].remove_at_exit()
+        folder = _application_folders.setdefault(key, NewFolder(spark, shared_folder, "citeloom"))
+        folder.remove_at_exit()
     return NewFolder(spark, _application_folders[key].path, label)
 
 

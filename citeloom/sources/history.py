@@ -25,8 +25,7 @@ class History:
     """A folder of entries ``entry=000000``, ``entry=000001``, ... with one writer at a time.
 
     An entry appears whole or not at all, so a stop at any moment leaves the table readable.
-    An entry can hold a full version of the table, appended rows, or changed rows; there is a
-    reading method for each.
+    Entries hold either appended rows or changed rows; there is a reading method for each.
     """
 
     spark: SparkSession
@@ -65,12 +64,6 @@ class History:
             changes = _newest(changes.unionByName(self._since_last_full_table()), keys)
         self.add(changes, entry)
 
-    def last_version(self) -> DataFrame:
-        """The rows of the last entry."""
-        if not (entries := self.entries()):
-            raise FileNotFoundError(f"no table has been stored in {self.path}")
-        return self.spark.read.parquet(self.folder(entries[-1]))
-
     def all_rows(self) -> DataFrame:
         """The rows of all entries together."""
         return self.spark.read.parquet(self.path).drop(ENTRY)
@@ -85,5 +78,8 @@ class History:
         return _newest(self._since_last_full_table(), keys)
 
     def _since_last_full_table(self) -> DataFrame:
-        full = max((e for e in self.entries() if e % ENTRIES_PER_FULL_TABLE == 0), default=0)
-        return self.spark.read.parquet(self.path).where(F.col(ENTRY) >= full)
+        if not (entries := self.entries()):
+            raise FileNotFoundError(f"no table has been stored in {self.path}")
+        full = max((entry for entry in entries if entry % ENTRIES_PER_FULL_TABLE == 0), default=0)
+        folders = [self.folder(entry) for entry in entries if entry >= full]
+        return self.spark.read.option("basePath", self.path).parquet(*folders)

@@ -81,9 +81,19 @@ class Feed:
         """Start a stream in which ``write`` turns each batch of new rows into an output entry."""
         return self._start(rows, "append", output, lambda batch, no: write(store(batch), no))
 
-    def upsert(self, rows: DataFrame, output: History, keys: Sequence[str]) -> StreamingQuery:
+    def upsert(
+        self,
+        rows: DataFrame,
+        output: History,
+        keys: Sequence[str],
+        enrich: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> StreamingQuery:
         """Start a stream that upserts the rows of an aggregation that each batch has changed."""
-        return self._start(rows, "update", output, lambda batch, no: output.upsert(batch, keys, no))
+
+        def write(batch: DataFrame, number: int) -> None:
+            output.upsert(enrich(store(batch)) if enrich else batch, keys, number)
+
+        return self._start(rows, "update", output, write)
 
     def _settings(self) -> dict[str, str]:
         settings = {name: self.spark.conf.get(name, ours) for name, ours in _STATE_SETTINGS.items()}

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from citeloom.functions.missing import is_present
 from citeloom.operators.embedding import WordModel
 from citeloom.operators.papers import identified, newest_records
+from citeloom.plans.joins import narrowed
 from citeloom.plans.scratch import store
 from citeloom.sources.history import History
 from citeloom.sources.schemas import RECORD_SCHEMA
@@ -21,9 +22,12 @@ def keep_newest_records(feed: Feed, members: DataFrame, output: History) -> Stre
     A batch writes the papers that it touched; an older record that arrives late changes nothing.
     Read the table with ``current_rows(["uid"])``.
     """
-    newest = newest_records(feed.read(RECORD_SCHEMA))
-    tagged = newest.join(store(members.select("uid", "cl_top")), "uid", "left")
-    return feed.upsert(tagged, output, ["uid"])
+    members = store(members.select("uid", "cl_top"))
+
+    def with_clusters(papers: DataFrame) -> DataFrame:
+        return papers.join(narrowed(members, papers, "uid"), "uid", "left")
+
+    return feed.upsert(newest_records(feed.read(RECORD_SCHEMA)), output, ["uid"], with_clusters)
 
 
 def watch_weekly_loads(feed: Feed, output: History) -> StreamingQuery:

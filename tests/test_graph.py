@@ -111,6 +111,11 @@ def test_the_repeated_prune_peels_long_chains_and_spares_rings(spark):
     assert {(uid, cited): n for uid, cited, n in passes} == brute_force.removal_passes(links)
 
 
+def test_works_that_cite_only_themselves_stay_alone(spark):
+    network = Network.from_links(citations(spark, pairs("a>a b>b")))
+    assert groups(network, flat_clusters(network)) == {"a": ("a", 1), "b": ("b", 1)}
+
+
 def test_communities_do_not_depend_on_partitioning(spark, shapes):
     found = bag(flat_clusters(shapes))
     others = {

@@ -7,11 +7,10 @@ import pytest
 from citeloom.jobs import clustering, consolidate
 from citeloom.jobs.citations import build_citations, filter_citations
 from citeloom.jobs.export import export_pajek, export_subnetworks
-from citeloom.jobs.incremental import GrowingNetwork, VertexRegistry
-from citeloom.jobs.papers import build_papers, upsert_papers
+from citeloom.jobs.incremental import GrowingNetwork, PaperTable, VertexRegistry
+from citeloom.jobs.papers import build_papers
 from citeloom.jobs.vectors import embed_pieces, read_piece_vectors
 from citeloom.sources import files
-from citeloom.sources.history import History
 from citeloom.sources.schemas import CLUSTER_HEADER, PAPER_HEADER, RECORD_SCHEMA
 from citeloom.sources.tsv import HeaderError, read_cluster_rows
 from tests.helpers import bag, citations, frame, pairs, text_file, written
@@ -132,7 +131,8 @@ def test_a_stopped_consolidation_keeps_what_it_finished(spark, odd_corpus, tmp_p
         patch.setattr(consolidate, "filter_citations", stop)
         consolidate.consolidate(spark, *inputs, str(output))
     finished = set(output.rglob("part-*"))
-    assert {path.parent.name for path in finished} == {"citations", "network.net", "papers"}
+    others = {"citations", "network.net", "papers", "title_vectors"}
+    assert {path.parent.name for path in finished} == others
 
     counts = consolidate.consolidate(spark, *inputs, str(output))
     assert finished < set(output.rglob("part-*"))
@@ -167,19 +167,21 @@ def test_later_dumps_restore_pruned_links_once(spark, tmp_path):
 
 
 def test_upserts_keep_the_newest_record_and_survive_a_stop(spark, tmp_path, monkeypatch):
+    table = PaperTable(spark, str(tmp_path))
+
     def upsert(*rows):
         records = [
             {"uid": uid, "title": title, "loaded_at": datetime(year, 1, 1, tzinfo=UTC)}
             for uid, title, year in rows
         ]
-        table = upsert_papers(frame(spark, RECORD_SCHEMA, records), str(tmp_path))
-        return [(row.title, row.outcome) for row in sorted(table.collect())]
+        table.merge(frame(spark, RECORD_SCHEMA, records))
+        return [(row.title, row.outcome) for row in sorted(table.papers().collect())]
 
     upsert(("a", "A", 2018), ("b", "B", 2018))
     second = [("a", "older", 2017), ("b", "newer", 2019), ("c", "C", 2019)]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "move", stop)
         upsert(*second)
-    assert bag(History(spark, str(tmp_path)).last_version().select("title")) == bag("AB")
+    assert bag(table.papers().select("title")) == bag("AB")
     assert upsert(*second) == [("A", "kept"), ("newer", "updated"), ("C", "inserted")]
     assert upsert(*second) == [("A", "kept"), ("newer", "unchanged"), ("C", "unchanged")]

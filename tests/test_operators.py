@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from citeloom.learning.bibliographies import hold_out
+from citeloom.learning.bibliographies import citation_leaders, hold_out
 from citeloom.operators.embedding import MAX_BROADCAST_BYTES, WordModel
 from citeloom.operators.nearest import nearest_vectors
 from citeloom.operators.overlap import overlapping_sets
@@ -93,6 +93,15 @@ def test_every_fifth_link_of_a_long_bibliography_is_hidden(spark):
     assert bag(trial.visible) == bag(links) - bag(hidden)
 
 
+def test_lists_of_leading_works_grow_with_the_bibliography(spark):
+    rows = [(n, "odd" if n % 2 else None, 3000 - n) for n in range(3000)]
+    works = frame(spark, "uid int, cl string, in_degree int", rows)
+    rows = [(-1, "odd", 2), (-2, None, 2100)]
+    mix = frame(spark, "uid int, cl string, n_in_cluster int", rows)
+    expected = {-1: [*range(6), *range(1, 12, 2)], -2: range(2104)}
+    assert bag(citation_leaders(mix, works, k=3)) == bag(listed(expected))
+
+
 @pytest.mark.parametrize(
     ("labels", "expected"), [("yyyxxx", (2, 1, 1)), ("xxyyzz", (3, 0.5158037, 8 / 33))]
 )
