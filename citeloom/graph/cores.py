@@ -59,7 +59,7 @@ def _rough_bounds(ties: KeyedRows, degrees: DataFrame) -> DataFrame:
     while state.figures["is_busy"]:
         previous, state = state, lowered(state.rows)
         previous.discard()
-    return state.rows
+    return state.temporary().rows
 
 
 def _peeling_state(rows: DataFrame) -> Snapshot:
@@ -100,7 +100,7 @@ def _dropouts(ties: KeyedRows, bounds: DataFrame) -> DataFrame:
         peeled = _peel(ties, state.rows.where(is_live & ~F.col("is_told")))
         previous, state = state, _peeling_state(peeled.union(state.rows.where("is_told")))
         previous.discard()
-    return state.rows.where("is_told").select("src", "level")
+    return state.temporary().rows.where("is_told").select("src", "level")
 
 
 def core_numbers(network: Network) -> DataFrame:

@@ -58,6 +58,6 @@ def prune_until_stable(links: DataFrame) -> DataFrame:
         previous.discard()
         n_growing.append(state.figures["growing"])
         distance *= 2
-    removed = state.rows.where(~F.col("is_growing") & (F.col("height") < _NEVER))
+    removed = state.temporary().rows.where(~F.col("is_growing") & (F.col("height") < _NEVER))
     passes = removed.selectExpr("uid AS cited_uid", "int(height) AS removed_in")
     return lookup(links, passes, "cited_uid", "left").select("uid", "cited_uid", "removed_in")

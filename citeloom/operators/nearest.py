@@ -67,7 +67,7 @@ def nearest_vectors(
     The vectors must have length 1. More ``probes`` find more of the true neighbours; the cosines
     that are returned are exact either way.
     """
-    stored = snapshot(vectors.select("uid", F.col("vec").cast("array<float>")))
+    stored = snapshot(vectors.select("uid", F.col("vec").cast("array<float>"))).temporary()
     vectors, probes = stored.rows, probes or _default_probes(stored.count)
     top_layer = max(1, math.ceil(math.log(max(stored.count, 1) / tile_size, cell_size)))
     by_cosine = [F.desc("cosine"), "similar_uid"]

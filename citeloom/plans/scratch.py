@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +80,12 @@ class Snapshot:
         """Free the space once nothing will read ``rows`` again."""
         self.folder.remove()
 
+    def temporary(self) -> Self:
+        """Have the table discarded when the enclosing ``temporary_tables`` block ends, if any."""
+        if (block_tables := _block_tables.get()) is not None:
+            block_tables.append(self)
+        return self
+
 
 def snapshot(rows: DataFrame, **aggregates: Column) -> Snapshot:
     """Compute ``rows`` now into a scratch table, measuring the given aggregates on the way."""
@@ -95,10 +101,7 @@ def store(rows: DataFrame) -> DataFrame:
 
     It lasts until the end of the enclosing ``temporary_tables`` block, or of the application.
     """
-    table = snapshot(rows)
-    if (block_tables := _block_tables.get()) is not None:
-        block_tables.append(table)
-    return table.rows
+    return snapshot(rows).temporary().rows
 
 
 def reusable(rows: DataFrame) -> DataFrame:
