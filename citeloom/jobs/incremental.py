@@ -30,10 +30,10 @@ class VertexRegistry:
     def extend(self, citations: DataFrame) -> None:
         """Give the new ids of a dump the next numbers, in id order, and add its new links."""
         links, known = store(distinct_links(citations)), self.vertices()
-        dump_no = self._history.next_entry()
-        new = number_ids(without(linked_ids(links), known, "uid"), start=known.count() + 1)
+        ids, dump_no = reusable(linked_ids(links)), self._history.next_entry()
+        new = number_ids(without(ids, known, "uid"), start=known.count() + 1)
         new = new.withColumn("dump_no", F.lit(dump_no))
-        arcs = store(numbered_arcs(links, known.union(new)))
+        arcs = store(numbered_arcs(links, narrowed(known, ids, "uid").union(new)))
         with self._history.draft(dump_no) as draft:
             new.write.parquet(f"{draft}/vertices")
             without(arcs, self.arcs(), ["src", "dst"]).write.parquet(f"{draft}/arcs")

@@ -99,6 +99,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
 
     The table is broadcast if it passes the size check; otherwise both sides are shuffled with
     the hot keys salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Identical rows get the same salt, so raw rows with many copies are deduplicated first.
     """
     return lookup_all(rows, [(table, on)], how)
 

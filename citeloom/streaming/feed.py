@@ -104,6 +104,10 @@ class Feed:
     def _start(
         self, rows: DataFrame, mode: str, output: History, write: BatchWriter
     ) -> StreamingQuery:
+        if output.entries() and not exists(self.spark, f"{self.checkpoint}/offsets"):
+            # Its batches would be taken for replays of those entries, and be dropped.
+            raise FileExistsError(f"{output.path} was not written with {self.checkpoint}")
+
         def write_once(batch: DataFrame, number: int) -> None:
             if exists(self.spark, output.folder(number)):
                 # Spark replays this batch after a stop. It runs only to rebuild the state.

@@ -11,7 +11,7 @@ from citeloom.sources.schemas import RECORD_SCHEMA, WORD_VECTOR_SCHEMA
 from citeloom.streaming import citations as citation_streams
 from citeloom.streaming import papers as paper_streams
 from citeloom.streaming.feed import Feed
-from tests.helpers import bag, citations, frame, pairs, settings
+from tests.helpers import bag, citations, frame, pairs, settings, written
 
 SUNDAY_NIGHT = datetime(2019, 1, 6, 23, 59, tzinfo=UTC)
 MONDAY = datetime(2019, 1, 7, tzinfo=UTC)
@@ -102,3 +102,10 @@ def test_each_title_of_a_paper_is_embedded_once(spark, run, records, output):
     run(lambda feed: paper_streams.append_title_vectors(feed, model, output), *records)
     vectors = sorted(output.all_rows().collect())
     assert vectors == [("a", "new", [1.0]), ("a", "old", [2.0]), ("b", "old", [2.0])]
+
+
+def test_a_fresh_checkpoint_cannot_take_over_an_output(spark, links, output, tmp_path):
+    output.add(links[0])
+    feed = Feed(spark, written(links[1], tmp_path / "arrivals"), f"{tmp_path}/fresh")
+    with pytest.raises(FileExistsError):
+        citation_streams.count_citers(feed, output)
