@@ -9,7 +9,7 @@ numbers, so unconnected nodes never share one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.graph.network import Network, both_ways, with_labels
+from citeloom.graph.network import both_ways, with_labels
 from citeloom.plans.joins import KeyedRows, lookup
 from citeloom.plans.scratch import snapshot, store
 
@@ -51,13 +51,19 @@ def _final_labels(merges: list[DataFrame]) -> DataFrame:
     return labels
 
 
-def connected_components(network: Network) -> DataFrame:
-    """``(node, label)``, with equal labels for nodes joined by arcs in either direction."""
-    merges = [_least_hashes(network.nodes, network.arcs)]
-    arcs = snapshot(_contracted(network.arcs, merges[-1]))
-    while arcs.count:
-        nodes = arcs.rows.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-        merges.append(_least_hashes(nodes, arcs.rows))
-        previous, arcs = arcs, snapshot(_contracted(arcs.rows, merges[-1]))
+def _ends(arcs: DataFrame) -> DataFrame:
+    return arcs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+
+
+def connected_components(arcs: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+    """``(node, label)``, with equal labels for nodes joined by stored arcs in either direction.
+
+    ``nodes`` defaults to the ends of the arcs.
+    """
+    merges = [_least_hashes(_ends(arcs) if nodes is None else nodes, arcs)]
+    left = snapshot(_contracted(arcs, merges[-1]))
+    while left.count:
+        merges.append(_least_hashes(_ends(left.rows), left.rows))
+        previous, left = left, snapshot(_contracted(left.rows, merges[-1]))
         previous.discard()
     return store(_final_labels(merges))

@@ -5,7 +5,6 @@ optimizer its true size. Each application has a folder of its own, removed when
 """
 
 import logging
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -27,13 +26,14 @@ _block_tables: ContextVar[list["Snapshot"] | None] = ContextVar("block_tables",
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder, or else the warehouse, the other place that executors share."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
-    if context.master.startswith("local"):
-        return f"file://{tempfile.gettempdir()}"
-    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return f"{warehouse}/_scratch"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:

@@ -98,7 +98,7 @@ def network_components(spark: SparkSession, folder: str) -> DataFrame:
     One row per node, with the smallest id and the size of its part. Direction is ignored.
     """
     network = _pruned_network(spark, folder)
-    return network.named_groups(connected_components(network), "component")
+    return network.named_groups(connected_components(network.arcs, network.nodes), "component")
 
 
 def citation_cycles(spark: SparkSession, folder: str) -> DataFrame:

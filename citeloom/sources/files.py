@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full form of a path, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail before any work is done if an output is already there."""
     if exists(spark, path):
@@ -42,11 +48,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small value to a new file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(json.dumps(value).encode())
+        stream.write(content)
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small value to a new file."""
+    write_bytes(spark, path, json.dumps(value).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -102,7 +102,7 @@ def test_core_numbers(shapes):
 def test_components_span_chains_of_any_length(spark):
     links = SHAPES | chain("long", 1000)
     network = Network.from_links(citations(spark, links))
-    assert groups(network, connected_components(network)) == brute_force.components(links)
+    assert groups(network, connected_components(network.arcs)) == brute_force.components(links)
 
 
 def test_the_repeated_prune_peels_long_chains_and_spares_rings(spark):
