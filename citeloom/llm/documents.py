@@ -22,6 +22,11 @@ _TEXT_STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_SKEW_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def or_empty(text: ColumnOrName = "text") -> Column:
@@ -73,8 +78,11 @@ def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def checkpointed(rows: DataFrame, **aggregates: Column) -> Snapshot:
-    """Compute rows into the shared checkpoint folder, and free the shuffles that made them."""
-    with _settings(rows.sparkSession, _TEXT_STEP_SETTINGS):
+    """Compute rows into the shared checkpoint folder, and free the shuffles that made them.
+
+    Where they join two stored tables, the rows of a hot key are split over many tasks.
+    """
+    with _settings(rows.sparkSession, _TEXT_STEP_SETTINGS | _SKEW_SETTINGS):
         return snapshot(rows, **aggregates)
 
 

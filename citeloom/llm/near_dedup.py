@@ -98,7 +98,7 @@ def _shared_buckets(nodes: DataFrame, similarity: _Similarity) -> DataFrame:
     bands = interim(map_chunks(sketches, similarity.band, "bucket bigint, node bigint"))
     buckets = bands.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("size"))
     shared = interim(buckets.where(F.col("size") > 1).drop("size"))
-    return interim(lookup(bands, shared, "bucket"))
+    return interim(bands.join(shared, "bucket"))
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:

@@ -46,7 +46,6 @@ from citeloom.llm.winnowing import (
     maximal_spans,
     winnow,
 )
-from citeloom.plans.joins import lookup
 from citeloom.plans.scratch import temporary_tables
 
 _RUNS = "row bigint, start bigint, lead int, length int, echo bigint, seed bigint"
@@ -153,7 +152,7 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_size: int) -> Iterator
     yield runs.where(F.col("echo") > 0).select("row", "start", echo_end.alias("end"))
 
     recurring = interim(runs.groupBy("seed").count().where(F.col("count") > 1).select("seed"))
-    wanted = listed_by_row(lookup(runs, recurring, "seed"), "runs", "start", "lead", "length")
+    wanted = listed_by_row(runs.join(recurring, "seed"), "runs", "start", "lead", "length")
     suffixes = map_chunks(texts.join(wanted, "row"), _cut_suffixes, _SUFFIXES)
     table = checkpointed(suffixes, n_open=F.count("suffix")).temporary()
     choices = anchor_choices(window)
