@@ -12,7 +12,7 @@ from citeloom.llm.documents import or_empty
 from citeloom.llm.pii.decoding import tag_texts
 from citeloom.llm.pii.examples import FINDINGS_TYPE
 from citeloom.llm.pii.network import Tagger, fit
-from citeloom.llm.pii.patterns import Finding, in_order, match_patterns
+from citeloom.llm.pii.patterns import Finding, in_order, is_refuted, match_patterns
 from citeloom.llm.tasks import computed_columns
 
 # Nothing shorter can identify anybody.
@@ -20,7 +20,7 @@ _MIN_FINDING_LENGTH = 7
 
 
 def train_tagger(
-    labelled: DataFrame, max_examples: int = 10_000, n_steps: int = 800, seed: int = 0
+    labelled: DataFrame, max_examples: int = 10_000, n_steps: int = 1_200, seed: int = 0
 ) -> Tagger:
     """Fit the tagger on at most ``max_examples`` passages ``(text, spans)``, chosen by hash.
 
@@ -31,20 +31,20 @@ def train_tagger(
     return fit([(text, spans or ()) for text, spans in sample], n_steps, seed)
 
 
-def _additions(matched: list[Finding], tagged: list[Finding]) -> Iterator[Finding]:
-    """The tagger's findings that overlap no match of a pattern."""
+def _additions(text: str, matched: list[Finding], tagged: list[Finding]) -> Iterator[Finding]:
+    """The tagger's findings that the patterns neither have already nor refute."""
     starts = [finding.start for finding in matched]
     reach = list(itertools.accumulate((finding.end for finding in matched), max, initial=0))
-    for finding in tagged:
-        is_new = reach[bisect.bisect_left(starts, finding.end)] <= finding.start
-        if is_new and finding.end - finding.start >= _MIN_FINDING_LENGTH:
-            yield finding
+    for kind, start, end in tagged:
+        is_new = reach[bisect.bisect_left(starts, end)] <= start
+        if is_new and end - start >= _MIN_FINDING_LENGTH and not is_refuted(kind, text[start:end]):
+            yield Finding(kind, start, end)
 
 
 def _find(texts: list[str], tagger: Tagger, caution: float) -> Iterator[tuple]:
     for text, tagged in zip(texts, tag_texts(tagger, texts, caution)):
         matched = match_patterns(text)
-        yield matched, in_order([*matched, *_additions(matched, tagged)])
+        yield matched, in_order([*matched, *_additions(text, matched, tagged)])
 
 
 def find_personal_data(documents: DataFrame, tagger: Tagger, caution: float = 4.0) -> DataFrame:
@@ -52,7 +52,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger, caution: float = 4.
 
     Both list ``(kind, start, end)`` in code points by start, and are empty for a null text. The
     tagger reads every character. It adds a span if that raises the log odds of the tags by more
-    than ``caution`` and overlaps no match of a pattern.
+    than ``caution`` and overlaps no match of a pattern. A number that fails its check stays out.
     """
     find = partial(_find, tagger=tagger, caution=caution)
     schema = f"pattern_spans {FINDINGS_TYPE}, spans {FINDINGS_TYPE}"

@@ -48,6 +48,15 @@ def _is_phone(match: str) -> bool:
     return 10 <= len(_DIGIT.findall(match)) <= 15
 
 
+_NUMBER_CHECKS = {"ip": (_IP, _is_ip), "card": (_CARD, _is_card), "phone": (_PHONE, _is_phone)}
+
+
+def is_refuted(kind: str, text: str) -> bool:
+    """Whether a text has the plain form of a kind but fails its check, as an order number may."""
+    pattern, is_valid = _NUMBER_CHECKS.get(kind, (None, None))
+    return bool(pattern and pattern.fullmatch(text)) and not is_valid(text)
+
+
 def _emails(text: str) -> Iterator[Finding]:
     """Find the domains first, and go back from each over the name of its mailbox."""
     floor = 0
@@ -60,9 +69,8 @@ def _emails(text: str) -> Iterator[Finding]:
 
 
 def _numbers(text: str) -> Iterator[Finding]:
-    checks = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
     if any(digit in text for digit in string.digits):
-        for kind, pattern, is_valid in checks:
+        for kind, (pattern, is_valid) in _NUMBER_CHECKS.items():
             valid = (match for match in pattern.finditer(text) if is_valid(match[0]))
             yield from (Finding(kind, *match.span()) for match in valid)
 
