@@ -35,10 +35,12 @@ def _additions(text: str, matched: list[Finding], tagged: list[Finding]) -> Iter
     """The tagger's findings that the patterns neither have already nor refute."""
     starts = [finding.start for finding in matched]
     reach = list(itertools.accumulate((finding.end for finding in matched), max, initial=0))
-    for kind, start, end in tagged:
-        is_new = reach[bisect.bisect_left(starts, end)] <= start
-        if is_new and end - start >= _MIN_FINDING_LENGTH and not is_refuted(kind, text[start:end]):
-            yield Finding(kind, start, end)
+    for kind, first, last in tagged:
+        value = text[first:last].strip()
+        start = text.index(value, first)
+        is_new = reach[bisect.bisect_left(starts, start + len(value))] <= start
+        if is_new and len(value) >= _MIN_FINDING_LENGTH and not is_refuted(kind, value):
+            yield Finding(kind, start, start + len(value))
 
 
 def _find(texts: list[str], tagger: Tagger, caution: float) -> Iterator[tuple]:
@@ -47,7 +49,7 @@ def _find(texts: list[str], tagger: Tagger, caution: float) -> Iterator[tuple]:
         yield matched, in_order([*matched, *_additions(text, matched, tagged)])
 
 
-def find_personal_data(documents: DataFrame, tagger: Tagger, caution: float = 4.0) -> DataFrame:
+def find_personal_data(documents: DataFrame, tagger: Tagger, caution: float = 1.0) -> DataFrame:
     """Add ``pattern_spans``, and ``spans`` with these and what the tagger finds besides.
 
     Both list ``(kind, start, end)`` in code points by start, and are empty for a null text. The

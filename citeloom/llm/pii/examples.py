@@ -109,12 +109,13 @@ class _Planter:
         return _FIELD.sub(self._field, self._random.choice(forms))
 
     def example(self, passage: str) -> tuple[str, list[Finding]]:
-        """The passage with a harmless value, and mostly with one finding."""
+        """The passage, at times with a harmless value and mostly with one finding."""
         if findings := match_patterns(passage):
             return passage, findings
         words = passage.split(" ")
-        words.insert(self._random.randint(0, len(words)), self._value(_HARMLESS_FORMS))
-        if self._random.random() < 0.2:
+        if self._random.random() < 0.5:
+            words.insert(self._random.randint(0, len(words)), self._value(_HARMLESS_FORMS))
+        if self._random.random() < 0.35:
             return " ".join(words), []
         kind = self._random.choice(list(_FORMS))
         value = self._value(_FORMS[kind])

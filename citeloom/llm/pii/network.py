@@ -21,8 +21,9 @@ GAP = ord("\n")
 _N_SYMBOLS = 129
 _EMBEDDING_SIZE = 8
 _HIDDEN_SIZE = 10
-_TRAINING_WINDOW = 96
-_WINDOWS_PER_STEP = 48
+# Short windows train fast; the long ones teach the cells not to drift in a long plain text.
+_TRAINING_WINDOWS = (96, 96, 320)
+_WINDOWS_PER_STEP = 32
 _LEARNING_RATE = 0.03
 
 
@@ -160,14 +161,14 @@ def untrained_tagger(random: np.random.Generator) -> Tagger:
 
 def _tagged_stream(examples: Iterable[tuple[str, Iterable[Finding]]]) -> np.ndarray:
     """The symbols and the tags of all examples, end to end with gaps between them."""
-    gap = np.tile([[GAP], [OUTSIDE]], _TRAINING_WINDOW)
+    gap = np.tile([[GAP], [OUTSIDE]], max(_TRAINING_WINDOWS))
     parts = [gap]
     for number, (text, findings) in enumerate(examples):
         tags = np.full(len(text), OUTSIDE)
         for kind, start, end in findings:
             tags[start:end] = KINDS.index(kind) + 1
         # Mostly a line break, but at times a gap as long as those that fill up a last window.
-        parts += [np.stack([as_symbols(text), tags]), gap if number % 16 == 0 else gap[:, :1]]
+        parts += [np.stack([as_symbols(text), tags]), gap if number % 32 == 0 else gap[:, :1]]
     return np.concatenate(parts, axis=1)
 
 
@@ -178,8 +179,9 @@ def fit(examples: Iterable[tuple[str, Iterable[Finding]]], n_steps: int, seed: i
     tagger = untrained_tagger(random)
     means, squares = ([np.zeros_like(part) for part in tagger] for _ in range(2))
     for step in range(1, n_steps + 1):
-        starts = random.integers(stream.shape[1] - _TRAINING_WINDOW + 1, size=_WINDOWS_PER_STEP)
-        symbols, tags = stream[:, np.arange(_TRAINING_WINDOW)[:, None] + starts]
+        window = _TRAINING_WINDOWS[step % len(_TRAINING_WINDOWS)]
+        starts = random.integers(stream.shape[1] - window + 1, size=_WINDOWS_PER_STEP)
+        symbols, tags = stream[:, np.arange(window)[:, None] + starts]
         _, gradient = tagger.loss_and_gradient(symbols, tags)
         norm = max(np.sqrt(sum((part**2).sum() for part in gradient)), _WINDOWS_PER_STEP)
         rate = _LEARNING_RATE * (1 - step / (n_steps + 1)) * np.sqrt(1 - 0.99**step)
