@@ -72,6 +72,8 @@ _HARMLESS_FORMS = (
     "pp. {d3}-{d3}",
     "{W}-{W} {d1}.{d1}.",
     "{W} {W} {W}",
+    "{w}{w}{w}{w}{w}{w}{w}{w}",
+    "{w}-{w}-{w}",
     "{w}{d1}",
     "{w}_{w}",
     "{w}={w}",

@@ -52,9 +52,9 @@ _NUMBER_CHECKS = {"ip": (_IP, _is_ip), "card": (_CARD, _is_card), "phone": (_PHO
 
 
 def is_refuted(kind: str, text: str) -> bool:
-    """Whether a text has the plain form of a kind but fails its check, as an order number may."""
+    """Whether a text is a mere word, or has the plain form of a kind but fails its check."""
     pattern, is_valid = _NUMBER_CHECKS.get(kind, (None, None))
-    return bool(pattern and pattern.fullmatch(text)) and not is_valid(text)
+    return text.isalpha() or bool(pattern and pattern.fullmatch(text) and not is_valid(text))
 
 
 def _emails(text: str) -> Iterator[Finding]:
