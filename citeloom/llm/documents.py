@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.columns import ColumnOrName, as_column
+from citeloom.plans.joins import hash_fraction
 from citeloom.plans.ranking import number_rows
 from citeloom.plans.scratch import Snapshot, snapshot
 
@@ -65,6 +66,16 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, chosen and ordered by their hash.
+
+    The rows are thinned out first. Otherwise every task would send its own ``size`` least.
+    """
+    draw = hash_fraction(*rows.columns)
+    [n_distinct] = rows.agg(F.approx_count_distinct(draw)).first()
+    return rows.where(draw * n_distinct <= 2 * size + 100).distinct().orderBy(draw).limit(size)
+
+
 @contextmanager
 def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}

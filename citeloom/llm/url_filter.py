@@ -15,7 +15,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.llm.documents import lower_ascii, or_empty
+from citeloom.llm.documents import bounded_sample, lower_ascii, or_empty
 
 ALLOW = "allow"
 BLOCK = "block"
@@ -103,15 +103,10 @@ def train_url_model(
     Rows with another verdict than ``allow`` or ``block`` are ignored. If only one verdict occurs
     the model always gives it, and without any example it allows everything.
     """
-    examples = (
-        split_urls(labelled.where(F.col("verdict").isin(ALLOW, BLOCK)))
-        .select("host", "path", (F.col("verdict") == BLOCK).cast("double").alias("label"))
-        .distinct()
-        .orderBy(F.xxhash64("host", "path", "label"))
-        .limit(max_examples)
-        .select("label", _grams().alias("grams"))
-        .persist()
-    )
+    label = (F.col("verdict") == BLOCK).cast("double").alias("label")
+    decided = split_urls(labelled.where(F.col("verdict").isin(ALLOW, BLOCK)))
+    sample = bounded_sample(decided.select("host", "path", label), max_examples)
+    examples = sample.select("label", _grams().alias("grams")).persist()
     try:
         n_examples, n_blocked = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
         if n_blocked in (0, n_examples):
