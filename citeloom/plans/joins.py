@@ -166,6 +166,12 @@ class KeyedRows:
             return self._salting.join(self._rows, table)
         return self._rows.join(table, self._keys)
 
+    def join_alike(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """``join`` for other rows that have the same hot keys, without measuring these again."""
+        if self._salting:
+            return self._salting.join(self._salting.spread(rows), table)
+        return rows.join(table, self._keys)
+
     def __enter__(self) -> Self:
         return self
 
@@ -174,16 +180,21 @@ class KeyedRows:
             self._rows.unpersist()
 
 
-def tiled(left: DataFrame, right: DataFrame, on: str, size: int) -> tuple[DataFrame, DataFrame]:
+def tiled(
+    left: DataFrame, right: DataFrame, on: str, size: int, weight: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Prepare a many-to-many match on a key so that no task gets more than a tile of a group.
 
     Both sides gain the ``TILE_KEYS`` columns. A left and a right row with the same key meet in
-    exactly one tile, and a tile holds about ``size`` rows of each side at most.
+    exactly one tile, and a tile holds about ``size`` rows of each side at most. The column
+    ``weight`` can say for how many rows each one counts.
     """
-    sides = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
-    grid = sides.groupBy(on).agg(
-        F.ceil(F.count_if("is_left") / size).alias("left_tiles"),
-        F.ceil(F.count_if(~F.col("is_left")) / size).alias("right_tiles"),
+    load = F.least(weight, F.lit(size)) if weight else F.lit(1)
+    sides = left.select(on, load.alias("left"), F.lit(0).alias("right"))
+    grid = (
+        sides.union(right.select(on, F.lit(0), load))
+        .groupBy(on)
+        .agg(*[F.ceil(F.sum(side) / size).alias(f"{side}_tiles") for side in ("left", "right")])
     )
     grid = reusable(grid.where((F.col("left_tiles") > 0) & (F.col("right_tiles") > 0)))
 
@@ -195,3 +206,13 @@ def tiled(left: DataFrame, right: DataFrame, on: str, size: int) -> tuple[DataFr
         )
 
     return place(left, "left", "right"), place(right, "right", "left")
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, on: str, size: int) -> DataFrame:
+    """The inner join of two stored tables that can both have many rows for the same key."""
+    left, right = tiled(left, right, on, size)
+    keys = [on, *TILE_KEYS]
+    # With a fixed number of partitions, tiles that are small to read are not packed into few tasks.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(partitions, *keys) for side in (left, right))
+    return left.join(right, keys).drop(*TILE_KEYS)

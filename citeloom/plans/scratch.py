@@ -14,7 +14,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom.plans.sizing import is_small
+from citeloom.plans.sizing import is_small, note_row_count
 from citeloom.sources.files import NewFolder
 
 logger = logging.getLogger(__name__)
@@ -93,7 +93,9 @@ def snapshot(rows: DataFrame, **aggregates: Column) -> Snapshot:
     folder = scratch_folder(spark, "table")
     figures = write_measured(rows, folder.path, **aggregates)
     logger.debug("stored %s: %s", rows.columns, figures)
-    return Snapshot(spark.read.schema(rows.schema).parquet(folder.path), figures, folder)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    note_row_count(stored, figures["rows"])
+    return Snapshot(stored, figures, folder)
 
 
 def store(rows: DataFrame) -> DataFrame:

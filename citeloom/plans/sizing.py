@@ -1,27 +1,58 @@
 """The size check behind broadcasts."""
 
+from collections.abc import Iterator
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+# Compressed files can hold several rows in a byte, but in memory no row is smaller than this.
+_MIN_ROW_BYTES = 16
+_MAX_REMEMBERED_COUNTS = 10_000
 
-def input_bytes(rows: DataFrame) -> int:
-    """The total size of the distinct sources that ``rows`` is computed from. Runs no job.
+# The hash of a source's plan, and its size in bytes.
+SourceKey = tuple[int, int]
+
+_row_counts: dict[SourceKey, int] = {}
+
+
+def _sources(rows: DataFrame) -> Iterator[tuple[SourceKey, JavaObject]]:
+    """What ``rows`` is computed from. A source of unknown size counts as larger than any limit."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    while leaves.hasNext():
+        source = leaves.next()
+        yield (source.semanticHash(), int(str(source.stats().sizeInBytes()))), source
 
-    A source of unknown size counts as larger than any limit.
-    """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    sizes = {}
-    while sources.hasNext():
-        source = sources.next()
-        sizes[source.semanticHash()] = int(str(source.stats().sizeInBytes()))
-    return sum(sizes.values())
+
+def _remember(key: SourceKey, count: int) -> int:
+    if len(_row_counts) >= _MAX_REMEMBERED_COUNTS:
+        _row_counts.clear()
+    return _row_counts.setdefault(key, count)
+
+
+def note_row_count(table: DataFrame, count: int) -> None:
+    """Spare ``is_small`` the counting of a table that has just been written."""
+    [(key, _)] = _sources(table)
+    _remember(key, count)
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the sources of ``rows`` fit the session's ``autoBroadcastJoinThreshold``.
 
-    That bounds any table with about one row per source row, also behind joins, where Spark's
-    own estimate multiplies the sizes of both sides. A table that can outgrow its sources, such
-    as one of pairs, has to be stored before it is checked.
+    They have to by the size of their files and by the number of their rows, which is counted once
+    and only for small files. That bounds any table with about one row per source row, also behind
+    joins, where Spark's own estimate multiplies the sizes of both sides. A table that can outgrow
+    its sources, such as one of pairs, has to be stored before it is checked.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
+    spark = rows.sparkSession
+
+    def row_count(key: SourceKey, source: JavaObject) -> int:
+        if (count := _row_counts.get(key)) is not None:
+            return count
+        table = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, source)
+        return _remember(key, table.count())
+
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    sources = dict(_sources(rows))
+    if sum(n_bytes for _, n_bytes in sources) > limit:
+        return False
+    return sum(map(row_count, sources, sources.values())) * _MIN_ROW_BYTES <= limit

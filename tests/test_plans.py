@@ -14,7 +14,7 @@ from citeloom.plans.scratch import CHECKPOINT_SETTING, snapshot, store, temporar
 from citeloom.plans.sizing import is_small
 from citeloom.queries.clusters import cluster_coverage
 from citeloom.sources.corpus import Corpus
-from tests.helpers import bag, final_plan, frame, settings
+from tests.helpers import bag, final_plan, frame, settings, written
 
 N_ROWS = 30_000
 
@@ -63,6 +63,13 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, skewed):
     assert not is_small(spark.sparkContext.parallelize([(1,)]).toDF("of_unknown_size int"))
 
 
+def test_many_rows_in_few_bytes_are_not_small(spark, tmp_path):
+    rows = spark.range(N_ROWS, numPartitions=1).selectExpr("0 AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert not is_small(spark.read.parquet(written(rows, tmp_path / "rows")))
+        assert not is_small(store(rows)) and is_small(store(rows.limit(10)))
+
+
 def test_tiles_are_bounded_and_match_each_pair_once(spark):
     left, right = (spark.range(200).selectExpr("0 AS key", f"id AS {name}") for name in "ab")
     left, right = tiled(left, right, "key", size=50)
@@ -117,3 +124,13 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_discarded(spark):
         assert stored.startswith(spark.conf.get(CHECKPOINT_SETTING)) and os.path.exists(stored)
     assert not os.path.exists(stored)
     assert (kept.rows.count(), kept.figures) == (3, {"rows": 3, "total": 3})
+
+
+def test_without_a_checkpoint_folder_scratch_tables_lie_in_the_warehouse(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    setting = spark.conf.get
+    monkeypatch.setattr(
+        spark.conf, "get", lambda name, *rest: None if name == CHECKPOINT_SETTING else setting(name, *rest)
+    )
+    stored = urlparse(store(spark.range(3)).inputFiles()[0]).path
+    assert stored.startswith(urlparse(setting("spark.sql.warehouse.dir")).path)
