@@ -49,7 +49,9 @@ def fingerprint(
 
         def with_part(so_far: Column, first: Column) -> Column:
             starts = F.sequence(first, F.least(first + _PART_SHINGLES - 1, n_shingles))
-            part = F.transform(starts, lambda at: F.xxhash64(F.slice(word_hashes, at, shingle_words)))
+            part = F.transform(
+                starts, lambda at: F.xxhash64(F.slice(word_hashes, at, shingle_words))
+            )
             return merge(so_far, part, k)
 
         empty = F.array().cast("array<bigint>")
@@ -94,7 +96,9 @@ def distinct_shingles(sketch: ColumnOrName, k: int = SKETCH_SIZE) -> Column:
 
 def as_hex(sketch: ColumnOrName) -> Column:
     """A fingerprint as text, with 16 digits for each hash."""
-    return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
+    return F.lower(
+        F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), "")
+    )
 
 
 def fingerprint_documents(

@@ -44,7 +44,9 @@ def as_matrix(sketches: Sequence[bytes]) -> np.ndarray:
 def band_width(threshold: float) -> int:
     """The most registers per band with which pairs at the threshold are all but sure to meet."""
     widths = range(1, N_BUCKETS + 1)
-    safe = [width for width in widths if (1 - threshold**width) ** (N_BUCKETS // width) < _MISS_RATE]
+    safe = [
+        width for width in widths if (1 - threshold**width) ** (N_BUCKETS // width) < _MISS_RATE
+    ]
     return max(safe, default=1)
 
 

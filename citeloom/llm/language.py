@@ -50,7 +50,8 @@ class LanguageModel:
         padded = f" {word} "
         for length in range(len(self.features) - 1, _WORD_LEVEL, -1):
             grams = [padded[at : at + length] for at in range(len(padded) - length + 1)]
-            if known := [line for line in map(self.features[length].get, grams) if line is not None]:
+            lines = map(self.features[length].get, grams)
+            if known := [line for line in lines if line is not None]:
                 return known
         return []
 

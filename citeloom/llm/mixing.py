@@ -24,7 +24,8 @@ _STRATA_PER_DOUBLING = 8
 
 def _source_key() -> Column:
     """The source as a join key under which null is a source like any other."""
-    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source")
+    named = F.concat(F.lit("="), F.col("source").cast("string"))
+    return F.coalesce(named, F.lit("")).alias("source")
 
 
 def _measured(keyed: KeyedDocuments, preference: Column | None) -> DataFrame:
@@ -152,7 +153,9 @@ def mix_sources(
             *["row", "size", "source_size", "target", "certain", "stratum", "sample_size"],
             _pareto_order(seed).alias("order"),
         )
-        ranked = number_within_groups(ordered, "stratum", [F.asc_nulls_last("order"), "row"], "rank")
+        ranked = number_within_groups(
+            ordered, "stratum", [F.asc_nulls_last("order"), "row"], "rank"
+        )
         drawn = (F.col("rank") <= F.col("sample_size")).cast("bigint")
         copies = F.when(F.col("size") > 0, F.col("certain") + drawn).otherwise(0).alias("copies")
         mix = checkpointed(ranked.select("row", "size", "source_size", "target", copies))

@@ -19,6 +19,9 @@ N_TAGS = len(KINDS) + 1
 GAP = ord("\n")
 
 _N_SYMBOLS = 129
+_CHARACTER_CLASSES = (
+    string.digits, f"{string.ascii_lowercase}é", string.ascii_uppercase, " \t\r\n"
+)
 _EMBEDDING_SIZE = 8
 _HIDDEN_SIZE = 10
 # Short windows train fast; the long ones teach the cells not to drift in a long plain text.
@@ -148,7 +151,7 @@ def _crf_loss(
 def untrained_tagger(random: np.random.Generator) -> Tagger:
     """Random weights, with which characters of a class look alike and tags tend to last."""
     embedding = random.normal(0, 0.7, (_EMBEDDING_SIZE, _N_SYMBOLS))
-    for alike in (string.digits, string.ascii_lowercase + "\x80", string.ascii_uppercase, " \t\r\n"):
+    for alike in _CHARACTER_CLASSES:
         members = as_symbols(alike)
         embedding[:, members] = embedding[:, members[:1]] + 0.1 * embedding[:, members]
     n_inputs = _EMBEDDING_SIZE + _HIDDEN_SIZE + 1
@@ -156,7 +159,9 @@ def untrained_tagger(random: np.random.Generator) -> Tagger:
     recurrence[:, _HIDDEN_SIZE : 2 * _HIDDEN_SIZE, -1] = 0.7
     output = random.normal(0, 0.1, (2, N_TAGS - 1, _HIDDEN_SIZE))
     transitions = 4 * (np.eye(N_TAGS) - 1)
-    return Tagger(*[part.astype(np.float32) for part in (embedding, recurrence, output, transitions)])
+    return Tagger(
+        *[part.astype(np.float32) for part in (embedding, recurrence, output, transitions)]
+    )
 
 
 def _tagged_stream(examples: Iterable[tuple[str, Iterable[Finding]]]) -> np.ndarray:

@@ -108,7 +108,8 @@ reached(doc_id, other) AS (
     UNION SELECT doc_id, dst FROM reached JOIN links ON other = src
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+FROM sets
+JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
 """
 
 
@@ -142,7 +143,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document the one that stays of those that differ from it only in white space."""
-    documents = _documents(spark, folder).withColumn("text_sha256", F.sha2(without_white_space(), 256))
+    documents = _documents(spark, folder).withColumn(
+        "text_sha256", F.sha2(without_white_space(), 256)
+    )
     groups = exact_duplicates(documents, without_white_space())
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
