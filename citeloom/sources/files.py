@@ -1,14 +1,19 @@
 """Folder operations on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PARALLEL_READS = 16
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -48,6 +53,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def literal_path(uri: str) -> str:
+    """A path that names just the file which Spark has listed as ``uri``, and is no glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def first_lines(spark: SparkSession, uris: Sequence[str]) -> list[str | None]:
+    """The first line of each of the text files that Spark has listed; None for an empty file."""
+    java_io, hadoop = spark._jvm.java.io, spark._jvm.org.apache.hadoop
+    as_path, as_text, buffered = hadoop.fs.Path, java_io.InputStreamReader, java_io.BufferedReader
+    configuration = spark._jsc.hadoopConfiguration()
+    codecs = hadoop.io.compress.CompressionCodecFactory(configuration)
+
+    def first_line(uri: str) -> str | None:
+        location = as_path(unquote(uri))
+        stream = location.getFileSystem(configuration).open(location)
+        codec = codecs.getCodec(location)
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            line = buffered(as_text(content, "UTF-8")).readLine()
+        return line and line.removeprefix("\N{BYTE ORDER MARK}")
+
+    with ThreadPoolExecutor(_PARALLEL_READS) as pool:
+        return list(pool.map(first_line, uris))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file."""
     file_system, location = _locate(spark, path)
@@ -113,3 +142,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system.mkdirs(file_system.makeQualified(location).getParent())
     if not file_system.rename(_locate(spark, source)[1], location):
         raise OSError(f"could not rename {source} to {target}")
+
+
+def supersede(spark: SparkSession, source: str, target: str) -> None:
+    """``move``, after setting aside what is at the target in a hidden folder beside it.
+
+    The old version is kept for its owner to remove, since an earlier run wrote it.
+    """
+    if exists(spark, target):
+        folder, _, name = target.rpartition("/")
+        move(spark, target, NewFolder(spark, f"{folder}/_superseded", name).path)
+    move(spark, source, target)
