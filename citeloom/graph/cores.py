@@ -3,19 +3,26 @@
 A node can be in the k-core only if k of its neighbours can (Montresor, De Pellegrini and
 Miorandi, 2013). The first passes apply that rule to all nodes. Once few bounds still fall, all
 levels k are peeled side by side instead: only the nodes that drop out of a level tell their
-neighbours, and levels that lose no more nodes take no further part.
+neighbours, and levels that lose no more nodes take no further part. A chain would fall one node
+at a time that way, so when peeling drags on, all that must fall together is toppled at once.
 
 Every node also has a tie to itself, by which it hears its own state without a second join.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeloom.graph.components import connected_components
 from citeloom.graph.network import Network, both_ways
-from citeloom.plans.joins import KeyedRows
-from citeloom.plans.scratch import Snapshot, snapshot
+from citeloom.plans.joins import KeyedRows, lookup, with_group_figures
+from citeloom.plans.scratch import Snapshot, snapshot, store, temporary_tables
 
 _STEPS_PER_PASS = 8
+_PLAIN_PASSES = 3
+# A core of this level would need more than 10^13 links.
+_LEVEL_LIMIT = 2**23
 
 
 def _support(ties: KeyedRows, bounds: DataFrame) -> DataFrame:
@@ -87,6 +94,19 @@ def _peel(ties: KeyedRows, standing: DataFrame) -> DataFrame:
     return current.selectExpr("src", "level", "spare - lost AS spare", "is_told")
 
 
+def _topple(ties: KeyedRows, standing: DataFrame) -> DataFrame:
+    """Drop all nodes that are joined to a dropped one through nodes with nothing to spare."""
+    place = (F.col("src") * _LEVEL_LIMIT + F.col("level")).alias("node")
+    fragile = store(standing.where("spare <= 0").select("*", place))
+    places = fragile.select("src", "level", "node")
+    reached = ties.join(places).selectExpr("dst AS src", "level", "node AS origin")
+    arcs = lookup(reached, places, ["src", "level"]).selectExpr("origin AS src", "node AS dst")
+    labelled = fragile.join(connected_components(store(arcs)), "node")
+    fates = with_group_figures(labelled, "label", least_spare=F.min("spare"))
+    fates = fates.withColumn("spare", F.col("least_spare")).select(*standing.columns)
+    return store(standing.where("spare > 0").union(fates))
+
+
 def _dropouts(ties: KeyedRows, bounds: DataFrame) -> DataFrame:
     """``(src, level)`` for the levels within a node's bound whose core does not hold it."""
     state = _peeling_state(
@@ -95,12 +115,15 @@ def _dropouts(ties: KeyedRows, bounds: DataFrame) -> DataFrame:
         .selectExpr("src", "level", "support - level AS spare", "false AS is_told")
         .where("level > 1")
     )
-    while state.figures["lowest"]:
+    for n_passes in itertools.count():
+        if not state.figures["lowest"]:
+            return state.temporary().rows.where("is_told").select("src", "level")
         is_live = F.col("level").between(state.figures["lowest"], state.figures["highest"])
-        peeled = _peel(ties, state.rows.where(is_live & ~F.col("is_told")))
-        previous, state = state, _peeling_state(peeled.union(state.rows.where("is_told")))
+        standing = state.rows.where(is_live & ~F.col("is_told"))
+        with temporary_tables():
+            peeled = _peel(ties, standing if n_passes < _PLAIN_PASSES else _topple(ties, standing))
+            previous, state = state, _peeling_state(peeled.union(state.rows.where("is_told")))
         previous.discard()
-    return state.temporary().rows.where("is_told").select("src", "level")
 
 
 def core_numbers(network: Network) -> DataFrame:

@@ -11,10 +11,11 @@ from citeloom.graph.communities import Search
 from citeloom.graph.components import connected_components
 from citeloom.graph.cores import core_numbers
 from citeloom.graph.cycles import cycle_groups
-from citeloom.graph.flow import citation_flow, group_flow
+from citeloom.graph.flow import citation_flow, pagerank
 from citeloom.graph.hierarchy import flat_clusters, nested_clusters
+from citeloom.graph.map_equation import flat_modules, flow_network, split_modules
 from citeloom.graph.network import Network
-from citeloom.graph.objectives import Modularity
+from citeloom.graph.objectives import MapEquation, Modularity
 from citeloom.graph.peeling import prune_until_stable
 from tests import brute_force
 from tests.helpers import bag, citations, frame, pairs, settings
@@ -71,12 +72,11 @@ def test_flow_is_within_its_tolerance_at_every_node(shapes):
     assert sum(flow.values()) == approx(1)
 
 
-@pytest.mark.parametrize("max_dense", [10, 0])
-def test_flow_between_groups_is_exact_either_way(spark, max_dense):
+def test_weighted_flow_can_be_had_to_any_precision(spark):
     jumps = {"a": 1, "b": 2, "c": 3, "unlinked": 4}
     links = pairs("a>b a>b a>c b>a")
     arcs = citations(spark, links).groupBy("uid", "cited_uid").count().toDF("src", "dst", "weight")
-    flow = group_flow(frame(spark, "node string, jump int", jumps.items()), arcs, max_dense)
+    flow = pagerank(frame(spark, "node string, jump int", jumps.items()), arcs, tolerance=1e-9)
     assert dict(flow.collect()) == approx(brute_force.pagerank(links, jumps), rel=1e-8)
 
 
@@ -99,6 +99,15 @@ def test_core_numbers(shapes):
     assert found == {"self": 0} | brute_force.core_numbers(SHAPES)
 
 
+def test_a_long_chain_is_peeled_in_few_passes(spark, caplog):
+    links = chain("long", 5000) | ring("r", 50) | clique("k", 4) | set(pairs("long0>r0 r9>k0"))
+    network = Network.from_links(citations(spark, links))
+    with caplog.at_level("DEBUG", "citeloom.plans.scratch"):
+        found = network.named(core_numbers(network)).selectExpr("left(uid, 1)", "core_number")
+    assert bag(found) == {("l", 1): 5001, ("r", 2): 50, ("k", 3): 4}
+    assert 0 < len(caplog.records) < 40
+
+
 def test_components_span_chains_of_any_length(spark):
     links = SHAPES | chain("long", 1000)
     network = Network.from_links(citations(spark, links))
@@ -138,3 +147,33 @@ def test_clusters_split_alike_in_one_task_or_in_many(cliques, max_task_ties):
     paths = nested_clusters(cliques, tops, Search(Modularity(), 1, max_task_ties), min_size=6)
     found = cliques.named(paths).selectExpr("left(uid, 1)", "cl").distinct()
     assert bag(found) == bag(zip("abcde", ["1:1", "1:2", "1:3", "1:4", "2"]))
+
+
+@pytest.fixture(scope="module")
+def noisy(spark):
+    return Network.from_links(citations(spark, scattered(120, 330)))
+
+
+@pytest.mark.parametrize("objective", [Modularity, MapEquation])
+def test_the_task_limit_changes_no_flat_cluster(noisy, objective):
+    flows = flow_network(noisy, citation_flow(noisy)) if objective is MapEquation else None
+    found = [
+        bag(flat_modules(flows, search) if flows else flat_clusters(noisy, search))
+        for search in [Search(objective(), 7, limit) for limit in (0, 150, 200_000)]
+    ]
+    assert found[0] == found[1] == found[2]
+    assert 3 < len({label for _, label in found[0]}) < 40
+
+
+@pytest.mark.parametrize("objective", [Modularity, MapEquation])
+def test_the_task_limit_changes_no_path_and_small_parts_split_too(noisy, objective):
+    tops = noisy.nodes.selectExpr("node", "if(node < 15, 1, 2) AS cl_top", "string(cl_top) AS cl")
+    flows = flow_network(noisy, citation_flow(noisy)) if objective is MapEquation else None
+    found = [
+        bag(split_modules(flows, tops, search) if flows else nested_clusters(noisy, tops, search))
+        for search in [Search(objective(), 7, limit) for limit in (0, 150, 200_000)]
+    ]
+    assert found[0] == found[1] == found[2]
+    assert brute_force.is_proper_tree([path for _, path in found[0]])
+    assert all((path == "1") if node < 15 else path.startswith("2:") for node, path in found[0])
+    assert flows or any(path.count(":") > 1 for _, path in found[0])
