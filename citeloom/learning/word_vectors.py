@@ -17,7 +17,7 @@ from citeloom.functions.numeric import unit, vector_mean, vector_sum
 from citeloom.functions.text import tokens
 from citeloom.operators.embedding import WordModel
 from citeloom.plans.joins import hash_fraction
-from citeloom.plans.scratch import snapshot, store, temporary_tables
+from citeloom.plans.scratch import Snapshot, snapshot, store, temporary_tables
 
 # Axes beyond those that are wanted make the wanted ones settle sooner.
 _SPARE_DIMENSIONS = 10
@@ -55,8 +55,11 @@ def _second_moments(vectors: DataFrame, width: int) -> np.ndarray:
     return np.array([row for _, row in sorted(rows)])
 
 
-def _decorrelated(vectors: DataFrame, width: int) -> DataFrame:
-    """Recombine the axes of ``vec`` into uncorrelated ones of equal spread, the strongest first."""
+def _decorrelated(vectors: DataFrame, width: int) -> tuple[Snapshot, np.ndarray]:
+    """Recombine the axes of ``vec`` into uncorrelated ones of equal spread, the strongest first.
+
+    Also returns the spread that each of these had before.
+    """
     axes, strengths, _ = np.linalg.svd(_second_moments(vectors, width))
     is_real = strengths > 1e-10 * strengths[0]
     basis = axes * is_real / np.sqrt(np.where(is_real, strengths, 1))
@@ -67,15 +70,17 @@ def _decorrelated(vectors: DataFrame, width: int) -> DataFrame:
         offsets = np.arange(len(column) + 1, dtype=np.int32) * width
         return pa.ListArray.from_arrays(offsets, block.ravel())
 
-    return vectors.select("token", recombined("vec").alias("vec"))
+    return snapshot(vectors.select("token", recombined("vec").alias("vec"))), strengths
 
 
 def learn_word_vectors(
-    papers: DataFrame, dimensions: int = 50, min_papers: int = 2, iterations: int = 3
+    papers: DataFrame, dimensions: int = 50, min_papers: int = 2, tolerance: float = 0.05
 ) -> DataFrame:
     """``(token, vec)`` of length 1 for the tokens in ``min_papers`` titles or abstracts or more.
 
     ``papers`` is from ``paper_facts``. The result can be used as the table of a ``WordModel``.
+    The spread that survives an averaging rises as the axes settle, and the learning ends with
+    the first iteration that raises it by less than the share ``tolerance``.
     """
     width = dimensions + _SPARE_DIMENSIONS
     # A text lists each of its tokens once, so that no repeated word rules it.
@@ -84,12 +89,17 @@ def learn_word_vectors(
     vocabulary = _uses(texts).groupBy("token").count().where(F.col("count") >= min_papers)
     axes = F.sequence(F.lit(1), F.lit(width))
     noise = F.transform(axes, lambda axis: (hash_fraction("token", axis) - 0.5).cast("float"))
-    vectors = snapshot(vocabulary.select("token", noise.alias("vec")))
-    if not vectors.count:
-        return vectors.rows
-    for _ in range(iterations):
+    start = snapshot(
+        vocabulary.select("token", F.col("count").alias("n_papers"), noise.alias("vec"))
+    )
+    if not start.count:
+        return start.rows.drop("n_papers")
+    (vectors, _), spreads = _decorrelated(start.rows, width), [0.0]
+    start.discard()
+    while len(spreads) < 2 or spreads[-1] > (1 + tolerance) * spreads[-2]:
         with temporary_tables():
-            averaged = store(_averaged(texts, WordModel(vectors.rows), min_papers))
-            previous, vectors = vectors, snapshot(_decorrelated(averaged, width))
-        previous.discard()
+            # The vocabulary grows with the corpus, so it is joined and never broadcast.
+            model = WordModel(vectors.temporary().rows, max_broadcast_bytes=0)
+            vectors, strengths = _decorrelated(store(_averaged(texts, model, min_papers)), width)
+        spreads.append(strengths[:dimensions].sum())
     return vectors.rows.withColumn("vec", unit(F.slice("vec", 1, dimensions)).cast("array<float>"))
