@@ -1,21 +1,76 @@
-"""Compute text vectors for a stored paper table, with one output per piece of the table."""
+"""Load word vectors, and compute text vectors for a stored paper table piece by piece."""
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import itertools
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.functions.missing import missing_as_null
 from citeloom.operators.embedding import WordModel
-from citeloom.plans.joins import lookup
-from citeloom.plans.scratch import temporary_tables
-from citeloom.sources.files import NewFolder, exists, list_names, move, require_folder
-from citeloom.sources.history import History
+from citeloom.plans.scratch import store, temporary_tables, write_measured
+from citeloom.sources.files import (
+    NewFolder,
+    exists,
+    literal_path,
+    published,
+    require_folder,
+    supersede,
+)
+from citeloom.sources.word_vectors import one_per_token, parse_vector_lines, read_word_vectors
+
+VECTOR_TABLE = "vectors"
+MALFORMED_LINES = "malformed"
+
+
+@temporary_tables()
+def load_word_vectors(
+    spark: SparkSession, inputs: Sequence[str], output: str, width: int
+) -> dict[str, int]:
+    """Load published text files with a token and ``width`` numbers per line into Parquet.
+
+    ``OUTPUT/vectors`` gets one row per token, and ``OUTPUT/malformed`` the lines that give none.
+    """
+    with published(spark, output) as draft:
+        lines = store(parse_vector_lines(spark, inputs, width))
+        malformed = lines.select("file_name", "malformed_line").dropna()
+        return {
+            "tokens": write_measured(one_per_token(lines), f"{draft}/{VECTOR_TABLE}")["rows"],
+            "malformed_lines": write_measured(malformed, f"{draft}/{MALFORMED_LINES}")["rows"],
+        }
+
 
-_PREFIX = "embeddings_"
+def _piece_folder(output: str, piece: int) -> str:
+    return f"{output}/piece={piece:05d}"
 
 
-def _without_scheme(uri: str) -> Column:
-    return F.regexp_replace(uri, r"\A[\w+.-]+:/+", "").alias("file")
+def _texts(table: DataFrame, files: Mapping[int, str]) -> DataFrame:
+    """``(piece, row_no, id, text)`` from some files of a table of ids and texts."""
+    id_column, text_column = table.columns
+    rows = table.sparkSession.read.schema(table.schema).parquet(*map(literal_path, files.values()))
+    file, *uris = (
+        F.regexp_replace(uri, r"\A[\w+.-]+:/+", "")
+        for uri in (F.col("_metadata.file_path"), *map(F.lit, files.values()))
+    )
+    return rows.select(
+        F.map_from_arrays(F.array(*uris), F.lit(list(files)))[file].alias("piece"),
+        F.col("_metadata.row_index").alias("row_no"),
+        id_column,
+        missing_as_null(text_column).alias("text"),
+    )
+
+
+def _publish(vectors: DataFrame, pieces: Sequence[int], output: str) -> None:
+    spark = vectors.sparkSession
+    draft = NewFolder(spark, output, "_draft")
+    try:
+        vectors.write.partitionBy("piece").parquet(draft.path)
+        for piece in pieces:
+            if not exists(spark, written := f"{draft.path}/piece={piece}"):
+                vectors.drop("piece").limit(0).write.parquet(written)
+            supersede(spark, written, _piece_folder(output, piece))
+    finally:
+        draft.remove()
 
 
 @temporary_tables()
@@ -26,55 +81,35 @@ def embed_pieces(
     output: str,
     *,
     piece: int | None = None,
+    resume: bool = False,
+    pieces_per_job: int = 200,
+    width: int | None = None,
     id_column: str = "uid",
     text_column: str = "title",
 ) -> dict[str, int]:
     """Write the mean word vector of each row's text, for all pieces of a table or for one.
 
-    Pieces are the table's Parquet files in name order, from 0; piece 7 goes to
-    ``OUTPUT/embeddings_00007``. All are computed in one Spark job. Running a piece again adds a
-    version that supersedes its earlier one and leaves the other pieces alone.
+    Pieces are the table's Parquet files in name order, from 0. Piece 7 becomes the plain Parquet
+    folder ``OUTPUT/piece=00007`` as soon as its Spark job has ended, so a stop loses only the
+    pieces of one job, and ``resume`` makes just those that are missing. Running a piece again
+    replaces its folder and no other; the old one is set aside in ``OUTPUT/_superseded``.
+
+    ``word_vectors`` is a Parquet table, or a published text file if its ``width`` is given.
     """
     if not exists(spark, papers):
         raise FileNotFoundError(f"no such table: {papers}")
     require_folder(spark, output)
-    table = spark.read.parquet(papers)
+    table = spark.read.parquet(papers).select(id_column, text_column)
     files = dict(enumerate(sorted(table.inputFiles())))
-    if piece is not None:
-        if piece not in files:
-            raise IndexError(f"{papers} has the pieces 0 to {len(files) - 1}, not {piece}")
-        files = {piece: files[piece]}
-    pieces = spark.createDataFrame(pa.table({"piece": list(files), "uri": list(files.values())}))
-    pieces = pieces.select("piece", _without_scheme("uri"))
-    file = _without_scheme("_metadata.file_path")
-    if piece is not None:
-        table = table.where(file == pieces.first().file)
-    texts = table.select(
-        file,
-        F.col("_metadata.row_index").alias("row_no"),
-        id_column,
-        missing_as_null(text_column).alias("text"),
-    )
-    model = WordModel(spark.read.parquet(word_vectors))
-    vectors = model.embed(lookup(texts, pieces, "file"), "text", ["piece", "row_no", id_column])
-    vectors = vectors.drop("row_no", "length")
-
-    draft = NewFolder(spark, output, "_draft")
-    try:
-        vectors.write.partitionBy("piece").parquet(draft.path)
-        for index in files:
-            history = History(spark, f"{output}/{_PREFIX}{index:05d}")
-            if exists(spark, written := f"{draft.path}/piece={index}"):
-                move(spark, written, history.folder(history.next_entry()))
-            else:
-                history.add(vectors.drop("piece").limit(0))
-    finally:
-        draft.remove()
-    return {"pieces": len(files)}
-
-
-def read_piece_vectors(spark: SparkSession, output: str) -> DataFrame:
-    """The current vectors of all pieces that ``embed_pieces`` has written to a folder."""
-    names = [name for name in list_names(spark, output) if name.startswith(_PREFIX)]
-    histories = [History(spark, f"{output}/{name}") for name in names]
-    return spark.read.parquet(*[h.folder(last) for h in histories for last in h.entries()[-1:]])
+    if piece is not None and piece not in files:
+        raise IndexError(f"{papers} has the pieces 0 to {len(files) - 1}, not {piece}")
+    wanted = list(files) if piece is None else [piece]
+    if resume:
+        wanted = [number for number in wanted if not exists(spark, _piece_folder(output, number))]
+    model = WordModel(read_word_vectors(spark, word_vectors, width))
+    for pieces in itertools.batched(wanted, pieces_per_job):
+        with temporary_tables():
+            texts = _texts(table, {number: files[number] for number in pieces})
+            vectors = model.embed(texts, "text", ["piece", "row_no", id_column])
+            _publish(vectors.drop("row_no", "length"), pieces, output)
+    return {"pieces": len(wanted)}

@@ -4,15 +4,16 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from citeloom.jobs import clustering, consolidate
+from citeloom.jobs import clustering, consolidate, vectors
 from citeloom.jobs.citations import build_citations, filter_citations
 from citeloom.jobs.export import export_pajek, export_subnetworks
 from citeloom.jobs.incremental import GrowingNetwork, PaperTable, VertexRegistry
 from citeloom.jobs.papers import build_papers
-from citeloom.jobs.vectors import embed_pieces, read_piece_vectors
+from citeloom.jobs.stages import StaleStageError
+from citeloom.jobs.vectors import embed_pieces
 from citeloom.sources import files
 from citeloom.sources.schemas import CLUSTER_HEADER, PAPER_HEADER, RECORD_SCHEMA
-from citeloom.sources.tsv import HeaderError, read_cluster_rows
+from citeloom.sources.tsv import HeaderError
 from tests.helpers import bag, citations, frame, pairs, text_file, written
 
 
@@ -112,11 +113,32 @@ def test_rerunning_a_piece_replaces_only_its_vectors(spark, odd_corpus, tmp_path
         embed_pieces(spark, f"{tmp_path}/absent", other, str(output), **names)
 
     embed_pieces(spark, papers, f"{odd_corpus}/word_vectors.parquet", str(output), **names)
-    before = sorted(read_piece_vectors(spark, str(output)).collect())
+    before, others = sorted(spark.read.parquet(str(output)).collect()), set(output.glob("*[02]/*"))
     embed_pieces(spark, papers, other, str(output), piece=1, **names)
-    after = sorted(read_piece_vectors(spark, str(output)).collect())
-    assert after == [before[0], ("b", 2, 2, [4.0]), ("c", 0, 0, None)]
-    assert sorted(p.name for p in output.iterdir()) == [f"embeddings_0000{n}" for n in range(3)]
+    after = sorted(spark.read.parquet(str(output)).collect())
+    assert after == [before[0], ("b", 2, 2, [4.0], 1), ("c", 0, 0, None, 2)]
+    assert spark.read.parquet(str(output / "piece=00001")).count() == 1
+    assert sorted(p.name for p in output.glob("[!_]*")) == [f"piece=0000{n}" for n in range(3)]
+    assert set(output.glob("*[02]/*")) == others
+
+
+def test_finished_pieces_survive_a_stop_and_vectors_may_be_text(spark, tmp_path, monkeypatch):
+    rows = frame(spark, "uid string, title string", [("a", "on"), ("b", "on off"), ("c", "off")])
+    papers = written(rows.repartitionByRange(3, "uid"), tmp_path / "papers")
+    published, output = text_file(tmp_path / "words.txt", "on 4 2"), tmp_path / "vectors"
+    output.mkdir()
+
+    def publish_once(*arguments):
+        files.supersede(*arguments)
+        patch.setattr(vectors, "_texts", stop)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(vectors, "supersede", publish_once)
+        embed_pieces(spark, papers, published, str(output), pieces_per_job=1, width=2)
+    counts = embed_pieces(spark, papers, published, str(output), resume=True, width=2)
+    assert counts == {"pieces": 2}
+    found = dict(spark.read.parquet(str(output)).select("uid", "vec").collect())
+    assert found == {"a": [4, 2], "b": [2, 1], "c": [0, 0]}
 
 
 def test_a_stopped_consolidation_keeps_what_it_finished(spark, odd_corpus, tmp_path, monkeypatch):
@@ -138,16 +160,48 @@ def test_a_stopped_consolidation_keeps_what_it_finished(spark, odd_corpus, tmp_p
     assert finished < set(output.rglob("part-*"))
     assert [row.n_rows for row in counts.collect()] == [6, 5, 4, 3, 3, 4, 2, 1, 3]
 
+    citation_dump(tmp_path / "citations", "a>b")
+    with pytest.raises(StaleStageError, match="inputs"):
+        consolidate.consolidate(spark, *inputs, str(output))
+
+
+TRIANGLES = "a>b b>c c>a x>y y>z z>x c>z"
 
-def test_clustering_goes_on_from_its_stored_first_step(spark, tmp_path, monkeypatch):
-    edges = written(citations(spark, pairs("a>b a>c b>c x>y x>z y>z c>z")), tmp_path / "edges")
-    first_step = [(number, uid, 5, 1 / 6) for number, uid in enumerate("abcxyz", start=1)]
-    first_step = frame(spark, "node bigint, uid string, cl_top bigint, flow double", first_step)
-    written(first_step, tmp_path / clustering.TOP_CLUSTERS)
-    monkeypatch.setattr(clustering, "flat_clusters", stop)
-    clustering.cluster_in_two_steps(spark, edges, str(tmp_path), min_size=6)
-    rows = read_cluster_rows(spark, f"{tmp_path}/{clustering.CLUSTER_FILE}")
-    assert bag(rows.select("node_name", "cl")) == bag(zip("abcxyz", ["5:1"] * 3 + ["5:2"] * 3))
+
+@pytest.mark.parametrize("method", [clustering.Method.MODULARITY, clustering.Method.MULTILEVEL])
+def test_clustering_goes_on_only_from_its_own_first_step(spark, tmp_path, monkeypatch, method):
+    edges = written(citations(spark, pairs(TRIANGLES)), tmp_path / "edges")
+    more = written(citations(spark, pairs(f"{TRIANGLES} p>q")), tmp_path / "more")
+    output = f"{tmp_path}/clustering"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(clustering._Steps, "second", stop)
+        clustering.cluster_in_two_steps(spark, edges, output, method=method)
+    monkeypatch.setattr(clustering._Steps, "first", stop)
+    with pytest.raises(StaleStageError, match="inputs"):
+        clustering.cluster_in_two_steps(spark, more, output, method=method)
+    with pytest.raises(StaleStageError, match="seed"):
+        clustering.cluster_in_two_steps(spark, edges, output, method=method, seed=1)
+    clustering.cluster_in_two_steps(spark, edges, output, method=method)
+    rows = clustering.read_clustering(spark, output)
+    assert bag(rows.select("node_name", "cl")) == bag(zip("abcxyz", "111222"))
+
+
+def test_a_corpus_is_built_from_dumps_through_its_own_clustering(spark, tmp_path, monkeypatch):
+    links = [
+        dump(tmp_path / "links", ("to", "id"), [p[::-1] for p in pairs(f"{TRIANGLES} a>once >a")])
+    ]
+    papers = [dump(tmp_path / "papers", PAPER_HEADER, [(uid,) for uid in "abcxq"])]
+    arguments, header = (spark, links, papers, f"{tmp_path}/corpus"), ("id", "to")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(clustering._Steps, "second", stop)
+        consolidate.build_clustered_corpus(*arguments, header=header)
+    monkeypatch.setattr(clustering._Steps, "first", stop)
+    counts = consolidate.build_clustered_corpus(*arguments, header=header)
+    assert counts == {"links": 7, "papers": 5, "clustered_papers": 4, "clustered_links": 3}
+    table = spark.read.parquet(f"{tmp_path}/corpus/papers").select("uid", "cl")
+    assert bag(table) == bag(zip("abcxq", [*"1112", None]))
+    with pytest.raises(StaleStageError, match="seed"):
+        consolidate.build_clustered_corpus(*arguments, header=header, seed=1)
 
 
 def test_numbers_once_given_never_change(spark, tmp_path):
