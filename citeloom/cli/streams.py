@@ -5,7 +5,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from citeloom.jobs.incremental import GrowingNetwork
 from citeloom.operators.clusters import top_clusters
 from citeloom.operators.embedding import WordModel
 from citeloom.sources.history import History
@@ -21,8 +20,7 @@ def _clustered_papers(spark: SparkSession, papers: str) -> DataFrame:
 
 def new_citations(spark: SparkSession, output: str, edges: str, **feed: Any) -> StreamingQuery:
     """Append the arriving links that are neither in an edge list nor seen before."""
-    known = spark.read.parquet(edges)
-    return citation_streams.append_new_links(Feed(spark, **feed), known, History(spark, output))
+    return citation_streams.append_new_links(Feed(spark, **feed), edges, History(spark, output))
 
 
 def citation_counts(spark: SparkSession, output: str, **feed: Any) -> StreamingQuery:
@@ -32,7 +30,7 @@ def citation_counts(spark: SparkSession, output: str, **feed: Any) -> StreamingQ
 
 def pruned_citations(spark: SparkSession, output: str, **feed: Any) -> StreamingQuery:
     """Grow a pruned network, holding each link back until the prune would keep it."""
-    return citation_streams.grow_pruned_network(Feed(spark, **feed), GrowingNetwork(spark, output))
+    return citation_streams.grow_pruned_network(Feed(spark, **feed), History(spark, output))
 
 
 def clustered_citations(

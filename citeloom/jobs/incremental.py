@@ -48,27 +48,28 @@ class GrowingNetwork:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.history = History(spark, path)
+        self._history = History(spark, path)
 
     def links(self) -> DataFrame:
         """The released links, with their ``merge_no`` and whether they ``had_waited``."""
-        return self.history.part("links", f"{CITATION_SCHEMA}, had_waited boolean, merge_no bigint")
+        return self._history.part(
+            "links", f"{CITATION_SCHEMA}, had_waited boolean, merge_no bigint"
+        )
 
     def _held(self) -> DataFrame:
-        return self.history.part("held", CITATION_SCHEMA)
+        return self._history.part("held", CITATION_SCHEMA)
 
     def _kept_ids(self) -> DataFrame:
-        return self.history.part("kept_ids", "cited_uid string")
+        return self._history.part("kept_ids", "cited_uid string")
 
     @temporary_tables()
     def merge(self, citations: DataFrame) -> None:
         """Merge the raw rows of a dump. Links that are already known change nothing."""
         known = self.links().select(*ENDS).union(self._held())
         new = store(without(distinct_links(citations), known, ENDS))
-        self.add_new_links(new, self.history.next_entry())
+        self._add_new_links(new, self._history.next_entry())
 
-    @temporary_tables()
-    def add_new_links(self, links: DataFrame, merge_no: int) -> None:
+    def _add_new_links(self, links: DataFrame, merge_no: int) -> None:
         """Merge a stored table of distinct links, none of which has been merged before."""
         # The works that the new links touch and that are not kept yet, with any link that waits.
         touched = degrees(links).withColumnRenamed("uid", "cited_uid")
@@ -83,7 +84,7 @@ class GrowingNetwork:
         restored = kept.dropna().selectExpr(*ENDS, "true AS had_waited")
         passed = lookup(links, unkept, "cited_uid", "left_anti").selectExpr(*ENDS, "false")
         released = restored.union(passed).withColumn("merge_no", F.lit(merge_no).cast("bigint"))
-        with self.history.draft(merge_no) as draft:
+        with self._history.draft(merge_no) as draft:
             released.write.parquet(f"{draft}/links")
             lookup(links, unkept, "cited_uid", "left_semi").write.parquet(f"{draft}/held")
             kept.select("cited_uid").write.parquet(f"{draft}/kept_ids")

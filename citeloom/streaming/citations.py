@@ -1,31 +1,43 @@
-"""Streams of arriving citation rows. Each function starts one and returns its query."""
+"""Streams of arriving citation rows. Each function starts one and returns its query.
+
+What a stream has to remember is kept as state under the link or work that it is about, so a batch
+looks up only what it touches and never reads earlier output.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citeloom.jobs.incremental import GrowingNetwork
-from citeloom.operators.links import ENDS, complete_rows, distinct_links, linked_ids, with_ends
-from citeloom.plans.joins import narrowed, without
+from citeloom.functions.columns import stacked
+from citeloom.operators.links import (
+    ENDS,
+    complete_rows,
+    degrees,
+    linked_ids,
+    survives_prune,
+    with_ends,
+)
+from citeloom.plans.joins import lookup, narrowed
 from citeloom.plans.scratch import store
 from citeloom.sources.history import History
 from citeloom.sources.schemas import CITATION_SCHEMA
 from citeloom.streaming.feed import Feed, first_sightings
 
 
-def _new_links(feed: Feed) -> DataFrame:
-    """Each link once. State is keyed by both ends, so a much-cited work crowds no partition."""
-    return first_sightings(complete_rows(feed.read(CITATION_SCHEMA)))
+def _arriving_links(feed: Feed) -> DataFrame:
+    return complete_rows(feed.read(CITATION_SCHEMA))
 
 
-def append_new_links(feed: Feed, known: DataFrame, output: History) -> StreamingQuery:
-    """Append the links that are neither in ``known`` nor seen before; read with ``all_rows``."""
-    known = store(distinct_links(known))
-    return feed.append(
-        _new_links(feed),
-        output,
-        lambda links, number: output.add(without(links, known, ENDS), number),
-    )
+def append_new_links(feed: Feed, known: str, output: History) -> StreamingQuery:
+    """Append the links that are neither in the edge list at ``known`` nor seen before.
+
+    The first batch takes that edge list into the state. Read the output with ``all_rows``.
+    """
+    stored = complete_rows(feed.read_stored(known, CITATION_SCHEMA))
+    arriving = _arriving_links(feed).withColumn("is_known", F.lit(False))
+    rows = arriving.union(stored.withColumn("is_known", F.lit(True)))
+    links = first_sightings(rows, ENDS, F.bool_or("is_known").alias("is_known"))
+    return feed.append(links.where("NOT is_known").select(*ENDS), output, output.add)
 
 
 def count_citers(feed: Feed, output: History) -> StreamingQuery:
@@ -33,16 +45,50 @@ def count_citers(feed: Feed, output: History) -> StreamingQuery:
 
     Read the table with ``current_rows(["cited_uid"])``.
     """
-    counts = _new_links(feed).groupBy("cited_uid").agg(F.count("*").alias("n_citers"))
+    links = _arriving_links(feed).distinct()
+    counts = links.groupBy("cited_uid").agg(F.count("*").alias("n_citers"))
     return feed.upsert(counts, output, ["cited_uid"])
 
 
-def grow_pruned_network(feed: Feed, network: GrowingNetwork) -> StreamingQuery:
-    """Release each link once its target has a second citer or cites something.
+def _running_degrees(links: DataFrame) -> DataFrame:
+    """``(work, in_degree, out_degree, first_citer)`` over a stream of distinct links."""
+    ends = stacked({"work": "cited_uid", "citer": "uid"}, {"work": "uid", "citer": F.lit(None)})
+    citing_time = F.when(F.col("citer").isNotNull(), F.col("batch_time"))
+    return (
+        links.select(ends, F.current_timestamp().alias("batch_time"))
+        .groupBy("work")
+        .agg(
+            F.count("citer").alias("in_degree"),
+            F.count_if(F.col("citer").isNull()).alias("out_degree"),
+            F.min_by("citer", citing_time).alias("first_citer"),
+        )
+    )
+
+
+def _released(batch: DataFrame) -> DataFrame:
+    """From the new links of a batch and the degrees of their ends to the links that it releases.
+
+    A link has waited if, before the batch, it was the only one at its target.
+    """
+    links = batch.where(F.col("work").isNull()).select(*ENDS)
+    kept = batch.where(survives_prune()).drop(*ENDS).withColumnRenamed("work", "cited_uid")
+    waited = (
+        kept.join(degrees(links).toDF("cited_uid", "new_in", "new_out"), "cited_uid")
+        .where("in_degree = new_in + 1 AND out_degree = new_out")
+        .selectExpr("first_citer AS uid", "cited_uid", "true AS had_waited")
+    )
+    passed = lookup(links, kept.select("cited_uid"), "cited_uid").selectExpr(*ENDS, "false")
+    return waited.union(passed)
+
+
+def grow_pruned_network(feed: Feed, output: History) -> StreamingQuery:
+    """Append each link once its target has a second citer or cites something.
 
-    The network must be fed by this stream alone.
+    Read the output with ``all_rows``; it tells whether a link ``had_waited`` for a later batch.
     """
-    return feed.append(_new_links(feed), network.history, network.add_new_links)
+    links = _arriving_links(feed).distinct()
+    changes = links.unionByName(_running_degrees(links), allowMissingColumns=True)
+    return feed.append(changes, output, lambda batch, number: output.add(_released(batch), number))
 
 
 def append_clustered_links(feed: Feed, members: DataFrame, output: History) -> StreamingQuery:
@@ -52,4 +98,4 @@ def append_clustered_links(feed: Feed, members: DataFrame, output: History) -> S
     def write(links: DataFrame, number: int) -> None:
         output.add(with_ends(links, narrowed(members, linked_ids(links), "uid")), number)
 
-    return feed.append(_new_links(feed), output, write)
+    return feed.append(first_sightings(_arriving_links(feed), ENDS), output, write)

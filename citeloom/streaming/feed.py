@@ -8,8 +8,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citeloom.plans.scratch import store, temporary_tables
@@ -26,19 +26,16 @@ _STATE_SETTINGS = {
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once.
+def first_sightings(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each distinct key of a stream once, with aggregates of the batch that brings it.
 
-    A stream's ``distinct`` shuffles every row, which would bring all copies of one to the same
-    task. So each task first drops the repeats among the rows that it reads together.
+    A stream's ``distinct`` shuffles every row, which brings all copies of one to the same task.
+    An aggregation combines them first. It reports each key that a batch touches, and a key is new
+    if all its rows carry the time of one batch.
     """
-
-    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(without_repeats, rows.schema).distinct()
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stamped.groupBy(*keys).agg(is_new, *aggregates).where("is_new").drop("is_new")
 
 
 @contextmanager
@@ -77,9 +74,15 @@ class Feed:
         reader = self.spark.readStream.schema(schema)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
+    def read_stored(self, path: str, schema: str) -> DataFrame:
+        """A stored Parquet table as a stream whose first batch brings all of it."""
+        folder, slash, name = path.rstrip("/").rpartition("/")
+        # As a glob, the path may also be that of a single file.
+        return self.spark.readStream.schema(schema).parquet(f"{folder}{slash}{{{name}}}")
+
     def append(self, rows: DataFrame, output: History, write: BatchWriter) -> StreamingQuery:
         """Start a stream in which ``write`` turns each batch of new rows into an output entry."""
-        return self._start(rows, "append", output, lambda batch, no: write(store(batch), no))
+        return self._start(rows, output, lambda batch, no: write(store(batch), no))
 
     def upsert(
         self,
@@ -93,7 +96,7 @@ class Feed:
         def write(batch: DataFrame, number: int) -> None:
             output.upsert(enrich(store(batch)) if enrich else batch, keys, number)
 
-        return self._start(rows, "update", output, write)
+        return self._start(rows, output, write)
 
     def _settings(self) -> dict[str, str]:
         settings = {name: self.spark.conf.get(name, ours) for name, ours in _STATE_SETTINGS.items()}
@@ -101,9 +104,7 @@ class Feed:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return settings
 
-    def _start(
-        self, rows: DataFrame, mode: str, output: History, write: BatchWriter
-    ) -> StreamingQuery:
+    def _start(self, rows: DataFrame, output: History, write: BatchWriter) -> StreamingQuery:
         if output.entries() and not exists(self.spark, f"{self.checkpoint}/offsets"):
             # Its batches would be taken for replays of those entries, and be dropped.
             raise FileExistsError(f"{output.path} was not written with {self.checkpoint}")
@@ -117,6 +118,6 @@ class Feed:
                 write(batch, number)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).foreachBatch(write_once).trigger(**trigger)
+        writer = rows.writeStream.outputMode("update").foreachBatch(write_once).trigger(**trigger)
         with _while_starting(self.spark, self._settings()):
             return writer.start(checkpointLocation=self.checkpoint)

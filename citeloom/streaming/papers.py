@@ -49,7 +49,7 @@ def watch_weekly_loads(feed: Feed, output: History) -> StreamingQuery:
 def append_title_vectors(feed: Feed, model: WordModel, output: History) -> StreamingQuery:
     """Append ``(uid, title, vec)`` for each title that a paper has not had before."""
     records = identified(feed.read(RECORD_SCHEMA))
-    titles = first_sightings(records.where(is_present("title")).select("uid", "title"))
+    titles = first_sightings(records.where(is_present("title")), ["uid", "title"])
 
     def write(batch: DataFrame, number: int) -> None:
         vectors = model.embed(batch, "title", keys=["uid", "title"])

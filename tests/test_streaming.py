@@ -1,16 +1,19 @@
 """Each stream is stopped between two arrivals and has to replay its last batch."""
 
+import random
+from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pytest
 
-from citeloom.jobs.incremental import GrowingNetwork
 from citeloom.operators.embedding import WordModel
 from citeloom.sources.history import History
 from citeloom.sources.schemas import RECORD_SCHEMA, WORD_VECTOR_SCHEMA
 from citeloom.streaming import citations as citation_streams
 from citeloom.streaming import papers as paper_streams
 from citeloom.streaming.feed import Feed
+from tests import brute_force
 from tests.helpers import bag, citations, frame, pairs, settings, written
 
 SUNDAY_NIGHT = datetime(2019, 1, 6, 23, 59, tzinfo=UTC)
@@ -59,8 +62,8 @@ def members(spark):
     return frame(spark, "uid string, cl_top bigint", [("a", 1), ("c", 2), ("x", 3), ("y", 3)])
 
 
-def test_new_links_come_out_once(spark, run, links, output):
-    known = citations(spark, pairs("old>d x>y"))
+def test_new_links_come_out_once(spark, run, links, output, tmp_path):
+    known = written(citations(spark, pairs("old>d x>y")), tmp_path / "known")
     run(lambda feed: citation_streams.append_new_links(feed, known, output), *links)
     assert bag(output.all_rows()) == bag(pairs("a>b a>c a>d x>b"))
 
@@ -72,11 +75,35 @@ def test_repeats_add_no_citers(spark, run, links, output):
     assert spark.conf.getAll == before
 
 
-def test_a_waiting_link_is_released_after_the_restart(spark, run, links, output):
-    network = GrowingNetwork(spark, output.path)
-    run(lambda feed: citation_streams.grow_pruned_network(feed, network), *links)
-    released = [("a", "d", 0), ("old", "d", 0), ("a", "b", 1), ("x", "b", 1)]
-    assert bag(network.links().drop("had_waited")) == bag(released)
+def test_a_waiting_link_is_released_after_the_restart(run, links, output):
+    run(lambda feed: citation_streams.grow_pruned_network(feed, output), *links)
+    released = [("a", "d", False), ("old", "d", False), ("a", "b", True), ("x", "b", False)]
+    assert bag(output.all_rows()) == bag(released)
+
+
+def test_a_batch_reads_and_updates_only_what_it_brings(spark, tmp_path):
+    draw = random.Random(3)
+    batches = [
+        [(f"w{draw.randrange(60)}", f"w{draw.randrange(90)}") for _ in range(12)] for _ in range(8)
+    ]
+    feed = Feed(spark, f"{tmp_path}/arrivals", "", files_per_batch=1, state_partitions=1)
+    for rows in batches:
+        citations(spark, rows).coalesce(1).write.mode("append").parquet(feed.folder)
+    arrived = {link for rows in batches for link in rows}
+    stored = {(f"w{n % 60}", f"w{n // 60}") for n in range(2_000)}
+    known = written(citations(spark, stored), tmp_path / "known")
+    for name, start, expected in [
+        ("new", partial(citation_streams.append_new_links, known=known), arrived - stored),
+        ("pruned", citation_streams.grow_pruned_network, brute_force.prune(arrived)),
+    ]:
+        output = History(spark, f"{tmp_path}/{name}")
+        query = start(replace(feed, checkpoint=f"{tmp_path}/{name} state"), output=output)
+        query.awaitTermination()
+        assert bag(output.all_rows().drop("had_waited")) == bag(expected)
+        assert len(query.recentProgress) == len(batches)
+        for progress in query.recentProgress[1:]:
+            assert progress.numInputRows <= 2 * 12
+            assert all(state.numRowsUpdated <= 2 * 12 for state in progress.stateOperators)
 
 
 def test_links_between_members_get_their_clusters(run, links, members, output):
