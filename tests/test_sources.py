@@ -1,5 +1,6 @@
 """Dumps, delivered files, databases and tables with a history. All broken text is made up."""
 
+import gzip
 import uuid
 from contextlib import closing
 
@@ -7,7 +8,9 @@ import pytest
 
 from citeloom.jobs.deliveries import check_pajek, import_pajek, load_delivery
 from citeloom.jobs.extract import extract_citations, extract_papers
+from citeloom.jobs.vectors import load_word_vectors
 from citeloom.queries import sources as queries
+from citeloom.sources.catalog import describe_tables
 from citeloom.sources.database import Database, Split
 from citeloom.sources.files import published
 from citeloom.sources.history import ENTRIES_PER_FULL_TABLE, History
@@ -20,15 +23,15 @@ from citeloom.sources.tsv import (
     read_dump,
     write_dump,
 )
-from tests.helpers import bag, frame, settings, text_file
+from tests.helpers import bag, frame, pairs, settings, text_file
 from tests.odd_corpus import DELIVERED_FILES
 
 
 def test_any_text_survives_a_dump(spark, tmp_path):
     texts = ['"open', "a\tb", "a\nb\r", "\\t", "\\\\n\\", " padded ", "#", "\0", "NULL", "中", None]
-    rows = [(left, right) for left in texts for right in texts]
+    rows = [(left, right) for left in texts for right in texts] + [("x", "y")] * 2
     write_dump(frame(spark, "x string, y string", rows), str(tmp_path / "dump"))
-    assert bag(read_dump(spark, str(tmp_path / "dump"))) == bag(rows)
+    assert bag(read_dump(spark, str(tmp_path / "dump"), dialect=Dialect.ESCAPED)) == bag(rows)
 
 
 @pytest.mark.parametrize(
@@ -54,9 +57,36 @@ def test_unusable_headers_fail(spark, tmp_path):
     with pytest.raises(HeaderError, match="lacks the columns cited_UID"):
         read_citation_rows(spark, [text_file(tmp_path / "short", "UID", "a")])
     text_file(tmp_path / "pieces/1", "UID\tcited_UID", "a\tb")
-    text_file(tmp_path / "pieces/2", "cited_UID\tUID", "b\ta")
-    with pytest.raises(Exception, match="different headers"):
-        read_citation_rows(spark, [str(tmp_path / "pieces")]).collect()
+    text_file(tmp_path / "pieces/2", "cited_UID\tyear", "b\t1999")
+    with pytest.raises(HeaderError, match="pieces/2 lacks the columns UID"):
+        read_citation_rows(spark, [str(tmp_path / "pieces")])
+
+
+def test_each_file_of_a_folder_binds_by_its_own_header(spark, tmp_path):
+    text_file(tmp_path / "1", "\N{BYTE ORDER MARK}UID\tcited_UID", "a\tb", "UID\tcited_UID")
+    text_file(tmp_path / "odd [name] 2%", "year\tcited_UID\tUID", "1999\td\tc", end="\r\n")
+    text_file(tmp_path / "empty")
+    (tmp_path / "3.gz").write_bytes(gzip.compress(b"cited_UID\tUID\nf\te\n"))
+    rows = read_citation_rows(spark, [str(tmp_path)])
+    assert bag(rows) == bag(pairs("a>b UID>cited_UID c>d e>f"))
+
+
+def test_backslashes_are_ordinary_characters_by_default(spark, tmp_path):
+    title = r"On $\theta$ and $\nu$, $\rho$"
+    assert bag(read_dump(spark, text_file(tmp_path / "dump", "title", title))) == bag([(title,)])
+
+
+def test_published_word_vectors_are_loaded_and_bad_lines_reported(spark, tmp_path):
+    good = {"NULL": "1 -2", '"a\\': ".5 1e-1", ". . 3": "+0 2.", " ": "1 1", "中": "4 4"}
+    bad = ["", "1 2", " 1 2", "short 1", "x 1 NaN", "x 1e99 1", "x 1f 1", "x 1 2 ", "x 1\t 2"]
+    lines = [f"{token} {numbers}" for token, numbers in good.items()]
+    text = text_file(tmp_path / "vectors.txt", *lines, *bad, "中 5 5")
+    counts = load_word_vectors(spark, [text], f"{tmp_path}/out", width=2)
+    assert counts == {"tokens": len(good), "malformed_lines": len(bad)}
+    assert dict(spark.read.parquet(f"{tmp_path}/out/vectors").collect()) == {
+        token: pytest.approx(list(map(float, numbers.split()))) for token, numbers in good.items()
+    }
+    assert bag(spark.read.parquet(f"{tmp_path}/out/malformed").drop("file_name")) == bag(zip(bad))
 
 
 def test_unreadable_numbers_of_a_cluster_dump_are_null(spark, tmp_path):
@@ -108,9 +138,15 @@ def test_networks_on_disk_read_like_their_lines(spark, odd_corpus, tmp_path):
 def database(spark):
     """An embedded database that only this process sees."""
     database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
+    with closing(database.connect(spark)) as connection:
         statement = connection.createStatement()
         statement.execute("CREATE TABLE citations (id INT, UID VARCHAR(9), cited_UID VARCHAR(9))")
+        statement.execute(
+            "CREATE TABLE a_b (id BIGINT PRIMARY KEY, code INT NOT NULL UNIQUE, pages INT,"
+            " kind VARCHAR(9) DEFAULT 'it''s')"
+        )
+        statement.execute("CREATE INDEX by_kind ON a_b (kind, pages)")
+        statement.execute("CREATE TABLE axb (other INT)")
         statement.execute(
             "INSERT INTO citations VALUES (1, 'a', 'b'), (1, 'a', 'b'), (50, NULL, ''),"
             " (NULL, ' \"q\\', '中'), (-9, 'c', NULL)"
@@ -122,7 +158,8 @@ def database(spark):
 def test_an_extract_holds_every_row_however_it_is_split(spark, database, tmp_path, split):
     extract_citations(spark, database, f"{tmp_path}/dump", split=split)
     rows = [("a", "b"), ("a", "b"), ("NULL", None), (' "q\\', "中"), ("c", "NULL")]
-    assert bag(read_citation_rows(spark, [f"{tmp_path}/dump"])) == bag(rows)
+    extracted = read_citation_rows(spark, [f"{tmp_path}/dump"], dialect=Dialect.ESCAPED)
+    assert bag(extracted) == bag(rows)
     assert len(list(tmp_path.glob("dump/part-*"))) > 1
 
 
@@ -132,6 +169,17 @@ def test_a_paper_extract_has_all_columns_in_order(spark, database, tmp_path):
     assert (dump.columns, dump.count()) == (["id", "uid", "cited_uid"], 5)
 
 
+def test_the_catalog_gives_native_types_keys_and_defaults(spark, database):
+    assert describe_tables(spark, database, ["a_b"]).drop("table_name").collect() == [
+        ("id", 1, "BIGINT", False, "PRI", None, True),
+        ("code", 2, "INTEGER", False, "UNI", None, True),
+        ("pages", 3, "INTEGER", True, None, None, False),
+        ("kind", 4, "VARCHAR", True, "MUL", "it's", False),
+    ]
+    with pytest.raises(LookupError):
+        describe_tables(spark, database, ["absent"])
+
+
 def test_a_password_reaches_the_connection_but_no_log():
     # The host and the credentials are made up for the test.
     database = Database("jdbc:mysql://db.invalid/corpus", "reader", "not-a-password")
