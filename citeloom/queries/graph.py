@@ -6,10 +6,12 @@ from citeloom.graph import cores, hierarchy, peeling
 from citeloom.graph.components import connected_components
 from citeloom.graph.cycles import cycle_groups
 from citeloom.graph.flow import citation_flow
+from citeloom.graph.main_paths import search_path_counts
 from citeloom.graph.map_equation import code_length
 from citeloom.graph.network import Network, number_ids, numbered_arcs
 from citeloom.operators.clusters import node_paths, top_clusters
-from citeloom.operators.links import distinct_links, pruned_links
+from citeloom.operators.links import distinct_links, pruned_links, with_ends
+from citeloom.operators.papers import paper_facts
 from citeloom.plans.scratch import store
 from citeloom.reports.clusters import agreement
 from citeloom.sources.corpus import Corpus
@@ -119,3 +121,15 @@ def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """
     network = _network_without_self_links(spark, folder)
     return network.named(cores.core_numbers(network)).select("uid", "n_neighbours", "core_number")
+
+
+def main_path_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of all citation chains that runs through each link, to trace main lines of work.
+
+    One row per link to a paper of an earlier year. A chain follows such links from a paper that
+    none of them cites to a paper that makes none.
+    """
+    corpus = Corpus(spark, folder)
+    years = paper_facts(corpus.records()).select("uid", "pub_year").dropna()
+    dated = with_ends(distinct_links(corpus.citations()), years)
+    return search_path_counts(dated.where("citing_pub_year > cited_pub_year"))

@@ -6,7 +6,7 @@ from citeloom.operators.clusters import top_clusters
 from citeloom.operators.links import distinct_links
 from citeloom.operators.papers import paper_facts, paper_subjects
 from citeloom.queries.definitions import TERMS
-from citeloom.reports import estimates, impact, reviews
+from citeloom.reports import authors, disruption, estimates, impact, reviews
 from citeloom.sources.corpus import Corpus
 
 
@@ -123,6 +123,63 @@ GROUP BY ALL
 """
 
 
+def author_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The papers, citations, self-citations and h-index of each author name.
+
+    ``fractional_citations`` shares a paper's citations evenly among its authors.
+    """
+    corpus = Corpus(spark, folder)
+    return authors.author_impact(_links(corpus), authors.authorships(corpus.author_lists()))
+
+
+AUTHOR_IMPACT_SQL = f"""{TERMS},
+authorships AS (
+    SELECT *, count(*) OVER (PARTITION BY uid) AS n_authors
+    FROM (SELECT DISTINCT uid, trim(unnest(string_split(authors, ';')), ' ') AS author FROM records)
+    WHERE author NOT IN ('', 'NULL')),
+ranked AS (
+    SELECT author, n_authors, coalesce(n_citations, 0) AS n,
+           row_number() OVER (PARTITION BY author ORDER BY n DESC) AS place
+    FROM authorships LEFT JOIN citation_counts USING (uid)),
+own AS (
+    SELECT s.author, count(*) AS n_own FROM proper_links l JOIN authorships s ON s.uid = l.uid
+    JOIN authorships t ON t.uid = l.cited_uid AND t.author = s.author GROUP BY ALL)
+SELECT author, count(*) AS n_papers, sum(n)::BIGINT AS n_citations,
+       coalesce(max(n_own), 0) AS n_self_citations, sum(n / n_authors) AS fractional_citations,
+       (count(*) FILTER (n >= place))::INT AS h_index
+FROM ranked LEFT JOIN own USING (author) GROUP BY author
+"""
+
+
+def disruption_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether later papers cite a paper instead of the works that it cites, or along with them.
+
+    One row per dated paper that cites something. ``disruption`` runs from -1, if all later papers
+    that cite any of these cite both, to 1, if they cite the paper alone.
+    """
+    corpus = Corpus(spark, folder)
+    return disruption.disruption_index(_links(corpus), paper_facts(corpus.records()))
+
+
+DISRUPTION_INDEX_SQL = f"""{TERMS},
+dated AS (SELECT uid, cited_uid, pub_year FROM proper_links JOIN papers USING (uid)
+          WHERE pub_year IS NOT NULL),
+focal AS (SELECT DISTINCT uid, pub_year FROM dated),
+later AS (
+    SELECT uid, other, bool_or(is_direct) AS cites_it, bool_or(NOT is_direct) AS cites_along
+    FROM (SELECT f.uid, l.uid AS other, true AS is_direct
+          FROM focal f JOIN dated l ON l.cited_uid = f.uid AND l.pub_year > f.pub_year
+          UNION ALL SELECT f.uid, l.uid, false
+          FROM dated f JOIN dated l ON l.cited_uid = f.cited_uid AND l.pub_year > f.pub_year)
+    GROUP BY ALL)
+SELECT uid, count(*) FILTER (cites_it AND NOT cites_along) AS n_paper_only,
+       count(*) FILTER (cites_it AND cites_along) AS n_both,
+       count(*) FILTER (cites_along AND NOT cites_it) AS n_references_only,
+       (n_paper_only - n_both) / nullif(count(other), 0) AS disruption
+FROM focal LEFT JOIN later USING (uid) GROUP BY uid
+"""
+
+
 def approx_citation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of the citation counts at the median, top tenth and top hundredth of each year.
 

@@ -43,6 +43,10 @@ class Corpus:
         """The paper records of the given sources, by default of both."""
         return self._read(RECORD_SCHEMA, *[f"papers_{name}" for name in sources or SOURCES])
 
+    def author_lists(self) -> DataFrame:
+        """``(uid, authors)`` of the paper records of both sources."""
+        return self._read("uid string, authors string", *[f"papers_{name}" for name in SOURCES])
+
     def cluster_rows(self) -> DataFrame:
         """The rows of the delivered cluster file."""
         return self._read(CLUSTER_SCHEMA, "paper_clusters")

@@ -5,6 +5,7 @@ by a brute-force version or by held-out accuracy. Those that measure a quality r
 """
 
 import bisect
+import functools
 import math
 from collections import Counter, defaultdict
 
@@ -143,6 +144,23 @@ def core_numbers(rows: Rows, folder: str) -> None:
     assert _keyed(rows) == {uid: (len(around[uid]), cores[uid]) for uid in around}
 
 
+def main_path_weights(rows: Rows, folder: str) -> None:
+    sql = """
+        SELECT l.* FROM links l JOIN papers s ON s.uid = l.uid JOIN papers t ON t.uid = l.cited_uid
+        WHERE s.pub_year > t.pub_year"""
+    links = _select(folder, sql)
+    onward = {"down": _grouped(links), "up": _grouped([link[::-1] for link in links])}
+
+    @functools.cache
+    def n_paths(uid: str, way: str) -> int:
+        return sum(n_paths(other, way) for other in onward[way][uid]) or 1
+
+    counts = {(uid, cited): n_paths(uid, "up") * n_paths(cited, "down") for uid, cited in links}
+    n_all = sum(count for (uid, _), count in counts.items() if not onward["up"][uid])
+    found = _keyed([((uid, cited), n_chains, weight) for uid, cited, n_chains, weight in rows])
+    assert found == {link: approx((count, count / n_all)) for link, count in counts.items()}
+
+
 def _modularity_of_top_clusters(cluster: dict, folder: str) -> float:
     links = _select(folder, "FROM pruned_links")
     component = brute_force.components(links)

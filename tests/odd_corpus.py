@@ -77,6 +77,9 @@ _ODD_RECORDS = [
     {"uid": "P0005", "pub_date": "SPR 2011", "abstract": "f5w1 f5w2. " * 3000},
     {"uid": "p0010", "pub_date": "1999"},
     {"uid": "review of nothing", "doc_type": "Review"},
+    {"uid": HUB, "authors": ";".join(["NULL", " ", *[f"Author {n % 2500}" for n in range(3000)]])},
+    *[{"uid": f"P002{n}", "doi": f"10.1/same{n}", "title": "Same"} for n in range(4)],
+    *[{"uid": f"P002{n + 1}", "doi": f"10.1/SAME{n} ", "title": "same "} for n in range(4)],
 ]
 
 _ODD_CLUSTER_ROWS = [
@@ -145,6 +148,7 @@ def _record(number: int, draw: random.Random) -> dict:
         "subject_extended": f"S{field}" if number % 5 else f"S{field};S{draw.randrange(N_FIELDS)}",
         "subject_traditional": f"s{number % N_GROUPS}",
         "doc_type": "Review" if _is_review(number) else "Article",
+        "authors": f"Author {number % 96}; Author {number % 3 or 'of a third'};",
         "abstract": " ".join(words * 3) if number % 50 == 0 else None,
         "loaded_at": _MONDAY + timedelta(hours=draw.randrange(-500, 500)),
     }

@@ -8,13 +8,19 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from citeloom.learning.bibliographies import citation_leaders, hold_out
+from citeloom.learning.bibliographies import citation_leaders, hold_out, suggest_citations
 from citeloom.operators.embedding import MAX_BROADCAST_BYTES, WordModel
+from citeloom.operators.links import distinct_links
 from citeloom.operators.nearest import nearest_vectors
 from citeloom.operators.overlap import overlapping_sets
-from citeloom.operators.related import closest_to_seeds
+from citeloom.operators.papers import paper_facts
+from citeloom.operators.related import closest_to_seeds, tied_to_seeds
+from citeloom.queries.impact import DISRUPTION_INDEX_SQL
 from citeloom.reports.clusters import agreement
+from citeloom.reports.disruption import disruption_index
+from citeloom.sources.corpus import Corpus
 from citeloom.sources.schemas import WORD_VECTOR_SCHEMA
+from tests.comparison import assert_matches_sql
 from tests.helpers import bag, citations, frame
 
 
@@ -42,17 +48,57 @@ def test_overlapping_sets_are_all_found(spark, min_shared):
     )
 
 
-@pytest.mark.parametrize("hub_degree", [0, 20])
-def test_holding_hubs_back_changes_no_ranking(spark, hub_degree):
-    seeds, tied = skewed_sets(2, 40) | {40: set(range(100, 1000)) | {1, 2, 3}}, skewed_sets(3, 200)
-    expected = []
+def ranked_candidates(seeds, tied):
     for owner, own in seeds.items():
         counts = [(-len(own & tied[c]), c) for c in tied if c != owner and c not in own]
-        best = enumerate(sorted(counts)[:5], start=1)
-        expected += [(owner, place, candidate, -n) for place, (n, candidate) in best if -n >= 2]
+        ranked = enumerate(sorted(counts), start=1)
+        yield from ((owner, place, candidate, -n) for place, (n, candidate) in ranked if -n >= 2)
+
+
+@pytest.mark.parametrize("hub_cost", [0, 200])
+def test_holding_back_any_number_of_hubs_changes_no_ranking(spark, hub_cost):
+    seeds = skewed_sets(2, 40) | {40: set(range(100, 1500)) | {1, 2, 3}}
+    tied = skewed_sets(3, 200) | {
+        n: set(range(n - 1900, n - 1890 + n % 7)) for n in range(2000, 3400, 5)
+    }
+    expected = list(ranked_candidates(seeds, tied))
     ties = frame(spark, "candidate int, seed int", listed(tied))
     seeds = frame(spark, "owner int, seed int", listed(seeds))
-    assert bag(closest_to_seeds(seeds, ties, 5, hub_degree)) == bag(expected)
+    assert bag(closest_to_seeds(seeds, ties, 5, hub_cost)) == bag(r for r in expected if r[1] <= 5)
+    assert bag(tied_to_seeds(seeds, ties, hub_cost)) == bag(r[:1] + r[2:] for r in expected)
+
+
+def test_a_hidden_work_is_found_by_its_title_behind_many_closer_ties(spark):
+    links, vectors, hidden = [], [], {}
+    for number in range(20):
+        review, *cited = (f"{number} {name}" for name in ["review", *range(10)])
+        hidden[review] = {cited[4], cited[9]}
+        links += [(review, work) for work in cited if number or work not in hidden[review]]
+        links += [(work, seed) for work in hidden[review] for seed in cited[:2]]
+        links += [(f"{number} decoy {n}", seed) for n in range(80) for seed in cited[:3]]
+        vectors += [(uid, [1.0, 0.0], 1.0) for uid in (review, *hidden[review])]
+        vectors += [(f"{number} decoy {n}", [0.0, 1.0], 1.0) for n in range(80)]
+    suggested = suggest_citations(
+        frame(spark, "uid string", [("0 review",)]),
+        citations(spark, links),
+        frame(
+            spark, "uid string, is_review boolean, pub_year int", [(uid, True) for uid in hidden]
+        ),
+        frame(spark, "uid string, cl string", []),
+        frame(spark, "uid string, vec array<float>, length double", vectors),
+        k=2,
+    )
+    assert {row.suggested_uid for row in suggested.collect()} == hidden["0 review"]
+
+
+@pytest.mark.parametrize("hub_citers", [0, 12])
+def test_the_disruption_index_is_the_same_with_many_hubs(spark, odd_corpus, hub_citers):
+    corpus = Corpus(spark, odd_corpus)
+    links = distinct_links(corpus.citations(), self_links=False)
+    papers = paper_facts(corpus.records())
+    assert_matches_sql(
+        disruption_index(links, papers, hub_citers), odd_corpus, DISRUPTION_INDEX_SQL
+    )
 
 
 def test_nearest_vectors_through_several_layers_and_many_copies(spark):
@@ -84,6 +130,18 @@ def test_a_text_vector_is_the_same_broadcast_or_joined(spark, max_broadcast_byte
     assert [row[1:4] for row in sorted(vectors.collect())] == list(expected.values())
 
 
+def test_joined_and_broadcast_vectors_agree_at_full_width(spark):
+    draw = np.random.default_rng(1)
+    matrix = draw.normal(size=(200, 300)).astype(np.float32)
+    used = [draw.integers(240, size=length) for length in (*range(1, 60), 3000)]
+    words = frame(spark, WORD_VECTOR_SCHEMA, [(str(n), vec) for n, vec in enumerate(matrix)])
+    texts = frame(spark, "uid int, text string", enumerate(" ".join(map(str, own)) for own in used))
+    expected = [matrix[own[own < 200]].sum(axis=0, dtype=float) / len(own) for own in used]
+    for limit in (MAX_BROADCAST_BYTES, 0):
+        found = sorted(WordModel(words, limit).embed(texts, "text").collect())
+        assert np.allclose([row.vec for row in found], expected, rtol=0, atol=1e-6)
+
+
 def test_every_fifth_link_of_a_long_bibliography_is_hidden(spark):
     links = [(uid, f"w{n:02d}") for uid, size in [("long", 11), ("short", 9)] for n in range(size)]
     hidden = [("long", "w04"), ("long", "w09")]

@@ -129,8 +129,10 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_discarded(spark):
 def test_without_a_checkpoint_folder_scratch_tables_lie_in_the_warehouse(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     setting = spark.conf.get
-    monkeypatch.setattr(
-        spark.conf, "get", lambda name, *rest: None if name == CHECKPOINT_SETTING else setting(name, *rest)
-    )
+
+    def without_the_folder(name, *default):
+        return None if name == CHECKPOINT_SETTING else setting(name, *default)
+
+    monkeypatch.setattr(spark.conf, "get", without_the_folder)
     stored = urlparse(store(spark.range(3)).inputFiles()[0]).path
     assert stored.startswith(urlparse(setting("spark.sql.warehouse.dir")).path)

@@ -21,8 +21,9 @@ def test_full_size_plan_matches_sql_on_odd_rows(spark, odd_corpus, name):
     assert_matches_sql(QUERIES[name](spark, odd_corpus), odd_corpus, statement(name))
 
 
+@pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("name", UNSTATED)
-def test_query_meets_expectations_on_odd_rows(spark, odd_corpus, name):
+def test_full_size_plan_meets_expectations_on_odd_rows(spark, odd_corpus, name):
     rows = tuples(QUERIES[name](spark, odd_corpus).toArrow())
     getattr(expectations, name)(rows, odd_corpus)
 
@@ -36,7 +37,7 @@ def test_report_keeps_its_rows_on_an_empty_corpus(spark, empty_corpus, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["approx_most_cited", "cluster_network_two_step", "similar_titles"]
+    "name", ["approx_most_cited", "cluster_network_two_step", "main_path_weights", "similar_titles"]
 )
 def test_query_finds_nothing_in_an_empty_corpus(spark, empty_corpus, name):
     assert not QUERIES[name](spark, empty_corpus).collect()
