@@ -7,11 +7,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.jobs import export
+from citeloom.jobs.duplicates import merge_duplicate_papers
 from citeloom.jobs.extract import extract_citations, extract_papers
 from citeloom.jobs.incremental import GrowingNetwork, PaperTable, VertexRegistry
 from citeloom.operators.clusters import top_clusters
 from citeloom.queries.catalog import QUERIES
 from citeloom.reports.quality import source_fields
+from citeloom.sources.catalog import describe_tables
 from citeloom.sources.database import Database, Split
 from citeloom.sources.schemas import RECORD_SCHEMA
 from citeloom.sources.tsv import Dialect, read_citation_rows, read_cluster_rows
@@ -49,6 +51,19 @@ def list_fields(
     return source_fields({table: database.table(spark, table) for table in tables})
 
 
+def describe_catalog(
+    spark: SparkSession, url: str, tables: Sequence[str], user: str | None = None
+) -> DataFrame:
+    """List native types, keys and defaults, and the columns by which an extract can be split."""
+    return describe_tables(spark, _database(url, user), tables)
+
+
+def merge_duplicates(spark: SparkSession, edges: str, records: Sequence[str], output: str) -> None:
+    """Merge the ids that stand for one work, and rewrite links and papers under one id each."""
+    papers = spark.read.schema(RECORD_SCHEMA).parquet(*records)
+    merge_duplicate_papers(spark.read.parquet(edges), papers, output)
+
+
 def export_subnetworks(
     spark: SparkSession, edges: str, clusters: str, output: str, dialect: Dialect, min_size: int
 ) -> None:

@@ -30,6 +30,11 @@ _OPTIONS = {
     "--user": {"help": f"the password is read from ${commands.PASSWORD_VARIABLE}"},
     "--id-column": {"help": "the column of paper ids (default: uid)"},
     "--cited-column": {"help": "the column of cited ids (default: cited_uid)"},
+    "--header": {
+        "nargs": 2,
+        "metavar": ("CITING", "CITED"),
+        "help": "the names of the two ids in citation dumps (default: UID cited_UID)",
+    },
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "default: %(default)s"},
     "--min-size": {
         "type": int,
@@ -39,7 +44,7 @@ _OPTIONS = {
     "--dialect": {
         "type": Dialect,
         "choices": list(Dialect),
-        "default": Dialect.ESCAPED,
+        "default": Dialect.PLAIN,
         "help": "how the dumps protect special characters (default: %(default)s)",
     },
 }
@@ -78,6 +83,12 @@ def _add_source_commands(group: _Commands) -> None:
     parser = group.add("list-fields", commands.list_fields, "--url", "--user")
     parser.add_argument("--tables", nargs="+", required=True)
 
+    parser = group.add("describe-catalog", commands.describe_catalog, "--url", "--user")
+    parser.add_argument("--tables", nargs="+", required=True)
+
+    parser = group.add("load-word-vectors", vectors.load_word_vectors, "--inputs", "--output")
+    parser.add_argument("--width", type=int, required=True, help="the numbers on each line")
+
     parser = group.add("load-delivery", deliveries.load_delivery, "--inputs", "--output")
     parser.add_argument("kind", choices=deliveries.PARSERS)
 
@@ -87,12 +98,14 @@ def _add_source_commands(group: _Commands) -> None:
 
 def _add_table_commands(group: _Commands) -> None:
     from_dumps = ("--output", "--dialect")
-    parser = group.add("build-citations", citations.build_citations, "--inputs", *from_dumps)
+    options = ("--inputs", "--header", *from_dumps)
+    parser = group.add("build-citations", citations.build_citations, *options)
     parser.add_argument("--no-prune", dest="pruned", action="store_false")
     parser.add_argument("--by-position", action="store_true", help="ignore the names in headers")
 
     parser = group.add("build-papers", papers.build_papers, "--clusters", *from_dumps)
     parser.add_argument("--papers", nargs="+", required=True, help="paper dumps")
+    parser.add_argument("--cluster-dialect", type=Dialect, choices=list(Dialect))
 
     options = ("--papers", "--output", "--id-column", "--cited-column")
     parser = group.add("filter-citations", citations.filter_citations, "--edges", *options)
@@ -102,25 +115,33 @@ def _add_table_commands(group: _Commands) -> None:
     parser = group.add("embed", vectors.embed_pieces, *options)
     parser.add_argument("--text-column", help="the column of texts (default: title)")
     parser.add_argument("--piece", type=int, help="run only this piece of the table")
+    parser.add_argument("--resume", action="store_true", help="run only the missing pieces")
+    parser.add_argument("--pieces-per-job", type=int, help="how many pieces a stop can lose")
+    parser.add_argument("--width", type=int, help="read the word vectors as text of this width")
 
-    options = ("--clusters", "--word-vectors", *from_dumps)
-    parser = group.add("consolidate", consolidate.consolidate, *options)
-    parser.add_argument("--citations", nargs="+", required=True, help="citation dumps")
-    parser.add_argument("--papers", nargs="+", required=True, help="paper dumps")
+    for name, job, *options in [
+        ("consolidate", consolidate.consolidate, "--clusters", "--word-vectors"),
+        ("build-corpus", consolidate.build_clustered_corpus, "--header", "--seed"),
+    ]:
+        parser = group.add(name, job, *options, *from_dumps)
+        parser.add_argument("--citations", nargs="+", required=True, help="citation dumps")
+        parser.add_argument("--papers", nargs="+", required=True, help="paper dumps")
 
     group.add("merge-citations", commands.merge_citations, "--inputs", *from_dumps)
     group.add("number-vertices", commands.number_vertices, "--inputs", *from_dumps)
     group.add("upsert-papers", commands.upsert_papers, "--inputs", "--output")
 
+    parser = group.add("merge-duplicates", commands.merge_duplicates, "--edges", "--output")
+    parser.add_argument("--records", nargs="+", required=True, help="paper records in Parquet")
+
 
 def _add_network_commands(group: _Commands) -> None:
     paths = ("--edges", "--output")
     group.add("export-pajek", export.export_pajek, *paths, "--id-column", "--cited-column")
     options = (*paths, "--clusters", "--dialect", "--min-size")
     group.add("export-subnetworks", commands.export_subnetworks, *options)
-    options = (*paths, "--seed", "--min-size")
-    group.add("cluster", clustering.cluster_in_two_steps, *options)
-    group.add("cluster-by-flow", clustering.cluster_by_map_equation, *options)
+    parser = group.add("cluster", clustering.cluster_in_two_steps, *paths, "--seed", "--min-size")
+    parser.add_argument("--method", type=clustering.Method, choices=list(clustering.Method))
 
 
 def _add_stream_commands(group: _Commands) -> None:

@@ -21,7 +21,7 @@ FEED = "--folder f --checkpoint c -o o --interval 1s --files-per-batch 1 --state
         "import-pajek -i a -o o",
         "check-pajek -i a",
         "build-citations -i a b -o o --no-prune --by-position --dialect quoted",
-        "build-papers --papers a b --clusters c -o o",
+        "build-papers --papers a b --clusters c -o o --cluster-dialect escaped",
         "filter-citations --edges e --papers p -o o --id-column i --cited-column c --fan-out",
         "embed --papers p --word-vectors w -o o --piece 3 --id-column i --text-column t",
         "consolidate --citations a b --papers p q --clusters c --word-vectors w -o o",
@@ -31,7 +31,12 @@ FEED = "--folder f --checkpoint c -o o --interval 1s --files-per-batch 1 --state
         "export-pajek --edges e -o o --id-column i --cited-column c",
         "export-subnetworks --edges e --clusters c -o o",
         "cluster --edges e -o o --seed 1",
-        "cluster-by-flow --edges e -o o --min-size 10",
+        "cluster --edges e -o o --min-size 10 --method multilevel",
+        "build-corpus --citations a b --papers p -o o --header id to --seed 1",
+        "describe-catalog --url u --tables a b",
+        "load-word-vectors -i a b -o o --width 300",
+        "embed --papers p --word-vectors w -o o --width 300 --resume --pieces-per-job 9",
+        "merge-duplicates --edges e --records a b -o o",
         f"stream-new-citations --edges e {FEED}",
         f"stream-citation-counts {FEED}",
         f"stream-pruned-citations {FEED}",
