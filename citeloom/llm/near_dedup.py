@@ -4,12 +4,16 @@ Documents with the same set are one *node*. Nodes that agree in a band of regist
 *bucket*. A bucket is never expanded into its pairs:
 
 1. Each member is tried against the bucket's first node only, which connects nearly all copies.
+   A pair must pass the estimate from the sketches before its texts are fetched and compared.
 2. Where a bucket still spans several components, the members outside its largest one are held
-   against all others, tile by tile inside tasks. So no link is lost that could change a component.
+   against all others, by their sketches. Those that may be linked form a *crowd*.
+3. In each crowd the same is done with the full sets.
 
-A pair must pass the estimate from the sketches before its texts are fetched and compared.
+So no link is lost that could change a component. Steps 2 and 3 work tile by tile inside tasks, and
+return no more pairs than it takes to connect what they find.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache
@@ -27,10 +31,33 @@ from citeloom.llm.documents import KeyedDocuments, checkpointed, interim
 from citeloom.llm.hashing import hash_each, hash_runs
 from citeloom.llm.tasks import Columns, as_columns, as_tuples, map_chunks
 from citeloom.plans.joins import TILE_KEYS, lookup, lookup_all, tiled, with_group_figures
-from citeloom.plans.scratch import Snapshot, temporary_tables
+from citeloom.plans.scratch import temporary_tables
 
 _SKETCHES = "row bigint, doc_id bigint, n_shingles bigint, digest binary, registers binary"
 _PAIRS = "src bigint, dst bigint"
+# In a tile, a longer text counts for several rows.
+_SHINGLES_PER_ROW = 500
+
+
+class _Tile:
+    """Some outsiders of a group, and some of all its members to hold them against."""
+
+    def __init__(self, members: pa.ListScalar) -> None:
+        *figures, contents = members.values.flatten()
+        self.is_outsider, self.node, self.component = map(np.asarray, figures)
+        self.contents: list[bytes] = contents.to_pylist()
+
+    def spanning_pairs(
+        self, parts: np.ndarray, partners: Callable[[int, np.ndarray], np.ndarray]
+    ) -> Iterator[tuple[int, int]]:
+        """Pairs of an outsider and one of its ``partners`` that join two ``parts`` into one."""
+        for one in np.flatnonzero(self.is_outsider):
+            is_apart = (self.component != self.component[one]) & (parts != parts[one])
+            others = np.flatnonzero(is_apart & ~self.is_outsider)
+            if len(others) and len(found := partners(one, others)):
+                joined, firsts = np.unique(parts[found], return_index=True)
+                parts = np.where(np.isin(parts, joined), parts[one], parts)
+                yield from ((self.node[one], other) for other in self.node[found[firsts]])
 
 
 @dataclass(frozen=True)
@@ -40,15 +67,24 @@ class _Similarity:
     shingle_words: int
     threshold: float
 
-    def sketch(self, chunk: pa.RecordBatch) -> Columns:
-        def summary(text: bytes) -> tuple[int, bytes, bytes]:
-            words = hash_each(text.lower().split())
-            hashes = np.sort(hash_runs(words, min(self.shingle_words, max(len(words), 1))))
-            hashes = np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))
-            return len(hashes), xxh3_128_digest(hashes.tobytes()), hyperminhash.sketch(hashes)
+    def _hashed_set(self, text: bytes) -> np.ndarray:
+        words = hash_each(text.lower().split())
+        hashes = np.sort(hash_runs(words, min(self.shingle_words, max(len(words), 1))))
+        return np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))
 
-        summaries = as_columns("n_shingles digest registers", map(summary, chunk["text"].to_pylist()))
-        return {"row": chunk["row"], "doc_id": chunk["doc_id"], **summaries}
+    def _is_link(
+        self, n_shared: np.ndarray | int, n_together: np.ndarray | int
+    ) -> np.ndarray | bool:
+        share = Fraction(self.threshold).limit_denominator()
+        return n_shared * share.denominator >= (n_together - n_shared) * share.numerator
+
+    def sketch(self, chunk: pa.RecordBatch) -> Columns:
+        summaries = (
+            (len(hashes), xxh3_128_digest(hashes.tobytes()), hyperminhash.sketch(hashes))
+            for hashes in map(self._hashed_set, chunk["text"].to_pylist())
+        )
+        ids = {name: chunk[name] for name in ("row", "doc_id")}
+        return ids | as_columns("n_shingles digest registers", summaries)
 
     def band(self, chunk: pa.RecordBatch) -> Columns:
         width = hyperminhash.band_width(self.threshold)
@@ -62,33 +98,38 @@ class _Similarity:
         likely = hyperminhash.may_reach(first, second, self.threshold)
         return {end: chunk[end].take(likely) for end in ("src", "dst")}
 
-    def estimate_tiles(self, chunk: pa.RecordBatch) -> Columns:
-        pairs = set()
-        for tile in chunk["members"]:
-            *figures, sketches = tile.values.flatten()
-            is_outsider, node, component = (np.asarray(column) for column in figures)
-            sketches = hyperminhash.as_matrix(sketches.to_pylist())
-            for one in np.flatnonzero(is_outsider):
-                others = np.flatnonzero(~is_outsider & (component != component[one]))
-                likely = hyperminhash.may_reach(sketches[one], sketches[others], self.threshold)
-                pairs.update(tuple(sorted((node[one], other))) for other in node[others[likely]])
-        return as_columns("src dst", pairs)
-
-    def confirm(self, chunk: pa.RecordBatch) -> Columns:
-        threshold = Fraction(str(self.threshold))
-
-        @cache
-        def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-            words = text.lower().split()
-            return set(zip(*[words[at:] for at in range(min(self.shingle_words, len(words)))]))
-
-        def is_link(first: bytes, second: bytes) -> bool:
-            shared = len(shingles(first) & shingles(second))
-            return shared >= threshold * (len(shingles(first)) + len(shingles(second)) - shared)
+    def confirm_pairs(self, chunk: pa.RecordBatch) -> Columns:
+        hashed_set = cache(self._hashed_set)
+
+        def is_link(*texts: bytes) -> bool:
+            first, second = map(hashed_set, texts)
+            shared = np.intersect1d(first, second, assume_unique=True)
+            return self._is_link(len(shared), len(first) + len(second))
 
         pairs = as_tuples(chunk, "src dst src_text dst_text")
         return as_columns("src dst", ((src, dst) for src, dst, *texts in pairs if is_link(*texts)))
 
+    def estimate_tile(self, tile: _Tile) -> Iterator[tuple[int, int]]:
+        sketches = hyperminhash.as_matrix(tile.contents)
+
+        def likely(one: int, others: np.ndarray) -> np.ndarray:
+            return others[hyperminhash.may_reach(sketches[one], sketches[others], self.threshold)]
+
+        return tile.spanning_pairs(tile.node, likely)
+
+    def confirm_tile(self, tile: _Tile) -> Iterator[tuple[int, int]]:
+        sets = list(map(cache(self._hashed_set), tile.contents))
+        offsets = np.cumsum([0, *map(len, sets)])
+        distinct, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+
+        def linked(one: int, others: np.ndarray) -> np.ndarray:
+            is_own = np.zeros(len(distinct), np.int32)
+            is_own[shingles[offsets[one] : offsets[one + 1]]] = 1
+            n_shared = np.add.reduceat(is_own[shingles], offsets[:-1], dtype=np.int64)
+            return others[self._is_link(n_shared, np.diff(offsets) + len(sets[one]))[others]]
+
+        return tile.spanning_pairs(tile.component, linked)
+
 
 def _shared_buckets(nodes: DataFrame, similarity: _Similarity) -> DataFrame:
     """``(bucket, node, first)`` for the buckets with more than one node."""
@@ -106,19 +147,12 @@ def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     return lookup_all(pairs, [(values.toDF(end, f"{end}_{column}"), end) for end in ("src", "dst")])
 
 
-def _links(likely: DataFrame, candidates: DataFrame, similarity: _Similarity) -> Snapshot:
-    pairs = checkpointed(likely).temporary()
-    if not pairs.count:
-        return pairs
-    with_texts = _with_both(pairs.rows, candidates, "text")
-    return checkpointed(map_chunks(with_texts, similarity.confirm, _PAIRS)).temporary()
-
-
-def _merged(components: DataFrame, links: Snapshot) -> DataFrame:
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, component)`` after further links; a component is named by its first node."""
-    if not links.count:
+    stored = checkpointed(links).temporary()
+    if not stored.count:
         return components
-    between = _with_both(links.rows, components, "component")
+    between = _with_both(stored.rows, components, "component")
     arcs = interim(between.select("src_component", "dst_component").toDF("src", "dst"))
     labels = connected_components(arcs)
     names = with_group_figures(labels, "label", name=F.min("node"))
@@ -127,21 +161,35 @@ def _merged(components: DataFrame, links: Snapshot) -> DataFrame:
     return interim(renamed.select("node", F.coalesce("name", "component").alias("component")))
 
 
-def _mixed_tiles(members: DataFrame, candidates: DataFrame, tile_size: int) -> DataFrame:
-    """One row for each tile of the buckets whose ``members`` lie in several components."""
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    buckets = parts.groupBy("bucket").agg(
+def _across_components(
+    members: DataFrame,
+    contents: DataFrame,
+    search: Callable[[_Tile], Iterator[tuple[int, int]]],
+    tile_size: int,
+) -> DataFrame:
+    """Search the groups of ``(group, node, component, weight)`` that span several components.
+
+    ``contents`` has each node's sketch or text.
+    """
+
+    def search_all(chunk: pa.RecordBatch) -> Columns:
+        return as_columns(
+            "src dst", (pair for tile in chunk["tile"] for pair in search(_Tile(tile)))
+        )
+
+    parts = members.groupBy("group", "component").agg(F.count("*").alias("size"))
+    groups = parts.groupBy("group").agg(
         commonest("component", "size").alias("largest"), F.count("*").alias("n_components")
     )
-    mixed = interim(lookup(members, interim(buckets.where(F.col("n_components") > 1)), "bucket"))
+    mixed = interim(members.join(interim(groups.where(F.col("n_components") > 1)), "group"))
     outsiders = mixed.where(F.col("component") != F.col("largest"))
-    outsiders, everyone = tiled(outsiders, mixed, "bucket", tile_size)
+    outsiders, everyone = tiled(outsiders, mixed, "group", tile_size, "weight")
     sides = outsiders.withColumn("is_outsider", F.lit(True)).unionByName(
         everyone.withColumn("is_outsider", F.lit(False))
     )
-    member = F.struct("is_outsider", "node", "component", "registers")
-    with_sketches = sides.join(candidates.select("node", "registers"), "node")
-    return with_sketches.groupBy("bucket", *TILE_KEYS).agg(F.collect_list(member).alias("members"))
+    member = F.struct("is_outsider", "node", "component", "content")
+    tiles = sides.join(contents.toDF("node", "content"), "node").groupBy("group", *TILE_KEYS)
+    return map_chunks(tiles.agg(F.collect_list(member).alias("tile")), search_all, _PAIRS)
 
 
 def _components(
@@ -149,20 +197,31 @@ def _components(
 ) -> DataFrame:
     """``(node, component)`` for the nodes that share a bucket with another."""
     buckets = _shared_buckets(nodes, similarity)
-    in_buckets = nodes.select("node", "registers").join(buckets.select("node").distinct(), "node")
+    in_buckets = nodes.drop("digest").join(buckets.select("node").distinct(), "node")
     candidates = interim(in_buckets.join(texts.select(F.col("row").alias("node"), "text"), "node"))
     components = candidates.select("node", F.col("node").alias("component"))
 
     followers = buckets.where(F.col("node") != F.col("first"))
     stars = interim(followers.select("first", "node").toDF("src", "dst").distinct())
-    likely = map_chunks(_with_both(stars, candidates, "registers"), similarity.estimate_pairs, _PAIRS)
-    components = _merged(components, _links(likely, candidates, similarity))
+    likely = map_chunks(
+        _with_both(stars, candidates, "registers"), similarity.estimate_pairs, _PAIRS
+    )
+    with_texts = _with_both(interim(likely), candidates, "text")
+    components = _merged(components, map_chunks(with_texts, similarity.confirm_pairs, _PAIRS))
+
+    members = followers.selectExpr("bucket AS group", "node", "1 AS weight")
+    members = interim(members.join(components, "node"))
+    sketches = candidates.select("node", "registers")
+    likely = _across_components(members, sketches, similarity.estimate_tile, tile_size)
+    if not (arcs := checkpointed(likely.distinct()).temporary()).count:
+        return components
 
-    members = interim(followers.select("bucket", "node").join(components, "node"))
-    tiles = _mixed_tiles(members, candidates, tile_size).select("members")
-    likely = map_chunks(tiles, similarity.estimate_tiles, _PAIRS).distinct()
-    untried = likely.join(stars, ["src", "dst"], "left_anti")
-    return _merged(components, _links(untried, candidates, similarity))
+    weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_ROW, F.lit(1)).alias("weight")
+    crowds = connected_components(arcs.rows).select("node", F.xxhash64("label").alias("group"))
+    members = crowds.join(components, "node").join(candidates.select("node", weight), "node")
+    contents = candidates.select("node", "text")
+    links = _across_components(interim(members), contents, similarity.confirm_tile, tile_size)
+    return _merged(components, links)
 
 
 def near_duplicates(
@@ -175,8 +234,9 @@ def near_duplicates(
     at least ``threshold``. A text that is null or has no word is linked with nothing. Exactly one
     row of a component is kept, also among repeated rows.
 
-    No link is false. A pair exactly at the threshold is missed less than once in 100,000 times,
-    and closer pairs far more rarely. ``tile_size`` bounds the sketches compared at once.
+    Every link is confirmed on the full sets of 64-bit shingle hashes. A pair exactly at the
+    threshold is missed less than once in 100,000 times, and closer pairs far more rarely.
+    ``tile_size`` bounds what a task compares at once.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
