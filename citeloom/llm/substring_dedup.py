@@ -30,7 +30,6 @@ from citeloom.llm.winnowing import (
     maximal_spans,
     winnow,
 )
-from citeloom.plans.joins import lookup
 from citeloom.plans.scratch import Snapshot, temporary_tables
 
 # A run covers ``length`` words from ``start``, and its anchor is ``lead`` words into them.
@@ -72,7 +71,7 @@ def _shared(runs: DataFrame) -> DataFrame:
     )
     seeds = interim(seeds.where(F.col("first_row") < F.col("last_row")).drop("last_row"))
     is_source = (F.col("row") == F.col("first_row")) & (F.col("start") == F.col("first_start"))
-    return lookup(runs, seeds, "seed").select(*runs.columns, is_source.alias("is_source"))
+    return runs.join(seeds, "seed").select(*runs.columns, is_source.alias("is_source"))
 
 
 def _seeded(texts: DataFrame, window: int) -> Snapshot:
@@ -107,9 +106,12 @@ def _extended(runs: DataFrame) -> DataFrame:
     sources = runs.where("is_source").select("seed", source)
     lead, passage = F.col("lead"), F.col("passage")
     source_lead, source_passage = F.col("source.lead"), F.col("source.passage")
-    backwards, forwards = map(_agreement, _sides(passage, lead), _sides(source_passage, source_lead))
+    backwards, forwards = map(
+        _agreement, _sides(passage, lead), _sides(source_passage, source_lead)
+    )
     differs = (passage != source_passage) | (lead != source_lead)
-    return lookup(runs.where(~F.col("is_source")).drop("is_source"), sources, "seed").select(
+    followers = runs.where(~F.col("is_source"))
+    return followers.join(sources, "seed").select(
         *["row", "doc_id", "start", "lead", "length"],
         F.when(differs, lead - backwards).otherwise(0).alias("left"),
         F.when(differs, lead + forwards).otherwise(F.col("length")).alias("right"),
@@ -157,7 +159,9 @@ def _repeats(texts: DataFrame, window: int) -> Iterator[DataFrame]:
             return
         choices, attempt = max(choices // 2, 1), attempt + 1
         with temporary_tables():
-            runs = checkpointed(_shared(interim(_reseeded(extended.rows, window, choices, attempt))))
+            runs = checkpointed(
+                _shared(interim(_reseeded(extended.rows, window, choices, attempt)))
+            )
 
 
 def _cut_out(text: bytes, spans: list[dict[str, int]] | None) -> tuple[int, list[Span], bytes]:
