@@ -2,9 +2,11 @@
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
 last return the columns of ``documents``; further columns are dropped. An empty table passes
-through every stage.
+through every stage. To run them all: ``spark-submit corpus_pipeline.py FOLDER OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,16 @@ from citeloom.llm.packing import pack_pieces
 from citeloom.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, cycling_weights, word_tokenizer
 from citeloom.llm.tokens import token_pieces
 from citeloom.plans.scratch import temporary_tables
+from citeloom.session import build_session
 from citeloom.sources.corpus import Corpus
+from citeloom.sources.files import published
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_SCORE = 0.65
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in which one language is likelier than all others together.
+    """Keep the documents that are clearly in one language.
 
     The languages are learned from the rows that have a ``lang``, but only the text decides. A text
     that is null or has no letter goes, and so does every text if no row has a ``lang``.
@@ -76,3 +80,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             table = checkpointed(stage(spark, docs, sf_dir))
         docs = table.rows
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="where to write the packed pieces")
+    options, spark = parser.parse_args(), build_session()
+    with published(spark, options.output) as draft:
+        run(spark, options.folder).write.parquet(draft)
+
+
+if __name__ == "__main__":
+    main()
