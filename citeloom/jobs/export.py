@@ -8,7 +8,7 @@ from citeloom.operators.clusters import LARGE_CLUSTER_SIZE, cluster_sizes
 from citeloom.operators.links import ENDS, linked_ids, with_ends
 from citeloom.plans.joins import lookup
 from citeloom.plans.ranking import number_within_groups
-from citeloom.plans.scratch import reusable, store, temporary_tables
+from citeloom.plans.scratch import observed, reusable, store, temporary_tables
 from citeloom.sources.files import published, require_absent
 from citeloom.sources.pajek import write_network
 
@@ -29,12 +29,11 @@ def export_pajek(
     """
     require_absent(spark, output)
     rows = spark.read.parquet(edges).select(id_column, cited_column).toDF(*ENDS)
-    is_named = F.col("uid").isNotNull() & F.col("cited_uid").isNotNull()
-    n_edges, n_arcs = rows.agg(F.count("*"), F.count_if(is_named)).first()
-    links = rows.where(is_named)
+    links = rows.dropna()
     vertices = number_ids(linked_ids(links))
-    n_vertices = write_network(vertices, numbered_arcs(links, vertices), output)
-    return {"edges_read": n_edges, "vertices": n_vertices, "arcs": n_arcs}
+    arcs, counts = observed(numbered_arcs(links, vertices))
+    n_vertices = write_network(vertices, arcs, output)
+    return {"edges_read": rows.count(), "vertices": n_vertices, "arcs": counts.get["rows"]}
 
 
 @temporary_tables()
