@@ -13,7 +13,7 @@ So no link is lost that could change a component. Steps 2 and 3 work tile by til
 return no more pairs than it takes to connect what they find.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache
@@ -38,6 +38,8 @@ _PAIRS = "src bigint, dst bigint"
 # In a tile, a longer text counts for several rows.
 _SHINGLES_PER_ROW = 500
 
+Pair = tuple[int, int]
+
 
 class _Tile:
     """Some outsiders of a group, and some of all its members to hold them against."""
@@ -47,17 +49,21 @@ class _Tile:
         self.is_outsider, self.node, self.component = map(np.asarray, figures)
         self.contents: list[bytes] = contents.to_pylist()
 
-    def spanning_pairs(
+    def unions(
         self, parts: np.ndarray, partners: Callable[[int, np.ndarray], np.ndarray]
-    ) -> Iterator[tuple[int, int]]:
-        """Pairs of an outsider and one of its ``partners`` that join two ``parts`` into one."""
+    ) -> set[Pair]:
+        """Unite the ``parts`` of each outsider and its ``partners``.
+
+        Each part is paired with the least of its union, so that overlapping tiles mostly agree.
+        """
+        united = parts
         for one in np.flatnonzero(self.is_outsider):
-            is_apart = (self.component != self.component[one]) & (parts != parts[one])
+            is_apart = (self.component != self.component[one]) & (united != united[one])
             others = np.flatnonzero(is_apart & ~self.is_outsider)
             if len(others) and len(found := partners(one, others)):
-                joined, firsts = np.unique(parts[found], return_index=True)
-                parts = np.where(np.isin(parts, joined), parts[one], parts)
-                yield from ((self.node[one], other) for other in self.node[found[firsts]])
+                joined = united[[one, *found]]
+                united = np.where(np.isin(united, joined), joined.min(), united)
+        return {(least, part) for least, part in zip(united, parts) if least != part}
 
 
 @dataclass(frozen=True)
@@ -109,15 +115,15 @@ class _Similarity:
         pairs = as_tuples(chunk, "src dst src_text dst_text")
         return as_columns("src dst", ((src, dst) for src, dst, *texts in pairs if is_link(*texts)))
 
-    def estimate_tile(self, tile: _Tile) -> Iterator[tuple[int, int]]:
+    def estimate_tile(self, tile: _Tile) -> set[Pair]:
         sketches = hyperminhash.as_matrix(tile.contents)
 
         def likely(one: int, others: np.ndarray) -> np.ndarray:
             return others[hyperminhash.may_reach(sketches[one], sketches[others], self.threshold)]
 
-        return tile.spanning_pairs(tile.node, likely)
+        return tile.unions(tile.node, likely)
 
-    def confirm_tile(self, tile: _Tile) -> Iterator[tuple[int, int]]:
+    def confirm_tile(self, tile: _Tile) -> set[Pair]:
         sets = list(map(cache(self._hashed_set), tile.contents))
         offsets = np.cumsum([0, *map(len, sets)])
         distinct, shingles = np.unique(np.concatenate(sets), return_inverse=True)
@@ -128,7 +134,7 @@ class _Similarity:
             n_shared = np.add.reduceat(is_own[shingles], offsets[:-1], dtype=np.int64)
             return others[self._is_link(n_shared, np.diff(offsets) + len(sets[one]))[others]]
 
-        return tile.spanning_pairs(tile.component, linked)
+        return tile.unions(tile.component, linked)
 
 
 def _shared_buckets(nodes: DataFrame, similarity: _Similarity) -> DataFrame:
@@ -164,7 +170,7 @@ def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
 def _across_components(
     members: DataFrame,
     contents: DataFrame,
-    search: Callable[[_Tile], Iterator[tuple[int, int]]],
+    search: Callable[[_Tile], set[Pair]],
     tile_size: int,
 ) -> DataFrame:
     """Search the groups of ``(group, node, component, weight)`` that span several components.
