@@ -135,7 +135,10 @@ class KeyedDocuments:
         return self.select(F.col("doc_id").cast("bigint"), utf8().alias("text"))
 
     def annotated(self, findings: DataFrame) -> DataFrame:
-        """The documents with the columns of a table that has at most one entry per ``row``."""
+        """The documents with the columns of a table that has at most one entry per ``row``.
+
+        Such a table grows with the corpus and compresses well, so it is never broadcast.
+        """
         added = [name for name in findings.columns if name != "row"]
-        findings = findings.withColumnRenamed("row", self.key)
+        findings = findings.withColumnRenamed("row", self.key).hint("merge")
         return self.documents.drop(*added).join(findings, self.key, "left").drop(self.key)
