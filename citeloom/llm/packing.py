@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,13 +58,27 @@ def plan_packing(histogram: Mapping[int, int], max_length: int) -> Iterator[Plac
             rank, left = rank + count, left - count
 
 
-def _placements(pieces: DataFrame, max_length: int) -> DataFrame:
-    histogram = dict(pieces.groupBy("length").count().take(max_length + 1))
+def _placed(ranked: DataFrame, max_length: int) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces that have their ``rank`` by falling ``length``.
+
+    Ranks meet placements in blocks, as many as there are placements. So a piece is tried against
+    two of them on average, however many pieces and placements its length has.
+    """
+    histogram = dict(ranked.groupBy("length").count().take(max_length + 1))
     if not all(length is not None and 1 <= length <= max_length for length in histogram):
         raise ValueError(f"every piece must have a length from 1 to {max_length}")
-    plan = [placement._asdict() for placement in plan_packing(histogram, max_length)]
-    schema = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
-    return pieces.sparkSession.createDataFrame(pa.Table.from_pylist(plan, schema))
+    plan = np.fromiter(plan_packing(histogram, max_length), (np.int64, len(Placement._fields)))
+    block_size = sum(histogram.values()) // max(len(plan), 1) + 1
+    blocks = f"sequence(first_rank div {block_size}, (first_rank + count - 1) div {block_size})"
+    placements = ranked.sparkSession.createDataFrame(pa.table(list(plan.T), Placement._fields))
+    placements = placements.drop("length").withColumn("block", F.explode(F.expr(blocks)))
+    place = F.col("rank") - F.col("first_rank")
+    return (
+        ranked.withColumn("block", F.expr(f"rank div {block_size}"))
+        .join(F.broadcast(placements), "block")
+        .where((place >= 0) & (place < F.col("count")))
+        .withColumn("sequence_id", F.col("first_sequence") + place)
+    )
 
 
 def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
@@ -77,12 +92,7 @@ def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
     stored = checkpointed(numbered).rows
     order = [F.desc("length"), "doc_id", "start", key]
     ranked = number_rows(stored.select(key, "doc_id", "start", "length"), order, "rank", start=0)
-    place = F.col("rank") - F.col("first_rank")
-    places = (
-        ranked.join(F.broadcast(_placements(stored, max_length)), "length")
-        .where((place >= 0) & (place < F.col("count")))
-        .select(key, (F.col("first_sequence") + place).alias("sequence_id"), "offset")
-    )
+    places = _placed(ranked, max_length).select(key, "sequence_id", "offset")
     return stored.join(places, key).drop(key)
 
 
