@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.columns import ColumnOrName
 from citeloom.llm.documents import KeyedDocuments, checkpointed, interim, or_empty, utf8
-from citeloom.plans.joins import lookup, with_group_figures
+from citeloom.plans.joins import with_group_figures
 from citeloom.plans.scratch import Snapshot, temporary_tables
 
 _FIRST_DIGIT_BYTES = 32
@@ -34,7 +34,8 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
     )
     shared = interim(parts.where(F.col("n_rows") > 1).drop("n_rows"))
     rest = F.when(F.octet_length("digit") == width, F.col("rest"))
-    deeper = lookup(open_rows, shared, ["group", "digit"]).withColumns(
+    # Digits can be as long as documents, so they are never broadcast.
+    deeper = open_rows.join(shared.hint("merge"), ["group", "digit"]).withColumns(
         {"group": F.col("part"), **_next_digit(rest, width * _DIGIT_GROWTH)}
     )
     return rows.where(F.col("digit").isNull()).unionByName(deeper.drop("part"))
