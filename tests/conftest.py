@@ -22,7 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.buffer.pageSize": "1m",
-            "spark.driver.memory": "2g",
+            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
             "spark.sql.ui.retainedExecutions": "10",
         },
