@@ -19,10 +19,13 @@ _STEPS_PER_PASS = 4
 def _least_hashes(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
     """``(node, label)``. A tie to itself lets a node keep the least hash that it has heard."""
     labels = nodes.select(F.col("node").alias("src"), F.xxhash64("node").alias("label"))
-    with KeyedRows(both_ways(arcs).union(nodes.select("node", "node")), "src") as ties:
+    stored = snapshot(both_ways(arcs).union(nodes.select("node", "node")))
+    with KeyedRows(stored.rows, "src") as ties:
         for _ in range(_STEPS_PER_PASS):
             labels = ties.join(labels).groupBy("dst").min("label").toDF("src", "label")
-        return store(labels.toDF("node", "label"))
+        labels = store(labels.toDF("node", "label"))
+    stored.discard()
+    return labels
 
 
 def _contracted(arcs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def _final_labels(merges: list[DataFrame]) -> DataFrame:
 
 
 def _ends(arcs: DataFrame) -> DataFrame:
-    return arcs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    return store(arcs.select(F.explode(F.array("src", "dst")).alias("node")).distinct())
 
 
 def connected_components(arcs: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
