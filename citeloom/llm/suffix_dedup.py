@@ -52,6 +52,7 @@ _RUNS = "row bigint, start bigint, lead int, length int, echo bigint, seed bigin
 # ``before`` holds the bytes that precede the anchor, the nearest first.
 _SUFFIXES = "row bigint, anchor bigint, before binary, suffix binary"
 _SUFFIX_NAMES = "row anchor before suffix"
+_SPLITTER_BYTES = 12
 
 Suffix = tuple[int, int, bytes, bytes]
 
@@ -126,25 +127,35 @@ class _BucketSort:
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The repeated spans of a bucket, and then the suffixes at its boundaries."""
-        bucket = [suffix for batch in batches for suffix in as_tuples(batch, _SUFFIX_NAMES)]
-        if not bucket:
+        rows = [row for batch in batches for row in as_tuples(batch, f"{_SUFFIX_NAMES} group")]
+        if not rows:
             return
-        rows, anchors, befores, suffixes = zip(*bucket)
-        forward = SortedStrings.of(suffixes)
-        reaches = self._reaches(SortedStrings.of(befores), forward).tolist()
+        owners, anchors, befores, suffixes, groups = zip(*rows)
+        reaches = self._reaches(SortedStrings.of(befores), SortedStrings.of(suffixes)).tolist()
         found = [
-            (row, None, None, None, anchor - before, anchor + after)
-            for row, anchor, before, after in zip(rows, anchors, *reaches)
+            (owner, None, None, None, anchor - before, anchor + after)
+            for owner, anchor, before, after in zip(owners, anchors, *reaches)
             if after
         ]
-        if self.has_boundaries:
-            groups = forward.classes(self.window - self.choices + 1)
-            outermost = np.flatnonzero((groups == groups.min()) | (groups == groups.max()))
-            distinct = {(befores[at], suffixes[at]): bucket[at] for at in outermost}
-            found += [(*half, None, None) for one in distinct.values() for half in self._halves(*one)]
+        outermost = {min(groups), max(groups)} if self.has_boundaries else set()
+        distinct = {row[2:]: row[:-1] for row in rows if row[-1] in outermost}
+        found += [(*half, None, None) for row in distinct.values() for half in self._halves(*row)]
         yield as_columns(f"{_SUFFIX_NAMES} start end", found)
 
 
+def _in_buckets(suffixes: DataFrame, seed_bytes: int, n_buckets: int) -> DataFrame:
+    """Partition suffixes by ranges of their ``group``, which is the same for equal seeds.
+
+    To keep splitters small, only the leading bytes are spelled out; a checksum orders the rest.
+    """
+    seed = F.substring("suffix", 1, seed_bytes)
+    group = F.concat(F.substring(seed, 1, _SPLITTER_BYTES), F.unhex(F.hex(F.crc32(seed))))
+    grouped = suffixes.select(*_SUFFIX_NAMES.split(), group.alias("group"))
+    if n_buckets == 1:
+        return grouped.coalesce(1)
+    return grouped.repartitionByRange(n_buckets, "group", F.hash("row", "anchor"))
+
+
 def _repeated_spans(texts: DataFrame, window: int, bucket_size: int) -> Iterator[DataFrame]:
     """Tables of ``(row, start, end)`` that together cover the repeated windows."""
     runs = interim(map_chunks(texts, partial(_find_runs, window=window), _RUNS))
@@ -157,11 +168,8 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_size: int) -> Iterator
     table = checkpointed(suffixes, n_open=F.count("suffix")).temporary()
     choices = anchor_choices(window)
     while n_buckets := math.ceil(table.figures["n_open"] / bucket_size):
-        suffixes = table.rows.where(F.col("suffix").isNotNull()).select(*_SUFFIX_NAMES.split())
-        if n_buckets > 1:
-            buckets = suffixes.repartitionByRange(n_buckets, "suffix", "row", "anchor")
-        else:
-            buckets = suffixes.coalesce(1)
+        suffixes = table.rows.where(F.col("suffix").isNotNull())
+        buckets = _in_buckets(suffixes, window - choices + 1, n_buckets)
         sort = _BucketSort(window, choices, has_boundaries=n_buckets > 1)
         found = map_partitions(buckets, sort, f"{_SUFFIXES}, start bigint, end bigint")
         table = checkpointed(found, n_open=F.count("suffix")).temporary()
@@ -191,7 +199,9 @@ def remove_repeated_bytes(
     keyed = KeyedDocuments.of(documents)
     with temporary_tables():
         found = _repeated_spans(keyed.texts().drop("doc_id"), min_bytes, bucket_size)
-        spans = checkpointed(listed_by_row(reduce(DataFrame.union, found), "removed", "start", "end"))
+        spans = checkpointed(
+            listed_by_row(reduce(DataFrame.union, found), "removed", "start", "end")
+        )
     schema = f"removed {SPANS_TYPE}, kept_bytes binary"
     cut = computed_columns(partial(map, _cut_out), schema, utf8(), F.col("removed"))
     return keyed.annotated(spans.rows).withColumns(cut)
