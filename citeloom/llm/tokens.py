@@ -5,6 +5,7 @@ Ids are held as bytes, four to an id with the least significant first.
 
 import itertools
 import json
+import os
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
@@ -57,6 +58,8 @@ class _Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
+    # A task has one core, and waking a pool of threads costs more than encoding a few words.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return _Encoder(definition)
 
 
