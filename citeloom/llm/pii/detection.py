@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.llm.documents import or_empty
+from citeloom.llm.documents import bounded_sample, or_empty
 from citeloom.llm.pii.decoding import tag_texts
 from citeloom.llm.pii.examples import FINDINGS_TYPE
 from citeloom.llm.pii.network import Tagger, fit
@@ -26,9 +26,8 @@ def train_tagger(
 
     Spans are ``(kind, start, end)`` in code points. Null counts as no text, or as no spans.
     """
-    examples = labelled.select(or_empty().alias("text"), "spans")
-    sample = examples.orderBy(F.xxhash64("text", "spans")).take(max_examples)
-    return fit([(text, spans or ()) for text, spans in sample], n_steps, seed)
+    sample = bounded_sample(labelled.select(or_empty().alias("text"), "spans"), max_examples)
+    return fit([(text, spans or ()) for text, spans in sample.collect()], n_steps, seed)
 
 
 def _additions(text: str, matched: list[Finding], tagged: list[Finding]) -> Iterator[Finding]:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.llm.documents import bounded_sample
 from citeloom.llm.pii.patterns import Finding, match_patterns
 
 FINDINGS_TYPE = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -132,10 +133,8 @@ def bootstrap_examples(documents: DataFrame, n_examples: int = 10_000, seed: int
     """``n_examples`` rows ``(text, spans)``, made from at most as many passages of the corpus."""
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _PASSAGE_LENGTH, F.lit(1)))
     passage = F.substring("text", place.cast("int") + 1, _PASSAGE_LENGTH).alias("passage")
-    drawn = documents.where(F.col("text").isNotNull()).select(
-        passage, F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw")
-    )
-    passages = [row.passage for row in drawn.orderBy("draw").take(n_examples)] or [""]
+    drawn = bounded_sample(documents.where(F.col("text").isNotNull()).select(passage), n_examples)
+    passages = [row.passage for row in drawn.collect()] or [""]
     planter = _Planter(passages, seed)
     examples = map(planter.example, itertools.islice(itertools.cycle(passages), n_examples))
     return documents.sparkSession.createDataFrame(examples, f"text string, spans {FINDINGS_TYPE}")
