@@ -21,15 +21,7 @@ from citeloom.functions.columns import stacked
 from citeloom.llm.documents import KeyedDocuments, checkpointed, interim, utf8
 from citeloom.llm.hashing import hash_each, hash_runs
 from citeloom.llm.tasks import Columns, computed_columns, map_chunks
-from citeloom.llm.winnowing import (
-    SPANS_TYPE,
-    Span,
-    anchor_choices,
-    gaps,
-    listed_by_row,
-    maximal_spans,
-    winnow,
-)
+from citeloom.llm.winnowing import anchor_choices, gaps, listed_by_row, maximal_spans, winnow
 from citeloom.plans.scratch import Snapshot, temporary_tables
 
 # A run covers ``length`` words from ``start``, and its anchor is ``lead`` words into them.
@@ -164,9 +156,10 @@ def _repeats(texts: DataFrame, window: int) -> Iterator[DataFrame]:
             )
 
 
-def _cut_out(text: bytes, spans: list[dict[str, int]] | None) -> tuple[int, list[Span], bytes]:
-    words, removed = text.split(), maximal_spans(spans)
-    return len(words), removed, b" ".join(b" ".join(words[gap]) for gap in gaps(removed)).strip()
+def _cut_out(text: bytes, removed: list[dict[str, int]]) -> tuple[int, str]:
+    words = text.split()
+    kept = b" ".join(b" ".join(words[gap]) for gap in gaps(removed))
+    return len(words), kept.strip().decode(errors="replace")
 
 
 def remove_seen_passages(documents: DataFrame, min_words: int = 13) -> DataFrame:
@@ -180,7 +173,8 @@ def remove_seen_passages(documents: DataFrame, min_words: int = 13) -> DataFrame
     keyed = KeyedDocuments.of(documents)
     with temporary_tables():
         found = reduce(DataFrame.union, _repeats(keyed.texts(), min_words))
-        spans = checkpointed(listed_by_row(found, "removed", "start", "end"))
-    schema = f"n_words bigint, removed {SPANS_TYPE}, kept_text string"
+        spans = checkpointed(maximal_spans(found))
+    marked = keyed.annotated(spans.rows).withColumn("removed", F.coalesce("removed", F.array()))
+    schema = "n_words bigint, kept_text string"
     cut = computed_columns(partial(map, _cut_out), schema, utf8(), F.col("removed"))
-    return keyed.annotated(spans.rows).withColumns(cut)
+    return marked.withColumns(cut)

@@ -36,16 +36,7 @@ from citeloom.llm.tasks import (
     map_chunks,
     map_partitions,
 )
-from citeloom.llm.winnowing import (
-    SPANS_TYPE,
-    Runs,
-    Span,
-    anchor_choices,
-    gaps,
-    listed_by_row,
-    maximal_spans,
-    winnow,
-)
+from citeloom.llm.winnowing import Runs, anchor_choices, gaps, listed_by_row, maximal_spans, winnow
 from citeloom.plans.scratch import temporary_tables
 
 _RUNS = "row bigint, start bigint, lead int, length int, echo bigint, seed bigint"
@@ -177,9 +168,8 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_size: int) -> Iterator
         choices = max(choices // 2, 1)
 
 
-def _cut_out(text: bytes, spans: list[dict[str, int]] | None) -> tuple[list[Span], bytes]:
-    removed = maximal_spans(spans)
-    return removed, b"".join(text[gap] for gap in gaps(removed))
+def _cut_out(text: bytes, removed: list[dict[str, int]]) -> tuple[bytes]:
+    return (b"".join(text[gap] for gap in gaps(removed)),)
 
 
 def remove_repeated_bytes(
@@ -199,9 +189,7 @@ def remove_repeated_bytes(
     keyed = KeyedDocuments.of(documents)
     with temporary_tables():
         found = _repeated_spans(keyed.texts().drop("doc_id"), min_bytes, bucket_size)
-        spans = checkpointed(
-            listed_by_row(reduce(DataFrame.union, found), "removed", "start", "end")
-        )
-    schema = f"removed {SPANS_TYPE}, kept_bytes binary"
-    cut = computed_columns(partial(map, _cut_out), schema, utf8(), F.col("removed"))
-    return keyed.annotated(spans.rows).withColumns(cut)
+        spans = checkpointed(maximal_spans(reduce(DataFrame.union, found)))
+    marked = keyed.annotated(spans.rows).withColumn("removed", F.coalesce("removed", F.array()))
+    cut = computed_columns(partial(map, _cut_out), "kept_bytes binary", utf8(), F.col("removed"))
+    return marked.withColumns(cut)

@@ -10,15 +10,11 @@ from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.llm.hashing import GOLDEN_RATIO
 
-SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
-
-Span = tuple[int, int]
-
 _BLOCK = 1 << 16
 _PLACE_MASK = np.uint64((1 << 32) - 1)
 
@@ -77,18 +73,25 @@ def listed_by_row(parts: DataFrame, name: str, *fields: str) -> DataFrame:
     return parts.groupBy("row").agg(F.collect_list(F.struct(*fields)).alias(name))
 
 
-def maximal_spans(spans: Iterable[Mapping[str, int]] | None) -> list[Span]:
-    """The union of spans that may touch or overlap, in order."""
-    merged: list[Span] = []
-    for start, end in sorted((span["start"], span["end"]) for span in spans or ()):
-        if not merged or start > merged[-1][1]:
-            merged.append((start, end))
-        elif end > merged[-1][1]:
-            merged[-1] = (merged[-1][0], end)
-    return merged
+def maximal_spans(spans: DataFrame) -> DataFrame:
+    """From ``(row, start, end)`` that may touch or overlap to each row's union, ``removed``.
+
+    With starts and ends sorted apart, the union breaks where a start lies beyond the end before.
+    """
+    starts, ends = F.col("starts"), F.col("ends")
+
+    def is_break(at: Column) -> Column:
+        return F.coalesce(F.get(starts, at) > F.get(ends, at - 1), F.lit(True))
+
+    union = F.arrays_zip(
+        F.filter(starts, lambda _, at: is_break(at)), F.filter(ends, lambda _, at: is_break(at + 1))
+    )
+    bounds = [F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end")]
+    removed = union.cast("array<struct<start: bigint, end: bigint>>").alias("removed")
+    return spans.groupBy("row").agg(*bounds).select("row", removed)
 
 
-def gaps(spans: list[Span]) -> list[slice]:
+def gaps(spans: Iterable[Mapping[str, int]]) -> list[slice]:
     """What lies before, between and after maximal spans."""
-    bounds = [0, *(bound for span in spans for bound in span), None]
+    bounds = [0, *(bound for span in spans for bound in span.values()), None]
     return [slice(start, end) for start, end in zip(bounds[::2], bounds[1::2])]
