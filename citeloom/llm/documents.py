@@ -134,11 +134,13 @@ class KeyedDocuments:
         """``(row, doc_id, text)`` with the text as bytes."""
         return self.select(F.col("doc_id").cast("bigint"), utf8().alias("text"))
 
-    def annotated(self, findings: DataFrame) -> DataFrame:
+    def annotated(self, findings: Snapshot) -> DataFrame:
         """The documents with the columns of a table that has at most one entry per ``row``.
 
-        Such a table grows with the corpus and compresses well, so it is never broadcast.
+        Such a table grows with the corpus and compresses well, so it is never broadcast. It lasts
+        until the caller's ``temporary_tables`` block ends, or else the application.
         """
-        added = [name for name in findings.columns if name != "row"]
-        findings = findings.withColumnRenamed("row", self.key).hint("merge")
-        return self.documents.drop(*added).join(findings, self.key, "left").drop(self.key)
+        rows = findings.temporary().rows
+        added = [name for name in rows.columns if name != "row"]
+        rows = rows.withColumnRenamed("row", self.key).hint("merge")
+        return self.documents.drop(*added).join(rows, self.key, "left").drop(self.key)

@@ -73,7 +73,7 @@ def exact_duplicates(documents: DataFrame, key: ColumnOrName = "text") -> DataFr
             )
         )
     is_unique = F.col("kept").isNull()
-    return keyed.annotated(verdicts.rows).withColumns(
+    return keyed.annotated(verdicts).withColumns(
         {
             "keep_id": F.when(is_unique, F.col("doc_id")).otherwise(F.col("keep_id")),
             "group_size": F.coalesce("group_size", F.lit(1)),

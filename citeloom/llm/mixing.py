@@ -159,7 +159,7 @@ def mix_sources(
         drawn = (F.col("rank") <= F.col("sample_size")).cast("bigint")
         copies = F.when(F.col("size") > 0, F.col("certain") + drawn).otherwise(0).alias("copies")
         mix = checkpointed(ranked.select("row", "size", "source_size", "target", copies))
-    return keyed.annotated(mix.rows)
+    return keyed.annotated(mix)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

@@ -265,4 +265,4 @@ def near_duplicates(
         named = with_group_figures(interim(members), "component", component_id=F.min("doc_id"))
         kept = (F.col("row") == F.col("component")).alias("kept")
         verdicts = checkpointed(named.select("row", "n_shingles", "component_id", kept))
-    return keyed.annotated(verdicts.rows)
+    return keyed.annotated(verdicts)

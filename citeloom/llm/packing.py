@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.llm.documents import checkpointed, unused_name
+from citeloom.llm.documents import interim, unused_name
 from citeloom.llm.tokens import ID_BYTES
 from citeloom.plans.ranking import number_rows
 
@@ -89,7 +89,7 @@ def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
     """
     key = unused_name(pieces, "piece")
     numbered = pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id())
-    stored = checkpointed(numbered).rows
+    stored = interim(numbered)
     order = [F.desc("length"), "doc_id", "start", key]
     ranked = number_rows(stored.select(key, "doc_id", "start", "length"), order, "rank", start=0)
     places = _placed(ranked, max_length).select(key, "sequence_id", "offset")

@@ -174,7 +174,7 @@ def remove_seen_passages(documents: DataFrame, min_words: int = 13) -> DataFrame
     with temporary_tables():
         found = reduce(DataFrame.union, _repeats(keyed.texts(), min_words))
         spans = checkpointed(maximal_spans(found))
-    marked = keyed.annotated(spans.rows).withColumn("removed", F.coalesce("removed", F.array()))
+    marked = keyed.annotated(spans).withColumn("removed", F.coalesce("removed", F.array()))
     schema = "n_words bigint, kept_text string"
     cut = computed_columns(partial(map, _cut_out), schema, utf8(), F.col("removed"))
     return marked.withColumns(cut)

@@ -190,6 +190,6 @@ def remove_repeated_bytes(
     with temporary_tables():
         found = _repeated_spans(keyed.texts().drop("doc_id"), min_bytes, bucket_size)
         spans = checkpointed(maximal_spans(reduce(DataFrame.union, found)))
-    marked = keyed.annotated(spans.rows).withColumn("removed", F.coalesce("removed", F.array()))
+    marked = keyed.annotated(spans).withColumn("removed", F.coalesce("removed", F.array()))
     cut = computed_columns(partial(map, _cut_out), "kept_bytes binary", utf8(), F.col("removed"))
     return marked.withColumns(cut)
