@@ -1,91 +1,230 @@
 """Approximate nearest neighbours of every vector of a table, by cosine.
 
-A hash picks nested layers of pivots, each ``cell_size`` times sparser than the one below. A
-vector descends through the layers, keeping its ``probes`` nearest pivots, and is compared only
-with the vectors filed under those. The work is nearly linear, nothing is broadcast or collected,
-and each comparison is one matrix product over a tile of bounded size.
+Centres fitted on a bounded sample divide the vectors into large *regions*. Every vector is filed
+in its nearest region and searches that one and a few more. A task divides its region into small
+*cells*, and compares a vector only with those in its ``probes`` nearest cells. So a vector is
+shuffled ``_MAX_VISITS`` times at most, however large the table is and however many cells it probes.
 """
 
+import itertools
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.plans.joins import TILE_KEYS, hash_fraction, tiled
+from citeloom.plans.joins import hash_fraction, lookup
 from citeloom.plans.ranking import top_per_group
 from citeloom.plans.scratch import snapshot, store
-
-_MATCH_SCHEMA = "uid string, similar_uid string, cosine double"
-_MIN_PROBES = 5
-
-
-def _best_matches(probes: DataFrame, filed: DataFrame, k: int, tile_size: int) -> DataFrame:
-    """For each ``(cell, uid, vec)`` of ``probes``, the ``k`` best of each tile of its cell."""
-
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not (left.num_rows and right.num_rows):
-            no_ids, no_values = pa.array([], pa.string()), pa.array([], pa.float64())
-            return pa.table({"uid": no_ids, "similar_uid": no_ids, "cosine": no_values})
-        queries, members = (
-            side["vec"].combine_chunks().flatten().to_numpy().reshape(side.num_rows, -1)
-            for side in (left, right)
-        )
-        cosines = queries @ members.T
-        kept = min(k, right.num_rows)
-        best = np.argpartition(cosines, -kept, axis=1)[:, -kept:]
-        return pa.table(
-            {
-                "uid": left["uid"].take(np.repeat(np.arange(left.num_rows), kept)),
-                "similar_uid": right["uid"].take(best.ravel()),
-                "cosine": np.take_along_axis(cosines, best, 1).ravel().clip(-1, 1).astype(float),
-            }
+from citeloom.plans.shipping import ship_library
+
+_MATCH_SCHEMA = "uid string, found array<struct<negated_cosine float, similar_uid string>>"
+_SAMPLE_PER_REGION = 200
+_MAX_SAMPLE = 100_000
+_FITTING_STEPS = 5
+# A table of moderate size gets this many regions, to keep several cores busy.
+_FEW_REGIONS = 16
+_MAX_VISITS = 4
+# A region is visited only if the cosine to its centre is within this of the best.
+_VISIT_MARGIN = 0.1
+# A region with more times the intended vectors, or the intended searches, is cut into tiles.
+_OVERSIZE = 3
+_MAX_PRODUCTS = 2**21
+_BATCHES_AT_ONCE = 4
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _parts(rows: np.ndarray, n_others: int) -> list[np.ndarray]:
+    """The rows in parts whose products with ``n_others`` vectors take bounded memory."""
+    step = max(1, _MAX_PRODUCTS // n_others)
+    return [rows[start : start + step] for start in range(0, len(rows), step)]
+
+
+def _closest(points: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
+    """For each point, up to ``n`` of the centres by their number, the nearest first."""
+
+    def best(cosines: np.ndarray) -> np.ndarray:
+        if n == 1:
+            return cosines.argmax(axis=1, keepdims=True)
+        chosen = np.argpartition(cosines, -min(n, len(centres)), axis=1)[:, -n:]
+        return np.take_along_axis(chosen, np.argsort(-np.take_along_axis(cosines, chosen, 1)), 1)
+
+    return np.concatenate([best(part @ centres.T) for part in _parts(points, len(centres))])
+
+
+def _centres(points: np.ndarray, n: int) -> np.ndarray:
+    """Up to ``n`` centres of length 1, by k-means over points that are in random order."""
+    centres = points[:n].copy()
+    for _ in range(_FITTING_STEPS):
+        homes = _closest(points, centres, 1)[:, 0]
+        sums = np.stack([np.bincount(homes, axis, len(centres)) for axis in points.T], axis=1)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        np.divide(sums, lengths, out=centres, where=lengths > 0)
+    return centres
+
+
+def _by_cell(cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each cell that occurs in the matrix, with the rows that name it."""
+    order = np.argsort(cells, axis=None)
+    used, starts = np.unique(cells.ravel()[order], return_index=True)
+    return zip(used, np.split(order // max(1, cells.shape[1]), starts[1:]))
+
+
+class _Cells:
+    """The ``(uid, vec)`` that are filed in one tile, grouped around centres."""
+
+    def __init__(self, filed: pa.Table, cell_size: int) -> None:
+        self._uids = filed["uid"].combine_chunks()
+        self._points = _matrix(filed["vec"].combine_chunks())
+        centres = _centres(self._points, math.ceil(len(filed) / cell_size))
+        used, self._members = zip(*_by_cell(_closest(self._points, centres, 1)))
+        self._centres = centres[list(used)]
+
+    def search(self, rows: pa.Table, k: int, probes: int) -> pa.RecordBatch:
+        """The ``k`` best matches of each row."""
+        points = _matrix(rows["vec"].combine_chunks())
+        cells = _closest(points, self._centres, probes)
+        cosines = np.full((len(rows), k), -np.inf, np.float32)
+        places = np.zeros((len(rows), k), np.int64)
+        # After the nearest cell, few of the others have anything better to offer.
+        for cell, visitors in (*_by_cell(cells[:, :1]), *_by_cell(cells[:, 1:])):
+            members = self._members[cell]
+            for part in _parts(visitors, len(members)):
+                offered = points[part] @ self._points[members].T
+                gains = offered.max(axis=1) > cosines[part, 0]
+                part = part[gains]
+                values = np.hstack([cosines[part], offered[gains]])
+                best = np.argpartition(values, -k, axis=1)[:, -k:]
+                held = np.take_along_axis(places[part], best.clip(max=k - 1), 1)
+                places[part] = np.where(best < k, held, members[(best - k).clip(min=0)])
+                cosines[part] = np.take_along_axis(values, best, 1)
+        is_found = cosines > -np.inf
+        matches = pa.StructArray.from_arrays(
+            [pa.array(-cosines[is_found].clip(-1, 1)), self._uids.take(places[is_found])],
+            ["negated_cosine", "similar_uid"],
         )
-
-    left, right = (
-        side.groupBy("cell", *TILE_KEYS) for side in tiled(probes, filed, "cell", tile_size)
+        offsets = np.r_[0, is_found.sum(axis=1).cumsum()].astype(np.int32)
+        found = pa.ListArray.from_arrays(offsets, matches)
+        return pa.record_batch({"uid": rows["uid"].combine_chunks(), "found": found})
+
+
+def _search_tile(
+    batches: Iterator[pa.RecordBatch], k: int, probes: int, cell_size: int
+) -> Iterator[pa.RecordBatch]:
+    """The filed rows come first and are held; those that only search stream past them."""
+    head = []
+    for batch in batches:
+        head.append(batch)
+        if not pc.all(batch["is_filed"]).as_py():
+            break
+    if not head or not len(filed := pa.Table.from_batches(head).filter(pc.field("is_filed"))):
+        return
+    cells = _Cells(filed, cell_size)
+    for several in itertools.batched(itertools.chain(head, batches), _BATCHES_AT_ONCE):
+        if len(rows := pa.Table.from_batches(several).filter(pc.field("searches"))):
+            yield cells.search(rows, k, probes)
+
+
+def _with_spare_copies(vectors: DataFrame, n_needed: int) -> DataFrame:
+    """Add ``is_spare`` to all but the first ``n_needed`` of equal vectors."""
+    digest = F.xxhash64("vec").alias("digest")
+    firsts = top_per_group(vectors.select(digest, "uid"), "digest", ["uid"], n_needed)
+    crowds = store(firsts.where(F.col("place") == n_needed).selectExpr("digest", "uid AS last"))
+    marked = lookup(vectors.select("*", digest), crowds, "digest", "left")
+    return marked.selectExpr("uid", "vec", "nvl(uid > last, false) AS is_spare")
+
+
+def _visits(vectors: DataFrame, n_vectors: int, n_regions: int) -> DataFrame:
+    """``(region, uid, vec, is_filed)`` for each region that a vector searches."""
+    n_sampled = min(_MAX_SAMPLE, _SAMPLE_PER_REGION * n_regions)
+    draw = hash_fraction("uid")
+    sampled = vectors.where(draw < 2 * n_sampled / n_vectors).orderBy(draw).limit(n_sampled)
+    sample = sampled.select("vec").toArrow()["vec"].combine_chunks()
+    centres = np.unique(_centres(_matrix(sample), n_regions), axis=0)
+
+    @F.arrow_udf("array<int>")
+    def regions(column: pa.Array) -> pa.Array:
+        points = _matrix(column)
+        nearest = _closest(points, centres, _MAX_VISITS)
+        cosines = np.einsum("pd,prd->pr", points, centres[nearest])
+        is_close = ~(cosines < cosines[:, :1] - _VISIT_MARGIN)
+        offsets = np.r_[0, is_close.sum(axis=1).cumsum()].astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, nearest[is_close].astype(np.int32))
+
+    visits = vectors.select("*", F.posexplode(regions("vec")).alias("place", "region"))
+    return visits.selectExpr("region", "uid", "vec", "place = 0 AND NOT is_spare AS is_filed")
+
+
+def _in_tiles(visits: DataFrame, tile_size: int) -> DataFrame:
+    """``(uid, vec, is_filed, searches)`` with one partition for each tile, its filed rows first.
+
+    The tiles of a region form a grid. A vector is filed down one column and searches along one
+    row, so any two meet once. Only two counts per region are collected.
+    """
+    grids, n_tiles = {}, 0
+    sizes = visits.groupBy("region").agg(F.count_if("is_filed"), F.count("*")).collect()
+    for region, n_filed, n_visits in sorted(sizes):
+        n_columns = max(1, math.ceil(n_filed / (_OVERSIZE * tile_size)))
+        n_rows = math.ceil(n_visits / (_OVERSIZE * _MAX_VISITS * tile_size))
+        grids[region] = [n_tiles, n_rows, n_columns]
+        n_tiles += n_rows * n_columns
+    listed = [grids.get(region, []) for region in range(max(grids) + 1)]
+    grid = F.from_json(F.lit(str(listed)), "array<array<int>>")[F.col("region")]
+    first, n_rows, n_columns, tile = grid[0], grid[1], grid[2], F.col("tile")
+    in_column = tile % n_columns == F.pmod(F.hash("uid"), n_columns)
+    in_row = F.floor(tile / n_columns) == F.pmod(F.xxhash64("uid"), n_rows)
+    return (
+        visits.withColumn("tile", F.explode(F.sequence(F.lit(0), n_rows * n_columns - 1)))
+        .withColumns({"is_filed": F.col("is_filed") & in_column, "searches": in_row})
+        .where("is_filed OR searches")
+        .repartitionById(n_tiles, first + tile)
+        .sortWithinPartitions(F.when(F.col("is_filed"), F.xxhash64("uid")).asc_nulls_last())
+        .select("uid", "vec", "is_filed", "searches")
     )
-    return left.cogroup(right).applyInArrow(compare, _MATCH_SCHEMA)
-
-
-def _default_probes(n_vectors: int) -> int:
-    """Ten times the titles need about half as many probes again for the same recall."""
-    return max(_MIN_PROBES, math.ceil(0.8 * n_vectors ** (1 / 6)))
 
 
 def nearest_vectors(
     vectors: DataFrame,
     k: int,
     *,
-    probes: int | None = None,
+    probes: int = 40,
     cell_size: int = 200,
-    tile_size: int = 4000,
+    tile_size: int = 200_000,
 ) -> DataFrame:
     """``uid, place, similar_uid, cosine``: up to ``k`` neighbours for each ``(uid, vec)``.
 
-    The vectors must have length 1. More ``probes`` find more of the true neighbours; the cosines
-    that are returned are exact either way.
+    The vectors must have length 1, and a region holds about ``tile_size`` of them. More ``probes``
+    find more of the true neighbours; the cosines that are returned are exact either way.
     """
     stored = snapshot(vectors.select("uid", F.col("vec").cast("array<float>"))).temporary()
-    vectors, probes = stored.rows, probes or _default_probes(stored.count)
-    top_layer = max(1, math.ceil(math.log(max(stored.count, 1) / tile_size, cell_size)))
-    by_cosine = [F.desc("cosine"), "similar_uid"]
-    lowest_draw = vectors.agg(F.min(hash_fraction("vec"))).first()[0] or 0.0
-
-    beam = vectors.withColumns({"cell": F.lit(""), "place": F.lit(1)})
-    for layer in range(top_layer, -1, -1):
+    spark = vectors.sparkSession
+    if stored.count:
+        ship_library(spark)
+        few_regions = min(_FEW_REGIONS, stored.count // (probes * cell_size))
+        n_regions = max(few_regions, math.ceil(stored.count / tile_size))
         # Equal vectors are interchangeable, so only as many are filed as one answer can use.
-        wanted, copies = (probes, 1) if layer else (k + 1, k + 1)
-        in_layer = hash_fraction("vec") <= max(cell_size**-layer, lowest_draw)
-        homes = beam.where((F.col("place") == 1) & in_layer).select("cell", "uid", "vec")
-        filed = store(top_per_group(homes, F.xxhash64("vec"), ["uid"], copies).drop("place"))
-        matches = _best_matches(beam.select("cell", "uid", "vec"), filed, wanted, tile_size)
-        if layer:
-            pivots = top_per_group(matches, "uid", by_cosine, probes)
-            cells = store(pivots.select("uid", F.col("similar_uid").alias("cell"), "place"))
-            beam = cells.join(vectors, "uid")
-
-    others = matches.where(F.col("uid") != F.col("similar_uid"))
-    nearest = top_per_group(others, "uid", by_cosine, k)
-    return nearest.select("uid", "place", "similar_uid", "cosine")
+        visits = _visits(_with_spare_copies(stored.rows, k + 1), stored.count, n_regions)
+        search = partial(_search_tile, k=k + 1, probes=probes, cell_size=cell_size)
+        matches = _in_tiles(visits, tile_size).mapInArrow(search, _MATCH_SCHEMA)
+    else:
+        matches = spark.createDataFrame([], _MATCH_SCHEMA)
+    others = F.filter("found", lambda match: match["similar_uid"] != F.col("uid"))
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
+    return (
+        matches.select("uid", others.alias("found"))
+        # A tile answers a vector once, so there is nothing to combine before the shuffle.
+        .repartition("uid")
+        .groupBy("uid")
+        .agg(best.alias("found"))
+        .select("uid", F.posexplode("found"))
+        .selectExpr(
+            "uid", "pos + 1 AS place", "col.similar_uid", "double(-col.negated_cosine) AS cosine"
+        )
+    )
