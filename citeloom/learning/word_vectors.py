@@ -4,6 +4,9 @@ A paper's vector is the mean of the vectors of its tokens, and a token's the mea
 papers (reciprocal averaging; Hill, 1973). Repeated from a random start, with the axes kept
 uncorrelated, this finds the directions in which the vocabularies of papers differ most, so tokens
 that are used in the same papers end up close together.
+
+The vocabulary grows with the corpus, but its commonest tokens make up nearly all uses. A bounded
+number of these is broadcast, and only the uses of the *rare* rest are joined to their vectors.
 """
 
 from collections.abc import Iterator
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from citeloom.functions.numeric import unit, vector_mean, vector_sum
 from citeloom.functions.text import tokens
 from citeloom.operators.embedding import WordModel
-from citeloom.plans.joins import hash_fraction
+from citeloom.plans.joins import hash_fraction, lookup
 from citeloom.plans.scratch import Snapshot, snapshot, store, temporary_tables
 
 # Axes beyond those that are wanted make the wanted ones settle sooner.
@@ -27,14 +30,57 @@ def _uses(texts: DataFrame, *keep: str) -> DataFrame:
     return texts.select(F.explode(F.split("text", " ")).alias("token"), *keep)
 
 
-def _averaged(texts: DataFrame, model: WordModel, min_papers: int) -> DataFrame:
+def _rare_limit(vocabulary: DataFrame, max_common: int) -> int:
+    """The ``n_papers`` up to which tokens are rare, so that at most ``max_common`` are not.
+
+    One row is collected per distinct count, of which n uses allow fewer than ``sqrt(2 * n)``.
+    """
+    n_common = 0
+    for n_papers, n_tokens in sorted(vocabulary.groupBy("n_papers").count().collect())[::-1]:
+        if (n_common := n_common + n_tokens) > max_common:
+            return n_papers
+    return 0
+
+
+def _with_rare_tokens(texts: DataFrame, vocabulary: DataFrame, rare_limit: int) -> DataFrame:
+    """Add ``rare_text``: the rare tokens of each text, or null if it has none."""
+    is_rare = F.col("n_papers") <= rare_limit
+    common, rare = (vocabulary.where(side).select("token") for side in (~is_rare, is_rare))
+    uses = store(_uses(texts, "uid").join(F.broadcast(common), "token", "left_anti"))
+    rare_text = F.array_join(F.sort_array(F.collect_list("token")), " ").alias("rare_text")
+    listed = lookup(uses, rare, "token").groupBy("uid").agg(rare_text)
+    return store(texts.join(listed, "uid", "left"))
+
+
+def _text_vectors(texts: DataFrame, vectors: DataFrame, rare_limit: int) -> DataFrame:
+    """``(text, vec)``: the mean vector of the tokens of each text."""
+    is_rare = F.col("n_papers") <= rare_limit
+
+    def embedded(model: WordModel, rows: DataFrame) -> DataFrame:
+        return model.embed(rows, "text", keep=["text"]).select("text", "vec")
+
+    if not rare_limit:
+        return embedded(WordModel(vectors), texts)
+    rare = WordModel(vectors.where(is_rare), max_broadcast_bytes=0)
+    if vectors.where(~is_rare).isEmpty():
+        return embedded(rare, texts)
+    common, mixed = WordModel(vectors.where(~is_rare)), texts.where("rare_text IS NOT NULL")
+    rest = rare.embed(mixed, "rare_text", keep=["text"])
+    rest = rest.selectExpr("uid", "text", "n_tokens AS n_rare", "vec AS rare_vec")
+    share = F.col("n_rare") / F.col("n_tokens")
+    whole = F.zip_with("vec", "rare_vec", lambda x, y: (x + y * share).cast("float"))
+    both = common.embed(rest, "text", keep=["text", "n_rare", "rare_vec"]).select("text", whole)
+    return embedded(common, texts.where("rare_text IS NULL")).union(both)
+
+
+def _averaged(text_vectors: DataFrame, width: int, min_papers: int) -> DataFrame:
     """``(token, n_papers, vec)``: the mean vector of the texts that use each token."""
     return (
-        _uses(model.embed(texts, "text", keep=["text"]), "vec")
+        _uses(text_vectors, "vec")
         .groupBy("token")
         .agg(
             F.count("*").alias("n_papers"),
-            vector_mean("vec", model.dimensions).cast("array<float>").alias("vec"),
+            vector_mean("vec", width).cast("array<float>").alias("vec"),
         )
         .where(F.col("n_papers") >= min_papers)
     )
@@ -70,17 +116,22 @@ def _decorrelated(vectors: DataFrame, width: int) -> tuple[Snapshot, np.ndarray]
         offsets = np.arange(len(column) + 1, dtype=np.int32) * width
         return pa.ListArray.from_arrays(offsets, block.ravel())
 
-    return snapshot(vectors.select("token", recombined("vec").alias("vec"))), strengths
+    return snapshot(vectors.withColumn("vec", recombined("vec"))), strengths
 
 
 def learn_word_vectors(
-    papers: DataFrame, dimensions: int = 50, min_papers: int = 2, tolerance: float = 0.05
+    papers: DataFrame,
+    dimensions: int = 50,
+    min_papers: int = 2,
+    tolerance: float = 0.05,
+    max_common: int = 250_000,
 ) -> DataFrame:
     """``(token, vec)`` of length 1 for the tokens in ``min_papers`` titles or abstracts or more.
 
     ``papers`` is from ``paper_facts``. The result can be used as the table of a ``WordModel``.
     The spread that survives an averaging rises as the axes settle, and the learning ends with
-    the first iteration that raises it by less than the share ``tolerance``.
+    the first iteration that raises it by less than the share ``tolerance``. At most ``max_common``
+    tokens are broadcast, which decides how a token is looked up, never whether.
     """
     width = dimensions + _SPARE_DIMENSIONS
     # A text lists each of its tokens once, so that no repeated word rules it.
@@ -94,12 +145,14 @@ def learn_word_vectors(
     )
     if not start.count:
         return start.rows.drop("n_papers")
+    if rare_limit := _rare_limit(start.rows, max_common):
+        texts = _with_rare_tokens(texts, start.rows, rare_limit)
     (vectors, _), spreads = _decorrelated(start.rows, width), [0.0]
     start.discard()
     while len(spreads) < 2 or spreads[-1] > (1 + tolerance) * spreads[-2]:
         with temporary_tables():
-            # The vocabulary grows with the corpus, so it is joined and never broadcast.
-            model = WordModel(vectors.temporary().rows, max_broadcast_bytes=0)
-            vectors, strengths = _decorrelated(store(_averaged(texts, model, min_papers)), width)
+            means = _text_vectors(texts, vectors.temporary().rows, rare_limit)
+            vectors, strengths = _decorrelated(store(_averaged(means, width, min_papers)), width)
         spreads.append(strengths[:dimensions].sum())
-    return vectors.rows.withColumn("vec", unit(F.slice("vec", 1, dimensions)).cast("array<float>"))
+    direction = unit(F.slice("vec", 1, dimensions)).cast("array<float>")
+    return vectors.rows.select("token", direction.alias("vec"))
