@@ -8,8 +8,8 @@ the citers of the other works are paired, and a pair counts unless it shares a h
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.operators.links import ENDS, with_ends
-from citeloom.plans.joins import join_in_tiles, lookup, with_group_figures
+from citeloom.plans.joins import join_in_tiles, lookup
+from citeloom.plans.ranking import number_rows
 from citeloom.plans.scratch import store
 
 # A work with more citers than this is a hub, which decides how they are counted, never whether.
@@ -18,22 +18,29 @@ _TILE_SIZE = 1_000
 
 
 def _through_hubs(papers: DataFrame) -> DataFrame:
-    """``(uid, n_through_hubs)``: the later papers that cite one of a paper's hubs."""
-    cohorts = papers.where(F.size("hubs") > 0).groupBy("hubs", "year").count()
-    signatures = cohorts.groupBy("hubs").agg(
-        F.collect_list(F.struct("year", "count")).alias("years")
-    )
-    listed = store(signatures.withColumn("hub", F.explode("hubs")))
-    others = listed.toDF("other_hubs", "other_years", "hub")
+    """``(uid, n_through_hubs)``: the later papers that cite one of a paper's hubs.
+
+    The citers of a signature's first and greatest hub are counted as a whole. Signatures are paired
+    only at their other hubs, for the papers that these add.
+    """
+    cohorts = store(papers.where(F.size("hubs") > 0).groupBy("hubs", "year").count())
+    years = F.collect_list(F.struct("year", "count")).alias("years")
+    listed = store(cohorts.groupBy("hubs").agg(years).withColumn("hub", F.explode("hubs")))
+    citers = cohorts.withColumn("hub", F.explode("hubs")).groupBy("hub", "year")
+    citers = citers.agg(F.sum("count").alias("count")).groupBy("hub").agg(years)
+    signatures, is_first = listed.drop("years"), F.col("hub") == F.col("hubs")[0]
+    others = listed.withColumnRenamed("hubs", "other_hubs")
     by_year = store(
-        join_in_tiles(listed.drop("years"), others, "hub", _TILE_SIZE)
+        join_in_tiles(signatures.where(~is_first), others, "hub", _TILE_SIZE)
         # Two signatures meet at each hub that they share, and count at the first.
         .where(F.col("hub") == F.array_min(F.array_intersect("hubs", "other_hubs")))
-        .select("hubs", F.inline("other_years"))
+        .drop("other_hubs")
+        .unionByName(lookup(signatures.where(is_first), citers, "hub"))
+        .select("hubs", F.inline("years"))
         .groupBy("hubs", "year")
         .agg(F.sum("count").alias("count"))
         .groupBy("hubs")
-        .agg(F.collect_list(F.struct("year", "count")).alias("years"))
+        .agg(years)
     )
     later = F.filter("years", lambda other: other["year"] > F.col("year"))["count"]
     n_later = F.aggregate(later, F.lit(0).cast("bigint"), lambda total, count: total + count)
@@ -41,11 +48,12 @@ def _through_hubs(papers: DataFrame) -> DataFrame:
 
 
 def _later_pairs(links: DataFrame) -> DataFrame:
-    """The distinct ``(uid, cited_uid)`` of a later and an earlier paper that cite the same work."""
-    later = links.selectExpr("cited_uid AS work", "uid", "year")
-    earlier = later.toDF("work", "cited_uid", "earlier_year")
-    pairs = join_in_tiles(later, earlier, "work", _TILE_SIZE)
-    return pairs.where("year > earlier_year").select(*ENDS).distinct()
+    """``(later, earlier)``, once for each work that two papers without a common hub both cite."""
+    later = links.selectExpr("cited_uid", "number AS later", "year", "hubs")
+    earlier = later.toDF("cited_uid", "earlier", "earlier_year", "earlier_hubs")
+    pairs = join_in_tiles(later, earlier, "cited_uid", _TILE_SIZE)
+    counted = pairs.where("year > earlier_year AND NOT arrays_overlap(hubs, earlier_hubs)")
+    return counted.select("later", "earlier")
 
 
 def disruption_index(
@@ -55,26 +63,37 @@ def disruption_index(
 
     ``links`` are distinct links without self-links, and ``papers`` is from ``paper_facts``.
     """
-    dated = lookup(links, store(papers.selectExpr("uid", "pub_year AS year").dropna()), "uid")
-    dated = store(with_group_figures(dated, "cited_uid", is_hub=F.count("*") > hub_citers))
-    hubs = F.sort_array(F.collect_list(F.when(F.col("is_hub"), F.col("cited_uid"))))
-    papers = store(dated.groupBy("uid", "year").agg(hubs.alias("hubs")))
+    # A number is cheaper to pair than an id, and storing the rows fixes it.
+    years = papers.selectExpr("uid", "pub_year AS year").dropna()
+    years = store(years.withColumn("number", F.monotonically_increasing_id()))
+    dated = store(lookup(links, years, "uid"))
+    hubs = store(dated.groupBy("cited_uid").count().where(F.col("count") > hub_citers))
+    hubs = number_rows(hubs, [F.desc("count"), "cited_uid"], "hub").drop("count")
+    dated = lookup(dated, hubs, "cited_uid", "left")
+    signature = F.sort_array(F.collect_list("hub")).alias("hubs")
+    papers = store(dated.groupBy("number", "uid", "year").agg(signature))
+    dated = store(lookup(dated.drop("uid"), papers.select("number", "hubs"), "number"))
 
-    direct = dated.selectExpr(*ENDS, "true AS cites_it")
-    coupled = _later_pairs(dated.where("NOT is_hub")).selectExpr(*ENDS, "true AS is_coupled")
-    pairs = store(direct.join(coupled, list(ENDS), "full").fillna(False))
-    shares_hub = F.arrays_overlap("citing_hubs", "cited_hubs")
+    cited = papers.toDF("earlier", "cited_uid", "earlier_year", "earlier_hubs")
+    direct = (
+        lookup(dated, cited, "cited_uid")
+        .where("year > earlier_year")
+        .selectExpr("number AS later", "earlier", "arrays_overlap(hubs, earlier_hubs) shares_hub")
+    )
+    coupled = _later_pairs(dated.where("hub IS NULL")).withColumn("is_coupled", F.lit(True))
     counts = (
-        with_ends(pairs, papers)
-        .where("citing_year > cited_year")
-        .groupBy(F.col("cited_uid").alias("uid"))
+        direct.unionByName(coupled, allowMissingColumns=True)
+        .groupBy("later", "earlier")
+        .agg(*[F.bool_or(name).alias(name) for name in ("shares_hub", "is_coupled")])
+        .groupBy(F.col("earlier").alias("number"))
+        # Only where the later paper cites the earlier is `shares_hub` not null.
         .agg(
-            F.count_if("cites_it").alias("n_citers"),
-            F.count_if(F.col("cites_it") & (shares_hub | F.col("is_coupled"))).alias("n_both"),
-            F.count_if(F.col("is_coupled") & ~shares_hub).alias("n_besides_hubs"),
+            F.count("shares_hub").alias("n_citers"),
+            F.expr("count_if(shares_hub OR NOT shares_hub AND is_coupled) AS n_both"),
+            F.count_if("is_coupled").alias("n_besides_hubs"),
         )
     )
-    counted = papers.join(counts, "uid", "left").join(_through_hubs(papers), "uid", "left")
+    counted = papers.join(counts, "number", "left").join(_through_hubs(papers), "uid", "left")
     return counted.fillna(0).selectExpr(
         "uid",
         "n_citers - n_both AS n_paper_only",
