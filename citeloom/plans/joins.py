@@ -194,13 +194,20 @@ class KeyedRows:
 
 
 def tiled(
-    left: DataFrame, right: DataFrame, on: str, size: int, weight: str | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    size: int,
+    weight: str | None = None,
+    *,
+    keep_unmatched: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Prepare a many-to-many match on a key so that no task gets more than a tile of a group.
 
     Both sides gain the ``TILE_KEYS`` columns. A left and a right row with the same key meet in
     exactly one tile, and a tile holds about ``size`` rows of each side at most. The column
-    ``weight`` can say for how many rows each one counts.
+    ``weight`` can say for how many rows each one counts. With ``keep_unmatched``, rows without a
+    partner may stay. Only keys of several tiles are then looked up, which saves a shuffle a side.
     """
     load = F.least(weight, F.lit(size)) if weight else F.lit(1)
     sides = left.select(on, load.alias("left"), F.lit(0).alias("right"))
@@ -209,10 +216,13 @@ def tiled(
         .groupBy(on)
         .agg(*[F.ceil(F.sum(side) / size).alias(f"{side}_tiles") for side in ("left", "right")])
     )
-    grid = reusable(grid.where((F.col("left_tiles") > 0) & (F.col("right_tiles") > 0)))
+    shape = ["left_tiles", "right_tiles"]
+    grid = reusable(grid.where(F.greatest(*shape) > 1 if keep_unmatched else F.least(*shape) > 0))
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup(rows, grid, on).select(
+        sized = lookup(rows, grid, on, "left" if keep_unmatched else "inner")
+        sized = sized.fillna(1, shape).where(f"{other}_tiles > 0")
+        return sized.select(
             *rows.columns,
             F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_tiles")).alias(f"{own}_tile"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
@@ -223,7 +233,7 @@ def tiled(
 
 def join_in_tiles(left: DataFrame, right: DataFrame, on: str, size: int) -> DataFrame:
     """The inner join of two stored tables that can both have many rows for the same key."""
-    left, right = tiled(left, right, on, size)
+    left, right = tiled(left, right, on, size, keep_unmatched=True)
     keys = [on, *TILE_KEYS]
     # With a fixed number of partitions, tiles that are small to read are not packed into few tasks.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
