@@ -2,6 +2,7 @@
 
 That is the number of chains that reach the citing paper times the number that go on from the cited
 one. Both are sums over paths, found together by passing counts along the arcs and against them.
+A node passes its count on once that is complete, so each arc carries a single message.
 The passes grow with the longest chain, which is at most as long as the corpus has years.
 """
 
@@ -10,6 +11,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.functions.columns import stacked
 from citeloom.graph.network import Network
 from citeloom.operators.links import ENDS, with_ends
 from citeloom.plans.joins import KeyedRows
@@ -18,25 +20,38 @@ from citeloom.plans.scratch import snapshot, store
 _STEPS_PER_PASS = 6
 
 
+def _step(nodes: DataFrame, arcs: KeyedRows) -> DataFrame:
+    """Let the nodes that are ``waiting`` for no more arcs send, after which that number is -1.
+
+    Each node keeps its state by a loop to itself.
+    """
+    return (
+        arcs.join(nodes)
+        .where("src = dst OR waiting = 0")
+        .groupBy("dst")
+        .agg(F.sum("n_paths"), F.expr("sum(if(waiting = 0, -1, waiting))"))
+        .toDF("src", "n_paths", "waiting")
+    )
+
+
 def _path_counts(arcs: DataFrame) -> DataFrame:
     """``(node, n_paths)``: the paths to each node from those that no arc enters."""
-    starts = arcs.select("src").distinct().subtract(arcs.select("dst").distinct())
-    state = snapshot(starts.selectExpr("src", "1D AS seen", "1D AS last"), moving=F.count("*"))
-    counted = [state.temporary().rows]
-    with KeyedRows(arcs, "src") as keyed:
-        while state.figures["moving"]:
-            # `last` is what arrived in the latest step, and `seen` the sum over all steps so far.
-            start = state.rows.where("last > 0").selectExpr("src", "last AS seen", "last")
-            restart, moving = start.withColumn("last", F.lit(0.0)), start
-            for step in range(_STEPS_PER_PASS):
-                arrived = keyed.join(moving).select("dst", "seen", "last").toDF(*start.columns)
-                if step < _STEPS_PER_PASS - 1:
-                    arrived = arrived.union(restart)
-                moving = arrived.groupBy("src").sum("seen", "last").toDF(*start.columns)
-            state = snapshot(moving, moving=F.count_if(F.col("last") > 0))
-            counted.append(state.temporary().rows)
-    arrivals = functools.reduce(DataFrame.union, counted)
-    return arrivals.groupBy("src").sum("seen").toDF("node", "n_paths")
+    ends = stacked({"src": "src", "enters": F.lit(False)}, {"src": "dst", "enters": F.lit(True)})
+    nodes = arcs.select(ends).groupBy("src").agg(F.count_if("enters").alias("waiting"))
+    figures = {"ready": F.expr("count_if(waiting = 0)"), "open": F.expr("count_if(waiting > 0)")}
+    state = snapshot(nodes.withColumn("n_paths", F.expr("double(waiting = 0)")), **figures)
+    states = [state.temporary().rows]
+    with KeyedRows(arcs.union(state.rows.select("src", "src")), "src") as keyed:
+        while state.figures["ready"]:
+            nodes = state.rows.where("waiting >= 0")
+            for _ in range(_STEPS_PER_PASS):
+                nodes = _step(nodes, keyed)
+            state = snapshot(nodes, **figures)
+            states.append(state.temporary().rows)
+    if state.figures["open"]:
+        raise ValueError("the links form a cycle")
+    complete = functools.reduce(DataFrame.unionByName, states).where("waiting < 0")
+    return complete.selectExpr("src AS node", "n_paths")
 
 
 def search_path_counts(links: DataFrame) -> DataFrame:
