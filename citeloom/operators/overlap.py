@@ -4,43 +4,77 @@ Pairing all the sets that hold an element would square the count of the commones
 each set puts its ``min_shared - 1`` commonest elements aside as its *tail*. Two sets that share
 ``min_shared`` elements must share one outside their tails (prefix filtering), so only those
 rarer elements propose pairs, and the tails are checked afterwards for the proposed pairs alone.
+
+Most proposed pairs share just one element. A bitmap of each set's hashed elements bounds an overlap
+from above (Sandes, Teodoro and Melo, 2020), which drops these pairs before they are shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.plans.joins import TILE_KEYS, lookup, lookup_all, tiled
 from citeloom.plans.ranking import top_per_group
 from citeloom.plans.scratch import reusable, store
 
+_BITMAP_WORDS = 4
+
+
+def _bitmaps(members: DataFrame) -> DataFrame:
+    """``(owner, bitmap)``: a bit for each element, and the ``n_hidden`` whose bit was taken."""
+    bit = F.pmod(F.xxhash64("element"), F.lit(64 * _BITMAP_WORDS)).cast("int").alias("bit")
+    words = [f"word_{n}" for n in range(_BITMAP_WORDS)]
+    filled = [
+        F.expr(f"bit_or(if(bit div 64 = {n}, shiftleft(1L, bit % 64), 0L)) AS {word}")
+        for n, word in enumerate(words)
+    ]
+    n_hidden = (F.col("size") - sum(map(F.bit_count, words))).alias("n_hidden")
+    sets = members.select("owner", bit).groupBy("owner").agg(F.count("*").alias("size"), *filled)
+    return sets.select("owner", F.struct(*words, n_hidden).alias("bitmap"))
+
+
+def _most_shared(first: Column, second: Column) -> Column:
+    """The most elements that the sets with these bitmaps can have in common."""
+    common = [first[f"word_{n}"].bitwiseAND(second[f"word_{n}"]) for n in range(_BITMAP_WORDS)]
+    return sum(map(F.bit_count, common)) + F.least(first["n_hidden"], second["n_hidden"])
 
-def _prefixes(members: DataFrame, min_shared: int) -> DataFrame:
-    """The members outside their set's tail, with that tail, rarest first, and its ``start``."""
-    counts = members.groupBy("element").agg(F.count("*").alias("n_sets"))
-    shareable = reusable(lookup(members, counts.where(F.col("n_sets") > 1), "element"))
+
+def _shareable(members: DataFrame) -> DataFrame:
+    """The members whose element is in ``n_sets`` sets, two or more, with a number in its place."""
+    counts = members.groupBy("element").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
+    numbered = store(counts.withColumn("number", F.monotonically_increasing_id()))
+    shareable = lookup(members, numbered, "element")
+    return reusable(shareable.selectExpr("owner", "number AS element", "n_sets"))
+
+
+def _prefixes(shareable: DataFrame, min_shared: int) -> DataFrame:
+    """The members outside their set's tail.
+
+    Each has that ``tail``, rarest first, its ``start``, and the ``bitmap`` of the set.
+    """
     commonness = F.struct("n_sets", "element")
     tails = (
         top_per_group(shareable, "owner", [F.desc("n_sets"), F.desc("element")], min_shared - 1)
         .groupBy("owner")
         .agg(F.sort_array(F.collect_list(commonness)).alias("tail"))
         .select("owner", F.col("tail")[0].alias("start"), F.col("tail.element").alias("tail"))
+        .join(_bitmaps(shareable), "owner")
     )
     return lookup(shareable, tails, "owner").where(commonness < F.col("start")).drop("n_sets")
 
 
-def _proposed_pairs(prefixes: DataFrame, tile_size: int) -> DataFrame:
+def _proposed_pairs(prefixes: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
     """Pairs whose prefixes meet, and how often. ``owner`` is the one whose tail starts first.
 
     Any other element that the two share is then in the tail of ``owner``.
     """
-    others = prefixes.select("element", F.col("owner").alias("other"), F.col("start").alias("end"))
-    left, right = tiled(prefixes, others, "element", tile_size)
+    others = prefixes.selectExpr("element", "owner AS other", "start AS end", "bitmap AS theirs")
+    left, right = tiled(prefixes, others, "element", tile_size, keep_unmatched=True)
     starts_first = (F.col("start") < F.col("end")) | (
         (F.col("start") == F.col("end")) & (F.col("owner") < F.col("other"))
     )
     return (
         left.join(right.hint("merge"), ["element", *TILE_KEYS])
-        .where(starts_first)
+        .where(starts_first & (_most_shared(F.col("bitmap"), F.col("theirs")) >= min_shared))
         .groupBy("owner", "other", "tail")
         .agg(F.count("*").alias("n_shared"))
     )
@@ -55,9 +89,10 @@ def overlapping_sets(members: DataFrame, min_shared: int, tile_size: int = 2000)
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
     members = store(members.select("owner", "element"))
-    pairs = _proposed_pairs(store(_prefixes(members, min_shared)), tile_size)
+    shareable = _shareable(members)
+    pairs = _proposed_pairs(store(_prefixes(shareable, min_shared)), min_shared, tile_size)
 
-    held = members.select(F.col("owner").alias("other"), "element", F.lit(1).alias("is_held"))
+    held = shareable.select(F.col("owner").alias("other"), "element", F.lit(1).alias("is_held"))
     for place in range(min_shared - 1):
         probes = reusable(pairs).withColumn("element", F.col("tail")[place])
         unchecked = min_shared - 2 - place
@@ -75,6 +110,6 @@ def overlapping_sets(members: DataFrame, min_shared: int, tile_size: int = 2000)
             "n_shared",
         )
     )
-    sizes = members.groupBy("owner").count()
+    sizes = reusable(members.groupBy("owner").count().where(F.col("count") >= min_shared))
     tables = [(sizes.toDF(f"owner_{side}", f"size_{side}"), f"owner_{side}") for side in (1, 2)]
     return lookup_all(pairs, tables).select("owner_1", "owner_2", "n_shared", "size_1", "size_2")
