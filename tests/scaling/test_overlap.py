@@ -20,3 +20,10 @@ MEMBERS = BOARD + [("twin", line) for square, line in BOARD if square == "0 0"]
 def test_papers_with_one_common_reference_are_not_stored(spark, stored_rows):
     assert bag(network.coupled_pairs(citations(spark, MEMBERS))) == bag([("0 0", "twin", 3, 1)])
     assert max(stored_rows()) <= len(MEMBERS)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_works_with_one_common_citer_are_not_stored(spark, stored_rows):
+    links = citations(spark, [(line, square) for square, line in MEMBERS])
+    assert bag(network.co_cited_pairs(links)) == bag([("0 0", "twin", 3, 1)])
+    assert max(stored_rows()) <= len(MEMBERS)
