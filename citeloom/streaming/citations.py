@@ -19,6 +19,7 @@ from citeloom.operators.links import (
 )
 from citeloom.plans.joins import lookup, narrowed
 from citeloom.plans.scratch import store
+from citeloom.sources.files import exists
 from citeloom.sources.history import History
 from citeloom.sources.schemas import CITATION_SCHEMA
 from citeloom.streaming.feed import Feed, first_sightings
@@ -31,8 +32,11 @@ def _arriving_links(feed: Feed) -> DataFrame:
 def append_new_links(feed: Feed, known: str, output: History) -> StreamingQuery:
     """Append the links that are neither in the edge list at ``known`` nor seen before.
 
-    The first batch takes that edge list into the state. Read the output with ``all_rows``.
+    The first batch takes that edge list into the state, which gets more partitions than the feed
+    asks for if the list needs them. Read the output with ``all_rows``.
     """
+    if exists(feed.spark, known):
+        feed = feed.sized_for(feed.spark.read.schema(CITATION_SCHEMA).parquet(known).count())
     stored = complete_rows(feed.read_stored(known, CITATION_SCHEMA))
     arriving = _arriving_links(feed).withColumn("is_known", F.lit(False))
     rows = arriving.union(stored.withColumn("is_known", F.lit(True)))

@@ -4,9 +4,11 @@ No stream has a watermark, because a repeat or a late record counts however late
 therefore grows with the data, and is kept in RocksDB rather than on the heap.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_KEYS_PER_PARTITION = 1_000_000
+# A task combines the keys of its split in memory, where they take many times their stored size.
+_SPLIT_BYTES = 16 * 2**20
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -60,6 +65,7 @@ class Feed:
 
     Without an ``interval`` such as ``"5 minutes"``, the stream works off what is there and stops.
     ``state_partitions``, by default the session's shuffle partitions, is fixed at the first start.
+    ``split_bytes``, by default the session's, is the most that one task reads from the files.
     """
 
     spark: SparkSession
@@ -68,6 +74,13 @@ class Feed:
     files_per_batch: int = 1000
     interval: str | None = None
     state_partitions: int | None = None
+    split_bytes: int | None = None
+
+    def sized_for(self, n_keys: int) -> Self:
+        """The feed with enough tasks to take that many keys into the state in one batch."""
+        given = self.state_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        needed = max(given, math.ceil(n_keys / _KEYS_PER_PARTITION))
+        return replace(self, state_partitions=needed, split_bytes=self.split_bytes or _SPLIT_BYTES)
 
     def read(self, schema: str) -> DataFrame:
         """The arriving rows."""
@@ -102,6 +115,8 @@ class Feed:
         settings = {name: self.spark.conf.get(name, ours) for name, ours in _STATE_SETTINGS.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        if self.split_bytes:
+            settings["spark.sql.files.maxPartitionBytes"] = str(self.split_bytes)
         return settings
 
     def _start(self, rows: DataFrame, output: History, write: BatchWriter) -> StreamingQuery:
