@@ -110,11 +110,15 @@ def pruned_links(citations: DataFrame) -> DataFrame:
     return prune(complete_rows(citations))
 
 
-def with_ends(links: DataFrame, works: DataFrame, how: str = "inner") -> DataFrame:
+def with_ends(
+    links: DataFrame, works: DataFrame, how: str = "inner", *, cited_first: bool = False
+) -> DataFrame:
     """Join a table keyed by ``uid`` to both ends of each link.
 
     Its other columns are added twice, as ``citing_NAME`` and ``cited_NAME``. The inner join
-    keeps the links that have both ends in the table.
+    keeps the links that have both ends in the table. The values of the end that is joined first
+    are shuffled with every link. For wide ones ``cited_first`` is cheaper: many cited works have
+    no row, and the rows of much cited ones compress.
     """
     works = reusable(works)
     values = [name for name in works.columns if name != "uid"]
@@ -123,7 +127,8 @@ def with_ends(links: DataFrame, works: DataFrame, how: str = "inner") -> DataFra
         "cited_uid": [f"cited_{name}" for name in values],
     }
     tables = [(works.select("uid", *values).toDF(end, *added[end]), end) for end in ENDS]
-    return lookup_all(links, tables, how).select(*links.columns, *added["uid"], *added["cited_uid"])
+    joined = lookup_all(links, tables[::-1] if cited_first else tables, how)
+    return joined.select(*links.columns, *added["uid"], *added["cited_uid"])
 
 
 def links_between(links: DataFrame, works: DataFrame, *, fan_out: bool = False) -> DataFrame:

@@ -41,7 +41,7 @@ def unknown_tokens(papers: DataFrame, word_vectors: DataFrame) -> DataFrame:
 def citation_similarity(links: DataFrame, vectors: DataFrame) -> DataFrame:
     """The cosine between the title vectors of the two ends of each link."""
     cosine = dot("citing_vec", "cited_vec") / (F.col("citing_length") * F.col("cited_length"))
-    return with_ends(links, store(vectors)).select(*ENDS, cosine.alias("cosine"))
+    return with_ends(links, store(vectors), cited_first=True).select(*ENDS, cosine.alias("cosine"))
 
 
 def cluster_centroids(members: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
