@@ -33,3 +33,26 @@ def shuffled_rows():
         return below(rows._jdf.queryExecution().executedPlan())
 
     return count
+
+
+@pytest.fixture
+def shuffled_per_table(monkeypatch, shuffled_rows):
+    """A function that starts a list of the rows shuffled for each table with the given columns."""
+    counts, write = [], scratch.write_measured
+
+    def watch(*columns):
+        def counted(rows, path, **aggregates):
+            if set(columns) <= set(rows.columns):
+                counts.append(shuffled_rows(rows))
+            return write(rows, path, **aggregates)
+
+        monkeypatch.setattr(scratch, "write_measured", counted)
+        return counts
+
+    return watch
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Cut a network of a few hundred links into several blocks; a node of over 100 is a hub."""
+    monkeypatch.setattr("citeloom.graph.blocks._ROWS_PER_BLOCK", 200)
