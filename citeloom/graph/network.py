@@ -10,7 +10,7 @@ from citeloom.functions.columns import stacked
 from citeloom.operators.links import linked_ids, with_ends
 from citeloom.plans.joins import lookup_all, with_group_figures
 from citeloom.plans.ranking import number_rows
-from citeloom.plans.scratch import snapshot, store
+from citeloom.plans.scratch import compact_tables, snapshot, store
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,7 @@ class Network:
     arcs: DataFrame
 
     @classmethod
+    @compact_tables()
     def from_links(cls, links: DataFrame) -> Self:
         """Number the ends of ``(uid, cited_uid)`` rows."""
         stored = snapshot(links.select("uid", "cited_uid"))
@@ -33,6 +34,13 @@ class Network:
         stored.discard()
         return network
 
+    @classmethod
+    @compact_tables()
+    def among(cls, ids: DataFrame, links: DataFrame) -> Self:
+        """The network of the distinct ``uid`` in ``ids``, with the links between two of them."""
+        vertices = number_ids(ids)
+        return cls(vertices, store(numbered_arcs(links, vertices)))
+
     @property
     def nodes(self) -> DataFrame:
         """The vertex numbers, in the column ``node`` that the algorithms use."""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from citeloom.functions.columns import stacked
 from citeloom.functions.missing import empty_as_null, is_present
-from citeloom.plans.joins import lookup_all
+from citeloom.plans.joins import Salting, lookup_all
 from citeloom.plans.scratch import reusable
+from citeloom.plans.sizing import is_small
 
 ENDS = ("uid", "cited_uid")
 
@@ -30,6 +31,26 @@ def distinct_links(citations: DataFrame, *, self_links: bool = True) -> DataFram
     return complete_rows(citations, self_links=self_links).distinct()
 
 
+def _citer_salting(rows: DataFrame) -> Salting:
+    return Salting(["uid"], [], 1) if is_small(rows) else Salting.measure(rows, "uid")[0]
+
+
+def _reference_lists(rows: DataFrame, salting: Salting, name: str) -> DataFrame:
+    """The set of works that each ``uid`` cites; that of a hot citer comes in disjoint parts."""
+    citers = salting.spread(rows.select(*ENDS)).groupBy(*salting.join_keys)
+    return citers.agg(F.collect_set("cited_uid").alias(name))
+
+
+def links_by_citer(citations: DataFrame, *, self_links: bool = True) -> DataFrame:
+    """``distinct_links`` with the links of a citer next to each other.
+
+    Files and shuffles by ``uid`` then hold a citer's id about once, not once for every link.
+    """
+    rows = complete_rows(citations, self_links=self_links)
+    lists = _reference_lists(rows, _citer_salting(rows), "cited")
+    return lists.select("uid", F.explode("cited").alias("cited_uid"))
+
+
 def linked_ids(links: DataFrame) -> DataFrame:
     """The distinct ``uid`` at either end of the links."""
     return links.select(F.explode(F.array(*ENDS)).alias("uid")).distinct()
@@ -78,19 +99,32 @@ def with_prune_flag(citations: DataFrame, citing_ids: DataFrame) -> DataFrame:
 
     ``citing_ids`` holds the distinct ``uid`` of the works that cite something. A removed pair is
     the only one of its target, so the count per target yields the whole pair. Joining that back
-    on both ids reuses the shuffle of the deduplication, in which no key is hot.
+    to the citer's reference list reuses the shuffle of the deduplication, and leaves the pairs
+    in the order of ``links_by_citer``.
     """
-    pairs = citations.select(*ENDS).fillna("").distinct()
+    rows = citations.select(*ENDS).fillna("")
+    salting = _citer_salting(rows)
+    lists = _reference_lists(rows, salting, "cited")
     # The minimum of a text makes Spark sort, which a leading hash makes a sort of numbers.
+    target = (F.hash("cited_uid").alias("hash"), "cited_uid")
     sole_citations = (
-        pairs.groupBy(F.xxhash64("cited_uid"), "cited_uid")
+        lists.select("uid", F.explode("cited").alias("cited_uid"))
+        .groupBy(*target)
         .agg(F.min("uid").alias("uid"), F.count("*").alias("n_citers"))
         .where(F.col("n_citers") == 1)
     )
-    removed = sole_citations.join(citing_ids.selectExpr("uid AS cited_uid"), "cited_uid", "anti")
-    return pairs.join(removed, list(ENDS), "left").select(
+    citers = citing_ids.selectExpr("uid AS cited_uid").select(*target)
+    removed = sole_citations.join(citers, ["hash", "cited_uid"], "anti")
+    flagged = (
+        lists.join(_reference_lists(removed, salting, "removed"), salting.join_keys, "left")
+        .withColumn("removed", F.coalesce("removed", F.array()))
+        .select("uid", F.size("removed"), F.array_union("removed", "cited"))
+        .toDF("uid", "n_removed", "removed_first")
+        .select("uid", "n_removed", F.posexplode("removed_first").alias("place", "cited_uid"))
+    )
+    return flagged.select(
         *[empty_as_null(end).alias(end) for end in ENDS],
-        F.col("n_citers").isNotNull().alias("is_pruned"),
+        (F.col("place") < F.col("n_removed")).alias("is_pruned"),
     )
 
 
