@@ -8,11 +8,11 @@ from citeloom.graph.cycles import cycle_groups
 from citeloom.graph.flow import citation_flow
 from citeloom.graph.main_paths import search_path_counts
 from citeloom.graph.map_equation import code_length
-from citeloom.graph.network import Network, number_ids, numbered_arcs
+from citeloom.graph.network import Network
 from citeloom.operators.clusters import node_paths, top_clusters
-from citeloom.operators.links import distinct_links, pruned_links, with_ends
+from citeloom.operators.links import distinct_links, links_by_citer, pruned_links, with_ends
 from citeloom.operators.papers import paper_facts
-from citeloom.plans.scratch import store
+from citeloom.plans.scratch import compact_tables, store
 from citeloom.reports.clusters import agreement
 from citeloom.sources.corpus import Corpus
 
@@ -22,7 +22,7 @@ def _pruned_network(spark: SparkSession, folder: str) -> Network:
 
 
 def _network_without_self_links(spark: SparkSession, folder: str) -> Network:
-    return Network.from_links(distinct_links(Corpus(spark, folder).citations(), self_links=False))
+    return Network.from_links(links_by_citer(Corpus(spark, folder).citations(), self_links=False))
 
 
 def node_flow(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +35,7 @@ def node_flow(spark: SparkSession, folder: str) -> DataFrame:
     return network.named(citation_flow(network)).select("uid", "flow")
 
 
+@compact_tables()
 def flat_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Non-overlapping communities of the pruned network: the first clustering step.
 
@@ -45,6 +46,7 @@ def flat_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return network.named_groups(hierarchy.flat_clusters(network), "cluster")
 
 
+@compact_tables()
 def nested_subclusters(spark: SparkSession, folder: str) -> DataFrame:
     """The large delivered top clusters split into nested ones: the second clustering step.
 
@@ -53,9 +55,8 @@ def nested_subclusters(spark: SparkSession, folder: str) -> DataFrame:
     """
     corpus = Corpus(spark, folder)
     members = store(top_clusters(corpus.cluster_rows()))
-    vertices = number_ids(members)
-    network = Network(vertices, store(numbered_arcs(distinct_links(corpus.citations()), vertices)))
-    tops = members.join(vertices, "uid").withColumnRenamed("vertex_no", "node")
+    network = Network.among(members, distinct_links(corpus.citations()))
+    tops = members.join(network.vertices, "uid").withColumnRenamed("vertex_no", "node")
     return tops.join(hierarchy.nested_clusters(network, tops), "node").select("uid", "cl_top", "cl")
 
 
