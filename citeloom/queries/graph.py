@@ -60,6 +60,7 @@ def nested_subclusters(spark: SparkSession, folder: str) -> DataFrame:
     return tops.join(hierarchy.nested_clusters(network, tops), "node").select("uid", "cl_top", "cl")
 
 
+@compact_tables()
 def clustering_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How closely the flat clusters found here match the delivered top clusters.
 
