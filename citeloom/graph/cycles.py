@@ -7,19 +7,23 @@ owner of that hash, and its group is complete. Each pass leaves a small remainde
 """
 
 import functools
+import math
+import random
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.functions.columns import stacked
+from citeloom.graph.blocks import Addressed, Arrays, Blocks, hub_limit, outgoing, taken
 from citeloom.graph.network import Network, inner_arcs
-from citeloom.plans.joins import KeyedRows, lookup, lookup_all
-from citeloom.plans.scratch import Snapshot, snapshot, store, temporary_tables
+from citeloom.plans.joins import lookup, lookup_all
+from citeloom.plans.scratch import Snapshot, reusable, snapshot, store, temporary_tables
 
 _HASHES = ("hash_1", "hash_2", "hash_3", "hash_4")
 _STEPS_AT_ONCE = 6
 # Jumps cost extra joins, so they start only once paths have proved to be this long.
-_LONG_PATH = 24
+_LONG_PATH = 48
 _WORTHWHILE_TRIM = 0.9
 
 
@@ -29,15 +33,48 @@ def _trim(arcs: Snapshot) -> Snapshot:
     is_passage = F.bool_or("cites") & ~F.bool_and("cites")
     while arcs.count:
         passages = arcs.rows.select(ends).groupBy("node").agg(is_passage.alias("label"))
-        previous, arcs = arcs, snapshot(inner_arcs(arcs.rows, passages.where("label")))
+        with temporary_tables():
+            passages = reusable(passages.where("label").select("node"))
+            tables = [(passages.toDF(end), end) for end in ("src", "dst")]
+            previous, arcs = arcs, _measured(lookup_all(arcs.rows, tables).select("src", "dst"))
         previous.discard()
         if arcs.count > _WORTHWHILE_TRIM * previous.count:
             break
     return arcs
 
 
-def _own_hash(name: str, pass_no: int) -> Column:
-    return F.xxhash64(F.lit(f"{name}/{pass_no}"), F.abs("src")).alias(name)
+def _measured(arcs: DataFrame) -> Snapshot:
+    return snapshot(arcs, last_node=F.max(F.greatest("src", "dst")))
+
+
+def _relayed(arcs: Snapshot, end: str, other: str) -> Snapshot:
+    """Lead the arcs of the hubs at one end through new nodes, which makes and breaks no cycle."""
+    hubs = dict(arcs.rows.groupBy(end).count().where(F.col("count") > hub_limit()).collect())
+    if not hubs:
+        return arcs
+    n_relays, is_hub = math.ceil(max(hubs.values()) / hub_limit()), F.col(end).isin(list(hubs))
+    first = arcs.figures["last_node"] + F.array_position(F.lit(list(hubs)), F.col(end)) * n_relays
+    relay = first + F.pmod(F.xxhash64(other), F.lit(n_relays))
+    halves = [arcs.rows.where(is_hub).withColumn(replaced, relay) for replaced in (end, other)]
+    relayed = _measured(arcs.rows.where(~is_hub).union(halves[0]).union(halves[1].distinct()))
+    arcs.discard()
+    return relayed
+
+
+def _own_hashes(pass_no: int, last_node: int) -> list[Column]:
+    """Random orders of the nodes without ties, as numbers that are no longer than their own.
+
+    All are negative, so that 0 can stand for no hash where minima are taken.
+    """
+    draw, n_bits, hashes = random.Random(pass_no), last_node.bit_length() + 1, []
+    for name in _HASHES:
+        value = F.abs("src")
+        for _ in range(2):
+            factor, shift = draw.randrange(1, 2 ** (62 - n_bits), 2), draw.randrange(2**n_bits)
+            value = (value * factor + shift) % 2**n_bits
+            value = value.bitwiseXOR(F.shiftright(value, n_bits // 2))
+        hashes.append((-1 - value).alias(name))
+    return hashes
 
 
 def _lowered(rows: DataFrame, was_new: Column) -> DataFrame:
@@ -50,50 +87,91 @@ def _lowered(rows: DataFrame, was_new: Column) -> DataFrame:
     )
 
 
-def _step(state: DataFrame, arcs: KeyedRows) -> DataFrame:
-    """Carry the hashes that are new several steps along the arcs."""
-    news = heard = state.where("is_new").drop("is_new")
-    for _ in range(_STEPS_AT_ONCE):
-        told = arcs.join(heard).select("dst", *_HASHES)
-        heard = news.union(told).groupBy("src").min(*_HASHES).toDF(*news.columns)
-    heard = heard.toDF("src", *[f"heard_{name}" for name in _HASHES])
-    return _lowered(state.join(heard, "src", "left"), was_new=F.lit(False))
+def _minima(block: Arrays, stored: Arrays, mail: Arrays | None) -> tuple[Arrays, Arrays, Arrays]:
+    """The least hashes of a block's nodes, those that are not stored yet, and those that are new.
+
+    Without ``mail``, at the start of a pass, all hashes of the nodes marked ``is_new`` are.
+    """
+    stored = taken(stored, stored["src"].argsort())
+    least, unstored, news = {}, {}, {}
+    if mail is not None:
+        place, is_kept = np.searchsorted(block["node"], mail["src"]), mail["is_new"] == 0
+    for name in _HASHES:
+        least[name], known = stored[name].copy(), stored[name].copy()
+        if mail is None:
+            known[stored["is_new"]] = 0
+        else:
+            np.minimum.at(known, place[is_kept], mail[name][is_kept])
+            np.minimum.at(least[name], place, mail[name])
+        unstored[name] = least[name] * (least[name] < stored[name])
+        news[name] = least[name] * (least[name] < known)
+    return least, unstored, news
+
+
+def _sent_on(block: Arrays, stored: Arrays, mail: Arrays | None = None) -> Addressed:
+    """The least of the new hashes for each target, and what the block's own nodes have to keep."""
+    _, unstored, news = _minima(block, stored, mail)
+    rows = {"src": np.r_[block["node"], block["target"]]}
+    rows["is_new"] = np.arange(len(rows["src"])) >= len(block["node"])
+    for name in _HASHES:
+        sent = np.zeros_like(block["target"])
+        np.minimum.at(sent, block["dst"], news[name][block["src"]])
+        rows[name] = np.r_[unstored[name], sent]
+    rows = taken(rows, np.any([rows[name] for name in _HASHES], axis=0))
+    return rows["src"], rows
+
+
+def _next_state(block: Arrays, stored: Arrays, mail: Arrays) -> Arrays:
+    least, _, news = _minima(block, stored, mail)
+    return {"src": block["node"], **least, "is_new": np.any(list(news.values()), axis=0)}
 
 
-def _jump(state: DataFrame, pass_no: int) -> DataFrame:
+def _step(state: DataFrame, blocks: Blocks, layout: DataFrame) -> DataFrame:
+    """Carry hashes several steps along the arcs, each only right after it has lowered a minimum."""
+    stored = blocks.deal(state, "src")
+    mail = blocks.send(_sent_on, layout, stored)
+    for _ in range(_STEPS_AT_ONCE - 1):
+        mail = blocks.send(_sent_on, layout, stored, mail)
+    return blocks.rows(_next_state, state.schema.toDDL(), layout, stored, mail)
+
+
+def _jump(state: DataFrame, own: list[Column]) -> DataFrame:
     """Take over what the owner of each hash has heard, which crosses a chain in log n jumps."""
     state = state.withColumn("is_forward", F.col("src") > 0)
     owners = []
-    for name in _HASHES:
-        table = state.select("is_forward", _own_hash(name, pass_no), name)
+    for name, own_hash in zip(_HASHES, own):
+        table = state.select("is_forward", own_hash, name)
         owners.append((table.toDF("is_forward", name, f"heard_{name}"), ["is_forward", name]))
     return _lowered(lookup_all(state, owners), was_new=F.col("is_new"))
 
 
-def _spread_minima(arcs: DataFrame, pass_no: int) -> Snapshot:
+def _spread_minima(arcs: DataFrame, n_arcs: int, own: list[Column]) -> Snapshot:
     """For each node ``src``, the least hashes among all that reach it."""
     nodes = arcs.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
-    own = [_own_hash(name, pass_no) for name in _HASHES]
     state = snapshot(nodes.select("src", *own, F.lit(True).alias("is_new")), news=F.count("*"))
-    distance = 0
-    with KeyedRows(arcs, "src") as keyed_arcs:
+    blocks, distance = Blocks.holding(arcs.sparkSession, n_arcs), 0
+    with blocks.laid_out(
+        lambda own_nodes, own_arcs: outgoing(own_nodes["src"], own_arcs),
+        blocks.deal(state.rows.select("src"), "src"),
+        blocks.deal(arcs, "src"),
+    ) as layout:
         while state.figures["news"]:
             with temporary_tables():
-                rows = store(_jump(state.rows, pass_no)) if distance >= _LONG_PATH else state.rows
-                rows = _step(rows, keyed_arcs)
+                rows = store(_jump(state.rows, own)) if distance >= _LONG_PATH else state.rows
+                rows = _step(rows, blocks, layout)
                 previous, state = state, snapshot(rows, news=F.count_if("is_new"))
             previous.discard()
             distance += _STEPS_AT_ONCE
     return state
 
 
-def _signatures(arcs: DataFrame, pass_no: int) -> DataFrame:
+def _signatures(arcs: Snapshot, own: list[Column]) -> DataFrame:
     """``(node, above, below)``: the minimum hashes of a node's ancestors and descendants."""
     # Both directions run at once: node -n stands for n in the reversed network.
-    mirrored = arcs.select(
+    mirrored = arcs.rows.select(
         stacked({"src": "src", "dst": "dst"}, {"src": -F.col("dst"), "dst": -F.col("src")})
     )
-    minima = _spread_minima(mirrored, pass_no)
+    minima = _spread_minima(mirrored, 2 * arcs.count, own)
     above, below = (
         minima.rows.where(side).select(F.abs("src").alias("node"), F.array(*_HASHES).alias(name))
         for name, side in (("above", F.col("src") > 0), ("below", F.col("src") < 0))
@@ -105,18 +183,22 @@ def _signatures(arcs: DataFrame, pass_no: int) -> DataFrame:
 
 def cycle_groups(network: Network) -> DataFrame:
     """``(node, label)`` for the nodes in strongly connected components of two or more."""
-    arcs = _trim(snapshot(network.arcs.where(F.col("src") != F.col("dst"))))
+    arcs = _trim(_measured(network.arcs.where(F.col("src") != F.col("dst"))))
+    is_work = F.col("node") <= F.lit(arcs.figures["last_node"])
+    arcs = _relayed(_relayed(arcs, "src", "dst"), "dst", "src")
     found = [network.nodes.select("node", F.array(F.col("node")).alias("label")).limit(0)]
     while arcs.count:
         pass_no = len(found)
         agreed = F.zip_with("above", "below", lambda above, below: F.when(above == below, above))
-        nodes = _signatures(arcs.rows, pass_no).withColumn("agreed", agreed)
+        own = _own_hashes(pass_no, arcs.figures["last_node"])
+        nodes = _signatures(arcs, own).withColumn("agreed", agreed)
         is_complete = F.exists("agreed", lambda value: value.isNotNull())
         label = F.array_append("agreed", F.lit(pass_no).cast("bigint")).alias("label")
         found.append(nodes.where(is_complete).select("node", label))
-        rest = nodes.where(~is_complete).select("node", F.concat("above", "below").alias("label"))
+        # Should two signatures collide, an arc merely stays until a later pass.
+        rest = nodes.where(~is_complete).select("node", F.xxhash64("above", "below").alias("label"))
         previous, arcs = arcs, _trim(snapshot(inner_arcs(arcs.rows, rest)))
         previous.discard()
-    labels = functools.reduce(DataFrame.union, found)
+    labels = functools.reduce(DataFrame.union, found).where(is_work)
     groups = labels.groupBy("label").count().where(F.col("count") > 1)
     return lookup(labels, groups, "label").select("node", "label")

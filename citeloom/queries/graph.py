@@ -105,13 +105,16 @@ def network_components(spark: SparkSession, folder: str) -> DataFrame:
     return network.named_groups(connected_components(network.arcs, network.nodes), "component")
 
 
+@compact_tables()
 def citation_cycles(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of papers that cite each other in a circle.
 
     Citations should point back in time, so such groups hint at wrong ids. One row per member of a
     strongly connected component of two or more, with its smallest id and its size.
     """
-    network = _network_without_self_links(spark, folder)
+    links = store(links_by_citer(Corpus(spark, folder).citations(), self_links=False))
+    # A work that cites nothing is on no cycle, and needs no number.
+    network = Network.among(links.select("uid").distinct(), links)
     return network.named_groups(cycle_groups(network), "group")
 
 
