@@ -1,72 +1,110 @@
 """Core numbers, by lowering an upper bound for each node until it is exact.
 
 A node can be in the k-core only if k of its neighbours can (Montresor, De Pellegrini and
-Miorandi, 2013). The first passes apply that rule to all nodes. Once few bounds still fall, all
-levels k are peeled side by side instead: only the nodes that drop out of a level tell their
-neighbours, and levels that lose no more nodes take no further part. A chain would fall one node
-at a time that way, so when peeling drags on, all that must fall together is toppled at once.
+Miorandi, 2013). The first passes apply that rule to all nodes, block by block. If bounds then still
+fall, all levels k are peeled side by side instead: only the nodes that drop out of a level tell
+their neighbours, and levels that lose no more nodes take no further part. A chain would fall one
+node at a time that way, so before each pass all that must fall together is toppled at once.
 
 Every node also has a tie to itself, by which it hears its own state without a second join.
 """
 
-import itertools
+import math
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.graph.blocks import Addressed, Arrays, Blocks, hub_limit, taken, told
 from citeloom.graph.components import connected_components
-from citeloom.graph.network import Network, both_ways
+from citeloom.graph.network import Network, both_ways, one_way
 from citeloom.plans.joins import KeyedRows, lookup, with_group_figures
 from citeloom.plans.scratch import Snapshot, snapshot, store, temporary_tables
 
 _STEPS_PER_PASS = 8
-_PLAIN_PASSES = 3
+_BLOCK_PASSES = 5
 # A core of this level would need more than 10^13 links.
 _LEVEL_LIMIT = 2**23
 
 
-def _support(ties: KeyedRows, bounds: DataFrame) -> DataFrame:
-    """How many neighbours of ``src`` have a bound of at least k, for k up to its own bound.
+def _own_bounds(block: Arrays, mail: Arrays) -> np.ndarray:
+    return mail["bound"][mail["n_ties"] == 0][block["own"]]
 
-    A row holds for ``next_level < k <= level``. The window runs over the distinct bounds around
-    a node, of which m links allow fewer than ``2 * sqrt(m)``.
-    """
-    downward = Window.partitionBy("src").orderBy(F.desc("level"))
-    return (
-        ties.join(bounds)
-        .selectExpr("dst AS src", "bound AS level", "src = dst AS is_own")
-        .groupBy("src", "level")
-        .agg(F.count_if(~F.col("is_own")).alias("n"), F.bool_or("is_own").alias("is_own"))
-        .select(
-            "src",
-            "level",
-            F.lead("level", default=0).over(downward).alias("next_level"),
-            F.sum("n").over(downward).alias("support"),
-            F.bool_or("is_own").over(downward).alias("is_within_bound"),
-        )
-        .where("is_within_bound")
-    )
 
+def _spares(block: Arrays, mail: Arrays) -> Arrays:
+    """The neighbours that the node at a ``place`` can ``spare``, at each level up to its bound."""
+    heard, tallies = mail["bound"][mail["n_ties"] == 0], taken(mail, mail["n_ties"] > 0)
+    bound, src = heard[block["own"]], block["src"]
+    first_row = np.cumsum(bound + 1) - (bound + 1)
+    listener = np.r_[src, np.searchsorted(block["node"], tallies["hub"])]
+    level = np.minimum(np.r_[heard[block["dst"]], tallies["bound"]], bound[listener])
+    n_ties = np.r_[~block["is_hub"][src], tallies["n_ties"]]
+    counts = np.bincount(first_row[listener] + level, n_ties).astype(np.int64)
+    place, so_far = np.repeat(np.arange(len(bound)), bound + 1), counts.cumsum()
+    level = np.arange(len(place)) - first_row[place]
+    with_loop = so_far[first_row + bound][place] - so_far + counts
+    return {"place": place, "level": level, "spare": with_loop - 1 - level}
 
-def _rough_bounds(ties: KeyedRows, degrees: DataFrame) -> DataFrame:
-    """``(src, degree, bound)``, lowered until telling only the changes is the cheaper way."""
 
-    def lowered(bounds: DataFrame) -> Snapshot:
-        nodes = _support(ties, bounds).groupBy("src")
-        return snapshot(
-            nodes.agg(
-                F.max("support").alias("degree"),
-                F.max("level").alias("old_bound"),
-                F.max(F.least("level", "support")).alias("bound"),
-            ),
-            is_busy=F.expr("sum(double(degree) * (old_bound - bound)) > sum(degree)"),
-        )
+def _lowered(block: Arrays, mail: Arrays) -> Arrays:
+    levels = _spares(block, mail)
+    bound = np.bincount(levels["place"][levels["spare"] >= 0]) - 1
+    fell = bound < _own_bounds(block, mail)
+    return {"src": block["node"], "degree": block["degree"], "bound": bound, "fell": fell}
 
-    state = lowered(degrees)
-    while state.figures["is_busy"]:
-        previous, state = state, lowered(state.rows)
-        previous.discard()
-    return state.temporary().rows
+
+def _tell(block: Arrays, bound: np.ndarray) -> Addressed:
+    """The bounds for the neighbours, with no ``n_ties``, and for each hub a tally of those."""
+    listeners, rows = told(block, bound=bound)
+    to_hubs = block["hub"] * _LEVEL_LIMIT + bound[block["src"][block["to_hub"]]]
+    tallied, n_ties = np.unique(to_hubs, return_counts=True)
+    (hub, level), blank = np.divmod(tallied, _LEVEL_LIMIT), np.zeros_like(listeners)
+    tallies = {"hub": np.r_[blank, hub], "n_ties": np.r_[blank, n_ties]}
+    return np.r_[listeners, hub], {"bound": np.r_[rows["bound"], level], **tallies}
+
+
+def _tell_degrees(deepest: int, block: Arrays) -> Addressed:
+    return _tell(block, np.minimum(block["degree"], deepest))
+
+
+def _tell_stored(block: Arrays, state: Arrays) -> Addressed:
+    return _tell(block, state["bound"][state["src"].argsort()])
+
+
+def _tell_lowered(block: Arrays, mail: Arrays) -> Addressed:
+    return _tell(block, _lowered(block, mail)["bound"])
+
+
+def _standing(block: Arrays, heard: Arrays) -> Arrays:
+    levels = _spares(block, heard)
+    return taken({"src": block["node"][levels.pop("place")], **levels}, levels["level"] > 1)
+
+
+def _bounds_in_blocks(ties: Snapshot) -> tuple[DataFrame, Snapshot | None]:
+    """``(src, degree, bound)``, and the state to peel on from unless these bounds are exact."""
+    blocks, hubs = Blocks.holding(ties.rows.sparkSession, ties.count), ties.figures["hubs"]
+    schema = "src bigint, degree bigint, bound bigint, fell boolean"
+
+    def lay_out(own_ties: Arrays) -> Arrays:
+        block = blocks.neighbourhood(hubs, own_ties)
+        with_loop = block.pop("n_ties")
+        return block | {"degree": with_loop[with_loop > 0] - 1}
+
+    with blocks.laid_out(lay_out, blocks.deal_ties(ties.rows, hubs)) as layout:
+        # A core of level k has more than k * k ties.
+        heard = blocks.send(partial(_tell_degrees, math.isqrt(ties.count)), layout)
+        for _ in range(_BLOCK_PASSES):
+            for _ in range(_STEPS_PER_PASS):
+                heard = blocks.send(_tell_lowered, layout, heard)
+            bounds = blocks.rows(_lowered, schema, layout, heard)
+            state = snapshot(bounds, is_busy=F.bool_or("fell")).temporary()
+            if not state.figures["is_busy"]:
+                return state.rows, None
+            stored = blocks.deal(state.rows.select("src", "bound"), "src")
+            heard = blocks.send(_tell_stored, layout, stored)
+        standing = blocks.rows(_standing, "src bigint, level bigint, spare bigint", layout, heard)
+        return state.rows, _peeling_state(standing.withColumn("is_told", F.lit(False)))
 
 
 def _peeling_state(rows: DataFrame) -> Snapshot:
@@ -75,23 +113,29 @@ def _peeling_state(rows: DataFrame) -> Snapshot:
     ``spare`` is how many neighbours a node can lose before it drops out of the level.
     """
     has_news = F.expr("if(spare < 0 AND NOT is_told, level, NULL)")
-    return snapshot(rows, lowest=F.min(has_news), highest=F.max(has_news))
+    return snapshot(rows, live_levels=F.collect_set(has_news))
 
 
 def _peel(ties: KeyedRows, standing: DataFrame) -> DataFrame:
-    """Take several steps, in each of which all that have dropped out so far tell their ties."""
-    start = current = standing.selectExpr("src", "level", "spare", "0L AS lost", "is_told")
+    """Take several steps, in each of which all that have dropped out so far tell their ties.
+
+    Only their messages are shuffled and summed anew; all steps share one shuffle of ``standing``.
+    """
+    place = ["src", "level"]
+    spares = standing.select(*place, "spare").dropna()
+    dropped = spares.where("spare < 0")
     for _ in range(_STEPS_PER_PASS):
-        dropped = current.where("lost > spare").select("src", "level")
-        losses = ties.join(dropped).selectExpr("dst", "level", "NULL", "1L", "src = dst")
-        current = (
-            start.union(losses)
-            .groupBy("src", "level")
-            .agg(F.max("spare"), F.sum("lost"), F.bool_or("is_told"))
-            .toDF(*start.columns)
+        losses = (
+            ties.join(dropped.select(*place))
+            .groupBy("dst", "level")
+            .agg(F.count("*"), F.expr("bool_or(src = dst)"))
+            .toDF(*place, "lost", "is_told")
+            .hint("shuffle_hash")
         )
-    current = current.where("spare IS NOT NULL")
-    return current.selectExpr("src", "level", "spare - lost AS spare", "is_told")
+        dropped = spares.join(losses, place).where("lost > spare")
+    return spares.join(losses, place, "left").selectExpr(
+        *place, "spare - nvl(lost, 0) AS spare", "nvl(is_told, false) AS is_told"
+    )
 
 
 def _topple(ties: KeyedRows, standing: DataFrame) -> DataFrame:
@@ -107,33 +151,33 @@ def _topple(ties: KeyedRows, standing: DataFrame) -> DataFrame:
     return store(standing.where("spare > 0").union(fates))
 
 
-def _dropouts(ties: KeyedRows, bounds: DataFrame) -> DataFrame:
+def _dropouts(ties: KeyedRows, state: Snapshot) -> DataFrame:
     """``(src, level)`` for the levels within a node's bound whose core does not hold it."""
-    state = _peeling_state(
-        _support(ties, bounds)
-        .selectExpr("src", "support", "explode(sequence(next_level + 1, level)) AS level")
-        .selectExpr("src", "level", "support - level AS spare", "false AS is_told")
-        .where("level > 1")
-    )
-    for n_passes in itertools.count():
-        if not state.figures["lowest"]:
+    while True:
+        if not state.figures["live_levels"]:
             return state.temporary().rows.where("is_told").select("src", "level")
-        is_live = F.col("level").between(state.figures["lowest"], state.figures["highest"])
+        is_live = F.col("level").isin(state.figures["live_levels"])
         standing = state.rows.where(is_live & ~F.col("is_told"))
         with temporary_tables():
-            peeled = _peel(ties, standing if n_passes < _PLAIN_PASSES else _topple(ties, standing))
+            peeled = _peel(ties, _topple(ties, standing))
             previous, state = state, _peeling_state(peeled.union(state.rows.where("is_told")))
         previous.discard()
 
 
 def core_numbers(network: Network) -> DataFrame:
     """``(node, n_neighbours, core_number)``, ignoring the direction of arcs."""
-    ties = snapshot(both_ways(network.arcs).distinct().union(network.nodes.select("node", "node")))
-    degrees = ties.rows.groupBy("src").agg((F.count("*") - 1).alias("bound"))
-    with KeyedRows(ties.rows, "src") as keyed_ties:
-        bounds = _rough_bounds(keyed_ties, degrees)
-        dropouts = _dropouts(keyed_ties, bounds).groupBy("src").agg(F.min("level").alias("level"))
+    pairs = snapshot(one_way(network.arcs).distinct())
+    ends = pairs.rows.select(F.explode(F.array("src", "dst")).alias("node")).union(network.nodes)
+    loops = ends.groupBy("node").count().select("node", "node", "count")
+    ties = both_ways(pairs.rows).selectExpr("src", "dst", "0L AS n_ties").union(loops)
+    is_hub = F.col("n_ties") > hub_limit()
+    ties = snapshot(ties, hubs=F.collect_set(F.when(is_hub, F.col("src"))))
+    pairs.discard()
+    bounds, state = _bounds_in_blocks(ties)
+    if state:
+        with KeyedRows(ties.rows.drop("n_ties"), "src") as keyed_ties:
+            dropouts = _dropouts(keyed_ties, state)
+        bounds = bounds.join(dropouts.groupBy("src").agg(F.min("level").alias("k")), "src", "left")
+        bounds = bounds.withColumn("bound", F.expr("coalesce(k - 1, bound)"))
     ties.discard()
-    return bounds.join(dropouts, "src", "left").selectExpr(
-        "src AS node", "degree AS n_neighbours", "int(coalesce(level - 1, bound)) AS core_number"
-    )
+    return bounds.selectExpr("src AS node", "degree AS n_neighbours", "int(bound) AS core_number")
