@@ -75,6 +75,7 @@ def clustering_agreement(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@compact_tables()
 def hierarchy_code_length(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered hierarchy scored by the multi-level map equation for directed flow.
 
