@@ -12,24 +12,33 @@ from above (Sandes, Teodoro and Melo, 2020), which drops these pairs before they
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.plans.joins import TILE_KEYS, lookup, lookup_all, tiled
-from citeloom.plans.ranking import top_per_group
-from citeloom.plans.scratch import reusable, store
+from citeloom.plans.joins import KeyedRows, lookup, lookup_all
+from citeloom.plans.ranking import number_rows, top_per_group
+from citeloom.plans.scratch import compact_tables, reusable, store
 
 _BITMAP_WORDS = 4
+_CELL = ("element", "low", "high")
 
 
-def _bitmaps(members: DataFrame) -> DataFrame:
-    """``(owner, bitmap)``: a bit for each element, and the ``n_hidden`` whose bit was taken."""
-    bit = F.pmod(F.xxhash64("element"), F.lit(64 * _BITMAP_WORDS)).cast("int").alias("bit")
+def _bitmaps(members: DataFrame, min_shareable: int) -> DataFrame:
+    """``(owner, size, bitmap)`` for the sets with at least so many shareable elements.
+
+    A bitmap has a bit for each of those, and the ``n_hidden`` whose bit was taken.
+    """
+    bit = F.pmod(F.xxhash64("element"), F.lit(64 * _BITMAP_WORDS)).cast("int")
     words = [f"word_{n}" for n in range(_BITMAP_WORDS)]
     filled = [
         F.expr(f"bit_or(if(bit div 64 = {n}, shiftleft(1L, bit % 64), 0L)) AS {word}")
         for n, word in enumerate(words)
     ]
-    n_hidden = (F.col("size") - sum(map(F.bit_count, words))).alias("n_hidden")
-    sets = members.select("owner", bit).groupBy("owner").agg(F.count("*").alias("size"), *filled)
-    return sets.select("owner", F.struct(*words, n_hidden).alias("bitmap"))
+    n_hidden = (F.col("n_bits") - sum(map(F.bit_count, words))).alias("n_hidden")
+    return (
+        members.select("owner", F.when(F.col("element").isNotNull(), bit).alias("bit"))
+        .groupBy("owner")
+        .agg(F.count("*").alias("size"), F.count("bit").alias("n_bits"), *filled)
+        .where(F.col("n_bits") >= min_shareable)
+        .select("owner", "size", F.struct(*words, n_hidden).alias("bitmap"))
+    )
 
 
 def _most_shared(first: Column, second: Column) -> Column:
@@ -38,48 +47,71 @@ def _most_shared(first: Column, second: Column) -> Column:
     return sum(map(F.bit_count, common)) + F.least(first["n_hidden"], second["n_hidden"])
 
 
-def _shareable(members: DataFrame) -> DataFrame:
-    """The members whose element is in ``n_sets`` sets, two or more, with a number in its place."""
+def _numbered(members: DataFrame) -> DataFrame:
+    """The members with a number for each element that is in ``n_sets`` sets, two or more.
+
+    Both are null for the others, which cannot be shared.
+    """
     counts = members.groupBy("element").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
     numbered = store(counts.withColumn("number", F.monotonically_increasing_id()))
-    shareable = lookup(members, numbered, "element")
-    return reusable(shareable.selectExpr("owner", "number AS element", "n_sets"))
+    members = lookup(members, numbered, "element", "left")
+    return reusable(members.selectExpr("owner", "number AS element", "n_sets"))
 
 
-def _prefixes(shareable: DataFrame, min_shared: int) -> DataFrame:
-    """The members outside their set's tail.
+def _ranked_sets(by_owner: KeyedRows, min_shared: int) -> DataFrame:
+    """The sets that are large enough, with a ``rank`` in the order in which their tails start.
 
-    Each has that ``tail``, rarest first, its ``start``, and the ``bitmap`` of the set.
+    Each has that ``tail``, rarest first, its ``start``, and the ``size`` and ``bitmap`` of the set.
     """
-    commonness = F.struct("n_sets", "element")
-    tails = (
-        top_per_group(shareable, "owner", [F.desc("n_sets"), F.desc("element")], min_shared - 1)
+    bitmaps = reusable(_bitmaps(by_owner.rows, min_shared))
+    members = by_owner.join(bitmaps.select("owner"))
+    sets = (
+        top_per_group(members, "owner", [F.desc("n_sets"), F.desc("element")], min_shared - 1)
         .groupBy("owner")
-        .agg(F.sort_array(F.collect_list(commonness)).alias("tail"))
+        .agg(F.sort_array(F.collect_list(F.struct("n_sets", "element"))).alias("tail"))
         .select("owner", F.col("tail")[0].alias("start"), F.col("tail.element").alias("tail"))
-        .join(_bitmaps(shareable), "owner")
+        .join(bitmaps, "owner")
     )
-    return lookup(shareable, tails, "owner").where(commonness < F.col("start")).drop("n_sets")
+    return number_rows(sets, ["start.n_sets", "start.element", "owner"], "rank")
+
+
+def _prefixes(by_owner: KeyedRows, sets: DataFrame) -> DataFrame:
+    """``(element, rank, bitmap)``: the members outside their set's tail."""
+    members = by_owner.join(sets)
+    outside = members.where(F.struct("n_sets", "element") < F.col("start"))
+    return outside.select("element", "rank", "bitmap")
 
 
 def _proposed_pairs(prefixes: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
-    """Pairs whose prefixes meet, and how often. ``owner`` is the one whose tail starts first.
+    """``(rank, other_rank, n_shared)``: the pairs whose prefixes meet, and how often.
 
-    Any other element that the two share is then in the tail of ``owner``.
+    Any other element that the two share is in the tail of the one with the lower ``rank``. The sets
+    of a common element are dealt into tiles, and each two tiles meet in a cell of their own. Both
+    sides of the match are the same rows, so that one shuffle serves them.
     """
-    others = prefixes.selectExpr("element", "owner AS other", "start AS end", "bitmap AS theirs")
-    left, right = tiled(prefixes, others, "element", tile_size, keep_unmatched=True)
-    starts_first = (F.col("start") < F.col("end")) | (
-        (F.col("start") == F.col("end")) & (F.col("owner") < F.col("other"))
+    counts = prefixes.groupBy("element").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    if (common := reusable(counts.where("n_tiles > 1"))).isEmpty():
+        prefixes = prefixes.withColumn("n_tiles", F.lit(1))
+    else:
+        prefixes = lookup(prefixes, common, "element", "left").fillna(1, "n_tiles")
+    cells = (
+        prefixes.withColumn("tile", F.pmod(F.xxhash64("rank"), "n_tiles"))
+        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+        .withColumns({"low": F.least("tile", "met"), "high": F.greatest("tile", "met")})
+        .drop("n_tiles", "met")
+        .repartition(*_CELL)
     )
+    others = cells.withColumnsRenamed({n: f"other_{n}" for n in ("rank", "bitmap", "tile")})
     return (
-        left.join(right.hint("merge"), ["element", *TILE_KEYS])
-        .where(starts_first & (_most_shared(F.col("bitmap"), F.col("theirs")) >= min_shared))
-        .groupBy("owner", "other", "tail")
+        cells.join(others.hint("merge"), list(_CELL))
+        .where("rank < other_rank AND tile + other_tile = low + high")
+        .where(_most_shared(F.col("bitmap"), F.col("other_bitmap")) >= min_shared)
+        .groupBy("rank", "other_rank")
         .agg(F.count("*").alias("n_shared"))
     )
 
 
+@compact_tables()
 def overlapping_sets(members: DataFrame, min_shared: int, tile_size: int = 2000) -> DataFrame:
     """All pairs of sets with at least ``min_shared`` (2 or more) elements in common.
 
@@ -89,27 +121,29 @@ def overlapping_sets(members: DataFrame, min_shared: int, tile_size: int = 2000)
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
     members = store(members.select("owner", "element"))
-    shareable = _shareable(members)
-    pairs = _proposed_pairs(store(_prefixes(shareable, min_shared)), min_shared, tile_size)
-
-    held = shareable.select(F.col("owner").alias("other"), "element", F.lit(1).alias("is_held"))
+    with KeyedRows(_numbered(members), "owner") as by_owner:
+        sets = _ranked_sets(by_owner, min_shared)
+        prefixes = store(_prefixes(by_owner, sets))
+    pairs = store(_proposed_pairs(prefixes, min_shared, tile_size))
+    pairs = lookup(pairs, sets.select("rank", "tail"), "rank")
+
+    held = prefixes.select("rank", "element").union(sets.select("rank", F.explode("tail")))
+    held = held.selectExpr("rank AS other_rank", "element", "1 AS is_held")
     for place in range(min_shared - 1):
         probes = reusable(pairs).withColumn("element", F.col("tail")[place])
         unchecked = min_shared - 2 - place
         pairs = (
-            lookup(probes, held, ["other", "element"], "left")
+            lookup(probes, held, ["other_rank", "element"], "left")
             .withColumn("n_shared", F.col("n_shared") + F.coalesce("is_held", F.lit(0)))
             .where(F.col("n_shared") + unchecked >= min_shared)
-            .select("owner", "other", "tail", "n_shared")
+            .select("rank", "other_rank", "tail", "n_shared")
         )
 
-    pairs = reusable(
-        pairs.select(
-            F.least("owner", "other").alias("owner_1"),
-            F.greatest("owner", "other").alias("owner_2"),
-            "n_shared",
-        )
+    named = sets.select("rank", F.struct("owner", "size"))
+    tables = [(named.toDF(rank, f"{rank}_set"), rank) for rank in ("rank", "other_rank")]
+    first, second = F.least("rank_set", "other_rank_set"), F.greatest("rank_set", "other_rank_set")
+    return (
+        lookup_all(reusable(pairs.drop("tail")), tables)
+        .select(first["owner"], second["owner"], "n_shared", first["size"], second["size"])
+        .toDF("owner_1", "owner_2", "n_shared", "size_1", "size_2")
     )
-    sizes = reusable(members.groupBy("owner").count().where(F.col("count") >= min_shared))
-    tables = [(sizes.toDF(f"owner_{side}", f"size_{side}"), f"owner_{side}") for side in (1, 2)]
-    return lookup_all(pairs, tables).select("owner_1", "owner_2", "n_shared", "size_1", "size_2")

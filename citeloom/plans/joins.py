@@ -160,6 +160,11 @@ class KeyedRows:
             rows.persist()
         self._rows = rows
 
+    @property
+    def rows(self) -> DataFrame:
+        """The rows as they are laid out, so that a grouping by key shuffles little but results."""
+        return self._rows.drop(_SALT)
+
     def join(self, table: DataFrame) -> DataFrame:
         """The inner join with a table that has one row per key."""
         if self._salting:

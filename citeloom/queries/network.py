@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.operators.clusters import node_facts
-from citeloom.operators.links import distinct_links, pruned_links
+from citeloom.operators.links import distinct_links, links_by_citer, pruned_links
 from citeloom.operators.papers import paper_facts
 from citeloom.queries.definitions import TERMS
 from citeloom.reports import estimates, network
@@ -136,7 +136,7 @@ def co_cited_pairs(spark: SparkSession, folder: str) -> DataFrame:
     the geometric mean of both works' citers. The result is exact, hubs included.
     """
     citations = Corpus(spark, folder).citations()
-    return network.co_cited_pairs(distinct_links(citations, self_links=False))
+    return network.co_cited_pairs(links_by_citer(citations, self_links=False))
 
 
 CO_CITED_PAIRS_SQL = f"""{TERMS},
