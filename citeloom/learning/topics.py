@@ -1,5 +1,7 @@
 """Topics: groups of papers with similar titles, a counterpart to the citation clusters."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +11,21 @@ from citeloom.learning.features import as_ml_input
 from citeloom.operators.embedding import direction
 from citeloom.plans.scratch import snapshot
 
+# K-means keeps a task's vectors in memory, where they take several times their stored size.
+_VALUES_PER_TASK = 4_000_000
+
 
 def title_topics(vectors: DataFrame, k: int = 25, seed: int = DEFAULT_SEED) -> DataFrame:
     """``(uid, topic)`` by k-means over the directions of ``title_vectors``; topics are 0..k-1."""
-    points = snapshot(vectors.select("uid", direction().cast("array<float>").alias("features")))
+    points = snapshot(
+        vectors.select("uid", direction().cast("array<float>").alias("features")),
+        values=F.sum(F.size("features")),
+    )
     if not points.count:
         return points.rows.select("uid", F.lit(0).alias("topic"))
-    rows = as_ml_input(points.rows)
-    topics = KMeans(k=k, seed=seed, maxIter=20, tol=0.005, predictionCol="topic").fit(rows)
-    return topics.transform(rows).select("uid", "topic")
+    training, n_tasks = points.rows, math.ceil(points.figures["values"] / _VALUES_PER_TASK)
+    if n_tasks > training.rdd.getNumPartitions():
+        training = training.repartition(n_tasks, "uid").sortWithinPartitions("uid")
+    learner = KMeans(k=k, seed=seed, maxIter=20, tol=0.005, predictionCol="topic")
+    topics = learner.fit(as_ml_input(training))
+    return topics.transform(as_ml_input(points.rows)).select("uid", "topic")
